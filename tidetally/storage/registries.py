@@ -1,0 +1,106 @@
+"""Stored tables that scheduled loads are merged into."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidetally.functions import clock
+from tidetally.operators import payloads
+from tidetally.operators.numbers import parse_numbers
+from tidetally.storage.batch_log import BatchLog
+from tidetally.storage.folders import child
+from tidetally.storage.keyed_table import KeyedTable
+from tidetally.storage.workspace import cached
+
+
+class NumberRegistry:
+    """Every integer ever received, with when it first and last came and how often.
+
+    A load holds whole hours of lines. Counts cannot be added twice, so the registry remembers
+    which hours each commit merged and passes over them in later loads.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = "n bigint, first_seen timestamp, last_seen timestamp, occurrences bigint"
+        self._numbers = KeyedTable(spark, child(path, "numbers"), schema, ["n"])
+        self._hours = BatchLog(spark, child(path, "merged_hours"), "hour bigint")
+
+    def merge(self, lines: DataFrame) -> None:
+        """Insert a load's new numbers and update the known ones."""
+        version = self._numbers.next_version()
+        lines = lines.withColumn("hour", clock.period_of("received_at", clock.HOUR))
+        hours = self._claim_hours(lines, version)
+        if not hours:
+            return
+        unmerged = lines.where(F.col("hour").isin(hours)).select("line_id", "received_at", "value")
+        sightings = (
+            parse_numbers(unmerged.distinct())
+            .groupBy("n")
+            .agg(
+                F.min("received_at").alias("first_seen"),
+                F.max("received_at").alias("last_seen"),
+                F.count("*").alias("occurrences"),
+            )
+        )
+        with cached(sightings):
+            self._numbers.upsert(self._numbers.changes(sightings, version, _add_sightings), version)
+
+    def read(self) -> DataFrame:
+        """One row per integer."""
+        return self._numbers.read()
+
+    def _claim_hours(self, lines: DataFrame, version: int) -> list[int]:
+        """Note the load's unmerged hours. The note counts once the commit of its number exists."""
+        merged = self._hours.read().where(F.col("batch_id") < version).select("hour")
+        self._hours.write(lines.select("hour").distinct().subtract(merged), version)
+        return [row.hour for row in self._hours.read_batch(version).collect()]
+
+
+class PostStore:
+    """The current version of every post in the raw stream, without the deleted ones.
+
+    A deleted post leaves a row without content, so it stays deleted if it is sent later.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = (
+            "post_id bigint, deleted boolean,"
+            " post struct<received_at: timestamp, payload_id: bigint, text: string, reposts: bigint>"
+        )
+        self._posts = KeyedTable(spark, path, schema, ["post_id"])
+
+    def merge(self, raw: DataFrame) -> None:
+        """Insert a load's new posts, update the resent ones and apply its delete notices."""
+        version = self._posts.next_version()
+        kind = F.col("kind")
+        post = F.struct("received_at", "payload_id", "text", "reposts")
+        news = (
+            payloads.decode(raw)
+            .where(kind.isin(payloads.POST, payloads.DELETE))
+            .groupBy("post_id")
+            .agg(
+                F.bool_or(kind == payloads.DELETE).alias("deleted"),
+                F.max(F.when(kind == payloads.POST, post)).alias("post"),
+            )
+        )
+        with cached(news):
+            self._posts.upsert(self._posts.changes(news, version, _apply_news), version)
+
+    def read(self) -> DataFrame:
+        """One row per post that no notice has deleted."""
+        current = self._posts.read().where(~F.col("deleted"))
+        return current.select("post_id", "post.text", "post.reposts", "post.received_at")
+
+
+def _add_sightings(old: Column, new: Column) -> dict[str, Column]:
+    return {
+        "first_seen": F.least(old["first_seen"], new["first_seen"]),
+        "last_seen": F.greatest(old["last_seen"], new["last_seen"]),
+        "occurrences": F.zeroifnull(old["occurrences"]) + new["occurrences"],
+    }
+
+
+def _apply_news(old: Column, new: Column) -> dict[str, Column]:
+    deleted = new["deleted"] | old["deleted"].eqNullSafe(True)
+    return {"deleted": deleted, "post": F.when(~deleted, F.greatest(old["post"], new["post"]))}
