@@ -51,3 +51,13 @@ def tags(text: Column | str, signs: str = "#") -> Column:
     """The different lower-cased names that follow one of `signs`, each with its sign."""
     pattern = rf"{NAME_START}([\Q{signs}\E]{NAME_CHARACTER}+)"
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), F.lower))
+
+
+def terms(text: Column | str) -> Column:
+    """What a text is about, for the models: its lower-cased names and hashtags, in order.
+
+    Links, mentions, repost marks, HTML entities, punctuation and bare numbers are left out.
+    """
+    prose = F.regexp_replace(F.lower(text), rf"https?://\S+|(?:\Art )?@{NAME_CHARACTER}+|&\w+;", " ")
+    term = r"(?:\A|[^\p{L}\p{M}\p{N}_])(#?[\p{N}_]*+\p{L}[\p{L}\p{M}\p{N}_]*)"
+    return F.regexp_extract_all(prose, F.lit(term), 1)

@@ -1,0 +1,105 @@
+"""The parameters of the topic model, and its arithmetic on one Arrow batch of posts.
+
+A post has one topic. Each of its terms comes either from that topic or from the everyday
+vocabulary of the post's language, so topics are not swamped by common words or split by language.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_TOPICAL_ODDS = 0.3 / 0.7
+_SMOOTHING = 0.01
+# A longer post is used whole, but teaches no more than one with this many terms.
+_FULL_WEIGHT_TERMS = 20
+
+
+class _Occurrences(NamedTuple):
+    post: np.ndarray
+    term: np.ndarray
+    language: np.ndarray
+    weight: np.ndarray
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """Expected counts: of posts by topic, of terms by topic and of everyday terms by language.
+
+    `everyday` has one more column than there are `languages`, for all the others.
+    """
+
+    terms: pa.Array
+    languages: pa.Array
+    topic_ids: np.ndarray
+    sizes: np.ndarray
+    topical: np.ndarray
+    everyday: np.ndarray
+
+    def expected_counts(self, posts: pa.RecordBatch) -> list[np.ndarray]:
+        """What these posts add to `sizes`, `topical` and `everyday`."""
+        found = self._occurrences(posts)
+        posterior, topical_share = self._explain(found, len(posts))
+        credit = posterior[:, found.post] * topical_share * found.weight
+        topical = np.zeros_like(self.topical)
+        for topic, weights in enumerate(credit):
+            topical[:, topic] = np.bincount(found.term, weights, len(self.terms))
+        everyday = np.zeros_like(self.everyday)
+        np.add.at(everyday, (found.term, found.language), found.weight - credit.sum(axis=0))
+        return [posterior[:, np.unique(found.post)].sum(axis=1), topical, everyday]
+
+    def raw_counts(self, posts: pa.RecordBatch, paired: int) -> list[np.ndarray]:
+        """Counts to start from: of terms by language, and of meetings among the first `paired`.
+
+        Terms meet when they share a post. Meetings are given by pair, and by term and language.
+        """
+        found = self._occurrences(posts)
+        counts = np.zeros_like(self.everyday)
+        np.add.at(counts, (found.term, found.language), found.weight)
+        found = _Occurrences(*(column[found.term < paired] for column in found))
+        present = np.zeros((len(posts), paired))
+        present[found.post, found.term] = found.weight
+        meetings = (present.sum(axis=1)[found.post] - found.weight) * found.weight
+        by_language = np.zeros_like(counts[:paired])
+        np.add.at(by_language, (found.term, found.language), meetings)
+        return [counts, present.T @ present, by_language]
+
+    def assign(self, posts: pa.RecordBatch) -> list[pa.Array]:
+        """Each post's likeliest topic, its probability, and the terms that it owes to that topic."""
+        found = self._occurrences(posts)
+        posterior, topical_share = self._explain(found, len(posts))
+        best = posterior.argmax(axis=0)
+        unknown = np.bincount(found.post, minlength=len(posts)) == 0
+        owed = topical_share[best[found.post], np.arange(len(found.post))] > 0.5
+        offsets = np.searchsorted(found.post[owed], np.arange(len(posts) + 1))
+        return [
+            pa.array(self.topic_ids[best], mask=unknown),
+            pa.array(posterior.max(axis=0), mask=unknown),
+            pa.ListArray.from_arrays(offsets, self.terms.take(found.term[owed])),
+        ]
+
+    def _occurrences(self, posts: pa.RecordBatch) -> _Occurrences:
+        term = pc.index_in(posts["terms"].flatten(), self.terms)
+        post = pc.list_parent_indices(posts["terms"]).filter(term.is_valid()).to_numpy()
+        language = pc.index_in(posts["lang"], self.languages).fill_null(len(self.languages))
+        weight = np.minimum(1.0, _FULL_WEIGHT_TERMS / np.bincount(post)[post])
+        return _Occurrences(post, term.drop_null().to_numpy(), language.to_numpy()[post], weight)
+
+    def _explain(self, found: _Occurrences, post_count: int) -> tuple[np.ndarray, np.ndarray]:
+        """By topic: each post's probability of having it, and each term's of coming from it."""
+        topical = _distributions(self.topical).T[:, found.term]
+        odds = _TOPICAL_ODDS * topical / _distributions(self.everyday)[found.term, found.language]
+        evidence = np.log1p(self.sizes)[:, None] + np.zeros(post_count)
+        for topic, gains in enumerate(np.log1p(odds)):
+            evidence[topic] += np.bincount(found.post, gains, post_count)
+        likelihood = np.exp(evidence - evidence.max(axis=0, initial=0.0))
+        return likelihood / likelihood.sum(axis=0), odds / (1 + odds)
+
+
+def _distributions(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + _SMOOTHING
+    return smoothed / smoothed.sum(axis=0)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidetally.functions.clock import MINUTE
 from tidetally.operators import sketches
@@ -53,8 +52,7 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last report of the number job that runs in constant memory."""
     lines = stream_table(spark, data_dir, "feed_lines")
-    report = EstimatedCountJob.in_workspace(spark).catch_up(lines).reports.latest()
-    return report.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in report.columns))
+    return EstimatedCountJob.in_workspace(spark).catch_up(lines).totals()
 
 
 def stream_approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:

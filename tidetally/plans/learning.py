@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetally.functions import clock
-from tidetally.models import feed_loss, forecast, relevance
+from tidetally.models import anomalies, feed_loss, forecast, relevance, similarity, topics
 from tidetally.operators.trends import period_word_counts
 from tidetally.operators.words import first_deliveries
 from tidetally.plans.feeds import feed_delivery_audit
 from tidetally.plans.keywords import KEYWORDS
+from tidetally.sources.replay import replay_hourly
 from tidetally.sources.tables import read_table
 from tidetally.storage.workspace import materialize, save, work_folder
+from tidetally.streaming.stories import StoriesJob
 
 
 def keyword_relevance_model(
@@ -43,3 +45,43 @@ def feed_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(feed_loss.loss_counts(feeds, feed_delivery_audit(spark, data_dir)))
     probability = feed_loss.loss_probability(feed_loss.fit(counts))
     return counts.select("feed_id", "examples", "lost", probability.alias("loss_probability"))
+
+
+def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each feed's rate, repeats, rejects and reconnects are in each minute."""
+    tables = (read_table(spark, data_dir, name) for name in ("feed_lines", "feed_connections", "feeds"))
+    minutes = materialize(anomalies.feed_minutes(*tables))
+    baselines = save(anomalies.learn_baselines(minutes), work_folder(spark, "feed-baselines"))
+    return anomalies.score(minutes, baselines)
+
+
+def similar_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten further keywords for each subscription: the words used most like its own."""
+    vectors = similarity.word_vectors(read_table(spark, data_dir, "posts"))
+    stored = save(vectors, work_folder(spark, "word-vectors"))
+    return similarity.suggest_keywords(stored, read_table(spark, data_dir, "keyword_tracks"), 10)
+
+
+def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's main topic, how sure that is, and the topic's ten leading words."""
+    firsts = first_deliveries(read_table(spark, data_dir, "posts"), "lang", "text")
+    posts = materialize(topics.post_terms(firsts))
+    model = topics.learn(posts, max_topics=24, passes=4)
+    stored = save(topics.to_table(spark, model), work_folder(spark, "topic-model"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    labels = (
+        topics.leading_terms(stored, 10)
+        .groupBy("topic_id")
+        .agg(F.array_join(in_order["word"], " ").alias("topic_words"))
+    )
+    labelled = topics.assign(posts, model).join(F.broadcast(labels), "topic_id", "left")
+    return labelled.select("post_id", "topic_id", "probability", "topic_words")
+
+
+def stream_post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stories that run at the end of the stream, with their sizes and most frequent words."""
+    job = StoriesJob.in_workspace(spark)
+    posts = read_table(spark, data_dir, "posts").select("post_id", "received_at", "lang", "text")
+    for delivered in replay_hourly(posts):
+        job.catch_up(delivered)
+    return job.reports.latest()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidetally.operators import history, numbers, reports
 from tidetally.sources.replay import replay_in_halves, scheduled_loads
@@ -80,7 +79,7 @@ def number_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number job's last report: how many different integers have come."""
     job = DistinctCountJob.in_workspace(spark).catch_up(stream_table(spark, data_dir, "feed_lines"))
-    return job.reports.latest().agg(F.zeroifnull(F.max("distinct_count")).alias("distinct_count"))
+    return job.totals().select("distinct_count")
 
 
 def stream_sorted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidetally.storage.folders import is_file
 
@@ -42,6 +43,14 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").options(host=host, port=port).load()
 
 
+def as_records(lines: DataFrame, schema: str, column: str) -> DataFrame:
+    """Plain lines in the shape of a table: each `value` goes in `column`, and the rest is null."""
+    return lines.select(*(
+        (F.col("value") if field.name == column else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(schema)
+    ))
+
+
 def counter_values(spark: SparkSession, values_per_batch: int, feed_id: int = 0) -> DataFrame:
     """A live feed that counts 0, 1, 2 and so on, in the shape of the `feed_values` table."""
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", values_per_batch)

@@ -44,6 +44,10 @@ class DistinctCountJob(StreamJob):
         """Each token that is no integer, with its `line_id` if the source has one."""
         return self.output_log("rejects", "line_id bigint, pos bigint, token string, reason string")
 
+    def totals(self) -> DataFrame:
+        """The last report, or zeros before the first batch."""
+        return _or_zeros(self.reports.latest())
+
     def plan(self, lines: DataFrame) -> dict[str, DataFrame]:
         if "line_id" not in lines.columns:
             lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
@@ -108,6 +112,10 @@ class EstimatedCountJob(StreamJob):
         """The count of integers and the estimate of different ones, after each batch."""
         return self.output_log("reports", "numbers bigint, distinct_estimate bigint")
 
+    def totals(self) -> DataFrame:
+        """The last report, or zeros before the first batch."""
+        return _or_zeros(self.reports.latest())
+
     def plan(self, lines: DataFrame) -> dict[str, DataFrame]:
         return {"estimate": estimate_distinct_numbers(lines)}
 
@@ -116,6 +124,10 @@ class EstimatedCountJob(StreamJob):
         self.report(stored.select(reports.count_line(F.col("distinct_estimate"))).first()[0])
 
 
+def _or_zeros(report: DataFrame) -> DataFrame:
+    return report.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in report.columns))
+
+
 def _new_numbers_and_totals(lines: DataFrame) -> DataFrame:
     """A row with `n` for each integer that a batch brings first, and one with the running totals.
 
