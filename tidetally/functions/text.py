@@ -11,25 +11,22 @@ OTHER_CHARACTER = r"[^\p{L}\p{N}_]"
 # Not a lookbehind: Java's sees only half of a letter outside the basic multilingual plane.
 NAME_START = rf"(?:\A|{OTHER_CHARACTER})"
 
+# Only spaces and line feeds separate. A word is a token that is not all white space.
+_TOKEN = r"[^\n ]+"
+_WORD = r"(?<![^\n ])[\p{javaWhitespace}&&[^\n ]]*+[^\n ]+"
 _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
-# No white space lies between these two characters.
-_FIRST_VISIBLE, _LAST_BEFORE_WIDE_SPACES = "!", "ᙿ"
+_NOT_PROSE = rf"https?://\S+|(?:\Art )?@{NAME_CHARACTER}+|&\w+;|['’]s\b"
+_TERM = r"(?:\A|[^\p{L}\p{M}\p{N}_])(#?[\p{N}_]*+\p{L}[\p{L}\p{M}\p{N}_]*)"
 
 
 def tokens(text: Column | str) -> Column:
     """The non-empty pieces between spaces and line feeds. Tabs and case are kept."""
-    return F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
-
-
-def is_word(token: Column) -> Column:
-    """Whether a token holds anything but white space, as Java defines it."""
-    starts_visibly = token.between(_FIRST_VISIBLE, _LAST_BEFORE_WIDE_SPACES)
-    return starts_visibly | token.rlike(r"\P{javaWhitespace}")
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
 def words(text: Column | str) -> Column:
-    """The tokens that are not blank, in reading order."""
-    return F.filter(tokens(text), is_word)
+    """The tokens that hold anything but white space, as Java defines it, in reading order."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def is_signed_digits(token: Column) -> Column:
@@ -42,11 +39,6 @@ def to_integer(token: Column) -> Column:
     return F.when(is_signed_digits(token), token.try_cast("bigint"))
 
 
-def integers(text: Column | str) -> Column:
-    """The tokens that are 64-bit integers, in reading order."""
-    return F.array_compact(F.transform(tokens(text), to_integer))
-
-
 def tags(text: Column | str, signs: str = "#") -> Column:
     """The different lower-cased names that follow one of `signs`, each with its sign."""
     pattern = rf"{NAME_START}([\Q{signs}\E]{NAME_CHARACTER}+)"
@@ -56,8 +48,7 @@ def tags(text: Column | str, signs: str = "#") -> Column:
 def terms(text: Column | str) -> Column:
     """What a text is about, for the models: its lower-cased names and hashtags, in order.
 
-    Links, mentions, repost marks, HTML entities, punctuation and bare numbers are left out.
+    Links, mentions, repost marks, HTML entities, possessives and bare numbers are left out.
     """
-    prose = F.regexp_replace(F.lower(text), rf"https?://\S+|(?:\Art )?@{NAME_CHARACTER}+|&\w+;", " ")
-    term = r"(?:\A|[^\p{L}\p{M}\p{N}_])(#?[\p{N}_]*+\p{L}[\p{L}\p{M}\p{N}_]*)"
-    return F.regexp_extract_all(prose, F.lit(term), 1)
+    prose = F.regexp_replace(F.lower(text), _NOT_PROSE, " ")
+    return F.regexp_extract_all(prose, F.lit(_TERM), 1)

@@ -32,11 +32,14 @@ _WindowFunction = Callable[[Column, WindowSpec], Column]
 
 @dataclass(frozen=True)
 class Order:
-    """How the rows of each group are sorted, and how they are cut into slices."""
+    """How the rows of each group are sorted, and how they are cut into slices.
+
+    A row's slice starts at 0, and each of the `slicing_steps` gives its next value.
+    """
 
     keys: tuple[str, ...]
     by: tuple[str, ...]
-    slice_of_row: Column
+    slicing_steps: Sequence[Column]
     slices_of_group: Column | None
     is_cut: Column
 
@@ -54,7 +57,10 @@ class Order:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """The rows with their slice, unless `join_settings` has added it already."""
-        return rows if _SLICE in rows.columns else rows.withColumn(_SLICE, self.slice_of_row)
+        if _SLICE not in rows.columns:
+            for step in (F.lit(0), *self.slicing_steps):
+                rows = rows.withColumn(_SLICE, step)
+        return rows
 
     def join_settings(self, rows: DataFrame, settings: DataFrame) -> DataFrame:
         """Inner-join one row of settings per group, ahead of a `scan` in this order.
@@ -68,7 +74,7 @@ class Order:
 
 def timeline(step: str, steps_per_slice: int = 1024) -> Order:
     """The order of a table that has at most one row per numbered batch or period."""
-    return Order((), (step,), floor_div(F.col(step), steps_per_slice), None, F.lit(True))
+    return Order((), (step,), [floor_div(F.col(step), steps_per_slice)], None, F.lit(True))
 
 
 def sampled_order(rows: DataFrame, by: Sequence[str], key: str | None = None) -> Order:
@@ -82,9 +88,10 @@ def sampled_order(rows: DataFrame, by: Sequence[str], key: str | None = None) ->
     listed = _sample_cuts(positions)
     decoded = json.loads(listed)
     cuts = F.from_json(F.lit(listed), ArrayType(positions.schema))
-    slice_of_row = _cuts_up_to(F.struct(*keys, *by), cuts, len(decoded))
+    position = F.struct(*keys, *by)
     if key is None:
-        return Order(keys, tuple(by), slice_of_row, None, F.lit(True))
+        every_row = F.lit(True)
+        return Order(keys, tuple(by), _search(cuts, len(decoded), position, every_row), None, every_row)
 
     # A group that meets fewer than two cuts is smaller than two slices and can stay whole.
     cuts_met = Counter(cut.get(key) for cut in decoded)
@@ -94,7 +101,7 @@ def sampled_order(rows: DataFrame, by: Sequence[str], key: str | None = None) ->
     return Order(
         keys,
         tuple(by),
-        F.when(is_cut, slice_of_row).otherwise(0),
+        _search(cuts, len(decoded), position, is_cut),
         F.when(is_cut, F.sequence(first_slice, last_slice)).otherwise(F.array(F.lit(0))),
         is_cut,
     )
@@ -244,12 +251,14 @@ def _sample_cuts(positions: DataFrame) -> str:
     return sample.agg(F.to_json(cuts)).first()[0]
 
 
-def _cuts_up_to(position: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the ascending cuts lie at or before a position, by binary search."""
-    strides = [2**power for power in reversed(range(max(cut_count.bit_length(), 1)))]
+def _search(cuts: Column, cut_count: int, position: Column, is_cut: Column) -> list[Column]:
+    """The steps of a binary search that counts the cuts at or before a position.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + stride) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    As separate projections they are compiled; a loop in a higher-order function would not be.
+    """
+    passed = F.col(_SLICE)
+    further = (passed + 2**power for power in reversed(range(cut_count.bit_length())))
+    return [
+        F.when(is_cut & (F.try_element_at(cuts, place) <= position), place).otherwise(passed)
+        for place in further
+    ]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions import bitsets, clock
-from tidetally.functions.text import is_word, tokens
+from tidetally.functions.text import words
 from tidetally.operators import ordered
 from tidetally.operators.numbers import parse_tokens
 
@@ -39,11 +39,10 @@ def estimate_distinct_numbers(lines: DataFrame, keys: Sequence[str] = ()) -> Dat
 
 def vocabulary_sketches(posts: DataFrame, seconds: int) -> DataFrame:
     """One HyperLogLog `sketch` of the words of each `period` that holds a post."""
-    word = F.when(is_word(F.col("token")), F.col("token"))
     return (
-        posts.select("received_at", F.explode_outer(tokens("text")).alias("token"))
+        posts.select("received_at", F.explode_outer(words("text")).alias("word"))
         .groupBy(clock.period_of("received_at", seconds).alias("period"))
-        .agg(F.hll_sketch_agg(word, _REGISTER_BITS).alias("sketch"))
+        .agg(F.hll_sketch_agg("word", _REGISTER_BITS).alias("sketch"))
         .withColumn("period_start", clock.period_start(F.col("period"), seconds))
     )
 

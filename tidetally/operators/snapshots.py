@@ -9,22 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions import bitsets
-from tidetally.functions.text import integers
+from tidetally.functions.clock import floor_div
 from tidetally.operators import ordered
+from tidetally.operators.numbers import line_totals, parse_tokens
 
 
 def reassemble(lines: DataFrame) -> DataFrame:
     """One row per snapshot: where it began, its numbers, and whether an empty line ended it."""
+    number_pos = F.when(F.col("n").isNotNull(), F.col("pos"))
+    each_line = (
+        _tokens_with_ends(lines)
+        .groupBy("conn_id", "line_id", "ends")
+        .agg(
+            *line_totals(),
+            F.min_by("n", number_pos).alias("first_n"),
+            F.max_by("n", number_pos).alias("last_n"),
+        )
+        # The copies of a line have met here, and each has brought the same numbers.
+        .withColumn("numbers", floor_div(F.col("numbers"), F.col("lines")))
+    )
     ends = F.col("ends").cast("int")
-    if_numbered = F.when(F.size("numbers") > 0, F.col("line_id"))
+    number_line = F.when(F.col("numbers") > 0, F.col("line_id"))
     return (
-        ordered.scan(_parsed_once(lines), _reading_order(lines), ended=ordered.running_sum(ends))
+        ordered.scan(each_line, _reading_order(lines), ended=ordered.running_sum(ends))
         .groupBy("conn_id", (F.col("ended") - ends + 1).alias("snapshot_no"))
         .agg(
             F.min("line_id").alias("first_line_id"),
-            F.sum(F.size("numbers")).alias("numbers"),
-            F.min_by(F.try_element_at("numbers", F.lit(1)), if_numbered).alias("first_n"),
-            F.max_by(F.try_element_at("numbers", F.lit(-1)), if_numbered).alias("last_n"),
+            F.sum("numbers").alias("numbers"),
+            F.min_by("first_n", number_line).alias("first_n"),
+            F.max_by("last_n", number_line).alias("last_n"),
             F.bool_or("ends").alias("complete"),
         )
     )
@@ -36,20 +49,29 @@ def overlaps(lines: DataFrame) -> DataFrame:
     Snapshots without numbers are passed over. Each snapshot's pages are also filed under the next
     snapshot, so neighbours meet in an aggregation and need neither a join nor a second sort.
     """
-    telling = _parsed_once(lines).where(F.col("ends") | (F.size("numbers") > 0))
+    line_pages = (
+        _tokens_with_ends(lines)
+        .groupBy("conn_id", "line_id", "ends", bitsets.page_of("n").alias("page"))
+        .agg(
+            bitsets.page_bits(F.col("n")).alias("bits"),
+            F.min("n").alias("least"),
+            F.max("n").alias("greatest"),
+        )
+        .where(F.col("ends") | (F.col("bits") != 0))
+    )
     pages = (
         ordered.number_runs(
-            telling,
+            line_pages,
             _reading_order(lines),
             F.col("ends"),
             breaks=lambda previous_ends, ends: previous_ends & ~ends,
         )
-        .select("conn_id", "run_no", F.explode("numbers").alias("n"))
-        .groupBy("conn_id", "run_no", bitsets.page_of("n").alias("page"))
+        .where(~F.col("ends"))
+        .groupBy("conn_id", "run_no", "page")
         .agg(
-            bitsets.page_bits(F.col("n")).alias("bits"),
-            F.min("n").alias("least"),
-            F.max("n").alias("greatest"),
+            F.bit_or("bits").alias("bits"),
+            F.min("least").alias("least"),
+            F.max("greatest").alias("greatest"),
         )
     )
     own = F.col("snapshot") == F.col("run_no")
@@ -79,14 +101,8 @@ def overlaps(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_once(lines: DataFrame) -> DataFrame:
-    """Each line once, with its `numbers` and whether it `ends` a snapshot."""
-    return lines.select(
-        "conn_id",
-        "line_id",
-        F.col("value").eqNullSafe("").alias("ends"),
-        F.coalesce(integers("value"), F.array()).alias("numbers"),
-    ).distinct()
+def _tokens_with_ends(lines: DataFrame) -> DataFrame:
+    return parse_tokens(lines.withColumn("ends", F.col("value").eqNullSafe("")))
 
 
 def _reading_order(lines: DataFrame) -> ordered.Order:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions.keywords import holds_any
-from tidetally.functions.text import is_word, tokens, words
+from tidetally.functions.text import words
 
 # No word is empty, so the empty string can stand for "any post" among a post's words.
 EVERY_POST = ""
@@ -35,7 +35,7 @@ def first_deliveries(posts: DataFrame, *columns: str) -> DataFrame:
 
 def explode_words(posts: DataFrame) -> DataFrame:
     """One row per occurrence of a `word`, in place of the text."""
-    return posts.withColumn("word", F.explode(tokens("text"))).where(is_word(F.col("word"))).drop("text")
+    return posts.withColumn("word", F.explode(words("text"))).drop("text")
 
 
 def numbered_words(posts: DataFrame) -> DataFrame:

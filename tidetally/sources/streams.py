@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from tidetally.storage.folders import is_file
 
 TEXT_LINE_SCHEMA = "value string"
-_BATCH_GIB_PER_CORE = 1
+BATCH_BYTES_SETTING = "spark.tidetally.maxBatchBytes"
+_BATCH_BYTES_PER_CORE = 2**30
 
 
 def file_stream(
@@ -24,9 +25,10 @@ def file_stream(
         # Spark's file source takes a folder or a pattern, but not the name of one file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    batch_gib = _BATCH_GIB_PER_CORE * spark.sparkContext.defaultParallelism
+    by_cores = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(by_cores))
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.option("maxBytesPerTrigger", str(batch_gib * 2**30)).load(path)
+    return reader.option("maxBytesPerTrigger", batch_bytes).load(path)
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:

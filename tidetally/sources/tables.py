@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetally.sources.streams import file_stream
-from tidetally.storage.folders import child
+from tidetally.storage.folders import child, holds_under
 
 SCHEMAS = {
     "feed_lines": (
@@ -29,16 +29,33 @@ SCHEMAS = {
     "keyword_tracks": "track_id bigint, keywords string",
     "documents": "doc_id bigint, text string",
 }
+_TEXT_TABLES = ("posts", "post_payloads", "documents")
+# By default Spark makes no file split smaller than this.
+_SMALL_BYTES_PER_CORE = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
+    path = _table_path(data_dir, name)
+    return _spread(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: the files that it has now, then those that arrive."""
-    return file_stream(spark, _table_path(data_dir, name), SCHEMAS[name])
+    path = _table_path(data_dir, name)
+    return _spread(file_stream(spark, path, SCHEMAS[name]), name, path)
+
+
+def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
+    """Deal out a table of texts that is too small to give every core a share of the scan.
+
+    Tokenizing costs far more than moving a few megabytes. A larger table is left where it lies.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if name in _TEXT_TABLES and holds_under(spark, path, cores * _SMALL_BYTES_PER_CORE):
+        return rows.repartition(cores)
+    return rows
 
 
 def _table_path(data_dir: str, name: str) -> str:

@@ -27,6 +27,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def holds_under(spark: SparkSession, path: str, limit_bytes: int) -> bool:
+    """Whether the files at a path add up to less than a limit. It lists no more than it must."""
+    file_system, location = _locate(spark, path)
+    files, total = file_system.listFiles(location, True), 0
+    while total < limit_bytes and files.hasNext():
+        total += files.next().getLen()
+    return total < limit_bytes
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark has finished writing a table to the folder."""
     return exists(spark, child(folder, "_SUCCESS"))
