@@ -19,7 +19,9 @@ LEAST, GREATEST = -(2**63), 2**63 - 1
 
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
 ARROW_SCHEMAS = {
-    "feed_lines": pa.schema(dict(line_id=_ID, feed_id=_ID, conn_id=_ID, received_at=_TIME, value=_TEXT)),
+    "feed_lines": pa.schema(
+        dict(line_id=_ID, feed_id=_ID, conn_id=_ID, received_at=_TIME, value=_TEXT)
+    ),
     "feed_values": pa.schema(dict(value_id=_ID, feed_id=_ID, produced_at=_TIME, n=_ID)),
     "feeds": pa.schema(
         dict(feed_id=_ID, endpoint=_TEXT, buffer_size=_ID, produce_ms=_ID, send_ms=_ID)
@@ -42,8 +44,9 @@ ARROW_SCHEMAS = {
 _EDGE_NUMBERS = [LEAST, LEAST + 1, -65, -64, -1, 62, 63, 64, 2**53 + 1, GREATEST - 1, GREATEST]
 _ODD_TOKENS = f"+7 007 -0 {'0' * 30}5 1.5 1e3 0x10 + 5\t 5\r ٣ {GREATEST + 1}".split(" ")
 _WORDS = (
-    "red red red red blue blue Red red, ż ż ～ 🔥 \t   \xa0 a\tb x\r polska POLAND! "
-    "#Polska #poland my_poland poland24 𠮷polska c++ C++x (beta) NĄGY nągy @ann @Bob x@y #a #b #C#d"
+    "red red red red blue blue Red red, ż z\N{COMBINING DOT ABOVE} \N{FULLWIDTH TILDE} 🔥 "
+    "\t \N{EM SPACE} \N{NO-BREAK SPACE} a\tb x\r polska POLAND! #Polska #poland my_poland poland24 "
+    "𠮷polska c++ C++x (beta) NĄGY nągy @ann @Bob x@y #a #b #C#d"
 ).split(" ")
 _TRACKS = [None, "", ",,", "polska,poland", "poland,polska", "POLSKA,polska", "c++,(beta)", "🔥"]
 _TRACKS += ["red blue, red", "#polska", "nągy,,", "never", "\\E,\\Q", " "]
@@ -97,7 +100,8 @@ def _feed_time(random: Random) -> datetime:
 
 
 def _number(random: Random) -> int:
-    return random.choice([0, random.randrange(8), random.randrange(-70, 140), random.choice(_EDGE_NUMBERS)])
+    small, across_pages = random.randrange(8), random.randrange(-70, 140)
+    return random.choice([0, small, across_pages, random.choice(_EDGE_NUMBERS)])
 
 
 def _line(random: Random, line_id: int) -> dict:
@@ -116,8 +120,9 @@ def _line(random: Random, line_id: int) -> dict:
 
 
 def _value(random: Random, value_id: int) -> dict:
-    feed_id = _feed_id(random) % 91
-    return dict(value_id=value_id, feed_id=feed_id, produced_at=_feed_time(random), n=_number(random))
+    # Feed 99 has lines but no values, and feed 8 the reverse.
+    feed_id, produced_at = min(_feed_id(random), 8), _feed_time(random)
+    return dict(value_id=value_id, feed_id=feed_id, produced_at=produced_at, n=_number(random))
 
 
 def _feeds(random: Random) -> list[dict]:
@@ -155,6 +160,7 @@ def _posts(random: Random) -> list[dict]:
         second = random.randrange(-4200, 3000, 60) + random.choice([0, 0, 0, 1e-6, -0.5])
         delay = random.choice([None, -20, 0, 3, 600, 600.000001, 90_000])
         chained = post_id >= 220
+        answered = random.choice([None, 0, random.randrange(-9, 270)])
         deliveries[post_id, second] = dict(
             post_id=post_id,
             received_at=at(second),
@@ -162,7 +168,7 @@ def _posts(random: Random) -> list[dict]:
             author_id=7 if chained else random.choice([None, 1, 1, 1, 2, 3]),
             lang=random.choice([None, "und", "pl", "PL", "en"]),
             text=_chain_text(post_id) if chained else _text(random),
-            reply_to_id=post_id - 1 if chained else random.choice([None, 0, random.randrange(-9, 270)]),
+            reply_to_id=post_id - 1 if chained else answered,
         )
     wordless = dict(post_id=999, received_at=at(3601), text=" ")
     last_word = dict(post_id=998, received_at=at(3001), text="#a #t0 red")

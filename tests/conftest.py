@@ -55,3 +55,8 @@ def job_folders(tmp_path: Path) -> tuple[str, str]:
 @pytest.fixture
 def inbox(spark: SparkSession, tmp_path: Path) -> Inbox:
     return Inbox(spark, tmp_path / "inbox")
+
+
+@pytest.fixture
+def second_inbox(spark: SparkSession, tmp_path: Path) -> Inbox:
+    return Inbox(spark, tmp_path / "second-inbox")

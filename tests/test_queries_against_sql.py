@@ -27,7 +27,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture
 def crash_after_second_batch(monkeypatch):
-    """Fail each job once between publishing a batch and committing it, then start a new instance."""
+    """Fail each job once between publishing a batch and committing it, then start it anew."""
     deliver, catch_up = StreamJob._deliver, StreamJob.catch_up
     crashed = set()
 

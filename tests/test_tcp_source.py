@@ -1,0 +1,67 @@
+"""The TCP source, on connected socket pairs that stand in for a feed and need no port."""
+
+from __future__ import annotations
+
+import socket
+from unittest.mock import Mock
+
+from tests.frames import rows
+from tidetally.sources.tcp import FeedReader, FeedSource, socket_lines
+from tidetally.streaming.numbers import DistinctCountJob
+
+
+def test_lines_are_whole_across_packets_refusals_and_hang_ups():
+    (first, first_feed), (second, second_feed) = socket.socketpair(), socket.socketpair()
+    reader = FeedReader(("feed.invalid", 1), retry_seconds=0)
+    reader.connect = Mock(side_effect=[first, ConnectionRefusedError, second])
+    offset = reader.initialOffset()
+
+    def read():
+        nonlocal offset
+        lines, offset = reader.read(offset)
+        return [value for (value,) in lines]
+
+    first_feed.sendall(b"1\n\n2\r3\r")
+    assert read() == ["1", "", "2"]
+    first_feed.sendall(b"\n\xc5")
+    assert read() == ["3"]
+    first_feed.sendall(b"\xbc")
+    first_feed.close()
+    assert read() == ["ż"]
+    assert read() == []
+    with second, second_feed:
+        second_feed.sendall(b"4\n")
+        assert (read(), offset) == (["4"], {"lines": 6})
+
+
+def test_totals_carry_on_when_a_job_connects_again(spark, job_folders):
+    class PairSource(FeedSource):
+        @classmethod
+        def name(cls):
+            return "socket_pair"
+
+        def simpleStreamReader(self, schema):
+            reader, content = FeedReader(("feed.invalid", 1), 3600), self.options["content"]
+
+            def connect():
+                ours, theirs = socket.socketpair()
+                with theirs:
+                    theirs.sendall(content.encode())
+                return ours
+
+            reader.connect = connect
+            return reader
+
+    spark.dataSource.register(PairSource)
+    job = DistinctCountJob(spark, *job_folders)
+    for content in ("1\n2\nx\n", "2\n3"):
+        lines = spark.readStream.format("socket_pair").option("content", content).load()
+        query = job.start(lines, batch_ms=50)
+        query.processAllAvailable()
+        query.stop()
+    assert rows(job.totals()) == [(5, 4, 1, 3)]
+
+
+def test_declaring_the_source_connects_to_nothing(spark):
+    lines = socket_lines(spark, "feed.invalid", 1)
+    assert lines.isStreaming and lines.dtypes == [("value", "string")]

@@ -14,8 +14,9 @@ from tidetally.functions.keywords import parse_keywords
 from tidetally.operators.ranking import TOP_SIZE
 from tidetally.plans.catalog import QUERIES
 from tidetally.session import build_session
-from tidetally.sources import streams
+from tidetally.sources import streams, tcp
 from tidetally.sources.tables import SCHEMAS
+from tidetally.streaming.catalog import JOBS
 from tidetally.streaming.job import StreamJob
 from tidetally.streaming.numbers import DistinctCountJob, EstimatedCountJob, SortedNumbersJob
 from tidetally.streaming.top_words import PayloadTopWordsJob, TopWordsJob
@@ -44,11 +45,18 @@ def _count_numbers(arguments: argparse.Namespace) -> None:
 def _rank_words(arguments: argparse.Namespace) -> None:
     spark = build_session("tidetally words")
     if arguments.raw:
-        job_type, source = PayloadTopWordsJob, _open_source(spark, arguments, "post_payloads", "payload")
+        job_type, table, line_column = PayloadTopWordsJob, "post_payloads", "payload"
     else:
-        job_type, source = TopWordsJob, _open_source(spark, arguments, "posts", "text")
+        job_type, table, line_column = TopWordsJob, "posts", "text"
     options = {"keywords": arguments.keywords, "size": arguments.top}
-    _run(job_type(spark, arguments.output, arguments.checkpoint, **options), [source], arguments)
+    job = job_type(spark, arguments.output, arguments.checkpoint, **options)
+    _run(job, [_open_source(spark, arguments, table, line_column)], arguments)
+
+
+def _run_job(arguments: argparse.Namespace) -> None:
+    spark, listed = build_session(f"tidetally {arguments.name}"), JOBS[arguments.name]
+    job = listed.build(spark, arguments.data, arguments.output, arguments.checkpoint)
+    _run(job, listed.sources(spark, arguments.data), arguments)
 
 
 def _run_query(arguments: argparse.Namespace) -> None:
@@ -59,18 +67,20 @@ def _run_query(arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _list_queries(_: argparse.Namespace) -> None:
+def _list_all(_: argparse.Namespace) -> None:
+    for name, listed in JOBS.items():
+        print(f"job {name}: {listed.purpose}")
     for name, query in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        print(f"query {name}: {inspect.getdoc(query)}")
 
 
 def _open_source(
     spark: SparkSession, arguments: argparse.Namespace, table: str, line_column: str
 ) -> DataFrame:
-    """A stream in the shape of `table`. Plain lines fill `line_column`; the other columns are null."""
+    """A stream in the shape of `table`. Plain lines fill `line_column` and nothing else."""
     if arguments.source.startswith(_SOCKET_PREFIX):
         address = urlsplit(arguments.source)
-        lines = streams.socket_lines(spark, address.hostname, address.port)
+        lines = tcp.socket_lines(spark, address.hostname, address.port)
     elif arguments.format == "text":
         lines = streams.text_lines(spark, arguments.source)
     else:
@@ -108,13 +118,19 @@ def _parser() -> argparse.ArgumentParser:
     words.add_argument("--top", type=_at_least(1), default=TOP_SIZE, help="words per report")
     words.add_argument("--raw", action="store_true", help="the source has undecoded JSON messages")
 
+    job = commands.add_parser("job", help="run another streaming job on a data folder")
+    job.set_defaults(command=_run_job)
+    job.add_argument("name", choices=JOBS, metavar="NAME")
+    job.add_argument("--data", required=True, type=_folder, help="the folder with the tables")
+    _add_job_arguments(job)
+
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.set_defaults(command=_run_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, type=_folder, help="the folder with the tables")
-    query.add_argument("--output", type=_folder, help="a new folder for the result; else it is shown")
+    query.add_argument("--output", type=_folder, help="a new folder; without it, show some rows")
 
-    commands.add_parser("list", help="describe the queries").set_defaults(command=_list_queries)
+    commands.add_parser("list", help="describe jobs and queries").set_defaults(command=_list_all)
     return parser
 
 

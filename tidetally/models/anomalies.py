@@ -1,4 +1,4 @@
-"""How unusual each minute of a feed is, against its settings, its own habits and the other feeds."""
+"""How unusual each minute of a feed is, against its settings, its habits and the other feeds."""
 
 from __future__ import annotations
 
@@ -67,7 +67,8 @@ def learn_baselines(minutes: DataFrame) -> DataFrame:
         limit = F.lit(_HABIT_LIMIT_SPREADS * spread)
         deviation = F.greatest(-limit, F.least(F.col(name) - median, limit))
         habit = F.sum(deviation) / (F.count("*") + _HABIT_PRIOR_MINUTES)
-        baselines += [(median + habit).alias(f"usual_{name}"), F.lit(spread).alias(f"spread_{name}")]
+        baselines.append((median + habit).alias(f"usual_{name}"))
+        baselines.append(F.lit(spread).alias(f"spread_{name}"))
     return minutes.groupBy("feed_id").agg(*baselines)
 
 
@@ -77,7 +78,9 @@ def score(minutes: DataFrame, baselines: DataFrame) -> DataFrame:
         f"{name}_z": (F.col(name) - F.col(f"usual_{name}")) / F.col(f"spread_{name}")
         for name in SIGNALS
     }
-    named = (F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in SIGNALS)
+    named = [
+        F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in SIGNALS
+    ]
     return (
         minutes.join(baselines, "feed_id")
         .withColumns(deviations)

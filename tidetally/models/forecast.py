@@ -31,7 +31,8 @@ def fit(counts: DataFrame, first: int, last: int, lags: int = LAGS) -> list[floa
         )
         for near, far in pairs
     ]
-    sums = counts.withColumns({"back_0": F.col("cnt"), **earlier}).agg(*map(F.sum, products)).first()
+    lagged = counts.withColumns({"back_0": F.col("cnt"), **earlier})
+    sums = lagged.agg(*map(F.sum, products)).first()
 
     moments = np.zeros((lags + 1, lags + 1))
     for (near, far), total in zip(pairs, sums):

@@ -69,7 +69,7 @@ class Mixture:
         return [counts, present.T @ present, by_language]
 
     def assign(self, posts: pa.RecordBatch) -> list[pa.Array]:
-        """Each post's likeliest topic, its probability, and the terms that it owes to that topic."""
+        """Each post's likeliest topic, its probability, and the terms that it owes to it."""
         found = self._occurrences(posts)
         posterior, topical_share = self._explain(found, len(posts))
         best = posterior.argmax(axis=0)

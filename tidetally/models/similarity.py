@@ -13,22 +13,26 @@ from tidetally.functions.text import terms
 from tidetally.operators.ranking import top_rows
 from tidetally.operators.spreading import broadcast_if_small
 from tidetally.operators.tracks import track_keywords
-from tidetally.storage.workspace import materialize, materialize_with
+from tidetally.storage.workspace import materialize
 
-_REACH = 5
+_REACH = 4
 _MIN_MEETINGS = 2
 # Sharing a language about doubles the chance that two words meet; only more than that counts.
 _MIN_LIFT = 2.0
+# Added to a vector's squared length, so that a word known from a few contexts is close to nothing.
+_DOUBT = 100.0
 
 
 def word_vectors(posts: DataFrame) -> DataFrame:
-    """Unit vectors as rows of `word`, `context` and `weight`. Each different text counts once."""
-    pairs = materialize(_meetings(posts.select("text").distinct()))
+    """Vectors of up to unit length, as rows of `word`, `context` and `weight`.
+
+    Each different sequence of terms counts once, so reposts and floods teach nothing twice.
+    """
+    pairs = materialize(_meetings(posts.select(terms("text").alias("terms")).distinct()))
     both_ways = pairs.union(pairs.select("context", "word", "cnt"))
-    totals, grand_total = materialize_with(
-        both_ways.groupBy("word").agg(F.sum("cnt").cast("double").alias("total")), F.sum("total")
-    )
-    lift = F.col("cnt") * F.lit(grand_total) / (F.col("total") * F.col("context_total"))
+    totals = materialize(both_ways.groupBy("word").agg(F.sum("cnt").cast("double").alias("total")))
+    grand_total = totals.agg(F.sum("total")).scalar()
+    lift = F.col("cnt") * grand_total / (F.col("total") * F.col("context_total"))
     weights = materialize(
         both_ways.where(F.col("cnt") >= _MIN_MEETINGS)
         .join(totals, "word")
@@ -37,42 +41,50 @@ def word_vectors(posts: DataFrame) -> DataFrame:
         # Mutual information overrates rare pairs, so it is scaled by the weight of the evidence.
         .select("word", "context", (F.log(lift / _MIN_LIFT) * F.log("cnt")).alias("weight"))
     )
-    return _unit_length(weights, "word")
+    lengths = materialize(_lengths(weights, "word", _DOUBT))
+    scaled = (F.col("weight") / F.col("length")).alias("weight")
+    return weights.join(lengths, "word").select("word", "context", scaled)
 
 
 def suggest_keywords(vectors: DataFrame, tracks: DataFrame, size: int) -> DataFrame:
     """For each track, the `size` other words that are closest to the mean of its keywords.
 
-    `similarity` is the exact cosine. A join on the context finds it, so a track is only ever set
-    against words with which it has a context in common.
+    `similarity` lies between 0 and 1. A join on the context finds it exactly, and a track is only
+    ever set against words with which it has a context in common.
     """
-    own = track_keywords(tracks).select("track_id", F.explode(terms("keyword")).alias("word")).distinct()
-    summed = vectors.join(own, "word").groupBy("track_id", "context").agg(F.sum("weight").alias("weight"))
-    profiles = materialize(_unit_length(summed, "track_id")).withColumnRenamed("weight", "wanted")
+    listed = track_keywords(tracks).select("track_id", F.explode(terms("keyword")).alias("word"))
+    profiles = materialize(
+        vectors.join(listed.distinct(), "word")
+        .groupBy("track_id", "context")
+        .agg(F.sum("weight").alias("weight"))
+    )
     similar = (
-        vectors.join(broadcast_if_small(profiles), "context")
+        vectors.join(broadcast_if_small(profiles.withColumnRenamed("weight", "wanted")), "context")
         .groupBy("track_id", "word")
-        .agg(F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("similarity"))
-        .join(own, ["track_id", "word"], "left_anti")
+        .agg(F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("overlap"))
+        .join(listed, ["track_id", "word"], "left_anti")
         .withColumnRenamed("word", "suggestion")
     )
-    return top_rows(similar, [F.desc("similarity"), "suggestion"], size, ["track_id"])
+    return (
+        top_rows(similar, [F.desc("overlap"), "suggestion"], size, ["track_id"])
+        .join(_lengths(profiles, "track_id"), "track_id")
+        .withColumn("similarity", F.col("overlap") / F.col("length"))
+        .drop("overlap", "length")
+    )
 
 
 def _meetings(texts: DataFrame) -> DataFrame:
     """How often two different terms stand within `_REACH` of each other, each pair once."""
     following = F.slice("terms", F.col("place") + 2, _REACH)
+    pair = ("term", "other")
     return (
-        texts.select(terms("text").alias("terms"))
-        .select("terms", F.posexplode_outer("terms").alias("place", "term"))
+        texts.select("terms", F.posexplode_outer("terms").alias("place", "term"))
         .select("term", F.explode(following).alias("other"))
         .where(F.col("term") != F.col("other"))
-        .groupBy(F.least("term", "other").alias("word"), F.greatest("term", "other").alias("context"))
+        .groupBy(F.least(*pair).alias("word"), F.greatest(*pair).alias("context"))
         .agg(F.count("*").alias("cnt"))
     )
 
 
-def _unit_length(weights: DataFrame, key: str) -> DataFrame:
-    lengths = weights.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    scaled = (F.col("weight") / F.col("length")).alias("weight")
-    return weights.join(materialize(lengths), key).select(key, "context", scaled)
+def _lengths(weights: DataFrame, key: str, doubt: float = 0.0) -> DataFrame:
+    return weights.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2) + doubt).alias("length"))

@@ -36,23 +36,30 @@ MAX_TERMS = 10_000
 MAX_LANGUAGES = 32
 _ASSIGNMENT = "topic_id bigint, probability double, own_terms array<string>"
 _SEED_CANDIDATES = 384
-_MIN_SEED_EXCESS, _MIN_SEED_SHARE = 5.0, 0.005
+# A seed's excess must reach a count, a share of the strongest seed's, and a share of its meetings.
+_MIN_SEED_EXCESS, _MIN_SEED_SHARE, _MIN_UNEXPLAINED_MEETINGS = 5.0, 0.005, 0.15
 _POSTS_PER_STEP = 4096
 _SUM_CHUNKS = 32
 
 
 def post_terms(posts: DataFrame) -> DataFrame:
     """Replace each post's text by its different `terms`."""
-    return posts.withColumn("terms", F.coalesce(F.array_distinct(terms("text")), F.array())).drop("text")
+    different_terms = F.coalesce(F.array_distinct(terms("text")), F.array())
+    return posts.withColumn("terms", different_terms).drop("text")
 
 
 def learn(
-    posts: DataFrame, max_topics: int, passes: int, known: Mixture | None = None, first_id: int = 1
+    posts: DataFrame,
+    max_topics: int,
+    passes: int,
+    known: Mixture | None = None,
+    memory: float = 1.0,
+    first_id: int = 1,
 ) -> Mixture:
     """Fit up to `max_topics` to rows of `post_terms`, which are read once per pass.
 
-    What is `known` from earlier posts is added to what these teach, and its topics keep their
-    ids. New topics are numbered from `first_id`.
+    The fit starts from the model `known` from earlier posts, whose topics keep their ids and whose
+    counts are kept with the weight `memory`. New topics are numbered from `first_id`.
     """
     known = _over_current_vocabulary(known or _blank(), posts)
     if not len(known.terms):
@@ -66,23 +73,18 @@ def learn(
         sizes, topical, everyday = _sum_over(posts, model.expected_counts)
         model = replace(
             known,
-            sizes=known.sizes + sizes,
-            topical=known.topical + topical,
-            everyday=known.everyday + everyday,
+            sizes=memory * known.sizes + sizes,
+            topical=memory * known.topical + topical,
+            everyday=memory * known.everyday + everyday,
         )
     return model
 
 
-def fade(model: Mixture, factor: float, min_share: float) -> Mixture:
-    """Scale down all that the model has learnt, and retire topics below a share of the posts."""
-    alive = model.sizes >= min_share * model.sizes.sum()
-    return replace(
-        model,
-        topic_ids=model.topic_ids[alive],
-        sizes=factor * model.sizes[alive],
-        topical=factor * model.topical[:, alive],
-        everyday=factor * model.everyday,
-    )
+def without_small_topics(model: Mixture, min_share: float) -> Mixture:
+    """The model without the topics that have less than a share of the posts, or not even one."""
+    kept = model.sizes >= max(min_share * model.sizes.sum(), 1.0)
+    topic_ids, sizes, topical = model.topic_ids[kept], model.sizes[kept], model.topical[:, kept]
+    return replace(model, topic_ids=topic_ids, sizes=sizes, topical=topical)
 
 
 def assign(posts: DataFrame, model: Mixture) -> DataFrame:
@@ -113,7 +115,8 @@ def leading_terms(stored_model: DataFrame, size: int) -> DataFrame:
         F.get("terms", (F.col("cell") / topic_count).cast("int")).alias("word"),
         F.round("weight", 6).alias("weight"),
     )
-    return top_rows(weights.where(F.col("weight") >= 1), [F.desc("weight"), "word"], size, ["topic_id"])
+    attested = weights.where(F.col("weight") >= 1)
+    return top_rows(attested, [F.desc("weight"), "word"], size, ["topic_id"])
 
 
 def to_table(spark: SparkSession, model: Mixture) -> DataFrame:
@@ -122,7 +125,7 @@ def to_table(spark: SparkSession, model: Mixture) -> DataFrame:
         name: pa.array(values.ravel()) if isinstance(values, np.ndarray) else values
         for name, values in vars(model).items()
     }
-    row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in flat.items()}
+    row = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in flat.items()}
     return spark.createDataFrame(pa.table(row))
 
 
@@ -153,7 +156,10 @@ def _over_current_vocabulary(known: Mixture, posts: DataFrame) -> Mixture:
         MAX_TERMS,
     )
     languages, old_languages = _most_frequent(
-        posts.select("lang").dropna(), known.languages, known.everyday[:, :-1].sum(axis=0), MAX_LANGUAGES
+        posts.select("lang").dropna(),
+        known.languages,
+        known.everyday[:, :-1].sum(axis=0),
+        MAX_LANGUAGES,
     )
     # The place -1 of a name that is new picks the zeros that are padded on.
     other_languages = len(known.languages)
@@ -173,7 +179,9 @@ def _most_frequent(
     return names, pc.index_in(names, known).fill_null(-1).to_numpy()
 
 
-def _seeds(model: Mixture, together: np.ndarray, by_language: np.ndarray, wanted: int) -> np.ndarray:
+def _seeds(
+    model: Mixture, together: np.ndarray, by_language: np.ndarray, wanted: int
+) -> np.ndarray:
     """Starting counts for up to `wanted` new topics, one column each.
 
     A frequent term proposes the terms that it meets far more often than their languages explain.
@@ -186,6 +194,7 @@ def _seeds(model: Mixture, together: np.ndarray, by_language: np.ndarray, wanted
     np.fill_diagonal(excess, excess.max(axis=0))
 
     strength, shapes = excess.sum(axis=0), _shapes(excess)
+    strength[strength < _MIN_UNEXPLAINED_MEETINGS * by_language.sum(axis=1)] = 0
     resemblance = (shapes.T @ _shapes(model.topical[:count])).max(axis=1, initial=0.0)
     threshold = max(_MIN_SEED_EXCESS, _MIN_SEED_SHARE * strength.max())
     chosen = []

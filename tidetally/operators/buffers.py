@@ -20,13 +20,14 @@ def schedules(feeds: DataFrame) -> DataFrame:
     """
     horizon = feeds.agg(F.max(F.greatest("started_at", "stopped_at"))).scalar()
     start, pause = F.unix_micros("started_at"), F.col("produce_ms")
-    lives = feeds.where(pause > 0).select(
+    lives = feeds.select(
         "feed_id",
         "started_at",
         "produce_ms",
         (F.unix_micros(F.coalesce(F.col("stopped_at"), horizon)) - start).alias("life_us"),
     )
-    last_n = floor_div(floor_div(F.col("life_us") - 1, MICROS_PER_MILLI), F.greatest(pause, F.lit(1)))
+    last_ms = floor_div(F.col("life_us") - 1, MICROS_PER_MILLI)
+    last_n = F.when(pause > 0, floor_div(last_ms, pause))
     due_at = F.timestamp_micros(start + F.col("n") * pause * MICROS_PER_MILLI)
     due = explode_range(lives, F.lit(0).cast("bigint"), last_n, "n", ["feed_id"])
     return due.select("feed_id", "n", due_at.alias("due_at"))
@@ -71,8 +72,9 @@ def buffers(values: DataFrame, feeds: DataFrame) -> DataFrame:
     in_tail = F.pmod(place - 1, length) > length - size
     is_own = (F.col("block") == own_block).alias("is_own")
     item = F.struct("place", is_own, "produced_at", "replaced_at", "value_id", "n")
+    needed_in = F.sequence(own_block, own_block + in_tail.cast("int"))
     blocks = (
-        numbered.withColumn("block", F.explode(F.sequence(own_block, own_block + in_tail.cast("int"))))
+        numbered.withColumn("block", F.explode(needed_in))
         .groupBy(*settings.columns, "block")
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
     )

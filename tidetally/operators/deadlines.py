@@ -23,8 +23,8 @@ def in_cells(distinct_events: DataFrame, deadline_seconds: int) -> DataFrame:
     """File a value under its `minute`, and a line under each minute whose values it may deliver."""
     second = F.unix_seconds("at")
     earliest = second - F.when(F.col("is_line"), deadline_seconds).otherwise(0)
-    minutes = F.sequence(clock.floor_div(earliest, clock.MINUTE), clock.floor_div(second, clock.MINUTE))
-    return distinct_events.withColumn("minute", F.explode(minutes))
+    first, last = clock.floor_div(earliest, clock.MINUTE), clock.floor_div(second, clock.MINUTE)
+    return distinct_events.withColumn("minute", F.explode(F.sequence(first, last)))
 
 
 def cells_with(cells: DataFrame, condition: Column) -> DataFrame:

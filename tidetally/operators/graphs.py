@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidetally.functions.clock import ceil_div
 from tidetally.session import shuffle_width
-from tidetally.storage.workspace import materialize, materialize_with
+from tidetally.storage.workspace import materialize
 
 _JUMPS_PER_PASS = 3
 _ITERATIONS_PER_PASS = 5
@@ -40,22 +40,22 @@ def forest_roots(parents: DataFrame) -> DataFrame:
                 (F.col("depth") + F.coalesce("further_depth", F.lit(0))).alias("depth"),
                 F.col("further_root").isNotNull().alias("moved"),
             )
-        jumped, moving = materialize_with(climbing, F.count_if("moved"))
+        jumped = materialize(climbing)
         arrived.append(jumped.where(~F.col("moved")).drop("moved"))
-        if not moving:
-            return _union(arrived)
         climbing = jumped.where("moved").drop("moved")
+        if climbing.isEmpty():
+            return _union(arrived)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each `node` with the least node of its `component`. Edges join `low` to `high`.
 
     Every node hooks onto its least neighbour and the trees so formed are contracted to their
-    roots. That at least halves the graph every two passes, however long its chains are.
+    roots. That at least halves the graph every two passes, however long its chains are. Pass the
+    edges as a stored table.
     """
     contractions = []
-    edges, remaining = materialize_with(edges.distinct(), F.count("*"))
-    while remaining:
+    while not edges.isEmpty():
         hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         roots = forest_roots(materialize(hooks))
         contractions.append(roots)
@@ -64,7 +64,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .where(F.col("low") != F.col("high"))
             .select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
         )
-        edges, remaining = materialize_with(contracted.distinct(), F.count("*"))
+        edges = materialize(contracted.distinct())
 
     labelled = nodes.withColumn("component", F.col("node"))
     for roots in contractions:
@@ -78,15 +78,13 @@ def hops_from(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     Nodes are one hop apart if they share a `group`. The search walks through the groups, so the
     pairs within a group are never listed. `memberships` is read on every hop: pass a stored table.
     """
-    frontier, found = materialize_with(starts.select("node").distinct(), F.count("*"))
-    levels = [frontier]
-    while found:
-        groups = memberships.join(frontier, "node", "left_semi").select("group")
+    levels = [materialize(starts.select("node").distinct())]
+    while not levels[-1].isEmpty():
+        groups = memberships.join(levels[-1], "node", "left_semi").select("group")
         neighbours = memberships.join(groups, "group", "left_semi").select("node")
         # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
         new = neighbours.distinct().join(_union(levels[-2:]), "node", "left_anti")
-        frontier, found = materialize_with(new, F.count("*"))
-        levels.append(frontier)
+        levels.append(materialize(new))
     return _union(
         [level.withColumn("hops", F.lit(hops).cast("bigint")) for hops, level in enumerate(levels)]
     )
@@ -104,40 +102,42 @@ def weighted_pagerank(
         F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour")),
         F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour")),
     )
-    arcs, arc_count = materialize_with(edges.select(F.inline(ends), "weight"), F.count("*"))
-    shard_edges = max(min_shard_edges, (arc_count or 0) // shuffle_width(edges.sparkSession))
-    nodes, most_shards = materialize_with(
-        arcs.groupBy("node").agg(
-            F.sum("weight").alias("strength"), ceil_div(F.count("*"), shard_edges).alias("shards")
-        ),
-        F.max("shards"),
-    )
-    has_hubs = (most_shards or 1) > 1
+    arcs = materialize(edges.select(F.inline(ends), "weight"))
+    shard_edges = max(min_shard_edges, arcs.count() // shuffle_width(edges.sparkSession))
+    # Arcs come in both directions, so these can be summed at either end.
+    node_totals = [
+        F.sum("weight").alias("strength"),
+        ceil_div(F.count("*"), shard_edges).alias("shards"),
+    ]
+    scores = materialize(arcs.groupBy("node").agg(*node_totals, F.lit(1.0).alias("score")))
+    hubs = scores.where(F.col("shards") > 1).select("node", "shards")
+    has_hubs = not hubs.isEmpty()
     if has_hubs:
-        # There are no more hubs than shuffle partitions, by the choice of `shard_edges`.
-        hubs = F.broadcast(nodes.where(F.col("shards") > 1).select("node", "shards"))
-        shard = F.pmod(F.xxhash64("neighbour"), F.coalesce("shards", F.lit(1)))
-        arcs = materialize(arcs.join(hubs, "node", "left").withColumn("shard", shard).drop("shards"))
+        arcs = _shard_hubs(arcs, hubs)
 
-    scores = nodes.withColumn("score", F.lit(1.0))
+    offer = (F.col("score") / F.col("strength")).alias("offer")
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    next_score = 1 - damping + damping * F.sum(F.col("offer") * F.col("weight"))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PASS == 0:
             scores = materialize(scores)
-        offers = scores.select("node", "shards", (F.col("score") / F.col("strength")).alias("offer"))
+        # Without hubs the scores are already partitioned for the join, which saves a shuffle.
         if has_hubs:
-            offers = offers.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        scores = (
-            arcs.join(offers, ["node", "shard"] if has_hubs else ["node"])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(
-                F.sum("weight").alias("strength"),
-                ceil_div(F.count("*"), shard_edges).alias("shards"),
-                (1 - damping + damping * F.sum(F.col("offer") * F.col("weight"))).alias("score"),
-            )
-        )
+            offered = arcs.join(scores.select("node", offer, every_shard), ["node", "shard"])
+        else:
+            offered = arcs.join(scores.select("node", offer), "node")
+        by_receiver = offered.groupBy(F.col("neighbour").alias("node"))
+        scores = by_receiver.agg(*node_totals, next_score.alias("score"))
     return scores.drop("shards")
 
 
+def _shard_hubs(arcs: DataFrame, hubs: DataFrame) -> DataFrame:
+    # A hub has more than a shuffle partition's share of the arcs, which bounds their number.
+    shard = F.pmod(F.xxhash64("neighbour"), F.coalesce("shards", F.lit(1)))
+    sharded = arcs.join(F.broadcast(hubs), "node", "left").withColumn("shard", shard)
+    return materialize(sharded.drop("shards"))
+
+
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their roots; a node without one is its own."""
     renames = roots.select(F.col("node").alias(column), "root")

@@ -90,8 +90,8 @@ def sampled_order(rows: DataFrame, by: Sequence[str], key: str | None = None) ->
     cuts = F.from_json(F.lit(listed), ArrayType(positions.schema))
     position = F.struct(*keys, *by)
     if key is None:
-        every_row = F.lit(True)
-        return Order(keys, tuple(by), _search(cuts, len(decoded), position, every_row), None, every_row)
+        is_cut = F.lit(True)
+        return Order(keys, tuple(by), _search(cuts, len(decoded), position, is_cut), None, is_cut)
 
     # A group that meets fewer than two cuts is smaller than two slices and can stay whole.
     cuts_met = Counter(cut.get(key) for cut in decoded)

@@ -9,9 +9,9 @@ POST, DELETE, LIMIT, KEEP_ALIVE, BAD = "post", "delete", "limit", "keep_alive",
 
 # The fields that a message may have. They are read as variants and their types checked afterwards,
 # because Spark's JSON reader would turn a number or an object into a string without complaint.
-MESSAGE_SCHEMA = (
-    "struct<id: variant, created_ms: variant, text: variant, lang: variant, user: variant,"
-    " reposts: variant, delete: variant, limit: variant>"
+MESSAGE_FIELDS = (
+    "id: variant, created_ms: variant, text: variant, lang: variant, user: variant,"
+    " reposts: variant, delete: variant, limit: variant"
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The first and last millisecond of the years 1 to 9999.
@@ -55,16 +55,17 @@ def decode(payloads: DataFrame) -> DataFrame:
 def _parse(payload: Column) -> Column:
     """The message's fields, or null unless the whole payload is one well-formed JSON object.
 
-    The reader stops after the first value and ignores what follows. So the payload is wrapped in
-    an envelope that ends in its own digest, which is only read if nothing else came before.
+    The reader stops after the first value and ignores what follows. So the payload is listed
+    between two seals that bear its digest; both are found in place only if it is exactly one value.
     """
-    seal = F.md5(payload)
-    sealed = F.concat(F.lit('{"messages":['), payload, F.lit('],"seal":"'), seal, F.lit('"}'))
-    schema = f"messages array<{MESSAGE_SCHEMA}>, seal string, _corrupt_record string"
+    digest = F.md5(payload)
+    sealed = F.format_string('{"listed":[{"seal":"%1$s"},%2$s,{"seal":"%1$s"}]}', digest, payload)
+    schema = f"listed array<struct<{MESSAGE_FIELDS}, seal: string>>, _corrupt_record string"
 
     def opened(envelope: Column) -> Column:
-        intact = envelope["_corrupt_record"].isNull() & (envelope["seal"] == seal)
-        return F.when(intact & (F.size(envelope["messages"]) == 1), envelope["messages"][0])
+        before, message, after = (F.get(envelope["listed"], place) for place in range(3))
+        intact = (before["seal"] == digest) & (after["seal"] == before["seal"])
+        return F.when(intact & envelope["_corrupt_record"].isNull(), message)
 
     return F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), opened)[0]
 

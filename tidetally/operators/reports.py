@@ -32,8 +32,9 @@ def number_reports(sets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """
     listed = F.array_join(bitsets.members(F.col("page"), F.col("bits")).cast("array<string>"), ", ")
     set_line = F.concat(F.lit(SORTED_SET + "["), F.array_join("parts.listed", ", "), F.lit("]"))
+    part = F.when(F.col("bits") != 0, F.struct("page", listed.alias("listed")))
     return (
-        sets.withColumn("part", F.when(F.col("bits") != 0, F.struct("page", listed.alias("listed"))))
+        sets.withColumn("part", part)
         .groupBy(*keys)
         .agg(
             bitsets.set_size("bits").alias("size"),

@@ -6,7 +6,7 @@ joined on a name that they must share, and only those candidates are tested.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions import clock
@@ -20,8 +20,19 @@ _ANY_TEXT = ""
 
 
 def track_keywords(tracks: DataFrame) -> DataFrame:
-    """One row per `track_id` and `keyword`. A track without keywords has one null keyword."""
-    return tracks.select("track_id", F.explode_outer(keyword_list("keywords")).alias("keyword"))
+    """One row per `track_id` and `keyword`."""
+    return tracks.select("track_id", F.explode(keyword_list("keywords")).alias("keyword"))
+
+
+def track_lists(tracks: DataFrame) -> DataFrame:
+    """Each `track_id` with a `list_id`. Tracks with the same keywords share one, and their work."""
+    return tracks.select("track_id", _list_id())
+
+
+def list_keywords(tracks: DataFrame) -> DataFrame:
+    """One row per `list_id` and `keyword`. The list without keywords has one null keyword."""
+    keywords = F.explode_outer(keyword_list("keywords")).alias("keyword")
+    return tracks.select(_list_id(), "keywords").select("list_id", keywords).distinct()
 
 
 def tracked_keywords(tracks: DataFrame) -> DataFrame:
@@ -51,23 +62,11 @@ def match_keywords(posts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def top_words_by_track(posts: DataFrame, tracks: DataFrame, size: int = TOP_SIZE) -> DataFrame:
-    """The leading words of the posts that each track takes.
-
-    Equal texts are matched once, and tracks with the same keywords are counted once.
-    """
-    same_keywords = F.concat_ws(",", F.array_sort(keyword_list("keywords")))
-    tracks = tracks.withColumn("same_keywords", same_keywords)
-    lists = tracks.groupBy("same_keywords").agg(F.min("track_id").alias("list_id"))
-    wanted = lists.select("list_id", F.explode_outer(keyword_list("same_keywords")).alias("keyword"))
-
+    """The leading words of the posts that each track takes. Equal texts are matched once."""
     texts = posts.groupBy("text").agg(F.count("*").alias("copies"))
-    taken = match_keywords(texts, wanted).select("text", "copies", "list_id").distinct()
+    taken = match_keywords(texts, list_keywords(tracks)).drop("keyword").distinct()
     counts = explode_words(taken).groupBy("list_id", "word").agg(F.sum("copies").alias("cnt"))
-    return (
-        tracks.join(lists, "same_keywords")
-        .join(top_words(counts, size, ["list_id"]), "list_id")
-        .select("track_id", "rank", "word", "cnt")
-    )
+    return track_lists(tracks).join(top_words(counts, size, ["list_id"]), "list_id").drop("list_id")
 
 
 def keyword_timeline(posts: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -78,3 +77,7 @@ def keyword_timeline(posts: DataFrame, tracks: DataFrame) -> DataFrame:
         .groupBy("keyword", clock.floor_time("received_at", clock.MINUTE).alias("minute_start"))
         .agg(F.count("*").alias("post_count"), F.count_distinct("author_id").alias("author_count"))
     )
+
+
+def _list_id() -> Column:
+    return F.xxhash64(F.concat_ws(",", F.sort_array(keyword_list("keywords")))).alias("list_id")

@@ -88,7 +88,8 @@ def frequent_phrases(posts: DataFrame, min_count: int) -> DataFrame:
     openings = phrases.groupBy("first_word").agg(F.sum("cnt").alias("openings"))
     endings = phrases.groupBy("second_word").agg(F.sum("cnt").alias("endings"))
     total = phrases.agg(F.sum("cnt")).scalar()
-    lift = F.col("cnt").cast("double") * total / (F.col("openings").cast("double") * F.col("endings"))
+    chances = F.col("openings").cast("double") * F.col("endings")
+    lift = F.col("cnt").cast("double") * total / chances
     return (
         phrases.where(F.col("cnt") >= min_count)
         .join(openings.where(F.col("openings") >= min_count), "first_word")

@@ -57,4 +57,5 @@ def adjacent_words(posts: DataFrame) -> DataFrame:
         F.slice("words", 1, pair_count).alias("first_word"),
         F.slice("words", 2, pair_count).alias("second_word"),
     )
-    return posts.select(words("text").alias("words")).select(F.inline(F.when(pair_count > 0, pairs)))
+    sequences = posts.select(words("text").alias("words"))
+    return sequences.select(F.inline(F.when(pair_count > 0, pairs)))

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tidetally.operators import conversations, word_profiles
 from tidetally.operators.words import with_keywords
 from tidetally.plans.keywords import KEYWORDS
-from tidetally.sources.tables import read_table
+from tidetally.sources.tables import read_table, read_texts
 
 
 def top_tags_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top hashtags and mentions by different authors, so that no busy author leads alone."""
-    return word_profiles.top_tags_by_reach(read_table(spark, data_dir, "posts"))
+    return word_profiles.top_tags_by_reach(read_texts(spark, data_dir))
 
 
 def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def word_centrality(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS
 ) -> DataFrame:
     """How central each word is among its neighbours, in the posts that hold a keyword."""
-    matching = with_keywords(read_table(spark, data_dir, "posts"), keywords)
+    matching = with_keywords(read_texts(spark, data_dir), keywords)
     return conversations.word_centrality(matching, iterations=20)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidetally.operators import history, tracks, word_profiles
 from tidetally.operators.words import explode_words, with_keywords
-from tidetally.sources.tables import read_table, stream_table
+from tidetally.sources.tables import read_table, stream_texts
 from tidetally.streaming.landing import TrackRoutingJob
 from tidetally.streaming.top_words import TopWordsJob
 
@@ -60,11 +60,11 @@ def stream_keyword_top_words(
 ) -> DataFrame:
     """The word job's last report on the posts that hold a keyword."""
     job = TopWordsJob.in_workspace(spark, keywords=keywords)
-    return job.catch_up(stream_table(spark, data_dir, "posts")).reports.latest()
+    return job.catch_up(stream_texts(spark, data_dir)).reports.latest()
 
 
 def stream_track_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which posts of the stream were delivered to which subscription's folder."""
     job = TrackRoutingJob.in_workspace(spark, tracks=read_table(spark, data_dir, "keyword_tracks"))
-    job.catch_up(stream_table(spark, data_dir, "posts"))
+    job.catch_up(stream_texts(spark, data_dir))
     return job.deliveries.read().select("track_id", "post_id")

@@ -12,7 +12,7 @@ from tidetally.plans.shared_sql import (
 
 
 def _bounded(column: str) -> str:
-    """The text in lower case, with a mark wherever a match may begin and another where it may end."""
+    """The text in lower case, with marks wherever a match may begin or end."""
     marked = rf"regexp_replace(lower({column}), '{NOT_NAME}', chr(3) || '\0' || chr(2), 'g')"
     return f"chr(2) || {marked} || chr(3)"
 
@@ -34,7 +34,8 @@ _TAKEN_POSTS = f"""
 {_HELD_KEYWORDS},
 taken AS (
     SELECT track_id, post_id, text
-    FROM posts JOIN (SELECT DISTINCT track_id, text FROM held JOIN listed USING (keyword)) USING (text)
+    FROM posts
+    JOIN (SELECT DISTINCT track_id, text FROM held JOIN listed USING (keyword)) USING (text)
     UNION ALL
     SELECT unnest((SELECT list(track_id) FROM keyword_tracks ANTI JOIN listed USING (track_id))),
            post_id, text

@@ -49,8 +49,9 @@ def feed_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each feed's rate, repeats, rejects and reconnects are in each minute."""
-    tables = (read_table(spark, data_dir, name) for name in ("feed_lines", "feed_connections", "feeds"))
-    minutes = materialize(anomalies.feed_minutes(*tables))
+    lines, feeds = read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "feeds")
+    connections = read_table(spark, data_dir, "feed_connections")
+    minutes = materialize(anomalies.feed_minutes(lines, connections, feeds))
     baselines = save(anomalies.learn_baselines(minutes), work_folder(spark, "feed-baselines"))
     return anomalies.score(minutes, baselines)
 

@@ -36,7 +36,8 @@ GROUP BY feed_id
 DISTINCT_NUMBERS_REPORT = f"""
 WITH {TOKENS}
 SELECT feed_id,
-       '############## ' || if(count(n) = 0, 'Empty RDD', 'Distinct numbers up to date: ' || count(n))
+       '############## '
+           || if(count(n) = 0, 'Empty RDD', 'Distinct numbers up to date: ' || count(n))
            AS count_line,
        '############## Numbers up to date: [' || string_agg(n::VARCHAR, ', ' ORDER BY n) || ']'
            AS set_line

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidetally.plans.keywords import KEYWORDS
 from tidetally.sources.replay import scheduled_loads
-from tidetally.sources.tables import read_table, stream_table
+from tidetally.sources.tables import read_table, stream_texts
 from tidetally.storage.registries import PostStore
 from tidetally.storage.workspace import work_folder
 from tidetally.streaming.landing import PayloadDecodeJob
@@ -25,9 +25,11 @@ def post_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload as a typed record: a post, a notice, a keep-alive or a bad line."""
-    raw = stream_table(spark, data_dir, "post_payloads")
+    raw = stream_texts(spark, data_dir, "post_payloads")
     records = PayloadDecodeJob.in_workspace(spark).catch_up(raw).records()
-    return records.select("payload_id", "kind", "post_id", "created_at", "author_id", "lang", "text")
+    return records.select(
+        "payload_id", "kind", "post_id", "created_at", "author_id", "lang", "text"
+    )
 
 
 def stream_payload_top_words(
@@ -35,4 +37,4 @@ def stream_payload_top_words(
 ) -> DataFrame:
     """The top ten words of the posts with a keyword, counted straight from the raw lines."""
     job = PayloadTopWordsJob.in_workspace(spark, keywords=keywords, size=10)
-    return job.catch_up(stream_table(spark, data_dir, "post_payloads")).reports.latest()
+    return job.catch_up(stream_texts(spark, data_dir, "post_payloads")).reports.latest()

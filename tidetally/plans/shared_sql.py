@@ -12,8 +12,13 @@ NOT_BLANK = (
 )
 
 BATCH_ID = "floor(epoch_us(received_at) / 1000000)::BIGINT"
-HAS_KEYWORD = f"coalesce(regexp_matches(text, '(?i)(^|{NOT_NAME})(polska|poland)($|{NOT_NAME})'), false)"
-WORD_LIST = rf"list_filter(regexp_split_to_array(text, '[\n ]+'), lambda w: regexp_matches(w, '{NOT_BLANK}'))"
+HAS_KEYWORD = (
+    f"coalesce(regexp_matches(text, '(?i)(^|{NOT_NAME})(polska|poland)($|{NOT_NAME})'), false)"
+)
+WORD_LIST = (
+    r"list_filter(regexp_split_to_array(text, '[\n ]+'),"
+    f" lambda piece: regexp_matches(piece, '{NOT_BLANK}'))"
+)
 TOKEN_LIST = r"regexp_extract_all(value, '[^\n ]+')"
 AS_NUMBER = "CASE WHEN regexp_full_match(token, '[+-]?[0-9]+') THEN try_cast(token AS BIGINT) END"
 

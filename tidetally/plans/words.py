@@ -11,7 +11,7 @@ from tidetally.functions.clock import HOUR, MINUTE
 from tidetally.operators import history, ranking, reports, trends, word_profiles
 from tidetally.operators.words import numbered_words, word_counts
 from tidetally.sources.replay import replay_hourly, replay_in_halves
-from tidetally.sources.tables import read_table, stream_table
+from tidetally.sources.tables import read_table, read_texts, stream_table, stream_texts
 from tidetally.storage.workspace import materialize
 from tidetally.streaming.recent_words import DecayedScoresJob, ExpiringCountsJob, SlidingCountsJob
 from tidetally.streaming.top_words import TopWordsJob
@@ -32,12 +32,12 @@ def post_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' whole vocabulary, ranked by frequency."""
-    return ranking.rank_vocabulary(word_counts(read_table(spark, data_dir, "documents")))
+    return ranking.rank_vocabulary(word_counts(read_texts(spark, data_dir, "documents")))
 
 
 def top_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' top five words in the word job's console format, which is also printed."""
-    leaders = ranking.top_words(word_counts(read_table(spark, data_dir, "documents")))
+    leaders = ranking.top_words(word_counts(read_texts(spark, data_dir, "documents")))
     report = materialize(reports.word_report(leaders, ranking.TOP_SIZE))
     print(reports.report_text(report))
     return report
@@ -45,47 +45,47 @@ def top_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's count within each one-second batch of arrivals."""
-    return word_counts(history.in_batches(read_table(spark, data_dir, "posts")), ["batch_id"])
+    return word_counts(history.in_batches(read_texts(spark, data_dir)), ["batch_id"])
 
 
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's new total after every one-second batch that touches it."""
-    return history.running_word_counts(history.in_batches(read_table(spark, data_dir, "posts")))
+    return history.running_word_counts(history.in_batches(read_texts(spark, data_dir)))
 
 
 def running_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five that the word job reports after each one-second batch."""
-    return history.running_top_words(history.in_batches(read_table(spark, data_dir, "posts")))
+    return history.running_top_words(history.in_batches(read_texts(spark, data_dir)))
 
 
 def sliding_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent words of the last ten minutes, for every minute."""
-    return trends.sliding_top_words(read_table(spark, data_dir, "posts"), 10 * MINUTE, MINUTE)
+    return trends.sliding_top_words(read_texts(spark, data_dir), 10 * MINUTE, MINUTE)
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words that rise fastest in each ten-minute period."""
-    return trends.trending_words(read_table(spark, data_dir, "posts"), 10 * MINUTE)
+    return trends.trending_words(read_texts(spark, data_dir), 10 * MINUTE)
 
 
 def language_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five words of each language, with their share of its words."""
-    return word_profiles.top_words_by_language(read_table(spark, data_dir, "posts"))
+    return word_profiles.top_words_by_language(read_texts(spark, data_dir))
 
 
 def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of adjacent words, scored by how strongly they belong together."""
-    return word_profiles.frequent_phrases(read_table(spark, data_dir, "posts"), min_count=5)
+    return word_profiles.frequent_phrases(read_texts(spark, data_dir), min_count=5)
 
 
 def flooded_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words whose total is mostly the work of one author, who may be gaming the ranking."""
-    return word_profiles.flooded_words(read_table(spark, data_dir, "posts"), min_count=20)
+    return word_profiles.flooded_words(read_texts(spark, data_dir), min_count=20)
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word job's last report: the top five words of all posts."""
-    posts = stream_table(spark, data_dir, "posts")
+    posts = stream_texts(spark, data_dir)
     return TopWordsJob.in_workspace(spark).catch_up(posts).reports.latest()
 
 
@@ -123,7 +123,7 @@ def word_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in ten-minute windows of writing time, every five minutes, without late posts."""
-    posts = stream_table(spark, data_dir, "posts")
+    posts = stream_texts(spark, data_dir)
     return SlidingCountsJob.in_workspace(spark).catch_up(posts).counts.read()
 
 
@@ -137,7 +137,7 @@ def stream_expiring_word_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_decayed_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's popularity when an occurrence loses half its weight every ten minutes."""
-    posts = stream_table(spark, data_dir, "posts")
+    posts = stream_texts(spark, data_dir)
     return DecayedScoresJob.in_workspace(spark).catch_up(posts).scores()
 
 

@@ -33,7 +33,8 @@ RUNNING_TOP_WORDS = f"""
 WITH totals AS ({RUNNING_WORD_COUNTS}),
 standing AS (
     SELECT word, cnt, batch_id AS since,
-           lead(batch_id, 1, 9223372036854775807) OVER (PARTITION BY word ORDER BY batch_id) AS until
+           lead(batch_id, 1, 9223372036854775807)
+               OVER (PARTITION BY word ORDER BY batch_id) AS until
     FROM totals QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY cnt DESC, word) <= 5
 )
 SELECT batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY cnt DESC, word) AS rank,
@@ -47,7 +48,8 @@ SLIDING_TOP_WORDS = f"""
 WITH {WORDS},
 counts AS (
     SELECT pane - to_minutes(back) AS window_start, word, count(*) AS cnt
-    FROM (SELECT word, {floor_time("received_at", 60)} AS pane, unnest(range(10)) AS back FROM words)
+    FROM (SELECT word, {floor_time("received_at", 60)} AS pane, unnest(range(10)) AS back
+          FROM words)
     GROUP BY ALL
 )
 SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, word) AS rank,
@@ -86,8 +88,8 @@ phrases AS (
     SELECT word AS first_word, next_word AS second_word, count(*) AS cnt
     FROM words WHERE next_word IS NOT NULL GROUP BY ALL
 )
-SELECT *, cnt * sum(cnt) OVER () / (
-           sum(cnt) OVER (PARTITION BY first_word) * sum(cnt) OVER (PARTITION BY second_word)) AS lift
+SELECT *, cnt * sum(cnt) OVER () / (sum(cnt) OVER (PARTITION BY first_word)
+                                    * sum(cnt) OVER (PARTITION BY second_word)) AS lift
 FROM phrases QUALIFY cnt >= 5
 """
 

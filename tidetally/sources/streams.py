@@ -1,4 +1,4 @@
-"""Live sources: growing folders, a TCP feed and a counter."""
+"""Live sources: growing folders and a counter."""
 
 from __future__ import annotations
 
@@ -36,21 +36,10 @@ def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return file_stream(spark, folder, TEXT_LINE_SCHEMA, "text")
 
 
-def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """One `value` for each line that a TCP feed sends.
-
-    A socket is one connection and cannot be replayed. Where no line may be lost, land the feed
-    in files and use `text_lines`.
-    """
-    return spark.readStream.format("socket").options(host=host, port=port).load()
-
-
 def as_records(lines: DataFrame, schema: str, column: str) -> DataFrame:
     """Plain lines in the shape of a table: each `value` goes in `column`, and the rest is null."""
-    return lines.select(*(
-        (F.col("value") if field.name == column else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    ))
+    blank = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(schema)}
+    return lines.withColumns({**blank, column: F.col("value")}).select(*blank)
 
 
 def counter_values(spark: SparkSession, values_per_batch: int, feed_id: int = 0) -> DataFrame:

@@ -29,33 +29,38 @@ SCHEMAS = {
     "keyword_tracks": "track_id bigint, keywords string",
     "documents": "doc_id bigint, text string",
 }
-_TEXT_TABLES = ("posts", "post_payloads", "documents")
 # By default Spark makes no file split smaller than this.
 _SMALL_BYTES_PER_CORE = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table."""
-    path = _table_path(data_dir, name)
-    return _spread(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: the files that it has now, then those that arrive."""
-    path = _table_path(data_dir, name)
-    return _spread(file_stream(spark, path, SCHEMAS[name]), name, path)
+    return file_stream(spark, _table_path(data_dir, name), SCHEMAS[name])
 
 
-def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Deal out a table of texts that is too small to give every core a share of the scan.
+def read_texts(spark: SparkSession, data_dir: str, name: str = "posts") -> DataFrame:
+    """`read_table` for a query that goes straight on to tokenize the rows."""
+    return _spread_if_small(read_table(spark, data_dir, name), _table_path(data_dir, name))
+
+
+def stream_texts(spark: SparkSession, data_dir: str, name: str = "posts") -> DataFrame:
+    """`stream_table` for a job that goes straight on to tokenize or decode the rows."""
+    return _spread_if_small(stream_table(spark, data_dir, name), _table_path(data_dir, name))
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a table that is too small to give every core a share of the scan.
 
     Tokenizing costs far more than moving a few megabytes. A larger table is left where it lies.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if name in _TEXT_TABLES and holds_under(spark, path, cores * _SMALL_BYTES_PER_CORE):
-        return rows.repartition(cores)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = holds_under(rows.sparkSession, path, cores * _SMALL_BYTES_PER_CORE)
+    return rows.repartition(cores) if is_small else rows
 
 
 def _table_path(data_dir: str, name: str) -> str:

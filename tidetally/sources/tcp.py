@@ -1,0 +1,94 @@
+"""A stream of the lines that a TCP feed sends.
+
+Spark's own socket source falls silent when the feed hangs up, and cannot resume from a checkpoint.
+This one connects again, so totals carry on across outages and restarts. A socket is still one
+connection that cannot be replayed: where no line may be lost, land the feed in files first.
+"""
+
+from __future__ import annotations
+
+import logging
+import select
+import socket
+import time
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.types import StructType
+
+from tidetally.sources.streams import TEXT_LINE_SCHEMA
+
+_LOG = logging.getLogger(__name__)
+_CONNECT_SECONDS = 2.0
+_RETRY_SECONDS = 1.0
+_BYTES_PER_READ = 2**16
+_BYTES_PER_BATCH = 2**26
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """One `value` for each UTF-8 line; LF, CR and CRLF all end one."""
+    spark.dataSource.register(FeedSource)
+    return spark.readStream.format(FeedSource.name()).options(host=host, port=port).load()
+
+
+class FeedSource(DataSource):
+    """The data source behind `socket_lines`."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "tidetally_feed"
+
+    def schema(self) -> str:
+        return TEXT_LINE_SCHEMA
+
+    def simpleStreamReader(self, schema: StructType) -> FeedReader:
+        return FeedReader((self.options["host"], int(self.options["port"])))
+
+
+class FeedReader(SimpleDataSourceStreamReader):
+    """Takes whatever has arrived when Spark asks for a batch. An offset counts lines."""
+
+    def __init__(self, address: tuple[str, int], retry_seconds: float = _RETRY_SECONDS) -> None:
+        self._address = address
+        self._retry_seconds = retry_seconds
+        self._next_attempt = 0.0
+        self._connection: socket.socket | None = None
+        self._unfinished = b""
+
+    def initialOffset(self) -> dict:
+        return {"lines": 0}
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        lines = (self._unfinished + self._arrived()).splitlines(keepends=True)
+        # While the connection stands, a last line without its line feed may yet go on.
+        goes_on = self._connection and lines and not lines[-1].endswith(b"\n")
+        self._unfinished = lines.pop() if goes_on else b""
+        rows = [(line.rstrip(b"\r\n").decode(errors="replace"),) for line in lines]
+        return iter(rows), {"lines": start["lines"] + len(rows)}
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        """The lines of a batch that a crash cut short are gone."""
+        return iter(())
+
+    def connect(self) -> socket.socket:
+        """Open a connection to the feed."""
+        return socket.create_connection(self._address, _CONNECT_SECONDS)
+
+    def _arrived(self) -> bytes:
+        data = bytearray()
+        if time.monotonic() < self._next_attempt:
+            return bytes(data)
+        try:
+            self._connection = self._connection or self.connect()
+            while len(data) < _BYTES_PER_BATCH and select.select([self._connection], [], [], 0)[0]:
+                received = self._connection.recv(_BYTES_PER_READ)
+                if not received:
+                    raise ConnectionResetError("the feed closed the connection")
+                data += received
+        except OSError as failure:
+            _LOG.warning("no connection to %s:%s: %s", *self._address, failure)
+            if self._connection:
+                self._connection.close()
+            self._connection, self._next_attempt = None, time.monotonic() + self._retry_seconds
+        return bytes(data)

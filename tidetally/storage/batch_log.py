@@ -38,7 +38,7 @@ class BatchLog(_Log):
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch, and return them as read back."""
-        rows.select(*self._columns).write.mode("overwrite").parquet(self._folder(batch_id))
+        folders.write_own_folder(rows.select(*self._columns), self._folder(batch_id))
         return self.read_batch(batch_id)
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -94,7 +94,7 @@ class HourlyArchive(PartitionedLog):
         self._time = time
 
     def append_new(self, rows: DataFrame, batch_id: int) -> list[int]:
-        """Store those records that no earlier batch has, and return the hours that the rows span."""
+        """Store the records that no earlier batch has. Returns the hours that the rows span."""
         rows = rows.withColumn("hour", clock.period_of(self._time, clock.HOUR))
         new = rows.select(*self._columns).distinct()
         if not folders.has_entries(self.spark, self.path):

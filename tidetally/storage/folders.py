@@ -36,8 +36,14 @@ def holds_under(spark: SparkSession, path: str, limit_bytes: int) -> bool:
     return total < limit_bytes
 
 
+def write_own_folder(rows: DataFrame, folder: str) -> None:
+    """Write the folder of one batch or commit, over any earlier attempt at the same one."""
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.mode("overwrite").parquet(folder)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark has finished writing a table to the folder."""
+    """Whether `write_own_folder` has finished with the folder."""
     return exists(spark, child(folder, "_SUCCESS"))
 
 

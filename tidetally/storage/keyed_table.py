@@ -124,7 +124,7 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         commit = f"{version:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(folders.child(self.path, commit))
+        folders.write_own_folder(rows, folders.child(self.path, commit))
         self._written.add(commit)
         whole = sorted(name for name in self._written if name.endswith(_WHOLE))
         if len(whole) >= self._keep_whole:

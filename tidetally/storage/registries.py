@@ -66,7 +66,7 @@ class PostStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (
             "post_id bigint, deleted boolean,"
-            " post struct<received_at: timestamp, payload_id: bigint, text: string, reposts: bigint>"
+            " post struct<received_at timestamp, payload_id bigint, text string, reposts bigint>"
         )
         self._posts = KeyedTable(spark, path, schema, ["post_id"])
 

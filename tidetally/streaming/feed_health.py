@@ -112,10 +112,18 @@ class DeliveryMatchJob(StreamJob):
 
     def publish(self, batch_id: int, events: DataFrame) -> None:
         hours = self._events.append_new(events, batch_id)
-        reach = self.deadline_seconds // clock.HOUR + 1
-        nearby = {hour + step for hour in hours for step in range(-reach, reach + 1)}
-        cells = deadlines.in_cells(self._events.read_partitions(nearby), self.deadline_seconds)
+        added = self._events.read_partitions(hours).where(F.col("batch_id") == batch_id)
+        cells = deadlines.in_cells(self._events_near(added), self.deadline_seconds)
         touched = deadlines.cells_with(cells, F.col("batch_id") == batch_id)
         with cached(deadlines.match(touched, self.deadline_seconds)) as matched:
             self.matches.upsert(matched, batch_id)
             self.alerts.upsert(matched, batch_id, deleted=~F.col("missed"))
+
+    def _events_near(self, added: DataFrame) -> DataFrame:
+        """The stored events in the minutes that can share a cell with the added ones."""
+        minute = clock.period_of("at", clock.MINUTE)
+        reach = self.deadline_seconds // clock.MINUTE + 1
+        touched = added.agg(F.collect_set(minute)).first()[0]
+        minutes = {own + step for own in touched for step in range(-reach, reach + 1)}
+        hours = {own * clock.MINUTE // clock.HOUR for own in minutes}
+        return self._events.read_partitions(hours).where(minute.isin(minutes))

@@ -113,8 +113,9 @@ def feed_profile() -> Fold:
             for name in ("lines", "numbers", "total")
         }
         latest_line_id = F.greatest(old["latest_line_id"], new["latest_line_id"])
-        latest_n = F.when(new["latest_line_id"] == latest_line_id, new["latest_n"])
-        return {**sums, "latest_line_id": latest_line_id, "latest_n": latest_n.otherwise(old["latest_n"])}
+        is_later = new["latest_line_id"] == latest_line_id
+        latest_n = F.when(is_later, new["latest_n"]).otherwise(old["latest_n"])
+        return {**sums, "latest_line_id": latest_line_id, "latest_n": latest_n}
 
     schema = (
         "feed_id bigint, lines bigint, numbers bigint, total decimal(38,0),"
@@ -124,7 +125,7 @@ def feed_profile() -> Fold:
 
 
 def newest_values(size: int) -> Fold:
-    """Each feed's `buffer` of its newest `size` values, oldest first, whatever order they came in."""
+    """Each feed's `buffer` of its newest `size` values, oldest first, however they came."""
 
     def summarise(values: DataFrame) -> DataFrame:
         once = values.select("feed_id", "produced_at", "value_id", "n").distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from tidetally.storage.workspace import work_folder
 
 _LOG = logging.getLogger(__name__)
 
-# Totals since the start outgrow the heap, so state goes to RocksDB unless the session says otherwise.
+# Totals since the start outgrow the heap, so state goes to RocksDB. A session may override this.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,6 +37,7 @@ _STATE_DEFAULTS = {
 # ordinary query, and needs it to size its shuffles and split skewed joins.
 _SINK_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 _OUTPUT = "_output"
+_TAG = "_job"
 
 Job = TypeVar("Job", bound="StreamJob")
 
@@ -119,7 +121,7 @@ class StreamJob(ABC):
         return folders.child(self.checkpoint, "tables", table)
 
     def _start(self, sources: tuple[DataFrame, ...], **trigger: object) -> StreamingQuery:
-        self._refuse_foreign_output()
+        self._pair_folders()
         streams = self.plan(*sources)
         columns = {name: stream.columns for name, stream in streams.items()}
         combined = reduce(
@@ -128,11 +130,11 @@ class StreamJob(ABC):
         )
         writer = (
             combined.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", folders.child(self.checkpoint, "query"))
+            .option("checkpointLocation", self._query_checkpoint)
             .trigger(**trigger)
             .foreachBatch(lambda batch, batch_id: self._deliver(batch, batch_id, columns))
         )
-        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         settings[SHUFFLE_PARTITIONS] = str(shuffle_width(self.spark))
         with configured(self.spark, {**settings, **self.settings}):
             return writer.start()
@@ -140,24 +142,36 @@ class StreamJob(ABC):
     def _deliver(self, batch: DataFrame, batch_id: int, columns: dict[str, list[str]]) -> None:
         if self.rereads_batch or len(columns) > 1:
             batch.persist()
-        parts = {name: batch.where(F.col(_OUTPUT) == name).select(own) for name, own in columns.items()}
+        parts = {
+            name: batch.where(F.col(_OUTPUT) == name).select(own) for name, own in columns.items()
+        }
         try:
             with configured(batch.sparkSession, _SINK_SETTINGS):
                 self.publish(batch_id, **parts)
         finally:
             batch.unpersist()
 
-    def _refuse_foreign_output(self) -> None:
-        """Results are numbered by batch, so an output folder belongs to exactly one checkpoint."""
-        has_output = folders.has_entries(self.spark, self.output)
-        started, committed = (
-            folders.has_entries(self.spark, folders.child(self.checkpoint, "query", log))
-            for log in ("offsets", "commits")
-        )
-        if has_output and not started:
-            raise ValueError(f"{self.output} is not empty, and {self.checkpoint} did not write it")
-        if committed and not has_output:
-            raise ValueError(f"{self.checkpoint} has written results that {self.output} lacks")
+    def _pair_folders(self) -> None:
+        """Tag both folders on the first run, and refuse folders that do not belong together.
+
+        Results are numbered by batch and build on each other. Mixed with those of another
+        checkpoint they would be wrong, and nothing would show it.
+        """
+        tag_folders = [folders.child(folder, _TAG) for folder in (self.checkpoint, self.output)]
+        checkpoint_tag, output_tag = (folders.entries(self.spark, path) for path in tag_folders)
+        if checkpoint_tag and checkpoint_tag == output_tag:
+            return
+        if output_tag or folders.has_entries(self.spark, self.output):
+            raise ValueError(f"{self.output} is in use, but not by {self.checkpoint}")
+        if folders.exists(self.spark, self._query_checkpoint):
+            raise ValueError(f"{self.checkpoint} has written its results elsewhere")
+        tag = checkpoint_tag[0] if checkpoint_tag else uuid.uuid4().hex
+        for path in tag_folders:
+            folders.make_folder(self.spark, folders.child(path, tag))
+
+    @property
+    def _query_checkpoint(self) -> str:
+        return folders.child(self.checkpoint, "query")
 
     @staticmethod
     def _await(query: StreamingQuery) -> None:

@@ -158,8 +158,8 @@ class DecayedScoresJob(StreamJob):
     def publish(self, batch_id: int, changed: DataFrame) -> None:
         self.weights.upsert(changed, batch_id)
         # All scores fade alike, so only a word of this batch can pass a previous leader.
-        previous = self.reports.read_batch(batch_id - 1)
-        contenders = self.weights.read(matching=changed.select("word").union(previous.select("word")))
+        previous = self.reports.read_batch(batch_id - 1).select("word")
+        contenders = self.weights.read(matching=changed.select("word").union(previous))
         leaders = top_rows(self._faded(contenders), [F.desc("score"), "word"], self.size)
         ranking = sorted(self.reports.write(leaders, batch_id).collect())
         self.report("\n".join(f"{row.word}\t{row.score:.3f}" for row in ranking))

@@ -81,11 +81,18 @@ class StoriesJob(StreamJob):
         known = topics.from_table(stored)
         now = posts.agg(F.unix_seconds(F.max("received_at"))).first()[0]
         then, next_id = stored.select("as_of_second", "next_id").first() or (None, 1)
-        if known and now is not None and then is not None:
-            factor = 0.5 ** (max(now - then, 0) / self.half_life_seconds)
-            known = topics.fade(known, factor, _MIN_STORY_SHARE)
-        passes = _LATER_PASSES if known else _FIRST_PASSES
-        model = topics.learn(posts, self.max_stories, passes, known, next_id)
+        if known is None:
+            model = topics.learn(posts, self.max_stories, _FIRST_PASSES)
+        else:
+            elapsed = 0 if None in (now, then) else max(now - then, 0)
+            model = topics.learn(
+                posts,
+                self.max_stories,
+                _LATER_PASSES,
+                known=topics.without_small_topics(known, _MIN_STORY_SHARE),
+                memory=0.5 ** (elapsed / self.half_life_seconds),
+                first_id=next_id,
+            )
         progress = {
             "as_of_second": F.greatest(F.lit(now).cast("bigint"), F.lit(then).cast("bigint")),
             "next_id": F.lit(int(model.topic_ids.max(initial=next_id - 1)) + 1),

@@ -38,7 +38,9 @@ class TopWordsJob(StreamJob):
         return {"changed": word_counts(with_keywords(posts, self.keywords))}
 
     def publish(self, batch_id: int, changed: DataFrame) -> None:
-        contenders = top_words(changed, self.size).unionByName(self.reports.read_batch(batch_id - 1))
+        previous = self.reports.read_batch(batch_id - 1)
+        contenders = top_words(changed, self.size).unionByName(previous)
+        # These are at most twice `size` rows, which are not worth another shuffle.
         totals = contenders.coalesce(1).groupBy("word").agg(F.max("cnt").alias("cnt"))
         leaders = self.reports.write(top_words(totals, self.size), batch_id)
         self.report(reports.report_text(reports.word_report(leaders, self.size)))
@@ -79,12 +81,12 @@ class HeavyWordsJob(StreamJob):
         return self.output_log("reports", "word string, cnt_estimate bigint, total_words bigint")
 
     def plan(self, posts: DataFrame) -> dict[str, DataFrame]:
-        most_listed = math.ceil(2 / self.share)
+        most_listed = F.lit(math.ceil(2 / self.share))
         # The sketch errs by at most 3.5 / (4/3 * tracked) of the total: an eighth of `share`.
-        tracked = math.ceil(21 / self.share)
-        frequent = F.call_function("approx_top_k", F.col("word"), F.lit(most_listed), F.lit(tracked))
-        totals = explode_words(posts).agg(frequent.alias("items"), F.count("*").alias("total_words"))
-        return {"totals": totals}
+        tracked = F.lit(math.ceil(21 / self.share))
+        frequent = F.call_function("approx_top_k", F.col("word"), most_listed, tracked)
+        total = F.count("*").alias("total_words")
+        return {"totals": explode_words(posts).agg(frequent.alias("items"), total)}
 
     def publish(self, batch_id: int, totals: DataFrame) -> None:
         estimates = totals.select(F.inline("items").alias("word", "cnt_estimate"), "total_words")

@@ -62,9 +62,9 @@ class BackfilledTotalsJob(WordTotalsJob):
         return self.output_table("totals", schema, ["word"])
 
     def backfill(self, archive: DataFrame) -> BackfilledTotalsJob:
-        """Count a table of posts and store the totals as the starting state, unless there is one."""
+        """Store the totals of a table of posts as the starting state, unless there is one."""
         if not folders.is_complete(self.spark, self._starting_totals):
-            word_counts(archive).write.mode("overwrite").parquet(self._starting_totals)
+            folders.write_own_folder(word_counts(archive), self._starting_totals)
         return self
 
     def plan(self, posts: DataFrame) -> dict[str, DataFrame]:
@@ -107,7 +107,8 @@ class WordSnapshotsJob(StreamJob):
     def plan(self, posts: DataFrame) -> dict[str, DataFrame]:
         # Posts without words are kept under a null word, because they move the time on as well.
         by_word = posts.withColumn("word", F.explode_outer(words("text"))).groupBy("word")
-        return {"state": by_word.agg(F.count("*").alias("cnt"), F.max("received_at").alias("latest"))}
+        state = by_word.agg(F.count("*").alias("cnt"), F.max("received_at").alias("latest"))
+        return {"state": state}
 
     def publish(self, batch_id: int, state: DataFrame) -> None:
         # This also runs the whole batch, so the state is committed whatever the sink reads of it.
