@@ -14,6 +14,7 @@ from tests.comparing import assert_matches_sql
 from tests.frames import frame, rows
 from tidetally.plans import numbers, numbers_sql
 from tidetally.sources.streams import counter_values
+from tidetally.storage.workspace import materialize
 from tidetally.streaming.dedupe import thin_copies
 from tidetally.streaming.feed_health import DeliveryMatchJob, RejectAlertsJob, SessionsJob
 from tidetally.streaming.folds import Fold, FoldJob, fold_in_python, newest_values
@@ -191,6 +192,12 @@ def test_a_track_gets_the_text_that_it_matched_in_its_own_folder(spark, inbox, j
     assert rows(deliveries.read_partitions([2]).select("text")) == [("first",)]
 
 
+def test_routing_without_any_track_delivers_nothing(spark, inbox, job_folders):
+    tracks = materialize(frame(spark, "track_id bigint, keywords string", []))
+    job = TrackRoutingJob(spark, *job_folders, tracks=tracks)
+    assert rows(job.catch_up(inbox.add_rows("posts", [post("a")])).deliveries.read()) == []
+
+
 def test_a_flood_of_copies_is_thinned_without_losing_a_row(spark):
     flood = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("n"))
     thinned = thin_copies(flood)

@@ -12,6 +12,7 @@ from tidetally.session import shuffle_width
 BROADCAST_BYTES_SETTING = "spark.tidetally.maxBroadcastBytes"
 _BROADCAST_BYTES = 32 * 2**20
 _CHUNK_LENGTH = 4096
+_MAX_SALTS = 256
 
 
 def explode_range(
@@ -38,6 +39,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     A larger one is marked for a sort-merge join, whose hot keys adaptive execution splits.
     """
+    return F.broadcast(table) if _fits_broadcast(table) else table.hint("merge")
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner-join a much smaller table: by broadcast if it fits, and else with a salted key.
+
+    This needs no help from adaptive execution, which a stateful stream does not have.
+    """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+    salts = min(_MAX_SALTS, shuffle_width(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= limit else table.hint("merge")
+    return (size or 0) <= limit

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidetally.functions import clock
 from tidetally.functions.keywords import keyword_anchor, keyword_list, keyword_pattern, text_anchors
 from tidetally.operators.ranking import TOP_SIZE, top_words
-from tidetally.operators.spreading import broadcast_if_small
+from tidetally.operators.spreading import join_lookup
 from tidetally.operators.words import explode_words, first_deliveries
 
 # The anchor that every text has, and that a track without keywords asks for.
@@ -53,12 +53,9 @@ def match_keywords(posts: DataFrame, wanted: DataFrame) -> DataFrame:
         }
     )
     anchors = F.array_append(F.coalesce(text_anchors(text), F.array()), _ANY_TEXT)
-    return (
-        posts.withColumn("anchor", F.explode(anchors))
-        .join(broadcast_if_small(index), "anchor")
-        .where(keyword.isNull() | F.regexp_like(text, F.col("pattern")))
-        .drop("anchor", "pattern")
-    )
+    candidates = join_lookup(posts.withColumn("anchor", F.explode(anchors)), index, "anchor")
+    matches = candidates.where(keyword.isNull() | F.regexp_like(text, F.col("pattern")))
+    return matches.drop("anchor", "pattern")
 
 
 def top_words_by_track(posts: DataFrame, tracks: DataFrame, size: int = TOP_SIZE) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidetally.functions import clock
 from tidetally.operators import payloads
-from tidetally.operators.spreading import broadcast_if_small
+from tidetally.operators.spreading import join_lookup
 from tidetally.operators.tracks import list_keywords, match_keywords, track_lists
 from tidetally.sources.tables import SCHEMAS
 from tidetally.storage.batch_log import HourlyArchive, PartitionedLog
@@ -111,13 +111,9 @@ class TrackRoutingJob(StreamJob):
     def plan(self, posts: DataFrame) -> dict[str, DataFrame]:
         texts = thin_copies(posts.select("post_id", "text"))
         taken = match_keywords(texts, list_keywords(self.tracks)).drop("keyword")
-        return {"taken": taken.dropDuplicates(["list_id", "post_id"])}
+        once = taken.dropDuplicates(["list_id", "post_id"])
+        return {"addressed": join_lookup(once, track_lists(self.tracks), "list_id")}
 
-    def publish(self, batch_id: int, taken: DataFrame) -> None:
-        addressed = taken.join(self._subscribers, "list_id")
+    def publish(self, batch_id: int, addressed: DataFrame) -> None:
         # Rebalancing gives a quiet track one file and still splits a track that takes everything.
         self.deliveries.write(addressed.hint("rebalance", "track_id"), batch_id)
-
-    @cached_property
-    def _subscribers(self) -> DataFrame:
-        return broadcast_if_small(track_lists(self.tracks))
