@@ -77,7 +77,7 @@ def test_no_slice_holds_a_hot_group(spark, key):
 
 def test_settings_reach_every_slice_once(spark):
     values = skewed_rows(2000)
-    table = frame(spark, SCHEMA, values)
+    table = frame(spark, SCHEMA, values + [(None, place, 0) for place in range(500)])
     settings = frame(spark, "key string, size bigint", [("hot", 1), ("a", 2), ("absent", 3)])
     joined = ordered.sampled_order(table, ["place"], "key").join_settings(table, settings)
     sizes = {"hot": 1, "a": 2}

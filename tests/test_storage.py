@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import at
 from tests.frames import frame, rows
+from tidetally.registries import NumberRegistry, PostStore
 from tidetally.sources.tables import SCHEMAS
 from tidetally.storage import workspace
 from tidetally.storage.batch_log import BatchLog, HourlyArchive
 from tidetally.storage.keyed_table import KeyedTable
-from tidetally.storage.registries import NumberRegistry, PostStore
 
 PAIRS = "key bigint, value bigint"
 

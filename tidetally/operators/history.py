@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetally.functions.clock import BATCH_MS, batch_of, floor_div
+from tidetally.functions.clock import BATCH_MS, MICROS_PER_MILLI, batch_of, floor_div
 from tidetally.operators import ordered
 from tidetally.operators.numbers import line_totals, parse_tokens
 from tidetally.operators.ranking import TOP_SIZE, top_words
@@ -46,6 +46,26 @@ def batch_loads(lines: DataFrame) -> DataFrame:
     )
 
 
+def backlogs(lines: DataFrame, micros_per_number: int, batch_ms: int = BATCH_MS) -> DataFrame:
+    """How long each batch would take, `busy_us`, and wait for its turn, `wait_us`, at a given cost.
+
+    Batches run one at a time, each no earlier than its interval's end. A batch therefore starts
+    after all earlier work, plus the most idle time that any batch up to it has forced.
+    """
+    order = ordered.timeline("batch_id")
+    loads = materialize(
+        parse_tokens(lines)
+        .groupBy("batch_id")
+        .agg(F.count("n").alias("numbers"))
+        .withColumn("busy_us", F.col("numbers") * micros_per_number)
+    )
+    worked = ordered.scan(loads, order, work=ordered.running_sum(F.col("busy_us")))
+    ready = (F.col("batch_id") + 1) * batch_ms * MICROS_PER_MILLI
+    idle = ready - (F.col("work") - F.col("busy_us"))
+    waited = ordered.scan(worked, order, most_idle=ordered.running(idle, F.max, F.greatest))
+    return waited.select(*loads.columns, (F.col("most_idle") - idle).alias("wait_us"))
+
+
 def running_distinct_counts(rows: DataFrame, arrivals: DataFrame, value: str) -> DataFrame:
     """For each batch of `rows`: `new_count`, the values first seen in it, and `distinct_count`.
 

@@ -63,15 +63,20 @@ def rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_sets(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each group's set of integers as rows of `page` and `bits`.
+def pack(numbers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each group's set of integers `n` as rows of `page` and `bits`.
 
-    Whatever is not an integer lands in an empty page, so every group has at least one row.
+    A null lands in an empty page, so every group has at least one row.
     """
-    pages = parse_tokens(lines).groupBy(*keys, bitsets.page_of("n").alias("page"))
+    pages = numbers.groupBy(*keys, bitsets.page_of("n").alias("page"))
     return pages.agg(bitsets.page_bits(F.col("n")).alias("bits"))
 
 
+def number_sets(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The integers in each group's lines, packed into pages."""
+    return pack(parse_tokens(lines), keys)
+
+
 def distinct_counts(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """For each group, how many integers came, how many differ, their range and the repeat share."""
     repeats = F.col("numbers") - F.col("distinct_count")
@@ -167,10 +172,19 @@ def ranges(lines: DataFrame) -> DataFrame:
     )
 
 
-def rank_ascending(numbers: DataFrame) -> DataFrame:
-    """Give a stored table of different integers `n` their `rank`, from 1."""
-    order = ordered.sampled_order(numbers, ["n"])
-    return ordered.scan(numbers, order, rank=ordered.row_number()).select("rank", "n")
+def ranked_members(pages: DataFrame) -> DataFrame:
+    """Each integer `n` of one set with its ascending `rank`, from 1. Pass stored or cached pages.
+
+    Only the pages are sorted; a page then numbers its own members.
+    """
+    size = F.bit_count("bits")
+    order = ordered.sampled_order(pages, ["page"])
+    members = F.posexplode(bitsets.members(F.col("page"), F.col("bits"))).alias("index", "n")
+    return (
+        ordered.scan(pages, order, through=ordered.running_sum(size))
+        .select((F.col("through") - size).alias("before"), members)
+        .select((F.col("before") + F.col("index") + 1).alias("rank"), "n")
+    )
 
 
 def _stretches(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

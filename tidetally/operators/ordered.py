@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tidetally.functions.clock import floor_div
 from tidetally.session import shuffle_width
@@ -34,14 +34,15 @@ _WindowFunction = Callable[[Column, WindowSpec], Column]
 class Order:
     """How the rows of each group are sorted, and how they are cut into slices.
 
-    A row's slice starts at 0, and each of the `slicing_steps` gives its next value.
+    A row's slice starts at 0, and each of the `slicing_steps` gives its next value. `is_cut`
+    holds for the rows of groups that have several slices.
     """
 
     keys: tuple[str, ...]
     by: tuple[str, ...]
     slicing_steps: Sequence[Column]
-    slices_of_group: Column | None
     is_cut: Column
+    slices_of_group: Column | None = None
 
     @property
     def slice_keys(self) -> list[str]:
@@ -74,7 +75,7 @@ class Order:
 
 def timeline(step: str, steps_per_slice: int = 1024) -> Order:
     """The order of a table that has at most one row per numbered batch or period."""
-    return Order((), (step,), [floor_div(F.col(step), steps_per_slice)], None, F.lit(True))
+    return Order((), (step,), [floor_div(F.col(step), steps_per_slice)], F.lit(True))
 
 
 def sampled_order(rows: DataFrame, by: Sequence[str], key: str | None = None) -> Order:
@@ -85,26 +86,19 @@ def sampled_order(rows: DataFrame, by: Sequence[str], key: str | None = None) ->
     """
     keys = (key,) if key else ()
     positions = rows.select(*keys, *by)
-    listed = _sample_cuts(positions)
-    decoded = json.loads(listed)
-    cuts = F.from_json(F.lit(listed), ArrayType(positions.schema))
-    position = F.struct(*keys, *by)
+    cuts = _sample_cuts(positions)
     if key is None:
         is_cut = F.lit(True)
-        return Order(keys, tuple(by), _search(cuts, len(decoded), position, is_cut), None, is_cut)
+        return Order(keys, tuple(by), _search_steps(cuts, positions.schema, is_cut), is_cut)
 
     # A group that meets fewer than two cuts is smaller than two slices and can stay whole.
-    cuts_met = Counter(cut.get(key) for cut in decoded)
-    is_cut = F.col(key).isin([value for value, met in cuts_met.items() if met > 1])
-    first_slice = F.size(F.filter(cuts, lambda cut: cut[key] < F.col(key)))
-    last_slice = F.size(F.filter(cuts, lambda cut: cut[key] <= F.col(key)))
-    return Order(
-        keys,
-        tuple(by),
-        _search(cuts, len(decoded), position, is_cut),
-        F.when(is_cut, F.sequence(first_slice, last_slice)).otherwise(F.array(F.lit(0))),
-        is_cut,
-    )
+    cut_keys = [cut.get(key) for cut in cuts]
+    is_cut = F.col(key).isin([value for value, met in Counter(cut_keys).items() if met > 1])
+    listed = _constant(cut_keys, positions.schema[key].dataType)
+    first_slice = F.size(F.filter(listed, lambda value: value.isNull() | (value < F.col(key))))
+    last_slice = F.size(F.filter(listed, lambda value: value.isNull() | (value <= F.col(key))))
+    slices = F.when(is_cut, F.sequence(first_slice, last_slice)).otherwise(F.array(F.lit(0)))
+    return Order(keys, tuple(by), _search_steps(cuts, positions.schema, is_cut), is_cut, slices)
 
 
 @dataclass(frozen=True)
@@ -238,8 +232,8 @@ def _from_start(aggregate: Callable[[Column], Column], last_row: int) -> _Window
     return lambda values, window: aggregate(values).over(window.rowsBetween(*frame))
 
 
-def _sample_cuts(positions: DataFrame) -> str:
-    """Evenly spaced positions, ascending, as a JSON list."""
+def _sample_cuts(positions: DataFrame) -> list[dict]:
+    """Evenly spaced positions, ascending, as JSON values."""
     spark = positions.sparkSession
     row_count = max(positions.count(), 1)
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
@@ -248,17 +242,22 @@ def _sample_cuts(positions: DataFrame) -> str:
     sample = positions.sample(min(1.0, spacing * slices / row_count), seed=0)
     ascending = F.sort_array(F.collect_list(F.struct(*positions.columns)))
     cuts = F.filter(ascending, lambda _, place: (place + 1) % spacing == 0)
-    return sample.agg(F.to_json(cuts)).first()[0]
+    return json.loads(sample.agg(F.to_json(cuts)).first()[0])
 
 
-def _search(cuts: Column, cut_count: int, position: Column, is_cut: Column) -> list[Column]:
-    """The steps of a binary search that counts the cuts at or before a position.
+def _search_steps(cuts: list[dict], schema: StructType, is_cut: Column) -> list[Column]:
+    """A binary search that counts the cuts at or before a row, one bit of the count per step.
 
-    As separate projections they are compiled; a loop in a higher-order function would not be.
+    As separate projections the steps are compiled; a loop in a higher-order function would not be.
     """
-    passed = F.col(_SLICE)
-    further = (passed + 2**power for power in reversed(range(cut_count.bit_length())))
-    return [
-        F.when(is_cut & (F.try_element_at(cuts, place) <= position), place).otherwise(passed)
-        for place in further
-    ]
+    position, steps = F.struct(*schema.names), []
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = _constant(cuts[2**bit - 1 :: 2 ** (bit + 1)], schema)
+        is_past = is_cut & (F.get(midpoints, _SLICE) <= position)
+        steps.append(2 * F.col(_SLICE) + F.when(is_past, 1).otherwise(0))
+    return steps
+
+
+def _constant(values: list, element_type: DataType) -> Column:
+    """A long array as one literal, where `lit` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))

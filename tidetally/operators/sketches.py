@@ -28,6 +28,7 @@ _MEMBERS_PER_BLOCK = 4
 _BITS_PER_MEMBER = 6
 # A KLL sketch of this size misplaces a quantile by less than 0.1% of the rows.
 _QUANTILE_SKETCH_SIZE = 4096
+_MERGE_BRANCHES = 256
 
 
 def estimate_distinct_numbers(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -107,14 +108,22 @@ def check_membership(bloom: DataFrame, asked: DataFrame) -> DataFrame:
 def estimate_lateness(posts: DataFrame, percents: Sequence[int]) -> DataFrame:
     """For each hour of arrival, percentiles of how long after their writing the posts came."""
     lateness = F.unix_micros("received_at") - F.unix_micros("created_at")
+    hour_start = clock.floor_time("received_at", clock.HOUR).alias("hour_start")
     quantiles = F.kll_sketch_get_quantile_bigint(
-        F.kll_sketch_agg_bigint(lateness, _QUANTILE_SKETCH_SIZE),
+        F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE),
         F.lit([percent / 100 for percent in percents]),
     )
     return (
         posts.where(F.col("created_at").isNotNull())
-        .groupBy(clock.floor_time("received_at", clock.HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("row_count"), quantiles.alias("lateness_us"))
+        # An hour may come from very many tasks, so their sketches are merged in two stages.
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy(hour_start, "branch")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.kll_sketch_agg_bigint(lateness, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("hour_start")
+        .agg(F.sum("row_count").alias("row_count"), quantiles.alias("lateness_us"))
         .withColumn("pct", F.lit(list(percents)).cast("array<bigint>"))
         .select("hour_start", "row_count", F.inline(F.arrays_zip("pct", "lateness_us")))
         .select("hour_start", "pct", "row_count", "lateness_us")

@@ -85,14 +85,25 @@ def frequent_phrases(posts: DataFrame, min_count: int) -> DataFrame:
     """Pairs of neighbours that occur at least `min_count` times, with their `lift` over chance."""
     pairs = adjacent_words(posts).groupBy("first_word", "second_word")
     phrases = materialize(pairs.agg(F.count("*").alias("cnt")))
-    openings = phrases.groupBy("first_word").agg(F.sum("cnt").alias("openings"))
-    endings = phrases.groupBy("second_word").agg(F.sum("cnt").alias("endings"))
+    ends = F.array(
+        F.struct(F.col("first_word").alias("word"), F.lit(True).alias("opens")),
+        F.struct(F.col("second_word").alias("word"), F.lit(False).alias("opens")),
+    )
+    # Stored, because adaptive execution cannot split a hot word in a join with a live aggregate.
+    margins = materialize(
+        phrases.select(F.inline(ends), "cnt")
+        .groupBy("word", "opens")
+        .agg(F.sum("cnt").alias("cnt"))
+        .where(F.col("cnt") >= min_count)
+    )
+    openings = margins.where(F.col("opens")).drop("opens").toDF("first_word", "openings")
+    endings = margins.where(~F.col("opens")).drop("opens").toDF("second_word", "endings")
     total = phrases.agg(F.sum("cnt")).scalar()
     chances = F.col("openings").cast("double") * F.col("endings")
     lift = F.col("cnt").cast("double") * total / chances
     return (
         phrases.where(F.col("cnt") >= min_count)
-        .join(openings.where(F.col("openings") >= min_count), "first_word")
-        .join(endings.where(F.col("endings") >= min_count), "second_word")
+        .join(openings, "first_word")
+        .join(endings, "second_word")
         .select("first_word", "second_word", "cnt", lift.alias("lift"))
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetally.operators import history, numbers, reports
+from tidetally.registries import NumberRegistry
 from tidetally.sources.replay import replay_in_halves, scheduled_loads
 from tidetally.sources.tables import read_table, stream_table
-from tidetally.storage.registries import NumberRegistry
-from tidetally.storage.workspace import save, work_folder
+from tidetally.storage.workspace import materialize, save, work_folder
 from tidetally.streaming.numbers import DistinctCountJob, NewNumbersJob, SortedNumbersJob
 
 
@@ -52,12 +52,24 @@ def batch_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.batch_loads(history.in_batches(read_table(spark, data_dir, "feed_lines")))
 
 
+def batch_backlog(spark: SparkSession, data_dir: str, micros_per_number: int = 1000) -> DataFrame:
+    """Whether one-second batches keep up with the traffic if each number costs a millisecond."""
+    lines = history.in_batches(read_table(spark, data_dir, "feed_lines"))
+    return history.backlogs(lines, micros_per_number)
+
+
 def sliding_distinct_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact count of different integers in the last minute, every ten seconds."""
     lines = read_table(spark, data_dir, "feed_lines")
     return numbers.sliding_distinct_counts(lines, length_seconds=60, slide_seconds=10)
 
 
+def sorted_distinct_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different integers of all stored lines, ranked in ascending order."""
+    pages = numbers.number_sets(read_table(spark, data_dir, "feed_lines"))
+    return numbers.ranked_members(materialize(pages))
+
+
 def number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each feed's sorted set: the stretches of integers that never arrived."""
     return numbers.gaps(read_table(spark, data_dir, "feed_lines"), "feed_id")

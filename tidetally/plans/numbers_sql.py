@@ -70,6 +70,17 @@ SELECT batch_id, lines, feeds, coalesce(good, 0) AS numbers, coalesce(bad, 0) AS
 FROM loads LEFT JOIN parsed USING (batch_id)
 """
 
+BATCH_BACKLOG = f"""
+WITH loads AS (SELECT batch_id, numbers, numbers * 1000 AS busy_us FROM ({BATCH_INPUT_COUNTS})),
+excess AS (
+    SELECT *, sum(busy_us) OVER (ORDER BY batch_id) - busy_us - batch_id * 1000000 AS excess_us
+    FROM loads
+)
+SELECT batch_id, numbers, busy_us,
+       (excess_us - min(excess_us) OVER (ORDER BY batch_id))::BIGINT AS wait_us
+FROM excess
+"""
+
 SLIDING_DISTINCT_NUMBERS = f"""
 WITH {TOKENS}
 SELECT pane - to_seconds(back) AS window_start, count(DISTINCT n) AS distinct_count
@@ -78,6 +89,11 @@ FROM (SELECT n, {floor_time("received_at", 10)} AS pane, unnest(range(0, 60, 10)
 GROUP BY ALL
 """
 
+SORTED_DISTINCT_NUMBERS = f"""
+WITH {TOKENS}
+SELECT row_number() OVER (ORDER BY n) AS rank, n FROM (SELECT DISTINCT n FROM numbers)
+"""
+
 NUMBER_GAPS = f"""
 WITH {TOKENS},
 neighbours AS (
@@ -108,7 +124,4 @@ FROM (SELECT DISTINCT * FROM numbers) GROUP BY n
 
 STREAM_DISTINCT_COUNT = f"WITH {TOKENS} SELECT count(DISTINCT n) AS distinct_count FROM numbers"
 
-STREAM_SORTED_NUMBERS = f"""
-WITH {TOKENS}
-SELECT row_number() OVER (ORDER BY n) AS rank, n FROM (SELECT DISTINCT n FROM numbers)
-"""
+STREAM_SORTED_NUMBERS = SORTED_DISTINCT_NUMBERS

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetally.plans.keywords import KEYWORDS
+from tidetally.registries import PostStore
 from tidetally.sources.replay import scheduled_loads
 from tidetally.sources.tables import read_table, stream_texts
-from tidetally.storage.registries import PostStore
 from tidetally.storage.workspace import work_folder
 from tidetally.streaming.landing import PayloadDecodeJob
 from tidetally.streaming.top_words import PayloadTopWordsJob

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetally.sources.streams import file_stream
-from tidetally.storage.folders import child, holds_under
+from tidetally.storage.folders import child, size_bytes
 
 SCHEMAS = {
     "feed_lines": (
@@ -59,7 +59,7 @@ def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     Tokenizing costs far more than moving a few megabytes. A larger table is left where it lies.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = holds_under(rows.sparkSession, path, cores * _SMALL_BYTES_PER_CORE)
+    is_small = size_bytes(rows.sparkSession, path) < cores * _SMALL_BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows
 
 

@@ -27,13 +27,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def holds_under(spark: SparkSession, path: str, limit_bytes: int) -> bool:
-    """Whether the files at a path add up to less than a limit. It lists no more than it must."""
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The total length of the files at a path."""
     file_system, location = _locate(spark, path)
-    files, total = file_system.listFiles(location, True), 0
-    while total < limit_bytes and files.hasNext():
-        total += files.next().getLen()
-    return total < limit_bytes
+    return file_system.getContentSummary(location).getLength()
 
 
 def write_own_folder(rows: DataFrame, folder: str) -> None:

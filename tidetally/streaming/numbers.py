@@ -12,6 +12,7 @@ from tidetally.operators import numbers, reports
 from tidetally.operators.sketches import estimate_distinct_numbers
 from tidetally.storage.batch_log import BatchLog
 from tidetally.storage.keyed_table import KeyedTable
+from tidetally.storage.workspace import cached
 from tidetally.streaming.job import StreamJob
 
 _TOTALS = ("lines", "numbers", "rejects")
@@ -93,7 +94,8 @@ class SortedNumbersJob(NewNumbersJob):
 
     def publish(self, batch_id: int, news: DataFrame, rejects: DataFrame) -> None:
         super().publish(batch_id, news, rejects)
-        self.sorted_set.replace(numbers.rank_ascending(self.numbers.read()), batch_id)
+        with cached(numbers.pack(self.numbers.read())) as pages:
+            self.sorted_set.replace(numbers.ranked_members(pages), batch_id)
         size = self.reports.read_batch(batch_id).first().distinct_count
         if size > _LONGEST_PRINTED_SET:
             self.report(f"{reports.SORTED_SET}see {self.sorted_set.path}")
