@@ -18,6 +18,7 @@ from tidetally.storage.workspace import materialize
 from tidetally.streaming.dedupe import thin_copies
 from tidetally.streaming.feed_health import DeliveryMatchJob, RejectAlertsJob, SessionsJob
 from tidetally.streaming.folds import Fold, FoldJob, fold_in_python, newest_values
+from tidetally.streaming.job import FolderMismatchError
 from tidetally.streaming.landing import PayloadDecodeJob, TrackRoutingJob
 from tidetally.streaming.numbers import DistinctCountJob, NewNumbersJob, SortedNumbersJob
 from tidetally.streaming.recent_words import DecayedScoresJob, ExpiringCountsJob, SlidingCountsJob
@@ -67,7 +68,7 @@ def test_a_new_checkpoint_starts_empty_and_takes_no_other_output(spark, inbox, j
     fresh = NewNumbersJob(spark, output + "2", checkpoint + "2").catch_up(lines)
     assert rows(fresh.numbers.read()) == [(1, 0), (2, 0)]
     for suffixes in [("", "2"), ("", "3"), ("3", "")]:
-        with pytest.raises(ValueError):
+        with pytest.raises(FolderMismatchError):
             NewNumbersJob(spark, output + suffixes[0], checkpoint + suffixes[1]).catch_up(lines)
 
 

@@ -17,7 +17,7 @@ from tidetally.session import build_session
 from tidetally.sources import streams, tcp
 from tidetally.sources.tables import SCHEMAS
 from tidetally.streaming.catalog import JOBS
-from tidetally.streaming.job import StreamJob
+from tidetally.streaming.job import FolderMismatchError, StreamJob
 from tidetally.streaming.numbers import DistinctCountJob, EstimatedCountJob, SortedNumbersJob
 from tidetally.streaming.top_words import PayloadTopWordsJob, TopWordsJob
 
@@ -26,8 +26,12 @@ _SOCKET_PREFIX = "tcp://"
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments end it with a usage message and exit status 2."""
-    arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        arguments.command(arguments)
+    except FolderMismatchError as mismatch:
+        parser.error(str(mismatch))
 
 
 def _count_numbers(arguments: argparse.Namespace) -> None:

@@ -14,16 +14,12 @@ TOP_SIZE = 5
 
 
 def top_rows(
-    rows: DataFrame, order: Sequence[Column | str], size: int, keys: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[Column | str], size: int, keys: Sequence[str]
 ) -> DataFrame:
     """The first `size` rows of each group, with their `rank`.
 
     Spark applies the limit in every task before the shuffle, so no group is gathered whole.
     """
-    if size < 1:
-        raise ValueError("a ranking needs at least one place")
-    if not keys:
-        rows = rows.orderBy(*order).limit(size)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     others = [name for name in rows.columns if name not in keys]
     return (
@@ -33,9 +29,20 @@ def top_rows(
     )
 
 
-def top_words(counts: DataFrame, size: int = TOP_SIZE, keys: Sequence[str] = ()) -> DataFrame:
-    """The `size` words of each group with the highest `cnt`."""
-    return top_rows(counts, [F.desc("cnt"), "word"], size, keys)
+def top_words(
+    counts: DataFrame, size: int = TOP_SIZE, keys: Sequence[str] = (), by: str = "cnt"
+) -> DataFrame:
+    """The `size` words, of each group or of all, that are highest in the column `by`."""
+    order = [F.desc(by), "word"]
+    if keys:
+        return top_rows(counts, order, size, keys)
+    entry = F.struct(-F.col(by), "word", F.struct(*counts.columns).alias("row"))
+    return (
+        counts.orderBy(*order)
+        .limit(size)
+        .select(F.posexplode(F.sort_array(F.collect_list(entry))).alias("place", "entry"))
+        .select((F.col("place").cast("bigint") + 1).alias("rank"), "entry.row.*")
+    )
 
 
 def rank_vocabulary(counts: DataFrame) -> DataFrame:

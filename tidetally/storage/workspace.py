@@ -10,9 +10,13 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidetally.session import configured
 from tidetally.storage.folders import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MERGE_SMALL_CACHED_PARTITIONS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
+}
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,8 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    with configured(rows.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

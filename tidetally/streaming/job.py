@@ -42,6 +42,10 @@ _TAG = "_job"
 Job = TypeVar("Job", bound="StreamJob")
 
 
+class FolderMismatchError(ValueError):
+    """A job was given an output folder and a checkpoint folder from different runs."""
+
+
 @dataclass
 class StreamJob(ABC):
     """One streaming query with an output folder and a checkpoint folder.
@@ -162,9 +166,9 @@ class StreamJob(ABC):
         if checkpoint_tag and checkpoint_tag == output_tag:
             return
         if output_tag or folders.has_entries(self.spark, self.output):
-            raise ValueError(f"{self.output} is in use, but not by {self.checkpoint}")
+            raise FolderMismatchError(f"{self.output} is in use, but not by {self.checkpoint}")
         if folders.exists(self.spark, self._query_checkpoint):
-            raise ValueError(f"{self.checkpoint} has written its results elsewhere")
+            raise FolderMismatchError(f"{self.checkpoint} has written its results elsewhere")
         tag = checkpoint_tag[0] if checkpoint_tag else uuid.uuid4().hex
         for path in tag_folders:
             folders.make_folder(self.spark, folders.child(path, tag))

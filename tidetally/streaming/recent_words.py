@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetally.functions import clock
-from tidetally.operators.ranking import TOP_SIZE, top_rows, top_words
+from tidetally.operators.ranking import TOP_SIZE, top_words
 from tidetally.operators.words import EVERY_POST, explode_words, marked_words, word_counts
 from tidetally.sources.tables import SCHEMAS
 from tidetally.storage.batch_log import BatchLog
@@ -160,7 +160,7 @@ class DecayedScoresJob(StreamJob):
         # All scores fade alike, so only a word of this batch can pass a previous leader.
         previous = self.reports.read_batch(batch_id - 1).select("word")
         contenders = self.weights.read(matching=changed.select("word").union(previous))
-        leaders = top_rows(self._faded(contenders), [F.desc("score"), "word"], self.size)
+        leaders = top_words(self._faded(contenders), self.size, by="score")
         ranking = sorted(self.reports.write(leaders, batch_id).collect())
         self.report("\n".join(f"{row.word}\t{row.score:.3f}" for row in ranking))
 
