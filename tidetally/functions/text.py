@@ -42,7 +42,8 @@ def to_integer(token: Column) -> Column:
 def tags(text: Column | str, signs: str = "#") -> Column:
     """The different lower-cased names that follow one of `signs`, each with its sign."""
     pattern = rf"{NAME_START}([\Q{signs}\E]{NAME_CHARACTER}+)"
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), F.lower))
+    found = F.array_join(F.regexp_extract_all(text, F.lit(pattern), 1), " ")
+    return F.array_distinct(tokens(F.lower(found)))
 
 
 def terms(text: Column | str) -> Column:

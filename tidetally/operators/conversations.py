@@ -19,9 +19,8 @@ def hashtag_components(posts: DataFrame) -> DataFrame:
 
     Linking a post's hashtags to the first of them connects the same sets as linking all pairs.
     """
-    links = materialize(
-        _hashtag_sets(posts).select(F.col("tags")[0].alias("low"), F.explode("tags").alias("high"))
-    )
+    first, each = F.get("tags", 0).alias("low"), F.explode("tags").alias("high")
+    links = materialize(_hashtag_sets(posts).select(first, each))
     nodes = links.select(F.col("high").alias("node")).distinct()
     edges = links.where(F.col("low") != F.col("high"))
     labelled = materialize(graphs.connected_components(nodes, edges))
@@ -33,8 +32,8 @@ def hashtag_components(posts: DataFrame) -> DataFrame:
 
 def expand_hashtags(posts: DataFrame, starts: Sequence[str]) -> DataFrame:
     """The hashtags that shared posts lead to from the lower-case `starts`, with their `hops`."""
-    group = F.unhex(F.sha2(F.array_join("tags", ""), 256)).alias("group")
-    memberships = materialize(_hashtag_sets(posts).select(group, F.explode("tags").alias("node")))
+    sets = _hashtag_sets(posts).withColumn("group", F.unhex(F.sha2(F.array_join("tags", ""), 256)))
+    memberships = materialize(sets.select("group", F.explode("tags").alias("node")))
     reached = graphs.hops_from(memberships, memberships.where(F.col("node").isin(*starts)))
     return reached.withColumnRenamed("node", "hashtag")
 
@@ -76,7 +75,6 @@ def threads(posts: DataFrame) -> DataFrame:
 
 
 def _hashtag_sets(posts: DataFrame) -> DataFrame:
-    """The different non-empty sets of hashtags that posts hold, each sorted."""
+    """The different sets of hashtags that posts hold, each sorted."""
     tagged = posts.where(F.col("text").contains("#"))
-    sets = tagged.select(F.sort_array(tags("text")).alias("tags"))
-    return sets.where(F.size("tags") > 0).distinct()
+    return tagged.select(F.sort_array(tags("text")).alias("tags")).distinct()

@@ -14,7 +14,7 @@ from tidetally.operators.words import first_deliveries
 from tidetally.plans.feeds import feed_delivery_audit
 from tidetally.plans.keywords import KEYWORDS
 from tidetally.sources.replay import replay_hourly
-from tidetally.sources.tables import read_table
+from tidetally.sources.tables import read_table, read_texts
 from tidetally.storage.workspace import materialize, save, work_folder
 from tidetally.streaming.stories import StoriesJob
 
@@ -58,7 +58,7 @@ def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten further keywords for each subscription: the words used most like its own."""
-    vectors = similarity.word_vectors(read_table(spark, data_dir, "posts"))
+    vectors = similarity.word_vectors(read_texts(spark, data_dir))
     stored = save(vectors, work_folder(spark, "word-vectors"))
     return similarity.suggest_keywords(stored, read_table(spark, data_dir, "keyword_tracks"), 10)
 
