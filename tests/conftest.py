@@ -47,6 +47,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_tables.write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables.rows(7))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    no_rows = {name: [] for name in awkward_tables.ARROW_SCHEMAS}
+    return awkward_tables.write_tables(tmp_path_factory.mktemp("empty"), no_rows, files=1)
+
+
 @pytest.fixture
 def job_folders(tmp_path: Path) -> tuple[str, str]:
     return str(tmp_path / "output"), str(tmp_path / "checkpoint")

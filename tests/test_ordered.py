@@ -85,6 +85,15 @@ def test_settings_reach_every_slice_once(spark):
     assert rows(joined.select("place", "size")) == expected
 
 
+def test_cuts_at_extreme_times_lose_no_row(spark):
+    far_apart = F.timestamp_micros((F.col("id") - 500) * 10**15 + 1)
+    table = spark.range(1000).select((F.col("id") % 2).alias("key"), "id", far_apart.alias("at"))
+    order = ordered.sampled_order(table, ["at"], "key")
+    joined = order.join_settings(table, spark.range(2).toDF("key"))
+    numbered = ordered.scan(joined, order, place=ordered.row_number())
+    assert rows(numbered.select("id", "place")) == [(n, n // 2 + 1) for n in range(1000)]
+
+
 def test_a_long_range_is_expanded_whole_and_in_many_tasks(spark):
     spans = frame(spark, "id bigint, a bigint, b bigint", [(1, -3, 99_996), (2, 5, 5), (3, 5, 4)])
     expanded = explode_range(spans, F.col("a"), F.col("b"), "n", ["id"])

@@ -1,8 +1,12 @@
-"""Every query that has plain SQL gives the same result as that SQL."""
+"""Every query that has plain SQL gives the same result as that SQL.
+
+On tables this small a query mostly waits for planning, so several are checked at a time.
+"""
 
 from __future__ import annotations
 
 import dataclasses
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,18 +19,21 @@ from tidetally.session import configured
 from tidetally.sources.streams import BATCH_BYTES_SETTING
 from tidetally.streaming.job import StreamJob
 
-WITH_SQL = [name for name in QUERIES if plain_sql(name)]
-# What a large table would bring about: sliced groups, no broadcasts and many batches.
-AS_IF_LARGE = {
-    MIN_SLICE_ROWS_SETTING: "1",
-    BROADCAST_BYTES_SETTING: "0",
-    BATCH_BYTES_SETTING: "1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+# The awkward tables get what a large table would: sliced groups, no broadcasts and many batches.
+SETTINGS = {
+    "small_dir": {},
+    "awkward_dir": {
+        MIN_SLICE_ROWS_SETTING: "1",
+        BROADCAST_BYTES_SETTING: "0",
+        BATCH_BYTES_SETTING: "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    },
+    "empty_dir": {},
 }
 
 
-@pytest.fixture
-def crash_after_second_batch(monkeypatch):
+@pytest.fixture(scope="module")
+def crash_after_second_batch():
     """Fail each job once between publishing a batch and committing it, then start it anew."""
     deliver, catch_up = StreamJob._deliver, StreamJob.catch_up
     crashed = set()
@@ -45,17 +52,32 @@ def crash_after_second_batch(monkeypatch):
                 raise
             return catch_up(dataclasses.replace(job), *sources)
 
-    monkeypatch.setattr(StreamJob, "_deliver", deliver_then_crash)
-    monkeypatch.setattr(StreamJob, "catch_up", catch_up_again)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamJob, "_deliver", deliver_then_crash)
+        patch.setattr(StreamJob, "catch_up", catch_up_again)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, crash_after_second_batch):
+    """The running check of each selected case, by query and tables."""
 
+    def check(name, data_dir, settings):
+        session = spark.newSession()
+        with configured(session, settings):
+            assert_matches_sql(QUERIES[name](session, data_dir), data_dir, plain_sql(name))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, plain_sql(name))
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    cases = ((item.callspec.params["name"], item.callspec.params["tables"]) for item in own_tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(check, name, request.getfixturevalue(tables), SETTINGS[tables])
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.usefixtures("crash_after_second_batch")
-def test_on_awkward_tables_in_slices_and_repeated_batches(spark, awkward_dir, name):
-    with configured(spark, AS_IF_LARGE):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, plain_sql(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql(name)])
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_a_query_matches_its_sql(checks, name, tables):
+    checks[name, tables].result()

@@ -31,7 +31,6 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Spark turns adaptive execution off for a stateful stream. What a sink does with a batch is an
 # ordinary query, and needs it to size its shuffles and split skewed joins.

@@ -94,7 +94,8 @@ class SortedNumbersJob(NewNumbersJob):
 
     def publish(self, batch_id: int, news: DataFrame, rejects: DataFrame) -> None:
         super().publish(batch_id, news, rejects)
-        with cached(numbers.pack(self.numbers.read())) as pages:
+        known = self.sorted_set.read(before=batch_id).select("n")
+        with cached(numbers.pack(known.union(self.numbers.read_batch(batch_id)))) as pages:
             self.sorted_set.replace(numbers.ranked_members(pages), batch_id)
         size = self.reports.read_batch(batch_id).first().distinct_count
         if size > _LONGEST_PRINTED_SET:
