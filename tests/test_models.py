@@ -168,10 +168,11 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark, tmp_path):
             if (value := snapshot(feed_id, second))
         ],
     }
+    tables["feed_lines"].append(dict(feed_id=7, received_at=at(4 * 10**9), value="1"))
     scores = learning.feed_anomaly_scores(spark, write_tables(tmp_path, tables))
     second = F.unix_seconds("minute_start")
     unusual = scores.where("score > 3").select("feed_id", second, "main_signal")
-    assert scores.count() == 80
+    assert scores.count() == 8 * 10 + 1
     signals = ["rate", "repeats", "rejects", "reconnects"]
     assert rows(unusual) == [(feed_id, 300, signal) for feed_id, signal in enumerate(signals)]
 

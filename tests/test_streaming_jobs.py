@@ -175,6 +175,31 @@ def test_a_late_line_withdraws_an_alert(spark, inbox, job_folders):
     assert rows(alerts.read()) == []
 
 
+def test_a_closed_session_is_written_once_and_an_open_one_waits(spark, inbox, job_folders):
+    batches = [[line(1, 100, ""), line(2, 120, "")], [line(3, 110, "")], [line(4, 900, "")]]
+    job = SessionsJob(spark, *job_folders, close_after_seconds=60)
+    job.catch_up(inbox.add_rows("feed_lines", *batches))
+    assert rows(job.sessions.read().select("lines")) == [(3,)]
+
+
+def state_rows(job):
+    return job.spark.read.format("statestore").load(f"{job.checkpoint}/query").count()
+
+
+def test_a_closed_minute_leaves_the_state_and_keeps_its_alert(spark, inbox, job_folders):
+    feeds = frame(spark, "feed_id bigint, endpoint string", [])
+    job = RejectAlertsJob(spark, *job_folders, feeds=feeds, close_after_seconds=60)
+    job.catch_up(inbox.add_rows("feed_lines", [line(n, n, "x") for n in (60, 840, 900)]))
+    assert (job.alerts.read().count(), state_rows(job)) == (3, 2)
+
+
+def test_a_closed_window_leaves_the_state_and_keeps_its_counts(spark, inbox, job_folders):
+    posts = [post("a", second, created_at=at(second)) for second in (1000, 9000)]
+    job = SlidingCountsJob(spark, *job_folders, close_after_seconds=600)
+    job.catch_up(inbox.add_rows("posts", posts))
+    assert (job.counts.read().count(), state_rows(job)) == (4, 2)
+
+
 def test_a_line_in_the_next_hour_clears_a_missed_value(spark, inbox, second_inbox, job_folders):
     produced = [dict(value_id=n, feed_id=1, produced_at=at(3595), n=n) for n in (1, 2)]
     values = second_inbox.add_rows("feed_values", produced)

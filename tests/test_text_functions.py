@@ -65,9 +65,12 @@ KEYWORD_CASES = {
     "v2.0": (["(V2.0)"], ["v2x0"]),
     "a a": (["aa a a"], ["aa a", "a\na"]),
     " b": (["a, b", " b"], ["a b", "b"]),
+    "  ": (["a,  , b"], ["a  b"]),
+    "strasse": (["STRASSE"], ["straße"]),
     "🔥": (["🔥🔥"], ["a🔥"]),
     "NĄGY": (["nągy"], ["nagy"]),
     "οδος": (["ΟΔΟΣ", "οδοσ"], []),
+    "5k": (["5\N{KELVIN SIGN}"], []),
     "izmir": (["İzmir"], []),
     "\\E.\\Q": (["\\E.\\Q"], ["\\Ex\\Q", "x"]),
 }

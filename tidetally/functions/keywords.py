@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidetally.functions.text import NAME_CHARACTER, NAME_START, OTHER_CHARACTER
+from tidetally.functions.text import NAME_CHARACTER, NAME_START
 
 _ANY_CASE = "(?iu)"
 _NAME_END = f"(?!{NAME_CHARACTER})"
@@ -44,20 +44,25 @@ def keyword_pattern(keyword: Column) -> Column:
     return F.concat(F.lit(rf"{_ANY_CASE}{NAME_START}\Q"), quoted, F.lit(rf"\E{_NAME_END}"))
 
 
+def is_name(keyword: Column) -> Column:
+    """Whether a keyword is one unbroken name."""
+    return keyword.rlike(rf"\A{NAME_CHARACTER}+\z")
+
+
 def text_anchors(text: Column) -> Column:
-    """The different names and single other characters of a text, with case folded."""
-    pattern = F.lit(f"{NAME_CHARACTER}+|{OTHER_CHARACTER}")
+    """The different names of a text and its other characters but spaces, with case folded."""
+    pattern = F.lit(f"{NAME_CHARACTER}+|[^ ]")
     return F.array_distinct(F.regexp_extract_all(_fold_case(text), pattern, 0))
 
 
 def keyword_anchor(keyword: Column) -> Column:
     """A join key that is among the `text_anchors` of every text that holds the keyword.
 
-    A match is bounded on both sides, so each name in the keyword is a whole name in the text.
+    A match is bounded on both sides, so each name in the keyword is a whole name in the text. A
+    keyword of nothing but spaces has no anchor.
     """
-    folded = _fold_case(keyword)
-    first_name = F.regexp_substr(folded, F.lit(f"{NAME_CHARACTER}+"))
-    return F.coalesce(first_name, F.substring(folded, 1, 1))
+    choices = (f"{NAME_CHARACTER}+", "[^ ]")
+    return F.coalesce(*(F.regexp_substr(_fold_case(keyword), F.lit(choice)) for choice in choices))
 
 
 def _choices(keywords: Iterable[str]) -> str:
@@ -67,4 +72,6 @@ def _choices(keywords: Iterable[str]) -> str:
 
 def _fold_case(text: Column) -> Column:
     # Lower-casing would split the dotted capital I in two; patterns take it for a plain I.
-    return F.upper(F.lower(F.replace(text, F.lit("İ"), F.lit("I"))))
+    lower = F.lower(F.replace(text, F.lit("İ"), F.lit("I")))
+    # Some letters have two capitals. Without the trim the optimiser would drop the lower-casing.
+    return F.upper(F.trim(lower))

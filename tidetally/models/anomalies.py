@@ -27,10 +27,9 @@ def feed_minutes(lines: DataFrame, connections: DataFrame, feeds: DataFrame) ->
     A minute in which a connection was open and nothing came is included: that is a stall.
     """
     counts = ("lines", "numbers", "distinct_count", "bad_tokens", "listened_ms", "failures")
-    horizon = lines.agg(F.max("received_at")).scalar()
     minutes = (
         _traffic(lines)
-        .unionByName(_listening(connections, horizon), allowMissingColumns=True)
+        .unionByName(_listening(connections, _horizon(lines)), allowMissingColumns=True)
         .groupBy("feed_id", "minute")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
     )
@@ -105,6 +104,17 @@ def _traffic(lines: DataFrame) -> DataFrame:
     )
 
 
+def _horizon(lines: DataFrame) -> Column:
+    """Until when open connections are followed: the last arrival whose time is plausible.
+
+    One line dated decades ahead would otherwise add that many silent minutes to each of them.
+    """
+    second = F.unix_seconds("received_at")
+    early, late = lines.agg(F.percentile_approx(second, [0.01, 0.99], 1000)).first()[0] or (0, 0)
+    plausible = lines.where(second <= late + (late - early) + clock.HOUR)
+    return plausible.agg(F.max("received_at")).scalar()
+
+
 def _listening(connections: DataFrame, horizon: Column) -> DataFrame:
     """For each minute of each connection: how long it was open, and whether it failed then."""
     since, until, minute = F.col("since"), F.col("until"), F.col("minute")

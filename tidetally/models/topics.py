@@ -24,6 +24,7 @@ from tidetally.functions.text import terms
 from tidetally.models import mixture
 from tidetally.models.mixture import Mixture
 from tidetally.operators.ranking import top_rows
+from tidetally.storage.workspace import cached
 
 # The arithmetic travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(mixture)
@@ -35,7 +36,7 @@ MODEL_SCHEMA = (
 MAX_TERMS = 10_000
 MAX_LANGUAGES = 32
 _ASSIGNMENT = "topic_id bigint, probability double, own_terms array<string>"
-_SEED_CANDIDATES = 384
+_SEED_CANDIDATES = 512
 # A seed's excess must reach a count, a share of the strongest seed's, and a share of its meetings.
 _MIN_SEED_EXCESS, _MIN_SEED_SHARE, _MIN_UNEXPLAINED_MEETINGS = 5.0, 0.005, 0.15
 _POSTS_PER_STEP = 4096
@@ -56,27 +57,29 @@ def learn(
     memory: float = 1.0,
     first_id: int = 1,
 ) -> Mixture:
-    """Fit up to `max_topics` to rows of `post_terms`, which are read once per pass.
+    """Fit up to `max_topics` to rows of `post_terms`.
 
-    The fit starts from the model `known` from earlier posts, whose topics keep their ids and whose
-    counts are kept with the weight `memory`. New topics are numbered from `first_id`.
+    Posts with the same terms count once, so a much reposted text does not become a topic. The fit
+    starts from the model `known` from earlier posts, whose topics keep their ids and whose counts
+    are kept with the weight `memory`. New topics are numbered from `first_id`.
     """
-    known = _over_current_vocabulary(known or _blank(), posts)
-    if not len(known.terms):
-        return known
-    candidates = min(_SEED_CANDIDATES, len(known.terms))
-    counts, together, by_language = _sum_over(posts, partial(known.raw_counts, paired=candidates))
-    seeds = _seeds(known, together, by_language, max_topics - len(known.topic_ids))
-    model = _with_topics(replace(known, everyday=known.everyday + counts), seeds, first_id)
-    known = _with_topics(known, np.zeros_like(seeds), first_id)
-    for _ in range(passes):
-        sizes, topical, everyday = _sum_over(posts, model.expected_counts)
-        model = replace(
-            known,
-            sizes=memory * known.sizes + sizes,
-            topical=memory * known.topical + topical,
-            everyday=memory * known.everyday + everyday,
-        )
+    with cached(posts.select("lang", "terms").distinct()) as examples:
+        known = _over_current_vocabulary(known or _blank(), examples)
+        if not len(known.terms):
+            return known
+        raw_counts = partial(known.raw_counts, paired=min(_SEED_CANDIDATES, len(known.terms)))
+        counts, together, by_language = _sum_over(examples, raw_counts)
+        seeds = _seeds(known, together, by_language, max_topics - len(known.topic_ids))
+        model = _with_topics(replace(known, everyday=known.everyday + counts), seeds, first_id)
+        known = _with_topics(known, np.zeros_like(seeds), first_id)
+        for _ in range(passes):
+            sizes, topical, everyday = _sum_over(examples, model.expected_counts)
+            model = replace(
+                known,
+                sizes=memory * known.sizes + sizes,
+                topical=memory * known.topical + topical,
+                everyday=memory * known.everyday + everyday,
+            )
     return model
 
 

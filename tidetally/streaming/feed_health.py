@@ -1,7 +1,4 @@
-"""Jobs that watch the feeds: stalls, bad tokens and missed deadlines.
-
-None sets a watermark, because a late line must still merge sessions or withdraw an alert.
-"""
+"""Jobs that watch the feeds: stalls, bad tokens and missed deadlines."""
 
 from __future__ import annotations
 
@@ -18,27 +15,35 @@ from tidetally.sources.tables import SCHEMAS
 from tidetally.storage.batch_log import HourlyArchive
 from tidetally.storage.keyed_table import KeyedTable
 from tidetally.storage.workspace import cached
-from tidetally.streaming.job import StreamJob
+from tidetally.streaming.job import StreamJob, WindowedJob
 
 
 @dataclass
-class SessionsJob(StreamJob):
-    """Splits each feed's lines into sessions wherever it is silent for over `pause_seconds`."""
+class SessionsJob(WindowedJob):
+    """Splits each feed's lines into sessions wherever it is silent for over `pause_seconds`.
+
+    A late line may merge any two sessions, so all are written after every batch. If sessions close,
+    each is instead written once, when it does.
+    """
 
     pause_seconds: int = 10
-    output_mode = "complete"
     # Each task merges its own lines first, so a busy feed's task gets sessions and not lines.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+    @property
+    def output_mode(self) -> str:
+        return "complete" if self.close_after_seconds is None else "append"
+
     @cached_property
     def sessions(self) -> KeyedTable:
-        """All sessions, the open ones included."""
+        """The sessions written so far."""
         schema = "feed_id bigint, session_start timestamp, session_end timestamp, lines bigint"
         return self.output_table("sessions", schema, ["feed_id", "session_start"])
 
     def plan(self, lines: DataFrame) -> dict[str, DataFrame]:
         session = F.session_window("received_at", f"{self.pause_seconds} seconds")
-        sessions = lines.groupBy("feed_id", session).agg(
+        by_session = self.closing(lines, "received_at").groupBy("feed_id", session)
+        sessions = by_session.agg(
             F.min("received_at").alias("session_start"),
             F.max("received_at").alias("session_end"),
             F.count("*").alias("lines"),
@@ -46,11 +51,12 @@ class SessionsJob(StreamJob):
         return {"sessions": sessions}
 
     def publish(self, batch_id: int, sessions: DataFrame) -> None:
-        self.sessions.replace(sessions, batch_id)
+        store = self.sessions.replace if self.output_mode == "complete" else self.sessions.upsert
+        store(sessions, batch_id)
 
 
 @dataclass
-class RejectAlertsJob(StreamJob):
+class RejectAlertsJob(WindowedJob):
     """Alerts on each feed and minute in which more than one token in `tolerance` is rejected."""
 
     feeds: DataFrame = field(kw_only=True)
@@ -65,8 +71,9 @@ class RejectAlertsJob(StreamJob):
         return self.output_table("alerts", schema, ["feed_id", "minute_start"])
 
     def plan(self, lines: DataFrame) -> dict[str, DataFrame]:
-        minute = clock.floor_time("received_at", clock.MINUTE).alias("minute_start")
-        minutes = parse_tokens(lines).groupBy("feed_id", minute).agg(*line_totals())
+        timed = lines.withColumn("minute_start", clock.floor_time("received_at", clock.MINUTE))
+        tokens = parse_tokens(self.closing(timed, "minute_start", clock.MINUTE))
+        minutes = tokens.groupBy("feed_id", "minute_start").agg(*line_totals())
         # A minute without rejects has no alert to raise or to withdraw.
         return {"changed": minutes.where(F.col("rejects") > 0)}
 

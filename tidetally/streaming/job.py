@@ -182,3 +182,21 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+
+
+@dataclass
+class WindowedJob(StreamJob):
+    """A job that groups by stretches of event time.
+
+    By default no stretch ever closes, so every row counts however late it comes, and the state
+    grows with time. With `close_after_seconds`, a stretch leaves the state once the stream has
+    moved on that far past its end, and rows that come for it afterwards are ignored.
+    """
+
+    close_after_seconds: int | None = None
+
+    def closing(self, stream: DataFrame, start: str, length_seconds: int = 0) -> DataFrame:
+        """The stream, with a watermark on the column of each stretch's `start` if they close."""
+        if self.close_after_seconds is None:
+            return stream
+        return stream.withWatermark(start, f"{length_seconds + self.close_after_seconds} seconds")

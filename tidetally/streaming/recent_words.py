@@ -17,18 +17,17 @@ from tidetally.operators.words import EVERY_POST, explode_words, marked_words, w
 from tidetally.sources.tables import SCHEMAS
 from tidetally.storage.batch_log import BatchLog
 from tidetally.storage.keyed_table import KeyedTable
-from tidetally.streaming.job import StreamJob
+from tidetally.streaming.job import StreamJob, WindowedJob
 
 _TEN_MINUTES = 10 * clock.MINUTE
 _HALF_LIVES_PER_ERA = 256
 
 
 @dataclass
-class SlidingCountsJob(StreamJob):
+class SlidingCountsJob(WindowedJob):
     """Counts words in sliding windows over the time of writing.
 
-    A post is late by its own two timestamps and not by a watermark, so what counts does not depend
-    on the order of arrival. The price is that no window ever closes.
+    A post is late by its own two timestamps, so what counts does not depend on the stream's order.
     """
 
     length_seconds: int = _TEN_MINUTES
@@ -53,9 +52,13 @@ class SlidingCountsJob(StreamJob):
             clock.period_of("created_at", self.slide_seconds),
             clock.panes_in(self.length_seconds, self.slide_seconds),
         )
-        start = clock.period_start(F.col("window"), self.slide_seconds).alias("window_start")
-        in_windows = posts.where(on_time).withColumn("window", F.explode(windows))
-        return {"changed": word_counts(in_windows, [start]), "late": posts.where(~on_time)}
+        in_windows = (
+            posts.where(on_time)
+            .select("text", F.explode(windows).alias("window"))
+            .withColumn("window_start", clock.period_start(F.col("window"), self.slide_seconds))
+        )
+        counted = self.closing(in_windows, "window_start", self.length_seconds)
+        return {"changed": word_counts(counted, ["window_start"]), "late": posts.where(~on_time)}
 
     def publish(self, batch_id: int, changed: DataFrame, late: DataFrame) -> None:
         self.counts.upsert(changed, batch_id)
