@@ -16,12 +16,13 @@ from tidetally.functions import bitsets, clock
 from tidetally.functions.text import words
 from tidetally.operators import ordered
 from tidetally.operators.numbers import parse_tokens
+from tidetally.operators.words import explode_words
 
 # 2^14 HyperLogLog registers: at most 16 kB, and a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A count-min table of 5 x 65,536 cells overshoots by more than 0.01% of all occurrences for
-# fewer than one word in ten thousand.
-_COUNT_MIN_DEPTH = 5
+# A count-min table of 4 x 65,536 cells overshoots by more than 0.01% of all occurrences for
+# fewer than one word in a thousand.
+_COUNT_MIN_DEPTH = 4
 _COUNT_MIN_WIDTH = 2**16
 # A Bloom filter with 4 members per 64-bit block and 6 bits per member errs about 0.4% of the time.
 _MEMBERS_PER_BLOCK = 4
@@ -63,10 +64,10 @@ def estimate_vocabulary_growth(sketches: DataFrame) -> DataFrame:
     )
 
 
-def count_min_table(counts: DataFrame) -> DataFrame:
-    """Fold rows of `word` and `cnt` into a fixed number of cells."""
-    cells = counts.select("cnt", F.explode(_count_min_cells(F.col("word"))).alias("cell"))
-    return cells.groupBy("cell").agg(F.sum("cnt").alias("cnt"))
+def count_min_table(posts: DataFrame) -> DataFrame:
+    """Count the words in a fixed number of cells, which also bounds what each task shuffles."""
+    cells = explode_words(posts).select(F.explode(_count_min_cells(F.col("word"))).alias("cell"))
+    return cells.groupBy("cell").agg(F.count("*").alias("cnt"))
 
 
 def estimate_counts(table: DataFrame, asked: DataFrame, column: str) -> DataFrame:

@@ -8,7 +8,6 @@ from tidetally.functions.clock import MINUTE
 from tidetally.operators import sketches
 from tidetally.operators.numbers import parse_numbers
 from tidetally.operators.tracks import tracked_keywords
-from tidetally.operators.words import word_counts
 from tidetally.sources.tables import read_table, read_texts, stream_table
 from tidetally.storage.workspace import save, work_folder
 from tidetally.streaming.numbers import EstimatedCountJob
@@ -29,7 +28,7 @@ def approx_running_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_keyword_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each tracked keyword occurred, from a stored summary that knows no keywords."""
-    summary = sketches.count_min_table(word_counts(read_texts(spark, data_dir)))
+    summary = sketches.count_min_table(read_texts(spark, data_dir))
     keywords = tracked_keywords(read_table(spark, data_dir, "keyword_tracks"))
     stored = save(summary, work_folder(spark, "word-frequencies"))
     return sketches.estimate_counts(stored, keywords, "keyword")

@@ -52,9 +52,12 @@ class NumberRegistry:
 
     def _claim_hours(self, lines: DataFrame, version: int) -> list[int]:
         """Note the load's unmerged hours. The note counts once the commit of its number exists."""
-        merged = self._hours.read().where(F.col("batch_id") < version).select("hour")
-        self._hours.write(lines.select("hour").distinct().subtract(merged), version)
-        return [row.hour for row in self._hours.read_batch(version).collect()]
+        merged = self._hours.read().where(F.col("batch_id") < version)
+        hours = sorted(_hours_in(lines) - _hours_in(merged))
+        if hours:
+            claimed = F.explode(F.lit(hours).cast("array<bigint>")).alias("hour")
+            self._hours.write(lines.sparkSession.range(1, numPartitions=1).select(claimed), version)
+        return hours
 
 
 class PostStore:
@@ -93,6 +96,10 @@ class PostStore:
         return current.select("post_id", "post.text", "post.reposts", "post.received_at")
 
 
+def _hours_in(rows: DataFrame) -> set[int]:
+    return set(rows.agg(F.collect_set("hour")).first()[0])
+
+
 def _add_sightings(old: Column, new: Column) -> dict[str, Column]:
     return {
         "first_seen": F.least(old["first_seen"], new["first_seen"]),
