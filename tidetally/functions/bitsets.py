@@ -37,7 +37,10 @@ def set_size(bits: Column | str) -> Column:
 
 def members(page: Column, bits: Column) -> Column:
     """The integers in a page, ascending."""
-    offsets = F.sequence(F.lit(0), F.lit(PAGE_SIZE - 1))
+    # Only the span between the lowest and highest set bit is searched, so sparse pages are cheap.
+    digits = F.bin(bits)
+    lowest = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    offsets = F.sequence(lowest, F.length(digits) - 1)
     present = F.filter(offsets, lambda offset: F.bit_get(bits, offset) == 1)
     return F.transform(present, lambda offset: F.shiftleft(page, _PAGE_SHIFT) + offset)
 
