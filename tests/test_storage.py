@@ -56,6 +56,9 @@ def test_a_repeated_batch_replaces_only_itself(spark, tmp_path):
     for batch_id, n in [(9, 1), (10, 2), (10, 3)]:
         log.write(frame(spark, "n bigint", [(n,)]), batch_id)
     assert (rows(log.read()), rows(log.latest())) == ([(1, 9), (3, 10)], [(3,)])
+    assert (rows(log.previous(0)), rows(log.previous(10))) == ([], [(1,)])
+    with pytest.raises(FileNotFoundError):
+        log.previous(9)
 
 
 def test_an_archive_keeps_the_first_copy_in_its_hour(spark, tmp_path):

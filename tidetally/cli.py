@@ -75,7 +75,7 @@ def _list_all(_: argparse.Namespace) -> None:
     for name, listed in JOBS.items():
         print(f"job {name}: {listed.purpose}")
     for name, query in QUERIES.items():
-        print(f"query {name}: {inspect.getdoc(query)}")
+        print(f"query {name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _open_source(

@@ -13,19 +13,28 @@ from tidetally.sources.tables import read_table, read_texts
 
 
 def top_tags_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top hashtags and mentions by different authors, so that no busy author leads alone."""
+    """The top hashtags and mentions by different authors, so that no busy author leads alone.
+
+    Five of each `kind`, lower-cased. Posts without an author are left out.
+    """
     return word_profiles.top_tags_by_reach(read_texts(spark, data_dir))
 
 
 def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate conversations: the sets of hashtags that are connected by appearing together."""
+    """Separate conversations: the sets of hashtags that are connected by appearing together.
+
+    A row per `hashtag`. Its `component` is named after the member that sorts first.
+    """
     return conversations.hashtag_components(read_table(spark, data_dir, "posts"))
 
 
 def keyword_expansion(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS
 ) -> DataFrame:
-    """The hashtags that can be reached from the keywords' own, and how many posts away they are."""
+    """The hashtags that can be reached from the keywords' own, and how many posts away they are.
+
+    Those with few `hops` are candidates for widening the keyword list.
+    """
     starts = [f"#{keyword.lower()}" for keyword in keywords]
     return conversations.expand_hashtags(read_table(spark, data_dir, "posts"), starts)
 
@@ -33,11 +42,17 @@ def keyword_expansion(
 def word_centrality(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS
 ) -> DataFrame:
-    """How central each word is among its neighbours, in the posts that hold a keyword."""
+    """How central each word is among its neighbours, in the posts that hold a keyword.
+
+    The `score` is a weighted PageRank after twenty iterations, and averages 1.
+    """
     matching = with_keywords(read_texts(spark, data_dir), keywords)
     return conversations.word_centrality(matching, iterations=20)
 
 
 def thread_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each thread of replies with its size, its depth and its most frequent word."""
+    """Each thread of replies with its size, its depth and its most frequent word.
+
+    A thread is named by its `root_id`. A post that nobody answered is no thread.
+    """
     return conversations.threads(read_table(spark, data_dir, "posts"))

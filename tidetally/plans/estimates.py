@@ -15,19 +15,28 @@ from tidetally.streaming.top_words import HeavyWordsJob
 
 
 def approx_feed_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of every feed's distinct count, cheap enough to monitor very many feeds."""
+    """An estimate of every feed's distinct count, cheap enough to monitor very many feeds.
+
+    The standard error is under 1%, and small sets are all but exact.
+    """
     lines = read_table(spark, data_dir, "feed_lines")
     return sketches.estimate_distinct_numbers(lines, ["feed_id"])
 
 
 def approx_running_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary's growth, estimated from one stored sketch per ten minutes."""
+    """The vocabulary's growth, estimated from one stored sketch per ten minutes.
+
+    `period_estimate` covers one period, and `running_estimate` all up to its end.
+    """
     summaries = sketches.vocabulary_sketches(read_table(spark, data_dir, "posts"), 10 * MINUTE)
     return sketches.estimate_vocabulary_growth(save(summaries, work_folder(spark, "vocabulary")))
 
 
 def approx_keyword_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each tracked keyword occurred, from a stored summary that knows no keywords."""
+    """How often each tracked keyword occurred, from a stored summary that knows no keywords.
+
+    A keyword is looked up as a word, in its exact case. The estimate is never too low.
+    """
     summary = sketches.count_min_table(read_texts(spark, data_dir))
     keywords = tracked_keywords(read_table(spark, data_dir, "keyword_tracks"))
     stored = save(summary, work_folder(spark, "word-frequencies"))
@@ -35,7 +44,10 @@ def approx_keyword_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_seen_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each produced integer may have arrived, from a stored filter of the received ones."""
+    """Whether each produced integer may have arrived, from a stored filter of the received ones.
+
+    False is certain. True is wrong for under 1% of the integers that never came.
+    """
     lines = read_table(spark, data_dir, "feed_lines")
     capacity = sketches.estimate_distinct_numbers(lines).first().distinct_estimate
     summary = sketches.bloom_filter(parse_numbers(lines), capacity)
@@ -44,17 +56,26 @@ def approx_seen_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late posts arrive, hour by hour, to choose how long windows should wait."""
+    """How late posts arrive, hour by hour, to choose how long windows should wait.
+
+    A row for each of the percentiles 50, 90 and 99. `lateness_us` is a delay that really occurred.
+    """
     return sketches.estimate_lateness(read_table(spark, data_dir, "posts"), percents=(50, 90, 99))
 
 
 def stream_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last report of the number job that runs in constant memory."""
+    """The last report of the number job that runs in constant memory.
+
+    `numbers` is exact, and `distinct_estimate` has a standard error under 1%.
+    """
     lines = stream_table(spark, data_dir, "feed_lines")
     return EstimatedCountJob.in_workspace(spark).catch_up(lines).totals()
 
 
 def stream_approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words with at least 0.2% of all occurrences, found without a total for every word."""
+    """The words with at least 0.2% of all occurrences, found without a total for every word.
+
+    Words down to 0.1% may be listed as well.
+    """
     posts = stream_table(spark, data_dir, "posts")
     return HeavyWordsJob.in_workspace(spark).catch_up(posts).reports.latest()

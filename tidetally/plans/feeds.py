@@ -13,70 +13,112 @@ from tidetally.streaming.landing import LineArchiveJob
 
 
 def sequence_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's schedule: the integers from 0 at its fixed rate, for as long as it lives."""
+    """Each feed's schedule: the integers from 0 at its fixed rate, for as long as it lives.
+
+    `due_at` is when `n` should be produced. This is the yardstick for what a feed really did.
+    """
     return buffers.schedules(read_table(spark, data_dir, "feeds"))
 
 
 def counter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs between restarts of a feed's counter, which hide values from the distinct count."""
+    """The runs between restarts of a feed's counter, which hide values from the distinct count.
+
+    Any fall of the counter starts a run, a wrap-around too; repeats and jumps upwards do not.
+    """
     return buffers.counter_runs(read_table(spark, data_dir, "feed_values"))
 
 
 def last_n_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's buffer of newest values after every value that it produces."""
+    """Each feed's buffer of newest values after every value that it produces.
+
+    `last_values` lists up to the feed's `buffer_size` values, oldest first. Feeds that are unknown
+    or have no buffer are left out.
+    """
     values = read_table(spark, data_dir, "feed_values")
     return buffers.last_values(values, read_table(spark, data_dir, "feeds"))
 
 
 def last_n_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's buffer at every sending tick. It is not drained, so values repeat or are lost."""
+    """Each feed's buffer at every sending tick. It is not drained, so values repeat or are lost.
+
+    A row per `tick` and buffered value, with `pos` 1 for the oldest. Ticks are multiples of the
+    feed's `send_ms` and end with its last value.
+    """
     values = read_table(spark, data_dir, "feed_values")
     return buffers.periodic_snapshots(values, read_table(spark, data_dir, "feeds"))
 
 
 def snapshot_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots that each connection carried, with those cut short marked."""
+    """The snapshots that each connection carried, with those cut short marked.
+
+    Only a truly empty line ends a snapshot; a null or blank one does not. Replayed lines count
+    once.
+    """
     return snapshots.reassemble(read_table(spark, data_dir, "feed_lines"))
 
 
 def snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each connection's snapshots overlap or skip, to tune buffer size and send rate."""
+    """How far each connection's snapshots overlap or skip, to tune buffer size and send rate.
+
+    `repeated` and `fresh` split the numbers by whether the snapshot before had them. `skips` counts
+    snapshots that begin above where the one before ended, with a hole between.
+    """
     return snapshots.overlaps(read_table(spark, data_dir, "feed_lines"))
 
 
 def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's delivered, lost and unexplained integers."""
+    """Each feed's delivered, lost and unexplained integers.
+
+    Sets are compared, regardless of time and connection. An unexplained integer arrived but is not
+    in the feed's own log.
+    """
     values = read_table(spark, data_dir, "feed_values")
     return delivery.audit(values, read_table(spark, data_dir, "feed_lines"))
 
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each feed's integers take from being produced to first reaching a receiver."""
+    """How long each feed's integers take from being produced to first reaching a receiver.
+
+    The median, 99th percentile and maximum are exact, in microseconds. They can be negative where
+    clocks disagree.
+    """
     values = read_table(spark, data_dir, "feed_values")
     return delivery.latencies(values, read_table(spark, data_dir, "feed_lines"))
 
 
 def reconnect_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which nobody listened to a feed, and how much it produced meanwhile."""
+    """The stretches in which nobody listened to a feed, and how much it produced meanwhile.
+
+    Only stretches between two connections count, not the time before the first or after the last.
+    """
     connections = read_table(spark, data_dir, "feed_connections")
     return delivery.outages(connections, read_table(spark, data_dir, "feed_values"))
 
 
 def stream_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of the hourly archive into which the line stream was landed, each line once."""
+    """A summary of the hourly archive into which the line stream was landed, each line once.
+
+    A row per hour and feed, with the stored `lines`, the `null_lines` among them and their `bytes`.
+    """
     lines = stream_table(spark, data_dir, "feed_lines")
     return LineArchiveJob.in_workspace(spark).catch_up(lines).summary()
 
 
 def stream_state_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's running profile, kept by folding its new lines into its old state."""
+    """Each feed's running profile, kept by folding its new lines into its old state.
+
+    `total` is the exact sum of its numbers, and `latest_n` the last one in `line_id` order.
+    """
     job = FoldJob.in_workspace(spark, fold=feed_profile())
     job.catch_up(stream_table(spark, data_dir, "feed_lines").select("feed_id", "line_id", "value"))
     return job.state.read().drop("latest_line_id")
 
 
 def stream_last_n_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's newest three values, kept current on a stream that replays and delays rows."""
+    """Each feed's newest three values, kept current on a stream that replays and delays rows.
+
+    Newest goes by time of production and not of arrival. `pos` is 1 for the oldest of the three.
+    """
     job = FoldJob.in_workspace(spark, fold=newest_values(3))
     job.catch_up(stream_table(spark, data_dir, "feed_values"))
     held = job.state.read().select("feed_id", F.posexplode("buffer").alias("index", "value"))
@@ -85,19 +127,29 @@ def stream_last_n_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's stretches of activity, split wherever it stalls for more than ten seconds."""
+    """Each feed's stretches of activity, split wherever it stalls for more than ten seconds.
+
+    Any line counts as activity. Sessions that are still open are included.
+    """
     lines = stream_table(spark, data_dir, "feed_lines")
     return SessionsJob.in_workspace(spark).catch_up(lines).sessions.read()
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feeds and minutes in which more than one token in twenty did not parse."""
+    """The feeds and minutes in which more than one token in twenty did not parse.
+
+    These are the alerts that stand at the end; late good lines may have withdrawn others.
+    """
     job = RejectAlertsJob.in_workspace(spark, feeds=read_table(spark, data_dir, "feeds"))
     return job.catch_up(stream_table(spark, data_dir, "feed_lines")).alerts.read()
 
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each produced value, the lines that delivered it within ten seconds, if any did."""
+    """For each produced value, the lines that delivered it within ten seconds, if any did.
+
+    A line delivers a value if it comes from the same feed, holds the number and is not earlier. The
+    `missed` values are also kept in the job's alerts table.
+    """
     values = stream_table(spark, data_dir, "feed_values")
     lines = stream_table(spark, data_dir, "feed_lines")
     return DeliveryMatchJob.in_workspace(spark).catch_up(values, lines).matches.read()

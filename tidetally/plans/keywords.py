@@ -20,13 +20,19 @@ KEYWORDS = ("polska", "poland")
 def keyword_filter(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS
 ) -> DataFrame:
-    """The posts that hold any of the keywords; all posts if there are none."""
+    """The posts that hold any of the keywords; all posts if there are none.
+
+    A keyword matches literally and in any case, but not as part of a longer name.
+    """
     posts = read_table(spark, data_dir, "posts")
     return with_keywords(posts, keywords).select("post_id", "received_at", "text")
 
 
 def state_size(spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
-    """How many words the keyword job knows after each batch, and whether it knows none yet."""
+    """How many words the keyword job knows after each batch, and whether it knows none yet.
+
+    Every second with a post is reported, whether or not the post matches.
+    """
     posts = history.in_batches(read_table(spark, data_dir, "posts"))
     arrivals = explode_words(with_keywords(posts, keywords))
     known = F.col("distinct_count")
@@ -38,19 +44,29 @@ def state_size(spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEY
 def keyword_associated_words(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS
 ) -> DataFrame:
-    """The words that are typical of the posts with a keyword, and not just frequent everywhere."""
+    """The words that are typical of the posts with a keyword, and not just frequent everywhere.
+
+    `lift` is how many times likelier a word is in a matching post than in any post. Each post
+    counts once, and a word needs five matching ones.
+    """
     posts = read_table(spark, data_dir, "posts")
     return word_profiles.associated_words(posts, keywords, min_posts=5)
 
 
 def track_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top five words of every subscription."""
+    """The top five words of every subscription.
+
+    A subscription without keywords takes every post.
+    """
     posts = read_table(spark, data_dir, "posts")
     return tracks.top_words_by_track(posts, read_table(spark, data_dir, "keyword_tracks"))
 
 
 def keyword_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, how many posts and authors mention each tracked keyword."""
+    """Minute by minute, how many posts and authors mention each tracked keyword.
+
+    A post counts once, in the minute of its first delivery. Keywords are listed as typed.
+    """
     posts = read_table(spark, data_dir, "posts")
     return tracks.keyword_timeline(posts, read_table(spark, data_dir, "keyword_tracks"))
 
@@ -58,13 +74,19 @@ def keyword_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_keyword_top_words(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS
 ) -> DataFrame:
-    """The word job's last report on the posts that hold a keyword."""
+    """The word job's last report on the posts that hold a keyword.
+
+    The keywords are counted like any other word.
+    """
     job = TopWordsJob.in_workspace(spark, keywords=keywords)
     return job.catch_up(stream_texts(spark, data_dir)).reports.latest()
 
 
 def stream_track_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which posts of the stream were delivered to which subscription's folder."""
+    """Which posts of the stream were delivered to which subscription's folder.
+
+    A row per `track_id` and `post_id`; a redelivered post is not passed on again.
+    """
     job = TrackRoutingJob.in_workspace(spark, tracks=read_table(spark, data_dir, "keyword_tracks"))
     job.catch_up(stream_texts(spark, data_dir))
     return job.deliveries.read().select("track_id", "post_id")

@@ -22,7 +22,11 @@ from tidetally.streaming.stories import StoriesJob
 def keyword_relevance_model(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS
 ) -> DataFrame:
-    """For every fifth post, held out of training, how much its other words suggest the subject."""
+    """For every fifth post, held out of training, how much its other words suggest the subject.
+
+    `is_match` is what the keyword filter says, and `score` the model's probability of it without
+    seeing the keywords. A high score without a match is a post that the filter misses.
+    """
     posts = first_deliveries(read_table(spark, data_dir, "posts"), "text")
     examples = relevance.labelled_words(posts, keywords)
     held_out = F.col("post_id") % 5 == 0
@@ -31,7 +35,11 @@ def keyword_relevance_model(
 
 
 def word_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active word's expected count in the next ten minutes."""
+    """Each active word's expected count in the next ten minutes.
+
+    A word is active if it occurred in the last three periods. The `forecast` is linear in those
+    three counts and can be negative.
+    """
     posts, seconds = read_table(spark, data_dir, "posts"), 10 * clock.MINUTE
     period = clock.period_of("received_at", seconds)
     first, last = (end or 0 for end in posts.agg(F.min(period), F.max(period)).first())
@@ -40,7 +48,10 @@ def word_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of its values that each feed is expected to lose, given its buffer and rates."""
+    """The share of its values that each feed is expected to lose, given its buffer and rates.
+
+    `examples` are the feed's different values, and `lost` those that never arrived.
+    """
     feeds = read_table(spark, data_dir, "feeds")
     counts = materialize(feed_loss.loss_counts(feeds, feed_delivery_audit(spark, data_dir)))
     probability = feed_loss.loss_probability(feed_loss.fit(counts))
@@ -48,7 +59,11 @@ def feed_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each feed's rate, repeats, rejects and reconnects are in each minute."""
+    """How unusual each feed's rate, repeats, rejects and reconnects are in each minute.
+
+    Each `_z` column is one signal's distance from normal, in spreads. `score` combines them, and is
+    about 1 in an ordinary minute; `main_signal` names the largest.
+    """
     lines, feeds = read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "feeds")
     connections = read_table(spark, data_dir, "feed_connections")
     minutes = materialize(anomalies.feed_minutes(lines, connections, feeds))
@@ -57,14 +72,20 @@ def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten further keywords for each subscription: the words used most like its own."""
+    """Up to ten further keywords for each subscription: the words used most like its own.
+
+    A subscription gets none if it has no keywords, or if the posts say too little about them.
+    """
     vectors = similarity.word_vectors(read_texts(spark, data_dir))
     stored = save(vectors, work_folder(spark, "word-vectors"))
     return similarity.suggest_keywords(stored, read_table(spark, data_dir, "keyword_tracks"), 10)
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's main topic, how sure that is, and the topic's ten leading words."""
+    """Each post's main topic, how sure that is, and the topic's ten leading words.
+
+    A row per `post_id`. Up to 24 topics are learnt; a post without a known term has none.
+    """
     firsts = first_deliveries(read_table(spark, data_dir, "posts"), "lang", "text")
     posts = materialize(topics.post_terms(firsts))
     model = topics.learn(posts, max_topics=24, passes=4)
@@ -80,7 +101,11 @@ def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stories that run at the end of the stream, with their sizes and most frequent words."""
+    """The stories that run at the end of the stream, with their sizes and most frequent words.
+
+    A row per story and word. `cnt` is how many of the story's posts use the word; the everyday
+    words of a language are left out.
+    """
     job = StoriesJob.in_workspace(spark)
     posts = read_table(spark, data_dir, "posts").select("post_id", "received_at", "lang", "text")
     for delivered in replay_hourly(posts):

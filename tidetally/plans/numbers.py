@@ -13,53 +13,83 @@ from tidetally.streaming.numbers import DistinctCountJob, NewNumbersJob, SortedN
 
 
 def parsed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 64-bit integer in the lines, with its place among its line's tokens."""
+    """Every 64-bit integer in the lines, with its place among its line's tokens.
+
+    A row of `line_id`, `pos` and `n` per occurrence. A replayed line yields its rows twice.
+    """
     lines = read_table(spark, data_dir, "feed_lines")
     return numbers.parse_numbers(lines).select("line_id", "pos", "n")
 
 
 def rejected_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of the tokens that do not parse, with where they stood and why they failed."""
+    """A stored table of the tokens that do not parse, with where they stood and why they failed.
+
+    The `reason` is `out_of_range` for digits beyond 64 bits and `not_integer` otherwise. An empty
+    line has no token and so no reject.
+    """
     rejects = numbers.rejects(history.in_batches(read_table(spark, data_dir, "feed_lines")))
     listed = rejects.select("line_id", "batch_id", "pos", "token", "reason")
     return save(listed, work_folder(spark, "rejects"))
 
 
 def strict_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each connection's distinct count if all its tokens parse, or else its first bad token."""
+    """Each connection's distinct count if all its tokens parse, or else its first bad token.
+
+    A connection that `failed` has `bad_line_id` and `bad_token` and no count. It does not affect
+    the others.
+    """
     return numbers.strict_distinct_counts(read_table(spark, data_dir, "feed_lines"), "conn_id")
 
 
 def feed_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's distinct count, and how much of its traffic is repetition."""
+    """Each feed's distinct count, and how much of its traffic is repetition.
+
+    A feed that sent no number is listed too, with zero counts and no range or share.
+    """
     return numbers.distinct_counts(read_table(spark, data_dir, "feed_lines"), ["feed_id"])
 
 
 def distinct_numbers_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number job's two report lines, the count and the sorted set, for every feed."""
+    """The number job's two report lines, the count and the sorted set, for every feed.
+
+    A feed that sent no number gets the empty-state line and a null `set_line`.
+    """
     sets = numbers.number_sets(read_table(spark, data_dir, "feed_lines"), ["feed_id"])
     return reports.number_reports(sets, ["feed_id"])
 
 
 def running_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct count that the number job reports after each one-second batch."""
+    """The distinct count that the number job reports after each one-second batch.
+
+    `distinct_count` is the running sum of `new_count`. Seconds without any line are left out.
+    """
     lines = history.in_batches(read_table(spark, data_dir, "feed_lines"))
     return history.running_distinct_counts(lines, numbers.parse_tokens(lines), "n")
 
 
 def batch_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each one-second batch's load, and the idle time before it."""
+    """Each one-second batch's load, and the idle time before it.
+
+    `lines`, `numbers` and `rejects` count what arrived, replays included. `idle_before` is the
+    number of empty batches skipped.
+    """
     return history.batch_loads(history.in_batches(read_table(spark, data_dir, "feed_lines")))
 
 
 def batch_backlog(spark: SparkSession, data_dir: str, micros_per_number: int = 1000) -> DataFrame:
-    """Whether one-second batches keep up with the traffic if each number costs a millisecond."""
+    """Whether one-second batches keep up with the traffic if each number costs a millisecond.
+
+    `busy_us` is a batch's own work, and `wait_us` how long it queues behind earlier batches.
+    """
     lines = history.in_batches(read_table(spark, data_dir, "feed_lines"))
     return history.backlogs(lines, micros_per_number)
 
 
 def sliding_distinct_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact count of different integers in the last minute, every ten seconds."""
+    """The exact count of different integers in the last minute, every ten seconds.
+
+    All feeds are taken together. A window without numbers has no row.
+    """
     lines = read_table(spark, data_dir, "feed_lines")
     return numbers.sliding_distinct_counts(lines, length_seconds=60, slide_seconds=10)
 
@@ -71,17 +101,27 @@ def sorted_distinct_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each feed's sorted set: the stretches of integers that never arrived."""
+    """The holes in each feed's sorted set: the stretches of integers that never arrived.
+
+    `gap_start` and `gap_end` are both absent. `missing` is a decimal, because a gap can be wider
+    than a bigint can count.
+    """
     return numbers.gaps(read_table(spark, data_dir, "feed_lines"), "feed_id")
 
 
 def number_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted set of all feeds together, as ranges of consecutive integers."""
+    """The sorted set of all feeds together, as ranges of consecutive integers.
+
+    Both ends are included, and `rank` numbers the ranges from the lowest.
+    """
     return numbers.ranges(read_table(spark, data_dir, "feed_lines"))
 
 
 def number_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry of when and how often each integer came, merged from three loads."""
+    """The registry of when and how often each integer came, merged from three loads.
+
+    A replayed line counts once; an integer that a line repeats counts each time.
+    """
     registry = NumberRegistry(spark, work_folder(spark, "number-registry"))
     for load in scheduled_loads(read_table(spark, data_dir, "feed_lines"), loads=3):
         registry.merge(load)
@@ -89,7 +129,10 @@ def number_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number job's last report: how many different integers have come."""
+    """The number job's last report: how many different integers have come.
+
+    One row, over all feeds. Bad tokens go to the job's rejects table.
+    """
     job = DistinctCountJob.in_workspace(spark).catch_up(stream_table(spark, data_dir, "feed_lines"))
     return job.totals().select("distinct_count")
 
@@ -101,7 +144,10 @@ def stream_sorted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_distinct_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each integer with the batch that first brought it, from two runs on one checkpoint."""
+    """Each integer with the batch that first brought it, from two runs on one checkpoint.
+
+    The job stops after the earlier half of the traffic, and a second run picks up the rest.
+    """
     job = NewNumbersJob.in_workspace(spark)
     for lines in replay_in_halves(read_table(spark, data_dir, "feed_lines")):
         job.catch_up(lines)

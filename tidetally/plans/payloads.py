@@ -16,7 +16,10 @@ from tidetally.streaming.top_words import PayloadTopWordsJob
 
 
 def post_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current posts, after three loads of inserts, resends and delete notices."""
+    """The current posts, after three loads of inserts, resends and delete notices.
+
+    The version that arrived last wins. A delete notice holds even if it overtakes its post.
+    """
     store = PostStore(spark, work_folder(spark, "post-store"))
     for load in scheduled_loads(read_table(spark, data_dir, "post_payloads"), loads=3):
         store.merge(load)
@@ -24,7 +27,11 @@ def post_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payload as a typed record: a post, a notice, a keep-alive or a bad line."""
+    """Each payload as a typed record: a post, a notice, a keep-alive or a bad line.
+
+    A post needs an integer `id` and a string `text`. Its other fields are null if missing or of the
+    wrong type.
+    """
     raw = stream_texts(spark, data_dir, "post_payloads")
     records = PayloadDecodeJob.in_workspace(spark).catch_up(raw).records()
     return records.select(
@@ -35,6 +42,9 @@ def stream_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payload_top_words(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS
 ) -> DataFrame:
-    """The top ten words of the posts with a keyword, counted straight from the raw lines."""
+    """The top ten words of the posts with a keyword, counted straight from the raw lines.
+
+    Quoted posts add nothing, and delete notices take nothing back.
+    """
     job = PayloadTopWordsJob.in_workspace(spark, keywords=keywords, size=10)
     return job.catch_up(stream_texts(spark, data_dir, "post_payloads")).reports.latest()

@@ -26,17 +26,26 @@ ARCHIVE_END = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
 def post_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word of every post, with its place in the text."""
+    """Every word of every post, with its place in the text.
+
+    `pos` counts words from 1. Every delivery of a post yields its words.
+    """
     return numbered_words(read_table(spark, data_dir, "posts").select("post_id", "text"))
 
 
 def document_word_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents' whole vocabulary, ranked by frequency."""
+    """The documents' whole vocabulary, ranked by frequency.
+
+    No word is left out and no `rank` is shared.
+    """
     return ranking.rank_vocabulary(word_counts(read_texts(spark, data_dir, "documents")))
 
 
 def top_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents' top five words in the word job's console format, which is also printed."""
+    """The documents' top five words in the word job's console format, which is also printed.
+
+    A row per `line`, numbered by `line_no`.
+    """
     leaders = ranking.top_words(word_counts(read_texts(spark, data_dir, "documents")))
     report = materialize(reports.word_report(leaders, ranking.TOP_SIZE))
     print(reports.report_text(report))
@@ -44,53 +53,84 @@ def top_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's count within each one-second batch of arrivals."""
+    """Each word's count within each one-second batch of arrivals.
+
+    Nothing carries over from one batch to the next. Every delivery counts.
+    """
     return word_counts(history.in_batches(read_texts(spark, data_dir)), ["batch_id"])
 
 
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's new total after every one-second batch that touches it."""
+    """Each word's new total after every one-second batch that touches it.
+
+    This is the change history of the word job's state. Totals never expire.
+    """
     return history.running_word_counts(history.in_batches(read_texts(spark, data_dir)))
 
 
 def running_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top five that the word job reports after each one-second batch."""
+    """The top five that the word job reports after each one-second batch.
+
+    Counts run from the start, so a leader stays ranked through batches that lack it.
+    """
     return history.running_top_words(history.in_batches(read_texts(spark, data_dir)))
 
 
 def sliding_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most frequent words of the last ten minutes, for every minute."""
+    """The five most frequent words of the last ten minutes, for every minute.
+
+    Windows are named by `window_start`, and those that overhang the data are included.
+    """
     return trends.sliding_top_words(read_texts(spark, data_dir), 10 * MINUTE, MINUTE)
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five words that rise fastest in each ten-minute period."""
+    """The five words that rise fastest in each ten-minute period.
+
+    `growth` is (`cnt` + 1) / (`prev_cnt` + 1), so a brand-new word has a finite one.
+    """
     return trends.trending_words(read_texts(spark, data_dir), 10 * MINUTE)
 
 
 def language_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top five words of each language, with their share of its words."""
+    """The top five words of each language, with their share of its words.
+
+    Posts without a language count as `und`.
+    """
     return word_profiles.top_words_by_language(read_texts(spark, data_dir))
 
 
 def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of adjacent words, scored by how strongly they belong together."""
+    """Pairs of adjacent words, scored by how strongly they belong together.
+
+    Pairs seen at least five times. `lift` is their count over what the two words' own frequencies
+    would give by chance.
+    """
     return word_profiles.frequent_phrases(read_texts(spark, data_dir), min_count=5)
 
 
 def flooded_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words whose total is mostly the work of one author, who may be gaming the ranking."""
+    """The words whose total is mostly the work of one author, who may be gaming the ranking.
+
+    Words seen at least twenty times. Posts without an author add to the total only.
+    """
     return word_profiles.flooded_words(read_texts(spark, data_dir), min_count=20)
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word job's last report: the top five words of all posts."""
+    """The word job's last report: the top five words of all posts.
+
+    Occurrences are counted, not posts, and every delivery counts.
+    """
     posts = stream_texts(spark, data_dir)
     return TopWordsJob.in_workspace(spark).catch_up(posts).reports.latest()
 
 
 def stream_word_totals_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored word totals, kept current by two runs on one checkpoint."""
+    """The stored word totals, kept current by two runs on one checkpoint.
+
+    The job stops after the earlier half of the posts. The table ends up as after one unbroken run.
+    """
     job = WordTotalsJob.in_workspace(spark)
     for posts in replay_in_halves(_timed_texts(spark, data_dir)):
         job.catch_up(posts)
@@ -98,7 +138,10 @@ def stream_word_totals_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word totals that are not inflated when the source delivers a post again."""
+    """Word totals that are not inflated when the source delivers a post again.
+
+    A delivery is a repeat if both its `post_id` and its text have come before.
+    """
     posts = stream_table(spark, data_dir, "posts")
     return DistinctPostTotalsJob.in_workspace(spark).catch_up(posts).totals.read()
 
@@ -106,7 +149,10 @@ def stream_dedup_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_then_stream_words(
     spark: SparkSession, data_dir: str, archive_end: datetime = ARCHIVE_END
 ) -> DataFrame:
-    """Word totals that start from a count of the archive and continue on the stream."""
+    """Word totals that start from a count of the archive and continue on the stream.
+
+    Posts received before `archive_end` give `archive_cnt`, the others `live_cnt`.
+    """
     archived = F.col("received_at") < F.lit(archive_end)
     job = BackfilledTotalsJob.in_workspace(spark)
     job.backfill(read_table(spark, data_dir, "posts").where(archived))
@@ -114,7 +160,10 @@ def backfill_then_stream_words(
 
 
 def word_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All word totals as they stood after each hour, from one stored snapshot per batch."""
+    """All word totals as they stood after each hour, from one stored snapshot per batch.
+
+    `batch_id` is the hour, counted from the epoch.
+    """
     job = WordSnapshotsJob.in_workspace(spark, period_seconds=HOUR)
     for posts in replay_hourly(_timed_texts(spark, data_dir)):
         job.catch_up(posts)
@@ -122,13 +171,20 @@ def word_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts in ten-minute windows of writing time, every five minutes, without late posts."""
+    """Word counts in ten-minute windows of writing time, every five minutes, without late posts.
+
+    A post is late if it arrives over ten minutes after it was written, or has no time of writing.
+    Late posts go to a table of their own.
+    """
     posts = stream_texts(spark, data_dir)
     return SlidingCountsJob.in_workspace(spark).catch_up(posts).counts.read()
 
 
 def stream_expiring_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals that remain when a word is forgotten after ten minutes of absence."""
+    """The totals that remain when a word is forgotten after ten minutes of absence.
+
+    A word that returns starts from zero; `first_seen` and `last_seen` span its present count.
+    """
     job = ExpiringCountsJob.in_workspace(spark)
     for posts in replay_hourly(_timed_texts(spark, data_dir)):
         job.catch_up(posts)
@@ -136,7 +192,10 @@ def stream_expiring_word_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_decayed_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's popularity when an occurrence loses half its weight every ten minutes."""
+    """Each word's popularity when an occurrence loses half its weight every ten minutes.
+
+    `score` is as of the newest post, and `cnt` is the plain count.
+    """
     posts = stream_texts(spark, data_dir)
     return DecayedScoresJob.in_workspace(spark).catch_up(posts).scores()
 

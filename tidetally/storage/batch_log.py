@@ -45,6 +45,12 @@ class BatchLog(_Log):
         """The rows of one batch; none if it was never written."""
         return self._read_folders([self._folder(batch_id)]).drop("batch_id")
 
+    def previous(self, batch_id: int) -> DataFrame:
+        """The rows of the batch before, for a result that builds on them; none for the first."""
+        if batch_id > 0 and not folders.is_complete(self.spark, self._folder(batch_id - 1)):
+            raise FileNotFoundError(f"batch {batch_id} needs {self._folder(batch_id - 1)}")
+        return self.read_batch(batch_id - 1)
+
     def latest(self) -> DataFrame:
         """The rows of the last batch that was written completely."""
         newest_first = reversed(folders.partition_numbers(self.spark, self.path))

@@ -61,7 +61,7 @@ class DistinctCountJob(StreamJob):
 
         totals = (
             news.select(*_TOTALS, F.col("n").isNotNull().cast("bigint").alias("distinct_count"))
-            .unionByName(self.reports.read_batch(batch_id - 1))
+            .unionByName(self.reports.previous(batch_id))
             .agg(
                 *(F.zeroifnull(F.max(total)).alias(total) for total in _TOTALS),
                 F.zeroifnull(F.sum("distinct_count")).alias("distinct_count"),

@@ -161,7 +161,7 @@ class DecayedScoresJob(StreamJob):
     def publish(self, batch_id: int, changed: DataFrame) -> None:
         self.weights.upsert(changed, batch_id)
         # All scores fade alike, so only a word of this batch can pass a previous leader.
-        previous = self.reports.read_batch(batch_id - 1).select("word")
+        previous = self.reports.previous(batch_id).select("word")
         contenders = self.weights.read(matching=changed.select("word").union(previous))
         leaders = top_words(self._faded(contenders), self.size, by="score")
         ranking = sorted(self.reports.write(leaders, batch_id).collect())

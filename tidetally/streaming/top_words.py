@@ -38,7 +38,7 @@ class TopWordsJob(StreamJob):
         return {"changed": word_counts(with_keywords(posts, self.keywords))}
 
     def publish(self, batch_id: int, changed: DataFrame) -> None:
-        previous = self.reports.read_batch(batch_id - 1)
+        previous = self.reports.previous(batch_id)
         contenders = top_words(changed, self.size).unionByName(previous)
         # These are at most twice `size` rows, which are not worth another shuffle.
         totals = contenders.coalesce(1).groupBy("word").agg(F.max("cnt").alias("cnt"))
