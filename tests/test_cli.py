@@ -10,6 +10,7 @@ from tests.frames import table_rows
 from tidetally import cli
 from tidetally.plans.catalog import QUERIES
 from tidetally.streaming.catalog import JOBS
+from tidetally.streaming.job import StreamJob
 
 FOLDERS = "--output out --checkpoint state"
 
@@ -76,6 +77,14 @@ def test_words_from_each_format(run_job, inbox, content, options):
     assert printed == ["############## Top 1 words", "go\t2", "############## "]
 
 
+def test_a_job_is_followed_every_second_until_it_is_interrupted(run, inbox, monkeypatch):
+    follow = Mock(side_effect=KeyboardInterrupt)
+    monkeypatch.setattr(StreamJob, "follow", follow)
+    monkeypatch.setattr("signal.signal", Mock())
+    run("numbers", "--source", inbox.folder, *FOLDERS.split())
+    assert follow.call_args.kwargs == {"batch_ms": 1000, "restarts": 0}
+
+
 def test_a_listed_job_runs_on_a_data_folder(run_job, small_dir):
     assert run_job("job", "heavy-words", "--data", small_dir)[0] == "############## Top 5 words"
 

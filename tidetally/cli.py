@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import contextlib
 import inspect
+import signal
 from collections.abc import Callable, Sequence
 from urllib.parse import urlsplit
 
@@ -95,7 +97,11 @@ def _open_source(
 def _run(job: StreamJob, sources: Sequence[DataFrame], arguments: argparse.Namespace) -> None:
     if arguments.catch_up:
         job.catch_up(*sources)
-    else:
+        return
+    # PySpark's own handler calls into the JVM, which fails while a query is being waited for.
+    for stop_signal in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop_signal, signal.default_int_handler)
+    with contextlib.suppress(KeyboardInterrupt):
         job.follow(*sources, batch_ms=arguments.batch_ms, restarts=arguments.restarts)
 
 
