@@ -45,7 +45,7 @@ def test_a_stuck_counter_is_matched_without_pairing_values_with_lines(spark):
     moments = spark.range(100_000).withColumn("at", F.timestamp_millis("id"))
     values = moments.selectExpr("id AS value_id", "1 AS feed_id", "0 AS n", "at AS produced_at")
     lines = moments.selectExpr("id AS line_id", "1 AS feed_id", "'0' AS value", "at AS received_at")
-    matched = deadlines.match(deadlines.in_cells(deadlines.events(values, lines), 10), 10)
+    matched = deadlines.match(deadlines.events(values, lines), deadline_seconds=10)
     right = F.col("deliveries") == F.least(F.lit(10_001), 100_000 - F.col("value_id"))
     assert rows(matched.groupBy(right).count()) == [(True, 100_000)]
 

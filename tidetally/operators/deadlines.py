@@ -19,42 +19,38 @@ def events(values: DataFrame, lines: DataFrame) -> DataFrame:
     return produced.union(received).toDF("id", "is_line", "feed_id", "n", "at")
 
 
-def in_cells(distinct_events: DataFrame, deadline_seconds: int) -> DataFrame:
-    """File a value under its `minute`, and a line under each minute whose values it may deliver."""
-    second = F.unix_seconds("at")
-    earliest = second - F.when(F.col("is_line"), deadline_seconds).otherwise(0)
-    first, last = clock.floor_div(earliest, clock.MINUTE), clock.floor_div(second, clock.MINUTE)
-    return distinct_events.withColumn("minute", F.explode(F.sequence(first, last)))
-
-
-def cells_with(cells: DataFrame, condition: Column) -> DataFrame:
-    """All the events of those cells in which some event meets the condition."""
-    wanted = F.bool_or(condition).over(Window.partitionBy(*_CELL))
-    return cells.withColumn("wanted", wanted).where("wanted").drop("wanted")
-
-
-def match(cells: DataFrame, deadline_seconds: int) -> DataFrame:
+def match(known: DataFrame, deadline_seconds: int, is_new: Column | bool = True) -> DataFrame:
     """For each value: its `deliveries` in time, the first of them, and whether it was `missed`.
 
+    `known` holds each of the `events` once. Only values in a cell, of one feed, number and minute,
+    that has an event for which `is_new` holds are returned; the others cannot have changed.
+
     Going back through a cell in time, the lines within the deadline are those passed so far less
     those passed before the deadline. Both frames only grow, so a cell costs one sort.
     """
     backwards = Window.partitionBy(*_CELL).orderBy(F.desc("micros"))
-    since = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     deadline = deadline_seconds * clock.MICROS_PER_SECOND
-    too_late = backwards.rangeBetween(Window.unboundedPreceding, -deadline - 1)
-    arrival, delivered = F.col("arrival"), F.col("deliveries") > 0
-    return (
-        cells.withColumns(
-            {"micros": F.unix_micros("at"), "arrival": F.when(F.col("is_line"), F.col("at"))}
-        )
+    since, too_late, whole_cell = (
+        backwards.rangeBetween(Window.unboundedPreceding, end)
+        for end in (Window.currentRow, -deadline - 1, Window.unboundedFollowing)
+    )
+    deliveries = F.sum("lines").over(since) - F.zeroifnull(F.sum("lines").over(too_late))
+    next_arrival = F.min(F.when(F.col("lines") > 0, F.col("at"))).over(since)
+    outcomes = (
+        _instants(known, deadline_seconds, F.lit(is_new))
         .withColumns(
             {
-                "deliveries": F.count(arrival).over(since) - F.count(arrival).over(too_late),
-                "next_arrival": F.min(arrival).over(since),
+                "deliveries": deliveries,
+                "next_arrival": next_arrival,
+                "is_new": F.bool_or("is_new").over(whole_cell),
             }
         )
-        .where(~F.col("is_line"))
+        .where(F.col("has_value") & F.col("is_new"))
+    )
+    delivered = F.col("deliveries") > 0
+    return (
+        known.where(~F.col("is_line"))
+        .join(outcomes, ["feed_id", "n", "at"])
         .select(
             F.col("id").alias("value_id"),
             "feed_id",
@@ -65,3 +61,23 @@ def match(cells: DataFrame, deadline_seconds: int) -> DataFrame:
             (~delivered).alias("missed"),
         )
     )
+
+
+def _instants(known: DataFrame, deadline_seconds: int, is_new: Column) -> DataFrame:
+    """The events summed up by cell and instant, so that a burst is one row.
+
+    A value is filed under its own `minute`, and a line under each whose values it may deliver.
+    """
+    second = F.unix_seconds("at")
+    earliest = second - F.when(F.col("is_line"), deadline_seconds).otherwise(0)
+    first, last = clock.floor_div(earliest, clock.MINUTE), clock.floor_div(second, clock.MINUTE)
+    return (
+        known.withColumn("minute", F.explode(F.sequence(first, last)))
+        .groupBy(*_CELL, "at")
+        .agg(
+            F.count_if("is_line").alias("lines"),
+            F.bool_or(~F.col("is_line")).alias("has_value"),
+            F.bool_or(is_new).alias("is_new"),
+        )
+        .withColumn("micros", F.unix_micros("at"))
+    )

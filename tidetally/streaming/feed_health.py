@@ -119,10 +119,9 @@ class DeliveryMatchJob(StreamJob):
 
     def publish(self, batch_id: int, events: DataFrame) -> None:
         hours = self._events.append_new(events, batch_id)
-        added = self._events.read_partitions(hours).where(F.col("batch_id") == batch_id)
-        cells = deadlines.in_cells(self._events_near(added), self.deadline_seconds)
-        touched = deadlines.cells_with(cells, F.col("batch_id") == batch_id)
-        with cached(deadlines.match(touched, self.deadline_seconds)) as matched:
+        is_new = F.col("batch_id") == batch_id
+        nearby = self._events_near(self._events.read_partitions(hours).where(is_new))
+        with cached(deadlines.match(nearby, self.deadline_seconds, is_new)) as matched:
             self.matches.upsert(matched, batch_id)
             self.alerts.upsert(matched, batch_id, deleted=~F.col("missed"))
 
