@@ -22,8 +22,9 @@ from tidetally.functions.clock import floor_div
 from tidetally.session import shuffle_width
 
 MIN_SLICE_ROWS_SETTING = "spark.tidetally.minSliceRows"
-_MIN_SLICE_ROWS = 2000
-_SLICES_PER_PARTITION = 4
+_MIN_SLICE_ROWS = 10_000
+# Slices are hashed to partitions, which evens out only if there are plenty of them.
+_SLICES_PER_PARTITION, _SLICES_ON_SMALL_CLUSTER = 4, 128
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
 
@@ -237,7 +238,8 @@ def _sample_cuts(positions: DataFrame) -> list[dict]:
     spark = positions.sparkSession
     row_count = max(positions.count(), 1)
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    slices = max(2, min(row_count // min_slice_rows, _SLICES_PER_PARTITION * shuffle_width(spark)))
+    wanted = max(_SLICES_PER_PARTITION * shuffle_width(spark), _SLICES_ON_SMALL_CLUSTER)
+    slices = max(2, min(row_count // min_slice_rows, wanted))
     spacing = max(1, min(_SAMPLES_PER_SLICE, row_count // slices))
     sample = positions.sample(min(1.0, spacing * slices / row_count), seed=0)
     ascending = F.sort_array(F.collect_list(F.struct(*positions.columns)))
