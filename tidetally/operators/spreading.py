@@ -39,7 +39,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     A larger one is marked for a sort-merge join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(table) if _fits_broadcast(table) else table.hint("merge")
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -47,7 +47,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     This needs no help from adaptive execution, which a stateful stream does not have.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key)
     salts = min(_MAX_SALTS, shuffle_width(rows.sparkSession))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
@@ -55,7 +55,17 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def narrow_early(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Before costly work, drop the rows that a later join with `wanted` would drop anyway.
+
+    That pays only without a shuffle, so all rows pass if the wanted keys are too many to broadcast.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is within the session's limit for broadcasts."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0]
     return (size or 0) <= limit
