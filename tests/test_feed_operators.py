@@ -1,4 +1,4 @@
-"""Buffers, outages, deadlines, backlogs and payloads. All rows are made up for the tests."""
+"""Buffers, outages, deadlines and payloads. All rows are made up for the tests."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import at
 from tests.frames import frame, rows
-from tidetally.operators import buffers, deadlines, delivery, history, payloads
+from tidetally.operators import buffers, deadlines, delivery, payloads
 from tidetally.sources.tables import SCHEMAS
 
 SETTINGS = "feed_id bigint, buffer_size bigint, send_ms bigint"
@@ -50,17 +50,6 @@ def test_a_stuck_counter_is_matched_without_pairing_values_with_lines(spark):
     assert rows(matched.groupBy(right).count()) == [(True, 100_000)]
 
 
-def test_a_backlog_builds_up_and_drains_like_a_queue(spark):
-    sizes = {1020: 1, 1021: 9, 1022: 0, 1024: 5, 1025: 1, 1029: 3, 1030: 0, 9000: 1}
-    lines = frame(spark, "batch_id bigint, value string", [(b, "7 " * n) for b, n in sizes.items()])
-    expected, free_at = [], 0
-    for batch_id, size in sizes.items():
-        ready, busy = (batch_id + 1) * 10**6, size * 500_000
-        expected.append((batch_id, size, busy, max(free_at - ready, 0)))
-        free_at = max(free_at, ready) + busy
-    assert rows(history.backlogs(lines, micros_per_number=500_000)) == expected
-
-
 def test_only_a_whole_well_formed_object_is_a_message(spark):
     kinds = {
         ' {"id":1,"text":""}\r\n': "post",

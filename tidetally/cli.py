@@ -16,7 +16,7 @@ from tidetally.functions.keywords import parse_keywords
 from tidetally.operators.ranking import TOP_SIZE
 from tidetally.plans.catalog import QUERIES
 from tidetally.session import build_session
-from tidetally.sources import streams, tcp
+from tidetally.sources import streams
 from tidetally.sources.tables import SCHEMAS
 from tidetally.streaming.catalog import JOBS
 from tidetally.streaming.job import FolderMismatchError, StreamJob
@@ -83,10 +83,10 @@ def _list_all(_: argparse.Namespace) -> None:
 def _open_source(
     spark: SparkSession, arguments: argparse.Namespace, table: str, line_column: str
 ) -> DataFrame:
-    """A stream in the shape of `table`. Plain lines fill `line_column` and nothing else."""
+    """A stream in the shape of `table`. Plain lines fill only `line_column` and the time."""
     if arguments.source.startswith(_SOCKET_PREFIX):
         address = urlsplit(arguments.source)
-        lines = tcp.socket_lines(spark, address.hostname, address.port)
+        lines = streams.socket_lines(spark, address.hostname, address.port)
     elif arguments.format == "text":
         lines = streams.text_lines(spark, arguments.source)
     else:

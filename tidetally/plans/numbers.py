@@ -76,15 +76,6 @@ def batch_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.batch_loads(history.in_batches(read_table(spark, data_dir, "feed_lines")))
 
 
-def batch_backlog(spark: SparkSession, data_dir: str, micros_per_number: int = 1000) -> DataFrame:
-    """Whether one-second batches keep up with the traffic if each number costs a millisecond.
-
-    `busy_us` is a batch's own work, and `wait_us` how long it queues behind earlier batches.
-    """
-    lines = history.in_batches(read_table(spark, data_dir, "feed_lines"))
-    return history.backlogs(lines, micros_per_number)
-
-
 def sliding_distinct_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact count of different integers in the last minute, every ten seconds.
 

@@ -70,17 +70,6 @@ SELECT batch_id, lines, feeds, coalesce(good, 0) AS numbers, coalesce(bad, 0) AS
 FROM loads LEFT JOIN parsed USING (batch_id)
 """
 
-BATCH_BACKLOG = f"""
-WITH loads AS (SELECT batch_id, numbers, numbers * 1000 AS busy_us FROM ({BATCH_INPUT_COUNTS})),
-excess AS (
-    SELECT *, sum(busy_us) OVER (ORDER BY batch_id) - busy_us - batch_id * 1000000 AS excess_us
-    FROM loads
-)
-SELECT batch_id, numbers, busy_us,
-       (excess_us - min(excess_us) OVER (ORDER BY batch_id))::BIGINT AS wait_us
-FROM excess
-"""
-
 SLIDING_DISTINCT_NUMBERS = f"""
 WITH {TOKENS}
 SELECT pane - to_seconds(back) AS window_start, count(DISTINCT n) AS distinct_count

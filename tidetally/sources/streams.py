@@ -1,4 +1,4 @@
-"""Live sources: growing folders and a counter."""
+"""Live sources: growing folders, a socket and a counter."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tidetally.storage.folders import is_file
 
-TEXT_LINE_SCHEMA = "value string"
+ARRIVAL_FOLDER = "arrived"
 BATCH_BYTES_SETTING = "spark.tidetally.maxBatchBytes"
 _BATCH_BYTES_PER_CORE = 2**30
 
@@ -32,14 +32,33 @@ def file_stream(
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One `value` for each line of the UTF-8 files in a folder; LF, CR and CRLF all end one."""
-    return file_stream(spark, folder, TEXT_LINE_SCHEMA, "text")
+    """One `value` for each line of the UTF-8 files in a folder; LF, CR and CRLF all end one.
+
+    `received_at` is when the line's file arrived. That is its modification time, unless it lies in
+    a folder named `arrived=<seconds since the epoch>`, which also survives copying.
+    """
+    lines = file_stream(spark, folder, "value string", "text")
+    named = F.regexp_extract("_metadata.file_path", rf"/{ARRIVAL_FOLDER}=(-?[0-9]+)/[^/]*\z", 1)
+    by_name = F.timestamp_seconds(named.try_cast("bigint"))
+    arrival = F.coalesce(by_name, "_metadata.file_modification_time")
+    return lines.select("value", arrival.alias("received_at"))
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Each line's `value` and `received_at`, from Spark's socket source.
+
+    It is one connection and keeps nothing, so a job on it cannot resume. Use it to try a feed out,
+    and land the feed in files for real work.
+    """
+    reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
+    return reader.load().withColumnRenamed("timestamp", "received_at")
 
 
 def as_records(lines: DataFrame, schema: str, column: str) -> DataFrame:
-    """Plain lines in the shape of a table: each `value` goes in `column`, and the rest is null."""
+    """Plain lines in the shape of a table, with `value` in `column` and their `received_at`."""
     blank = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(schema)}
-    return lines.withColumns({**blank, column: F.col("value")}).select(*blank)
+    known = {column: F.col("value"), "received_at": F.col("received_at")}
+    return lines.withColumns(blank | known).select(*blank)
 
 
 def counter_values(spark: SparkSession, values_per_batch: int, feed_id: int = 0) -> DataFrame:
