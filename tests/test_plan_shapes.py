@@ -39,10 +39,7 @@ def plan_of(capsys):
         ("trending_words", 3),
     ],
 )
-def test_large_tables_are_combined_before_few_shuffles(
-    spark, small_dir, plan_of, monkeypatch, name, shuffles
-):
-    monkeypatch.setattr(tables, "_SMALL_BYTES_PER_CORE", 1)
+def test_large_tables_are_combined_before_few_shuffles(spark, small_dir, plan_of, name, shuffles):
     plan = plan_of(QUERIES[name](spark, small_dir))
     assert plan.count("Exchange") == shuffles
     assert not shuffles or "partial_" in plan.rpartition("Exchange")[2]

@@ -8,7 +8,7 @@ from tidetally.functions.clock import MINUTE
 from tidetally.operators import sketches
 from tidetally.operators.numbers import parse_numbers
 from tidetally.operators.tracks import tracked_keywords
-from tidetally.sources.tables import read_table, read_texts, stream_table
+from tidetally.sources.tables import read_table, stream_table
 from tidetally.storage.workspace import save, work_folder
 from tidetally.streaming.numbers import EstimatedCountJob
 from tidetally.streaming.top_words import HeavyWordsJob
@@ -37,7 +37,7 @@ def approx_keyword_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A keyword is looked up as a word, in its exact case. The estimate is never too low.
     """
-    summary = sketches.count_min_table(read_texts(spark, data_dir))
+    summary = sketches.count_min_table(read_table(spark, data_dir, "posts"))
     keywords = tracked_keywords(read_table(spark, data_dir, "keyword_tracks"))
     stored = save(summary, work_folder(spark, "word-frequencies"))
     return sketches.estimate_counts(stored, keywords, "keyword")
