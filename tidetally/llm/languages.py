@@ -97,15 +97,16 @@ class LanguageModel:
         """By language and word: the score, and whether the word's script permits the language."""
         buckets = words.buckets(self.weights.shape[1])
         first_letters = np.cumsum(words.lengths) - words.lengths
-        # A script that no language uses rules out none.
-        permitted = self.scripts | ~self.scripts.any(axis=0)
-        possible = permitted.take(words.classes[words.starts], axis=1)
+        possible = self.scripts.take(words.classes[words.starts], axis=1)
         scores = np.zeros(possible.shape, np.int64)
         for language in np.flatnonzero(possible.any(axis=1)):
             by_letter = self.weights[language].take(buckets).sum(axis=0, dtype=np.int16)
             scores[language] = np.add.reduceat(by_letter, first_letters, dtype=np.int64)
         if possible.all():
             return scores, possible
+        # A word in a script that no language uses speaks for none and rules out none.
+        foreign = ~possible.any(axis=0)
+        scores[:, foreign], possible[:, foreign] = 0, True
         # This is worse than switching to any permitted language and back again.
         ruled_out = scores.min(axis=0, where=possible, initial=0) - 2 * penalty - 1
         return np.where(possible, scores, ruled_out), possible
@@ -214,4 +215,5 @@ def _count_cells(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 np.add.at(cells[buckets:], words.classes[words.starts], words.lengths)
     for lang, cells in counts.items():
         used = np.flatnonzero(cells)
-        yield pa.record_batch([pa.repeat(lang, len(used)), used, cells[used]], ["lang", "cell", "cnt"])
+        columns = {"lang": pa.repeat(lang, len(used)), "cell": used, "cnt": cells[used]}
+        yield pa.record_batch(columns)
