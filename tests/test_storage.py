@@ -13,7 +13,7 @@ from tests.awkward_tables import at
 from tests.frames import frame, rows
 from tidetally.registries import NumberRegistry, PostStore
 from tidetally.sources.tables import SCHEMAS
-from tidetally.storage import workspace
+from tidetally.storage import folders, workspace
 from tidetally.storage.batch_log import BatchLog, HourlyArchive
 from tidetally.storage.keyed_table import KeyedTable
 
@@ -21,7 +21,7 @@ PAIRS = "key bigint, value bigint"
 
 
 def test_a_keyed_table_follows_a_dict_through_repeats_and_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2, keep_whole=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2, keep_merges=2)
     random, expected = Random(3), {}
     assert rows(table.read()) == []
     for version in range(8):
@@ -33,6 +33,17 @@ def test_a_keyed_table_follows_a_dict_through_repeats_and_compactions(spark, tmp
     assert min(path.name for path in tmp_path.iterdir()) == "000000000003-whole"
 
 
+def test_a_merge_leaves_a_much_larger_commit_alone_and_keeps_deletions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2, keep_merges=2)
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "id AS value"), 0)
+    for version in (1, 2, 3, 3, 4, 5):
+        changes = frame(spark, PAIRS, [(version, None), (0, version)])
+        table.upsert(changes, version, F.col("value").isNull())
+    kept = sorted(path.name[11:] for path in tmp_path.iterdir())
+    assert kept == ["0-whole", "3-since-1", "4-since-4", "5-since-1"]
+    assert rows(table.read().where("key < 7")) == [(0, 5), (6, 6)]
+
+
 def test_an_unfinished_commit_does_not_count(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(frame(spark, PAIRS, [(1, 1)]), 0)
@@ -44,7 +55,7 @@ def test_an_unfinished_commit_does_not_count(spark, tmp_path):
 
 def test_a_table_removes_no_commit_of_an_earlier_run(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).replace(frame(spark, PAIRS, []), 0)
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], keep_whole=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], keep_merges=2)
     for version in (1, 2, 3):
         table.replace(frame(spark, PAIRS, [(1, version)]), version)
     assert sorted(int(path.name[:12]) for path in tmp_path.iterdir()) == [0, 2, 3]
@@ -116,6 +127,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_scratch_tables_go_when_their_block_ends_and_others_stay(spark):
+    before = workspace.materialize(spark.range(1)).inputFiles()
+    with workspace.scratch_tables():
+        within = workspace.materialize(spark.range(1)).inputFiles()
+    after = workspace.materialize(spark.range(1)).inputFiles()
+    remain = [folders.exists(spark, files[0]) for files in (before, within, after)]
+    assert remain == [True, False, True]
+
+
 def test_only_a_single_machine_falls_back_on_a_temporary_folder():
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext.getCheckpointDir.return_value = None

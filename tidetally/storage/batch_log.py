@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,6 +51,17 @@ class BatchLog(_Log):
             raise FileNotFoundError(f"batch {batch_id} needs {self._folder(batch_id - 1)}")
         return self.read_batch(batch_id - 1)
 
+    def previous_row(self, batch_id: int) -> Row | None:
+        """The one row of the batch before, if there is one."""
+        return next(iter(self.previous(batch_id).collect()), None) if batch_id else None
+
+    def write_row(self, batch_id: int, **values: object) -> None:
+        """Store one row of plain values."""
+        fields = [self._schema[name] for name in self._columns]
+        row = (F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in fields)
+        rows = self.spark.range(1, numPartitions=1).select(*row)
+        folders.write_own_folder(rows, self._folder(batch_id))
+
     def latest(self) -> DataFrame:
         """The rows of the last batch that was written completely."""
         newest_first = reversed(folders.partition_numbers(self.spark, self.path))

@@ -33,10 +33,10 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_own_folder(rows: DataFrame, folder: str) -> None:
+def write_own_folder(rows: DataFrame, folder: str, **options: str) -> None:
     """Write the folder of one batch or commit, over any earlier attempt at the same one."""
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.mode("overwrite").parquet(folder)
+    marked.options(**options).mode("overwrite").parquet(folder)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -84,6 +84,11 @@ def read_parquet(
     """Read Parquet folders with a declared schema. No folders make an empty table."""
     if paths:
         return spark.read.schema(schema).options(**options).parquet(*paths)
+    return empty_table(spark, schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimiser knows to be empty."""
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 

@@ -13,19 +13,24 @@ from tidetally.storage import folders
 # From a key's stored row (null if it has none) and its arrival, the new value of each column.
 Step = Callable[[Column, Column], dict[str, Column]]
 
-_WHOLE, _CHANGES = "whole", "changes"
+_WHOLE, _SINCE = "whole", "since"
+_BUCKETS = 4096
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2048"}
+# Commits are merged with the one before them unless that is this many times their size.
+_TIER_RATIO = 2
 
 
 class KeyedTable:
-    """Upserts and deletes on plain Parquet.
+    """Upserts and deletes on plain Parquet, at a cost that follows the keys that they touch.
 
     A commit is a folder that holds either the whole table or only changed rows, and it counts once
-    Spark has marked it as complete. An upsert therefore writes as much as it changes; after
-    `compact_after` of them the table is written whole again, which keeps reads short. A commit
-    depends only on lower numbers, so repeating one leaves the table as it was.
+    Spark has marked it as complete. Its files are sorted by a hash of the columns `bucket_by`, by
+    default all keys, so a lookup reads only the Parquet pages of its own buckets. After
+    `compact_after` upserts the newest commits are merged, but a much larger older one is left
+    alone. A commit depends only on lower numbers, so repeating one leaves the table as it was.
 
-    There is one writer at a time. It removes commits that it wrote itself once `keep_whole` newer
-    whole ones exist, which gives readers time to finish.
+    There is one writer at a time. It removes commits that it wrote itself once they have been out
+    of use for `keep_merges` merges or replacements, which gives readers time to finish.
     """
 
     def __init__(
@@ -34,74 +39,100 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
         compact_after: int = 16,
-        keep_whole: int = 4,
+        keep_merges: int = 4,
     ) -> None:
-        if keep_whole < 2:
-            raise ValueError("a repeated commit needs the whole commit before it")
+        if keep_merges < 2:
+            raise ValueError("a repeated merge needs the commits that it merged")
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._stored_schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
-        self.columns = self._stored_schema.names[:-2]
+        self._bucket_by = list(bucket_by or keys)
+        self._schema = StructType.fromDDL(schema)
+        self._stored_schema = StructType.fromDDL(
+            f"{schema}, _bucket int, _version bigint, _deleted boolean"
+        )
+        self.columns = self._schema.names
         self._compact_after = compact_after
-        self._keep_whole = keep_whole
+        self._keep_merges = keep_merges
         self._written: set[str] = set()
+        self._retired: list[set[str]] = []
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows, as of the last commit or of the last one numbered below `before`.
 
-        `matching` narrows them to those that agree with one of its rows in the key columns it has.
+        `matching` narrows them to those that agree with one of its rows in the key columns it has,
+        which must include `bucket_by`. It is read twice.
         """
-        commits = self._live_commits(before)
-        paths = [folders.child(self.path, commit) for commit in commits]
-        rows = folders.read_parquet(self.spark, self._stored_schema, paths)
-        if matching is not None:
-            shared = [key for key in self.keys if key in matching.columns]
-            wanted = matching.select(*shared).alias("new")
-            rows = rows.alias("old").join(wanted, _same_keys(shared), "left_semi")
-        return (self._newest(rows) if len(commits) > 1 else rows).select(*self.columns)
+        return self._rows(self._live_commits(before), matching).select(*self.columns)
 
     def changes(self, arrivals: DataFrame, version: int, step: Step) -> DataFrame:
         """The rows that change when `step` folds one arrival per key into the stored row.
 
-        `arrivals` is read twice: to find the stored rows, and to update them.
+        Each also has the `previous` row, null for a new key, and its `arrival`. `arrivals` is read
+        three times: pass a cached table.
         """
         stored = self.read(before=version, matching=arrivals)
-        old = stored.select(*self.keys, F.struct(*self.columns).alias("_old")).alias("old")
-        new = arrivals.select(*self.keys, F.struct(*arrivals.columns).alias("_new")).alias("new")
+        old = stored.select(*self.keys, F.struct(*self.columns).alias("previous")).alias("old")
+        new = arrivals.select(*self.keys, F.struct(*arrivals.columns).alias("arrival")).alias("new")
+        # As the output of a generator the step runs once, and not again in a pushed-down filter.
+        row = F.explode(F.array(F.struct(*self.columns))).alias("row")
         return (
             new.join(old, _same_keys(self.keys), "left")
-            .select("new.*", "_old")
-            .withColumns(step(F.col("_old"), F.col("_new")))
-            .where(~F.struct(*self.columns).eqNullSafe(F.col("_old")))
-            .select(*self.columns)
+            .select("new.*", "previous")
+            .withColumns(step(F.col("previous"), F.col("arrival")))
+            .select(row, "previous", "arrival")
+            .where(~F.col("row").eqNullSafe(F.col("previous")))
+            .select("row.*", "previous", "arrival")
         )
 
     def upsert(self, rows: DataFrame, version: int, deleted: Column | None = None) -> None:
         """Insert or update rows with different keys; delete those for which `deleted` holds."""
         changes = self._stamped(rows, version, deleted)
-        earlier = len(self._live_commits(version))
-        if earlier == 0:
-            self._commit(changes.where(~F.col("_deleted")), version, _WHOLE)
-        elif earlier <= self._compact_after:
-            self._commit(changes, version, _CHANGES)
+        live = self._live_commits(version)
+        merged = live[: self._tier(live)] if len(live) > self._compact_after else []
+        if merged:
+            changes = self._newest(self._stored(merged).unionByName(changes))
+        if merged == live:
+            self._commit(changes.where(~F.col("_deleted")), version, _WHOLE, merged)
         else:
-            stored = self._stamped(self.read(before=version), version - 1)
-            self.replace(self._newest(stored.unionByName(changes)), version)
+            since = _version_of(live[len(merged)]) + 1
+            self._commit(changes, version, f"{_SINCE}-{since}", merged)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make these rows the table's whole content."""
-        self._commit(self._stamped(rows, version), version, _WHOLE)
+        self._commit(self._stamped(rows, version), version, _WHOLE, self._live_commits(version))
 
     def next_version(self) -> int:
         """The lowest number above every complete commit."""
         commits = self._live_commits(None)
         return _version_of(commits[0]) + 1 if commits else 0
 
+    def _rows(self, commits: list[str], matching: DataFrame | None) -> DataFrame:
+        rows = self._stored(commits)
+        if commits and matching is not None:
+            buckets = matching.select(self._bucket()).distinct().collect()
+            if len(buckets) < _BUCKETS:
+                listed = ", ".join(str(bucket) for (bucket,) in buckets)
+                rows = rows.where(f"_bucket IN ({listed or 'NULL'})")
+            shared = [key for key in self.keys if key in matching.columns]
+            wanted = matching.select(*shared).alias("new")
+            rows = rows.alias("old").join(wanted, _same_keys(shared), "left_semi")
+        return self._newest(rows).where(~F.col("_deleted")) if len(commits) > 1 else rows
+
+    def _stored(self, commits: list[str]) -> DataFrame:
+        paths = [folders.child(self.path, commit) for commit in commits]
+        return folders.read_parquet(self.spark, self._stored_schema, paths)
+
+    def _bucket(self) -> Column:
+        typed = (F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)
+        return F.pmod(F.hash(*typed), F.lit(_BUCKETS))
+
     def _stamped(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
         stamped = rows.select(
             *self.columns,
+            self._bucket().alias("_bucket"),
             F.lit(version).alias("_version"),
             F.lit(False if deleted is None else deleted).alias("_deleted"),
         )
@@ -109,10 +140,18 @@ class KeyedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [F.max_by(name, "_version").alias(name) for name in rows.drop(*self.keys).columns]
-        return rows.groupBy(*self.keys).agg(*values).where(~F.col("_deleted"))
+        return rows.groupBy(*self.keys).agg(*values)
+
+    def _tier(self, live: list[str]) -> int:
+        """How many of the newest commits come before one that dwarfs them all."""
+        sizes = [folders.size_bytes(self.spark, folders.child(self.path, name)) for name in live]
+        for count in range(self._compact_after // 2 + 1, len(sizes)):
+            if sizes[count] > _TIER_RATIO * sum(sizes[:count]):
+                return count
+        return len(sizes)
 
     def _live_commits(self, before: int | None) -> list[str]:
-        """The complete commits back to the last whole one, newest first."""
+        """The complete commits that no later one has merged or replaced, newest first."""
         live = []
         for commit in reversed(folders.entries(self.spark, self.path)):
             in_range = before is None or _version_of(commit) < before
@@ -120,18 +159,24 @@ class KeyedTable:
                 live.append(commit)
                 if commit.endswith(_WHOLE):
                     break
+                before = int(commit.rpartition("-")[2])
         return live
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _commit(self, rows: DataFrame, version: int, kind: str, superseded: list[str]) -> None:
         commit = f"{version:012d}-{kind}"
-        folders.write_own_folder(rows, folders.child(self.path, commit))
-        self._written.add(commit)
-        whole = sorted(name for name in self._written if name.endswith(_WHOLE))
-        if len(whole) >= self._keep_whole:
-            superseded = {name for name in self._written if name < whole[-self._keep_whole]}
-            for name in superseded:
+        in_order = rows.sortWithinPartitions("_bucket")
+        folders.write_own_folder(in_order, folders.child(self.path, commit), **_SMALL_PAGES)
+        if superseded and commit not in self._written:
+            self._retired.append(self._written.intersection(superseded))
+        self._written = self._written.difference(superseded) | {commit}
+        while len(self._retired) >= self._keep_merges:
+            for name in self._retired.pop(0):
                 folders.remove(self.spark, folders.child(self.path, name))
-            self._written -= superseded
+
+
+def add_count(old: Column, new: Column) -> dict[str, Column]:
+    """The `Step` that adds an arrival's `cnt` to the stored one."""
+    return {"cnt": F.zeroifnull(old["cnt"]) + new["cnt"]}
 
 
 def _same_keys(keys: Sequence[str]) -> list[Column]:

@@ -5,18 +5,20 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tidetally.session import configured
-from tidetally.storage.folders import child
+from tidetally.storage.folders import child, remove
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MERGE_SMALL_CACHED_PARTITIONS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
 }
+_SCRATCH: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,7 +32,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, outlives any executor, and shows the optimiser the rows' true size.
     """
-    return save(rows, work_folder(rows.sparkSession, "table"))
+    spark, folder = rows.sparkSession, work_folder(rows.sparkSession, "table")
+    if scratch := _SCRATCH.get():
+        scratch.callback(remove, spark, folder)
+    return save(rows, folder)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove the tables that `materialize` writes within a block, once the block ends.
+
+    Whatever outlives the block must have been stored in another way, such as by `save`.
+    """
+    with ExitStack() as scratch:
+        scratch.callback(_SCRATCH.reset, _SCRATCH.set(scratch))
+        yield
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and some aggregates of the rows that are taken while they are written."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
 
 
 @contextmanager
