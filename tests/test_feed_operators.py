@@ -57,12 +57,19 @@ def test_only_a_whole_well_formed_object_is_a_message(spark):
         '{"id":1,"text":"a","delete":{"id":2}}': "post",
         '{"id":1.0,"text":"a","delete":{"id":2}}': "delete",
         '{"delete":{"id":"2"},"limit":{"missed":0}}': "limit",
+        '{"id":1,"text":"a","user":{"id":5,"x":1,"x":2}}': "post",
+        '{"user":[{"id":5}],"id":1,"text":"a"}': "post",
+        '{"delete":{"id":3,"u":1,"u":1}}': "delete",
         "": "keep_alive",
     }
     bad = [
         None,
         " ",
         '{"id":1,"text":"a"} x',
+        '{"delete":{"id":3}} x',
+        '[{"delete":{"id":3}}]',
+        '{"delete":[{"id":3}]}',
+        '{"delete":"{\\"id\\":3}"}',
         '{"id":1,"text":"a"},{"id":2,"text":"b"}',
         '{"id":1,"text":"a"}],"seal":"0"}',
         '{"id":1,"text":"a"}],"other":[1',

@@ -44,11 +44,6 @@ def keyword_pattern(keyword: Column) -> Column:
     return F.concat(F.lit(rf"{_ANY_CASE}{NAME_START}\Q"), quoted, F.lit(rf"\E{_NAME_END}"))
 
 
-def is_name(keyword: Column) -> Column:
-    """Whether a keyword is one unbroken name."""
-    return keyword.rlike(rf"\A{NAME_CHARACTER}+\z")
-
-
 def text_anchors(text: Column) -> Column:
     """The different names of a text and its other characters but spaces, with case folded."""
     pattern = F.lit(f"{NAME_CHARACTER}+|[^ ]")

@@ -9,10 +9,7 @@ POST, DELETE, LIMIT, KEEP_ALIVE, BAD = "post", "delete", "limit", "keep_alive",
 
 # The fields that a message may have. They are read as variants and their types checked afterwards,
 # because Spark's JSON reader would turn a number or an object into a string without complaint.
-MESSAGE_FIELDS = (
-    "id: variant, created_ms: variant, text: variant, lang: variant, user: variant,"
-    " reposts: variant, delete: variant, limit: variant"
-)
+MESSAGE_FIELDS = "id: variant, created_ms: variant, text: variant, lang: variant, reposts: variant"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The first and last millisecond of the years 1 to 9999.
 _EARLIEST_MS, _LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
@@ -25,10 +22,10 @@ def decode(payloads: DataFrame) -> DataFrame:
     """
     message = F.col("message")
     post_id, text = _integer(message["id"]), _string(message["text"])
-    deleted_id = _integer(message["delete"], "$.id")
-    missed = _integer(message["limit"], "$.missed")
+    deleted_id, missed = _nested_integer("delete", "id"), _nested_integer("limit", "missed")
     kind = (
         F.when(F.col("payload") == "", KEEP_ALIVE)
+        .when(message.isNull(), BAD)
         .when(post_id.isNotNull() & text.isNotNull(), POST)
         .when(deleted_id.isNotNull(), DELETE)
         .when(missed.isNotNull(), LIMIT)
@@ -44,7 +41,7 @@ def decode(payloads: DataFrame) -> DataFrame:
         "kind",
         F.when(is_post, post_id).when(F.col("kind") == DELETE, deleted_id).alias("post_id"),
         F.when(has_time, F.timestamp_millis(created_ms)).alias("created_at"),
-        F.when(is_post, _integer(message["user"], "$.id")).alias("author_id"),
+        F.when(is_post, _nested_integer("user", "id")).alias("author_id"),
         F.when(is_post, _string(message["lang"])).alias("lang"),
         F.when(is_post, text).alias("text"),
         F.when(is_post, _integer(message["reposts"])).alias("reposts"),
@@ -70,14 +67,23 @@ def _parse(payload: Column) -> Column:
     return F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), opened)[0]
 
 
-def _integer(field: Column, path: str = "$") -> Column:
-    return _typed(field, path, "BIGINT")
+def _nested_integer(outer: str, inner: str) -> Column:
+    """An integer within an object of a well-formed payload.
+
+    It is read on its own, so neither the object's other fields nor its having the wrong type can
+    spoil the message.
+    """
+    fields = F.from_json("payload", f"`{outer}` struct<{inner}: variant>")
+    return _integer(fields[outer][inner])
+
+
+def _integer(value: Column) -> Column:
+    return _typed(value, "BIGINT")
 
 
-def _string(field: Column) -> Column:
-    return _typed(field, "$", "STRING")
+def _string(value: Column) -> Column:
+    return _typed(value, "STRING")
 
 
-def _typed(field: Column, path: str, sql_type: str) -> Column:
-    value = F.try_variant_get(field, path, "variant")
+def _typed(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))

@@ -10,13 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions import clock
-from tidetally.functions.keywords import (
-    is_name,
-    keyword_anchor,
-    keyword_list,
-    keyword_pattern,
-    text_anchors,
-)
+from tidetally.functions.keywords import keyword_anchor, keyword_list, keyword_pattern, text_anchors
 from tidetally.operators.ranking import TOP_SIZE, top_words
 from tidetally.operators.spreading import join_lookup
 from tidetally.operators.words import explode_words, first_deliveries
@@ -55,16 +49,16 @@ def match_keywords(posts: DataFrame, wanted: DataFrame) -> DataFrame:
     index = wanted.withColumns(
         {
             "anchor": F.coalesce(keyword_anchor(keyword), F.lit(_ANY_TEXT)),
-            "is_name": is_name(keyword),
             "pattern": keyword_pattern(keyword),
         }
     )
     anchors = F.array_append(F.coalesce(text_anchors(text), F.array()), _ANY_TEXT)
     candidates = join_lookup(posts.withColumn("anchor", F.explode(anchors)), index, "anchor")
-    # For a plain name the join has shown the boundaries, which mostly saves compiling its pattern.
-    is_certain = keyword.isNull() | (F.col("is_name") & F.contains(text, keyword))
+    # Most keywords stand as typed between spaces, which saves compiling their pattern.
+    spaced = (F.concat(F.lit(" "), column, F.lit(" ")) for column in (text, keyword))
+    is_certain = keyword.isNull() | F.contains(*spaced)
     matches = candidates.where(is_certain | F.regexp_like(text, F.col("pattern")))
-    return matches.drop("anchor", "is_name", "pattern")
+    return matches.drop("anchor", "pattern")
 
 
 def top_words_by_track(posts: DataFrame, tracks: DataFrame, size: int = TOP_SIZE) -> DataFrame:
