@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidetally.functions.clock import ceil_div
 from tidetally.session import shuffle_width
-from tidetally.storage.workspace import materialize
+from tidetally.storage.batch_log import BatchLog
+from tidetally.storage.workspace import materialize, work_folder
 
 _JUMPS_PER_PASS = 3
 _ITERATIONS_PER_PASS = 5
@@ -76,18 +77,23 @@ def hops_from(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest `hops` from any start to each reachable `node`.
 
     Nodes are one hop apart if they share a `group`. The search walks through the groups, so the
-    pairs within a group are never listed. `memberships` is read on every hop: pass a stored table.
+    pairs within a group are never listed, and each hop leaves only the unvisited groups to the
+    next. Pass `memberships` as a stored table.
     """
-    levels = [materialize(starts.select("node").distinct())]
-    while not levels[-1].isEmpty():
-        groups = memberships.join(levels[-1], "node", "left_semi").select("group")
-        neighbours = memberships.join(groups, "group", "left_semi").select("node")
-        # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
-        new = neighbours.distinct().join(_union(levels[-2:]), "node", "left_anti")
-        levels.append(materialize(new))
-    return _union(
-        [level.withColumn("hops", F.lit(hops).cast("bigint")) for hops, level in enumerate(levels)]
-    )
+    spark, node_type = memberships.sparkSession, dict(memberships.dtypes)["node"]
+    levels = BatchLog(spark, work_folder(spark, "levels"), f"node {node_type}")
+    level, hops = levels.write(starts.select("node").distinct(), 0), 0
+    while not level.isEmpty():
+        entered = memberships.join(level, "node", "left_semi").select("group").distinct()
+        marked = materialize(
+            memberships.join(entered.withColumn("visited", F.lit(True)), "group", "left")
+        )
+        memberships = marked.where(F.col("visited").isNull()).drop("visited")
+        # All groups of earlier levels are gone, so only this level's nodes can turn up again.
+        new = marked.where("visited").select("node").distinct().join(level, "node", "left_anti")
+        hops += 1
+        level = levels.write(new, hops)
+    return levels.read().withColumnRenamed("batch_id", "hops")
 
 
 def weighted_pagerank(

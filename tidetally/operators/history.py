@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetally.functions.clock import BATCH_MS, batch_of, floor_div
+from tidetally.functions.text import words
 from tidetally.operators import ordered
 from tidetally.operators.numbers import line_totals, parse_tokens
 from tidetally.operators.ranking import TOP_SIZE, top_words
 from tidetally.operators.words import word_counts
-from tidetally.storage.workspace import materialize
+from tidetally.storage.workspace import materialize, materialize_measured
 
 _BOARD_TYPE = "array<struct<rarity: bigint, word: string>>"
 _STEPS_PER_BLOCK = 128
@@ -26,7 +27,7 @@ def in_batches(rows: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
 
 def batch_loads(lines: DataFrame) -> DataFrame:
     """For each batch with input: its lines, feeds, numbers, rejects and the idle batches before."""
-    loads = (
+    loads = materialize(
         parse_tokens(lines)
         .groupBy("batch_id", "feed_id")
         .agg(*line_totals())
@@ -67,12 +68,7 @@ def running_word_counts(posts: DataFrame) -> DataFrame:
 
     The window sees at most one row per batch for a word, however frequent the word is.
     """
-    so_far = (
-        Window.partitionBy("word")
-        .orderBy("batch_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return word_counts(posts, ["batch_id"]).withColumn("cnt", F.sum("cnt").over(so_far))
+    return _running_totals(word_counts(posts, ["batch_id"]))
 
 
 def running_top_words(posts: DataFrame, size: int = TOP_SIZE) -> DataFrame:
@@ -82,15 +78,18 @@ def running_top_words(posts: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     words that it changed. Each batch is reduced to a *board* of those few, and the boards are
     accumulated. The vocabulary is never ranked, or even listed, once per batch.
     """
-    entry = F.struct((-F.col("cnt")).alias("rarity"), "word")
-    changed = top_words(running_word_counts(posts), size, ["batch_id"])
-    boards = materialize(
-        changed.select("batch_id", entry.alias("entry"))
-        .unionByName(posts.select("batch_id").distinct(), allowMissingColumns=True)
-        .groupBy("batch_id")
-        .agg(F.collect_list("entry").alias("board"))
+    word = F.col("word")
+    # A post without words leaves a null word, so its batch still gets a board. That ranks last.
+    occurrences = posts.select("batch_id", F.explode_outer(words("text")).alias("word"))
+    counts = occurrences.groupBy("batch_id", "word").agg(F.count(word).alias("cnt"))
+    changed = top_words(_running_totals(counts), size, ["batch_id"])
+    entry = F.when(word.isNotNull(), F.struct((-F.col("cnt")).alias("rarity"), word))
+    boards, span = materialize_measured(
+        changed.groupBy("batch_id").agg(F.collect_list(entry).alias("board")),
+        first=F.min("batch_id"),
+        last=F.max("batch_id"),
     )
-    first, last = (end or 0 for end in boards.agg(F.min("batch_id"), F.max("batch_id")).first())
+    first, last = span["first"] or 0, span["last"] or 0
     steps = boards.select((F.col("batch_id") - first).alias("step"), "board")
     return (
         _accumulate_boards(steps, last - first, size)
@@ -104,6 +103,15 @@ def running_top_words(posts: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     )
 
 
+def _running_totals(counts: DataFrame) -> DataFrame:
+    so_far = (
+        Window.partitionBy("word")
+        .orderBy("batch_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return counts.withColumn("cnt", F.sum("cnt").over(so_far))
+
+
 def _accumulate_boards(steps: DataFrame, last_step: int, size: int) -> DataFrame:
     """The leaders `before` and `after` each `step`, given each step's own `board`.
 

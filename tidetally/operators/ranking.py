@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetally.operators import ordered
 from tidetally.storage.workspace import materialize
 
 TOP_SIZE = 5
+# An increasing id is the number of its partition above this many bits of its place there.
+_PLACE_BITS = 33
 
 
 def top_rows(
@@ -46,7 +48,15 @@ def top_words(
 
 
 def rank_vocabulary(counts: DataFrame) -> DataFrame:
-    """Every word with its `rank` by `cnt`, numbered in parallel."""
-    vocabulary = materialize(counts).withColumn("rarity", -F.col("cnt"))
-    order = ordered.sampled_order(vocabulary, ["rarity", "word"])
-    return ordered.scan(vocabulary, order, rank=ordered.row_number()).select("rank", "word", "cnt")
+    """Every word with its `rank` by `cnt`, numbered in parallel.
+
+    The sorted words are stored once, each with its place in its partition. A partition's first
+    rank then follows from the sizes of those before it.
+    """
+    in_order = counts.orderBy(F.desc("cnt"), "word")
+    numbered = materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
+    partition = F.shiftright("number", _PLACE_BITS).cast("int")
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    firsts = accumulate([1, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))])
+    first = F.get(F.from_json(F.lit(str(list(firsts))), "array<bigint>"), partition)
+    return numbered.select((first + F.col("number") % 2**_PLACE_BITS).alias("rank"), "word", "cnt")
