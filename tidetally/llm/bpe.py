@@ -26,7 +26,8 @@ from tidetally.session import share_library
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 _MAX_FILE_BYTES = 64 * 2**20
-_MEMO_ENTRIES = 600_000
+# A full memo takes about 45 MB, and every Python worker has two.
+_MEMO_ENTRIES = 340_000
 _MEMO_KEY_LENGTH = 32
 _ABSORBED = -1
 
