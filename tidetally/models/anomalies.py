@@ -24,12 +24,14 @@ _MINUTE_MS = 1000 * clock.MINUTE
 def feed_minutes(lines: DataFrame, connections: DataFrame, feeds: DataFrame) -> DataFrame:
     """Counts and `SIGNALS` for each feed and minute with a line, a listener or an attempt.
 
-    A minute in which a connection was open and nothing came is included: that is a stall.
+    A minute in which a connection was open and nothing came is included: that is a stall. One that
+    was never closed is followed until its feed stopped, or else to the latest time in the tables.
     """
+    listening = _listening(connections, feeds, _latest_time(lines, connections, feeds))
     counts = ("lines", "numbers", "distinct_count", "bad_tokens", "listened_ms", "failures")
     minutes = (
         _traffic(lines)
-        .unionByName(_listening(connections, _horizon(lines)), allowMissingColumns=True)
+        .unionByName(listening, allowMissingColumns=True)
         .groupBy("feed_id", "minute")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
     )
@@ -104,25 +106,24 @@ def _traffic(lines: DataFrame) -> DataFrame:
     )
 
 
-def _horizon(lines: DataFrame) -> Column:
-    """Until when open connections are followed: the last arrival whose time is plausible.
-
-    One line dated decades ahead would otherwise add that many silent minutes to each of them.
-    """
-    second = F.unix_seconds("received_at")
-    early, late = lines.agg(F.percentile_approx(second, [0.01, 0.99], 1000)).first()[0] or (0, 0)
-    plausible = lines.where(second <= late + (late - early) + clock.HOUR)
-    return plausible.agg(F.max("received_at")).scalar()
+def _latest_time(lines: DataFrame, connections: DataFrame, feeds: DataFrame) -> Column:
+    times = (
+        lines.select(F.col("received_at").alias("time"))
+        .union(connections.select(F.greatest("opened_at", "closed_at")))
+        .union(feeds.select(F.greatest("started_at", "stopped_at")))
+    )
+    return times.agg(F.max("time")).scalar()
 
 
-def _listening(connections: DataFrame, horizon: Column) -> DataFrame:
+def _listening(connections: DataFrame, feeds: DataFrame, latest: Column) -> DataFrame:
     """For each minute of each connection: how long it was open, and whether it failed then."""
     since, until, minute = F.col("since"), F.col("until"), F.col("minute")
-    spans = connections.select(
+    end = F.greatest("opened_at", F.coalesce("closed_at", "stopped_at", latest))
+    spans = connections.join(feeds.select("feed_id", "stopped_at"), "feed_id", "left").select(
         "conn_id",
         "feed_id",
         F.unix_millis("opened_at").alias("since"),
-        F.unix_millis(F.greatest("opened_at", F.coalesce("closed_at", horizon))).alias("until"),
+        F.unix_millis(end).alias("until"),
         F.col("end_reason").isin(REFUSED, "error", "eof").alias("failed"),
     )
     first, last = clock.floor_div(since, _MINUTE_MS), clock.floor_div(until, _MINUTE_MS)

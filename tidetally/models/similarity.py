@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from tidetally.functions.text import terms
 from tidetally.operators.ranking import top_rows
 from tidetally.operators.spreading import broadcast_if_small
-from tidetally.operators.tracks import track_keywords
+from tidetally.operators.tracks import match_keywords, track_keywords
 from tidetally.storage.workspace import materialize
 
 _REACH = 4
-_MIN_MEETINGS = 2
 # Sharing a language about doubles the chance that two words meet; only more than that counts.
 _MIN_LIFT = 2.0
 # Added to a vector's squared length, so that a word known from a few contexts is close to nothing.
@@ -33,22 +32,26 @@ def word_vectors(posts: DataFrame) -> DataFrame:
     totals = materialize(both_ways.groupBy("word").agg(F.sum("cnt").cast("double").alias("total")))
     grand_total = totals.agg(F.sum("total")).scalar()
     lift = F.col("cnt") * grand_total / (F.col("total") * F.col("context_total"))
+    # Mutual information overrates rare pairs, so it is scaled by the weight of the evidence.
+    evidence = F.log("cnt")
     weights = materialize(
-        both_ways.where(F.col("cnt") >= _MIN_MEETINGS)
+        both_ways.where(evidence > 0)
         .join(totals, "word")
         .join(totals.toDF("context", "context_total"), "context")
         .where(lift > _MIN_LIFT)
-        # Mutual information overrates rare pairs, so it is scaled by the weight of the evidence.
-        .select("word", "context", (F.log(lift / _MIN_LIFT) * F.log("cnt")).alias("weight"))
+        .select("word", "context", (F.log(lift / _MIN_LIFT) * evidence).alias("weight"))
     )
     lengths = materialize(_lengths(weights, "word", _DOUBT))
     scaled = (F.col("weight") / F.col("length")).alias("weight")
     return weights.join(lengths, "word").select("word", "context", scaled)
 
 
-def suggest_keywords(vectors: DataFrame, tracks: DataFrame, size: int) -> DataFrame:
+def suggest_keywords(
+    vectors: DataFrame, tracks: DataFrame, posts: DataFrame, size: int
+) -> DataFrame:
     """For each track, the `size` other words that are closest to the mean of its keywords.
 
+    If its keywords have no vectors, as emoji don't, the posts that it takes stand in for them.
     `similarity` lies between 0 and 1. A join on the context finds it exactly, and a track is only
     ever set against words with which it has a context in common.
     """
@@ -58,6 +61,8 @@ def suggest_keywords(vectors: DataFrame, tracks: DataFrame, size: int) -> DataFr
         .groupBy("track_id", "context")
         .agg(F.sum("weight").alias("weight"))
     )
+    unknown = materialize(track_keywords(tracks).join(profiles, "track_id", "left_anti"))
+    profiles = profiles.unionByName(materialize(_contexts_of_posts(posts, unknown)))
     similar = (
         vectors.join(broadcast_if_small(profiles.withColumnRenamed("weight", "wanted")), "context")
         .groupBy("track_id", "word")
@@ -73,6 +78,16 @@ def suggest_keywords(vectors: DataFrame, tracks: DataFrame, size: int) -> DataFr
     )
 
 
+def _contexts_of_posts(posts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """For each track, the terms of the different texts that hold one of its keywords."""
+    taken = match_keywords(posts.select("text"), keywords).select("track_id", "text").distinct()
+    return (
+        taken.select("track_id", F.explode(F.array_distinct(terms("text"))).alias("context"))
+        .groupBy("track_id", "context")
+        .agg(F.log1p(F.count("*")).alias("weight"))
+    )
+
+
 def _meetings(texts: DataFrame) -> DataFrame:
     """How often two different terms stand within `_REACH` of each other, each pair once."""
     following = F.slice("terms", F.col("place") + 2, _REACH)
