@@ -54,3 +54,8 @@ def stretches(page: Column, bits: Column) -> Column:
         members(page, highs),
         lambda low, high: F.struct(low.alias("low"), high.alias("high")),
     )
+
+
+def without(bits: Column, others: Column) -> Column:
+    """The members of a page that are not among the others, which may be null."""
+    return bits.bitwiseAND(F.bitwise_not(F.zeroifnull(others)))

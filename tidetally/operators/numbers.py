@@ -54,15 +54,35 @@ def parse_numbers(lines: DataFrame) -> DataFrame:
 
 def rejects(lines: DataFrame) -> DataFrame:
     """One row per `token` that is no 64-bit integer, with its `pos` and the `reason`."""
-    reason = F.when(is_signed_digits(F.col("token")), "out_of_range").otherwise("not_integer")
     return (
         parse_tokens(lines.where(~F.col("value").rlike(_CLEAN_LINE)))
-        .where(F.col("token").isNotNull() & F.col("n").isNull())
-        .withColumn("reason", reason)
+        .where(is_reject())
+        .withColumn("reason", reject_reason())
         .drop("n")
     )
 
 
+def is_reject() -> Column:
+    """Whether a row of `parse_tokens` has a token that is no integer."""
+    return F.col("token").isNotNull() & F.col("n").isNull()
+
+
+def reject_reason() -> Column:
+    """Why a rejected `token` is no 64-bit integer."""
+    return F.when(is_signed_digits(F.col("token")), "out_of_range").otherwise("not_integer")
+
+
+def digest_lines(lines: DataFrame, place: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """All that the number jobs need of some lines, from one pass over them.
+
+    Each group has a row of `page` and `bits` for each page of its integers, and a row for each
+    rejected `token` with its `pos` and the columns of its `place`. All have their `line_totals`.
+    """
+    rejected = [F.when(is_reject(), F.col(name)).alias(name) for name in (*place, "pos", "token")]
+    groups = parse_tokens(lines).groupBy(*keys, bitsets.page_of("n").alias("page"), *rejected)
+    return groups.agg(bitsets.page_bits(F.col("n")).alias("bits"), *line_totals())
+
+
 def pack(numbers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each group's set of integers `n` as rows of `page` and `bits`.
 
@@ -102,11 +122,10 @@ def distinct_counts(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def strict_distinct_counts(lines: DataFrame, key: str) -> DataFrame:
     """For each group, its distinct count, or else the first bad token in `line_id` order."""
-    is_bad = F.col("token").isNotNull() & F.col("n").isNull()
     failed = F.col("bad").isNotNull()
     return (
         parse_tokens(lines)
-        .withColumn("bad", F.when(is_bad, F.struct("line_id", "pos", "token")))
+        .withColumn("bad", F.when(is_reject(), F.struct("line_id", "pos", "token")))
         .groupBy(key, bitsets.page_of("n"), "bad")
         .agg(bitsets.page_bits(F.col("n")).alias("bits"))
         .groupBy(key)

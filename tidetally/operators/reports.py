@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,13 @@ DISTINCT_COUNT = MARK + "Distinct numbers up to date: "
 SORTED_SET = MARK + "Numbers up to date: "
 NO_WORDS = MARK + " Empty RDD"
 TOP_WORDS = MARK + "Top {size} words"
+# A part of a listed set covers 2^10 pages, which is 65,536 integers and at most 1.5 MB of text.
+_PART_PAGES_SHIFT = 10
+
+
+def count_text(distinct_count: int) -> str:
+    """`count_line` for a plain number."""
+    return f"{DISTINCT_COUNT}{distinct_count}" if distinct_count else NO_NUMBERS
 
 
 def count_line(distinct_count: Column) -> Column:
@@ -24,28 +31,27 @@ def count_line(distinct_count: Column) -> Column:
     return F.when(distinct_count > 0, reported).otherwise(NO_NUMBERS)
 
 
+def set_parts(sets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each set of pages as texts of bounded length: `part_no`, `size` and the `listed` integers.
+
+    Part p lists the integers from 65,536 p on, ascending. The empty page is a part of size 0.
+    """
+    listed = F.array_join(bitsets.members(F.col("page"), F.col("bits")).cast("array<string>"), ", ")
+    part_no = F.shiftright("page", _PART_PAGES_SHIFT).alias("part_no")
+    size = bitsets.set_size("bits").alias("size")
+    return sets.groupBy(*keys, part_no).agg(size, _joined("page", listed).alias("listed"))
+
+
 def number_reports(sets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each set of pages as a `count_line` and a `set_line` that lists it in ascending order.
 
-    Pages are rendered in parallel and only the finished text is gathered. A set still ends up as
-    one string; for sets beyond a string's 2 GB, `numbers.ranges` is the form to publish.
+    Only the finished `set_parts` are gathered. A set still ends up as one string, so for sets
+    beyond a string's 2 GB the parts themselves are the form to publish.
     """
-    listed = F.array_join(bitsets.members(F.col("page"), F.col("bits")).cast("array<string>"), ", ")
-    set_line = F.concat(F.lit(SORTED_SET + "["), F.array_join("parts.listed", ", "), F.lit("]"))
-    part = F.when(F.col("bits") != 0, F.struct("page", listed.alias("listed")))
-    return (
-        sets.withColumn("part", part)
-        .groupBy(*keys)
-        .agg(
-            bitsets.set_size("bits").alias("size"),
-            F.sort_array(F.collect_list("part")).alias("parts"),
-        )
-        .select(
-            *keys,
-            count_line(F.col("size")).alias("count_line"),
-            F.when(F.col("size") > 0, set_line).alias("set_line"),
-        )
-    )
+    size = F.sum("size")
+    set_line = F.concat(F.lit(SORTED_SET + "["), _joined("part_no", F.col("listed")), F.lit("]"))
+    lines = count_line(size).alias("count_line"), F.when(size > 0, set_line).alias("set_line")
+    return set_parts(sets, keys).groupBy(*keys).agg(*lines)
 
 
 def word_report(leaders: DataFrame, size: int) -> DataFrame:
@@ -61,6 +67,28 @@ def word_report(leaders: DataFrame, size: int) -> DataFrame:
     )
 
 
+def ranking_text(leaders: Iterable[tuple[int, str, int]], size: int) -> str:
+    """`word_report` for a few plain rows of rank, word and count, ready to print."""
+    lines = [f"{word}\t{cnt}" for _, word, cnt in sorted(leaders)]
+    return "\n".join([TOP_WORDS.format(size=size), *lines, MARK]) if lines else NO_WORDS
+
+
+def read_report(text: str) -> list[tuple[int, str | None, int]]:
+    """The rank, word and count of each entry of a printed report. A bare count has no word."""
+    if text in (NO_NUMBERS, NO_WORDS):
+        return [(1, None, 0)]
+    if text.startswith(DISTINCT_COUNT):
+        return [(1, None, int(text.removeprefix(DISTINCT_COUNT)))]
+    entries = (line.rpartition("\t") for line in text.split("\n")[1:-1])
+    return [(rank, word, int(cnt)) for rank, (word, _, cnt) in enumerate(entries, 1)]
+
+
 def report_text(report: DataFrame) -> str:
     """The few lines of a `word_report`, in order, ready to print."""
     return "\n".join(line for _, line in sorted(report.select("line_no", "line").collect()))
+
+
+def _joined(place: str, listed: Column) -> Column:
+    """Aggregate: the texts of the rows that have a place, in its order and with commas between."""
+    piece = F.when(F.col(place).isNotNull(), F.struct(place, listed.alias("listed")))
+    return F.array_join(F.sort_array(F.collect_list(piece))["listed"], ", ")

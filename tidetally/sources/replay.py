@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -12,34 +13,46 @@ from tidetally.storage import folders
 from tidetally.storage.workspace import work_folder
 
 
-def replay(rows: DataFrame, delivery: Column) -> Iterator[DataFrame]:
-    """Land the rows in a folder, one numbered `delivery` at a time, lowest first.
+class Replay:
+    """Lands rows in a folder, one numbered `delivery` at a time, lowest first.
 
-    The same stream is yielded after each delivery. A job that catches up with it every time gets
-    each delivery as one batch, spread over as many files as its size calls for.
+    Each step of the iteration lands one delivery and gives the `stream` of the folder. A job that
+    reads all there is after every step gets each delivery as one batch, spread over as many files
+    as its size calls for.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, "replay")
-    waiting, landed = folders.child(folder, "waiting"), folders.child(folder, "landed")
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-    folders.make_folder(spark, landed)
-    stream = spark.readStream.schema(rows.schema).parquet(folders.child(landed, "*"))
-    for number in folders.partition_numbers(spark, waiting):
-        source = folders.child(waiting, f"delivery={number}")
-        folders.move(spark, source, folders.child(landed, str(number)))
-        yield stream
-
-
-def replay_hourly(rows: DataFrame) -> Iterator[DataFrame]:
+
+    def __init__(self, rows: DataFrame, delivery: Column) -> None:
+        self._spark = spark = rows.sparkSession
+        folder = work_folder(spark, "replay")
+        self._waiting, self._landed = (folders.child(folder, n) for n in ("waiting", "landed"))
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        self.pending = deque(folders.partition_numbers(spark, self._waiting))
+        folders.make_folder(spark, folders.child(self._landed, "nothing"))
+        self.stream = spark.readStream.schema(rows.schema).parquet(folders.child(self._landed, "*"))
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        while self.pending:
+            self.land(self.pending[0])
+            yield self.stream
+
+    def land(self, through: int) -> None:
+        """Land the pending deliveries up to this number."""
+        while self.pending and self.pending[0] <= through:
+            number = self.pending.popleft()
+            source = folders.child(self._waiting, f"delivery={number}")
+            folders.move(self._spark, source, folders.child(self._landed, str(number)))
+
+
+def replay_hourly(rows: DataFrame) -> Replay:
     """One delivery for each hour of `received_at` that has rows."""
-    return replay(rows, clock.period_of("received_at", clock.HOUR))
+    return Replay(rows, clock.period_of("received_at", clock.HOUR))
 
 
-def replay_in_halves(rows: DataFrame) -> Iterator[DataFrame]:
-    """One delivery for each half of the time that `received_at` spans."""
-    time = F.unix_micros("received_at")
+def replay_in_halves(rows: DataFrame) -> Replay:
+    """One delivery for each half of the time that `received_at` spans, cut at a whole second."""
+    time = F.unix_seconds("received_at")
     middle = rows.agg(clock.floor_div(F.min(time) + F.max(time), 2)).first()[0]
-    return replay(rows, (time > F.lit(middle)).cast("int"))
+    return Replay(rows, (time > F.lit(middle)).cast("int"))
 
 
 def scheduled_loads(rows: DataFrame, loads: int) -> Iterator[DataFrame]:

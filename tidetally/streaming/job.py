@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 import uuid
 from abc import ABC, abstractmethod
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidetally.functions.clock import BATCH_MS
 from tidetally.session import SHUFFLE_PARTITIONS, configured, shuffle_width
+from tidetally.sources.replay import Replay
 from tidetally.storage import folders
 from tidetally.storage.batch_log import BatchLog
 from tidetally.storage.keyed_table import KeyedTable
@@ -80,6 +82,9 @@ class StreamJob(ABC):
     def publish(self, batch_id: int, **batches: DataFrame) -> None:
         """Store and report one batch of the streams that `plan` named."""
 
+    def announce(self) -> None:
+        """Called at every start, before any input, to report the state that the job starts from."""
+
     def start(self, *sources: DataFrame, batch_ms: int = BATCH_MS) -> StreamingQuery:
         """Run a batch every `batch_ms` milliseconds, in the background, until stopped."""
         return self._start(sources, processingTime=f"{batch_ms} milliseconds")
@@ -89,6 +94,18 @@ class StreamJob(ABC):
         self._await(self._start(sources, availableNow=True))
         return self
 
+    def play(self: Job, replay: Replay, through: float = math.inf) -> Job:
+        """Run one query while a replay lands its deliveries up to `through`, a batch for each."""
+        query = self._start((replay.stream,), processingTime="0 seconds")
+        try:
+            query.processAllAvailable()
+            while replay.pending and replay.pending[0] <= through:
+                replay.land(replay.pending[0])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        return self
+
     def follow(
         self,
         *sources: DataFrame,
@@ -115,9 +132,15 @@ class StreamJob(ABC):
         """A result table to which each batch adds rows."""
         return BatchLog(self.spark, self.output_path(table), schema)
 
-    def output_table(self, table: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def output_table(
+        self, table: str, schema: str, keys: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> KeyedTable:
         """A result table in which each batch changes rows."""
-        return KeyedTable(self.spark, self.output_path(table), schema, keys)
+        return KeyedTable(self.spark, self.output_path(table), schema, keys, bucket_by)
+
+    def state_table(self, table: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        """A table of the job's state in which each batch changes rows."""
+        return KeyedTable(self.spark, self.state_path(table), schema, keys)
 
     def state_path(self, table: str) -> str:
         """Where the job keeps a table that is part of its state."""
@@ -125,6 +148,7 @@ class StreamJob(ABC):
 
     def _start(self, sources: tuple[DataFrame, ...], **trigger: object) -> StreamingQuery:
         self._pair_folders()
+        self.announce()
         streams = self.plan(*sources)
         columns = {name: stream.columns for name, stream in streams.items()}
         combined = reduce(

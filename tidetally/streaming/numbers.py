@@ -5,18 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidetally.functions import bitsets
 from tidetally.operators import numbers, reports
 from tidetally.operators.sketches import estimate_distinct_numbers
 from tidetally.storage.batch_log import BatchLog
 from tidetally.storage.keyed_table import KeyedTable
-from tidetally.storage.workspace import cached
+from tidetally.storage.workspace import cached, materialize
 from tidetally.streaming.job import StreamJob
 
-_TOTALS = ("lines", "numbers", "rejects")
-_LONGEST_PRINTED_SET = 10_000
+_TOTALS = ("lines", "numbers", "rejects", "distinct_count")
+_COPIES_AT_ONCE = 4096
 
 
 class BadTokenError(ValueError):
@@ -27,12 +28,18 @@ class BadTokenError(ValueError):
 class DistinctCountJob(StreamJob):
     """Reports the exact distinct count after every batch, and sets bad tokens aside.
 
-    The state has one row per integer, so it is spread over the cluster, and a batch touches only
-    the rows of its own integers. With `strict`, a bad token fails the job before its batch is
-    reported.
+    The set is a table of 64-bit pages. A batch is read once, looks up only the pages of its own
+    integers, and writes only those that gain a bit. With `strict`, a bad token fails the job before
+    its batch is reported.
     """
 
     strict: bool = False
+    output_mode = "append"
+
+    @cached_property
+    def pages(self) -> KeyedTable:
+        """Every integer so far, as a bit of its page."""
+        return self.output_table("pages", "page bigint, bits bigint", ["page"])
 
     @cached_property
     def reports(self) -> BatchLog:
@@ -49,26 +56,44 @@ class DistinctCountJob(StreamJob):
         """The last report, or zeros before the first batch."""
         return _or_zeros(self.reports.latest())
 
-    def plan(self, lines: DataFrame) -> dict[str, DataFrame]:
-        if "line_id" not in lines.columns:
-            lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
-        return {"news": _new_numbers_and_totals(lines), "rejects": numbers.rejects(lines)}
+    def announce(self) -> None:
+        self._report_count(sum(row.distinct_count for row in self.reports.latest().collect()))
 
-    def publish(self, batch_id: int, news: DataFrame, rejects: DataFrame) -> None:
-        self.rejects.write(rejects, batch_id)
+    def plan(self, lines: DataFrame) -> dict[str, DataFrame]:
+        line_id = F.col("line_id") if "line_id" in lines.columns else F.lit(None)
+        return {"lines": lines.select(line_id.cast("bigint").alias("line_id"), "value")}
+
+    def publish(self, batch_id: int, lines: DataFrame) -> None:
+        with cached(numbers.digest_lines(lines, place=["line_id"])) as digest:
+            self._set_aside(digest.where(F.col("rejects") > 0), batch_id)
+            arrivals = digest.where(F.col("bits") != 0).select("page", "bits")
+            with cached(self.pages.changes(arrivals, batch_id, add_bits)) as changed:
+                news = changed.select("page", new_bits().alias("bits"))
+                sizes = news.select(F.bit_count("bits").alias("distinct_count"))
+                both = digest.unionByName(sizes, allowMissingColumns=True)
+                (added,) = both.agg(*(F.zeroifnull(F.sum(name)) for name in _TOTALS)).collect()
+                if added[-1]:
+                    self.pages.upsert(changed, batch_id)
+                    self._store_news(news, batch_id)
+        before = self.reports.previous_row(batch_id) or [0] * len(_TOTALS)
+        totals = {name: old + new for name, old, new in zip(_TOTALS, before, added)}
+        self.reports.write_row(batch_id, **totals)
+        self._report_count(totals["distinct_count"])
+
+    def _set_aside(self, counted: DataFrame, batch_id: int) -> None:
+        """Store a row for every occurrence of a reject, without building a long array."""
+        left = F.explode(F.sequence(F.col("rejects"), F.lit(1), F.lit(-_COPIES_AT_ONCE)))
+        copy = F.explode(F.sequence(F.lit(1), F.least(F.col("left"), F.lit(_COPIES_AT_ONCE))))
+        copies = counted.withColumn("left", left).withColumn("copy", copy)
+        rejects = self.rejects.write(copies.withColumn("reason", numbers.reject_reason()), batch_id)
         if self.strict and (bad := rejects.orderBy("line_id", "pos").first()):
             raise BadTokenError(f"batch {batch_id} holds the token {bad.token!r}: {bad.reason}")
 
-        totals = (
-            news.select(*_TOTALS, F.col("n").isNotNull().cast("bigint").alias("distinct_count"))
-            .unionByName(self.reports.previous(batch_id))
-            .agg(
-                *(F.zeroifnull(F.max(total)).alias(total) for total in _TOTALS),
-                F.zeroifnull(F.sum("distinct_count")).alias("distinct_count"),
-            )
-        )
-        stored = self.reports.write(totals, batch_id)
-        self.report(stored.select(reports.count_line(F.col("distinct_count"))).first()[0])
+    def _store_news(self, news: DataFrame, batch_id: int) -> None:
+        """Gets the pages of the integers that a batch brings first, if there are any."""
+
+    def _report_count(self, distinct_count: int) -> None:
+        self.report(reports.count_text(distinct_count))
 
 
 class NewNumbersJob(DistinctCountJob):
@@ -79,30 +104,26 @@ class NewNumbersJob(DistinctCountJob):
         """Every different integer, once."""
         return self.output_log("numbers", "n bigint")
 
-    def publish(self, batch_id: int, news: DataFrame, rejects: DataFrame) -> None:
-        super().publish(batch_id, news, rejects)
-        self.numbers.write(news.where(F.col("n").isNotNull()), batch_id)
+    def _store_news(self, news: DataFrame, batch_id: int) -> None:
+        members = F.explode(bitsets.members(F.col("page"), F.col("bits")))
+        self.numbers.write(news.select(members.alias("n")), batch_id)
 
 
-class SortedNumbersJob(NewNumbersJob):
-    """Also publishes the whole set in ascending order, and prints it while it is short."""
+class SortedNumbersJob(DistinctCountJob):
+    """Also reports where the set is published.
 
-    @cached_property
-    def sorted_set(self) -> KeyedTable:
-        """Every different integer with its rank."""
-        return self.output_table("sorted_set", "rank bigint, n bigint", ["n"])
-
-    def publish(self, batch_id: int, news: DataFrame, rejects: DataFrame) -> None:
-        super().publish(batch_id, news, rejects)
-        known = self.sorted_set.read(before=batch_id).select("n")
-        with cached(numbers.pack(known.union(self.numbers.read_batch(batch_id)))) as pages:
-            self.sorted_set.replace(numbers.ranked_members(pages), batch_id)
-        size = self.reports.read_batch(batch_id).first().distinct_count
-        if size > _LONGEST_PRINTED_SET:
-            self.report(f"{reports.SORTED_SET}see {self.sorted_set.path}")
-        elif size:
-            ascending = [n for _, n in sorted(self.sorted_set.read().collect())]
-            self.report(f"{reports.SORTED_SET}{ascending}")
+    One new integer would move the ranks of all greater ones, so ranks are not stored. They follow
+    from the sizes of the pages whenever the set is read.
+    """
+
+    def sorted_set(self, before: int | None = None) -> DataFrame:
+        """Every integer `n` with its ascending `rank`, now or before the given batch."""
+        return numbers.ranked_members(materialize(self.pages.read(before)))
+
+    def _report_count(self, distinct_count: int) -> None:
+        super()._report_count(distinct_count)
+        if distinct_count:
+            self.report(f"{reports.SORTED_SET}{distinct_count} in {self.pages.path}")
 
 
 class EstimatedCountJob(StreamJob):
@@ -119,35 +140,28 @@ class EstimatedCountJob(StreamJob):
         """The last report, or zeros before the first batch."""
         return _or_zeros(self.reports.latest())
 
+    def announce(self) -> None:
+        self._report_estimate(self.reports.latest())
+
     def plan(self, lines: DataFrame) -> dict[str, DataFrame]:
         return {"estimate": estimate_distinct_numbers(lines)}
 
     def publish(self, batch_id: int, estimate: DataFrame) -> None:
-        stored = self.reports.write(estimate, batch_id)
-        self.report(stored.select(reports.count_line(F.col("distinct_estimate"))).first()[0])
+        self._report_estimate(self.reports.write(estimate, batch_id))
 
+    def _report_estimate(self, stored: DataFrame) -> None:
+        self.report(reports.count_text(sum(row.distinct_estimate for row in stored.collect())))
 
-def _or_zeros(report: DataFrame) -> DataFrame:
-    return report.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in report.columns))
 
+def add_bits(old: Column, new: Column) -> dict[str, Column]:
+    """The step that adds an arrival's integers to a stored page."""
+    return {"bits": new["bits"].bitwiseOR(F.zeroifnull(old["bits"]))}
 
-def _new_numbers_and_totals(lines: DataFrame) -> DataFrame:
-    """A row with `n` for each integer that a batch brings first, and one with the running totals.
 
-    An aggregation is used rather than `dropDuplicates` because it combines a repeated integer
-    before the shuffle. On a stream the current time is fixed for a batch, also when the batch is
-    repeated, so an integer is new exactly when it has only ever met one such time.
-    """
-    batch_time, is_total = F.col("batch_time"), F.col("is_total")
-    return (
-        numbers.parse_tokens(lines)
-        .withColumn("batch_time", F.current_timestamp())
-        .rollup("n")
-        .agg(
-            (F.grouping("n") == 1).alias("is_total"),
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-            *numbers.line_totals(),
-        )
-        .where(is_total | F.col("is_new"))
-        .select("n", *(F.when(is_total, F.col(total)).alias(total) for total in _TOTALS))
-    )
+def new_bits() -> Column:
+    """The integers that a page gained by `add_bits`."""
+    return bitsets.without(F.col("bits"), F.col("previous.bits"))
+
+
+def _or_zeros(report: DataFrame) -> DataFrame:
+    return report.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in report.columns))

@@ -34,6 +34,9 @@ class TopWordsJob(StreamJob):
         """The ranking after each batch."""
         return self.output_log("reports", "rank bigint, word string, cnt bigint")
 
+    def announce(self) -> None:
+        self._report_leaders(self.reports.latest())
+
     def plan(self, posts: DataFrame) -> dict[str, DataFrame]:
         return {"changed": word_counts(with_keywords(posts, self.keywords))}
 
@@ -42,8 +45,10 @@ class TopWordsJob(StreamJob):
         contenders = top_words(changed, self.size).unionByName(previous)
         # These are at most twice `size` rows, which are not worth another shuffle.
         totals = contenders.coalesce(1).groupBy("word").agg(F.max("cnt").alias("cnt"))
-        leaders = self.reports.write(top_words(totals, self.size), batch_id)
-        self.report(reports.report_text(reports.word_report(leaders, self.size)))
+        self._report_leaders(self.reports.write(top_words(totals, self.size), batch_id))
+
+    def _report_leaders(self, leaders: DataFrame) -> None:
+        self.report(reports.ranking_text(leaders.collect(), self.size))
 
 
 class PayloadTopWordsJob(TopWordsJob):
