@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetally.functions import clock
@@ -22,37 +22,61 @@ from tidetally.streaming.job import StreamJob, WindowedJob
 class SessionsJob(WindowedJob):
     """Splits each feed's lines into sessions wherever it is silent for over `pause_seconds`.
 
-    A late line may merge any two sessions, so all are written after every batch. If sessions close,
-    each is instead written once, when it does.
+    A batch's own sessions are merged with the stored ones that they touch, and only those are
+    written. If sessions close, each is kept in Spark's state instead, and written when it does.
     """
 
     pause_seconds: int = 10
+    output_mode = "append"
+    rereads_batch = True
     # Each task merges its own lines first, so a busy feed's task gets sessions and not lines.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    @property
-    def output_mode(self) -> str:
-        return "complete" if self.close_after_seconds is None else "append"
-
     @cached_property
     def sessions(self) -> KeyedTable:
         """The sessions written so far."""
         schema = "feed_id bigint, session_start timestamp, session_end timestamp, lines bigint"
-        return self.output_table("sessions", schema, ["feed_id", "session_start"])
+        return self.output_table("sessions", schema, ["feed_id", "session_start"], ["feed_id"])
 
     def plan(self, lines: DataFrame) -> dict[str, DataFrame]:
+        if self.close_after_seconds is None:
+            return {"rows": lines.select("feed_id", "received_at")}
         session = F.session_window("received_at", f"{self.pause_seconds} seconds")
-        by_session = self.closing(lines, "received_at").groupBy("feed_id", session)
-        sessions = by_session.agg(
-            F.min("received_at").alias("session_start"),
-            F.max("received_at").alias("session_end"),
-            F.count("*").alias("lines"),
+        return {"rows": _stretches(self.closing(lines, "received_at"), session)}
+
+    def publish(self, batch_id: int, rows: DataFrame) -> None:
+        if self.close_after_seconds is not None:
+            self.sessions.upsert(rows, batch_id)
+            return
+        # No pause within such a period is long enough to end a session.
+        with cached(_stretches(rows, clock.period_of("received_at", self.pause_seconds))) as new:
+            stored = self.sessions.read(before=batch_id, matching=new.select("feed_id"))
+            changed = self._merge(stored, new)
+            self.sessions.upsert(changed, batch_id, deleted=F.col("absorbed"))
+
+    def _merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """The sessions with new lines, and the starts of stored ones that they have `absorbed`."""
+        start, end = F.col("session_start"), F.col("session_end")
+        in_time = Window.partitionBy("feed_id").orderBy(start, end)
+        seen_before = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        pause = F.unix_micros(start) - F.unix_micros(seen_before)
+        merged = (
+            stored.withColumn("stored_start", start)
+            .unionByName(new, allowMissingColumns=True)
+            .withColumn("begins", pause > self.pause_seconds * clock.MICROS_PER_SECOND)
+            .withColumn("session", F.count_if("begins").over(in_time))
+            .groupBy("feed_id", "session")
+            .agg(
+                F.min(start).alias("first"),
+                F.max(end).alias("session_end"),
+                F.sum("lines").alias("lines"),
+                F.collect_list("stored_start").alias("stored_starts"),
+                F.bool_or(F.isnull("stored_start")).alias("has_news"),
+            )
         )
-        return {"sessions": sessions}
-
-    def publish(self, batch_id: int, sessions: DataFrame) -> None:
-        store = self.sessions.replace if self.output_mode == "complete" else self.sessions.upsert
-        store(sessions, batch_id)
+        starts = F.explode(F.array_union(F.array("first"), "stored_starts"))
+        listed = merged.where("has_news").withColumn("session_start", starts)
+        return listed.withColumn("absorbed", start > F.col("first"))
 
 
 @dataclass
@@ -133,3 +157,13 @@ class DeliveryMatchJob(StreamJob):
         minutes = {own + step for own in touched for step in range(-reach, reach + 1)}
         hours = {own * clock.MINUTE // clock.HOUR for own in minutes}
         return self._events.read_partitions(hours).where(minute.isin(minutes))
+
+
+def _stretches(lines: DataFrame, stretch: Column) -> DataFrame:
+    """The lines of each feed and stretch of time, in the shape of sessions."""
+    totals = lines.groupBy("feed_id", stretch).agg(
+        F.min("received_at").alias("session_start"),
+        F.max("received_at").alias("session_end"),
+        F.count("*").alias("lines"),
+    )
+    return totals.select("feed_id", "session_start", "session_end", "lines")

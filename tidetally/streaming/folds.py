@@ -1,24 +1,31 @@
-"""Keyed state with the caller's own update rule, and two such rules for feeds."""
+"""Keyed state with the caller's own update rule, and some such rules for feeds and words."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tidetally.functions import clock
 from tidetally.operators.numbers import line_totals, parse_tokens
 from tidetally.operators.ranking import top_rows
+from tidetally.operators.words import word_counts
+from tidetally.session import share_library
 from tidetally.storage.batch_log import BatchLog
 from tidetally.storage.keyed_table import KeyedTable, Step
 from tidetally.storage.workspace import cached
 from tidetally.streaming.job import StreamJob
 
+_STREAK_STATE = (
+    "cnt peak_cnt streaks longest_streak longest_start streak_start last_minute last_cnt".split()
+)
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -45,7 +52,7 @@ class FoldJob(StreamJob):
     @cached_property
     def state(self) -> KeyedTable:
         """Every key's state, kept by batch in the checkpoint folder."""
-        return KeyedTable(self.spark, self.state_path("fold"), self.fold.schema, self.fold.keys)
+        return self.state_table("fold", self.fold.schema, self.fold.keys)
 
     @cached_property
     def changes(self) -> BatchLog:
@@ -61,32 +68,67 @@ class FoldJob(StreamJob):
             self.state.upsert(self.changes.write(changed, batch_id), batch_id)
 
 
-def fold_in_python(
-    stream: DataFrame,
+def plain_fold(
     keys: Sequence[str],
-    state_schema: StructType,
-    fold: Callable[[pd.DataFrame, tuple | None], tuple],
-) -> DataFrame:
-    """A stream, for update mode, of the states that `fold(new values, old state)` gives.
+    schema: str,
+    combine: Callable[[DataFrame], DataFrame],
+    function: Callable[[list[dict], dict | None], dict],
+) -> Fold:
+    """A `Fold` from a plain `function(new values, old state)`, for rules that columns cannot state.
+
+    `combine` aggregates a batch to a few rows for each key, so that a busy key brings no more than
+    a quiet one. The function gets their other columns as dicts, sorted by those columns, and the
+    old state, which is None for a new key. It runs on the executors and returns the new state.
+    """
+    state = StructType([column for column in StructType.fromDDL(schema) if column.name not in keys])
+    arrow_type = to_arrow_type(state)
+    share_library(SparkSession.active())
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        combined = combine(rows)
+        values = F.sort_array(F.collect_list(F.struct(*combined.drop(*keys).columns)))
+        return combined.groupBy(*keys).agg(values.alias("values"))
+
+    @F.arrow_udf(state)
+    def apply(values: pa.Array, states: pa.Array) -> pa.Array:
+        return pa.array(map(function, values.to_pylist(), states.to_pylist()), arrow_type)
+
+    def step(old: Column, new: Column) -> dict[str, Column]:
+        folded = apply(new["values"], old.dropFields(*keys))
+        return {name: folded[name] for name in state.names}
 
-    This is for rules that column expressions cannot state. A key's values come in chunks and in no
-    fixed order, but all to one task: prefer a `Fold` where one key may dominate.
+    return Fold(keys, schema, summarise, step)
+
+
+def word_streaks() -> Fold:
+    """Each word's total, its busiest minute, and its streaks of consecutive minutes.
+
+    Batches must come in order of `received_at`, but may end within a minute.
     """
-    schema = StructType([*(stream.schema[key] for key in keys), *state_schema])
-    columns = schema.names
-
-    def update(
-        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        current = state.getOption
-        for values in chunks:
-            current = fold(values, current)
-        state.update(current)
-        yield pd.DataFrame([(*key, *current)], columns=columns)
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        update, schema, state_schema, "update", GroupStateTimeout.NoTimeout
-    )
+
+    def combine(posts: DataFrame) -> DataFrame:
+        return word_counts(posts, [clock.period_of("received_at", clock.MINUTE).alias("minute")])
+
+    schema = "word string, " + ", ".join(f"{name} bigint" for name in _STREAK_STATE)
+    return plain_fold(["word"], schema, combine, extend_streaks)
+
+
+def extend_streaks(minutes: list[dict], old: dict | None) -> dict:
+    """Fold a word's `cnt` in each new `minute`, in time order, into its state."""
+    state = dict(old or dict.fromkeys(_STREAK_STATE, 0))
+    for counted in minutes:
+        minute = counted["minute"]
+        if not state["streaks"] or minute > state["last_minute"] + 1:
+            state.update(streaks=state["streaks"] + 1, streak_start=minute)
+        if minute != state["last_minute"]:
+            state.update(last_minute=minute, last_cnt=0)
+        state["cnt"] += counted["cnt"]
+        state["last_cnt"] += counted["cnt"]
+        state["peak_cnt"] = max(state["peak_cnt"], state["last_cnt"])
+        length = minute - state["streak_start"] + 1
+        if length > state["longest_streak"]:
+            state.update(longest_streak=length, longest_start=state["streak_start"])
+    return state
 
 
 def feed_profile() -> Fold:

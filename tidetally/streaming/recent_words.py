@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetally.functions import clock
+from tidetally.functions.text import words
 from tidetally.operators.ranking import TOP_SIZE, top_words
-from tidetally.operators.words import EVERY_POST, explode_words, marked_words, word_counts
+from tidetally.operators.words import EVERY_POST, explode_words, marked_words
 from tidetally.sources.tables import SCHEMAS
 from tidetally.storage.batch_log import BatchLog
 from tidetally.storage.keyed_table import KeyedTable
+from tidetally.storage.workspace import cached
 from tidetally.streaming.job import StreamJob, WindowedJob
 
 _TEN_MINUTES = 10 * clock.MINUTE
@@ -54,11 +56,18 @@ class SlidingCountsJob(WindowedJob):
         )
         in_windows = (
             posts.where(on_time)
-            .select("text", F.explode(windows).alias("window"))
+            .select("created_at", words("text").alias("words"))
+            .select("words", F.explode(windows).alias("window"))
             .withColumn("window_start", clock.period_start(F.col("window"), self.slide_seconds))
         )
-        counted = self.closing(in_windows, "window_start", self.length_seconds)
-        return {"changed": word_counts(counted, ["window_start"]), "late": posts.where(~on_time)}
+        # A plain column here would have the optimiser tokenize again, to filter out empty arrays.
+        changed = (
+            self.closing(in_windows, "window_start", self.length_seconds)
+            .select("window_start", F.explode(F.coalesce("words", F.array())).alias("word"))
+            .groupBy("window_start", "word")
+            .agg(F.count("*").alias("cnt"))
+        )
+        return {"changed": changed, "late": posts.where(~on_time)}
 
     def publish(self, batch_id: int, changed: DataFrame, late: DataFrame) -> None:
         self.counts.upsert(changed, batch_id)
@@ -69,8 +78,9 @@ class SlidingCountsJob(WindowedJob):
 class ExpiringCountsJob(StreamJob):
     """Keeps totals only for words that were seen within the last `idle_seconds`.
 
-    Batches must come in `received_at` order. The state is a table in the checkpoint folder that
-    each batch replaces; it never holds more than the vocabulary of one idle span.
+    The present is the greatest `received_at` so far, so a late batch brings no expired word back.
+    The state is a table in the checkpoint folder that each batch replaces; it never holds more
+    than the vocabulary of one idle span.
     """
 
     idle_seconds: int = _TEN_MINUTES
@@ -81,7 +91,11 @@ class ExpiringCountsJob(StreamJob):
     def state(self) -> KeyedTable:
         """The words that have not expired."""
         schema = "word string, cnt bigint, first_seen timestamp, last_seen timestamp"
-        return KeyedTable(self.spark, self.state_path("live_words"), schema, ["word"])
+        return self.state_table("live_words", schema, ["word"])
+
+    @cached_property
+    def _present(self) -> BatchLog:
+        return BatchLog(self.spark, self.state_path("present"), "micros bigint")
 
     @cached_property
     def reports(self) -> BatchLog:
@@ -93,7 +107,9 @@ class ExpiringCountsJob(StreamJob):
 
     def publish(self, batch_id: int, posts: DataFrame) -> None:
         idle = self.idle_seconds * clock.MICROS_PER_SECOND
-        now = posts.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        times = posts.select(F.unix_micros("received_at").alias("micros"))
+        now = times.union(self._present.previous(batch_id)).agg(F.max("micros")).first()[0]
+        self._present.write_row(batch_id, micros=now)
         spans = self.state.read(before=batch_id)
         if now is not None:
             spans = _join_spans(spans.unionByName(self._spans(posts)), idle)
@@ -133,7 +149,7 @@ class DecayedScoresJob(StreamJob):
     def weights(self) -> KeyedTable:
         """Each word's summed weights in each era."""
         schema = "word string, era bigint, weight double, cnt bigint, latest timestamp"
-        return self.output_table("weights", schema, ["word", "era"])
+        return self.output_table("weights", schema, ["word", "era"], bucket_by=["word"])
 
     @cached_property
     def reports(self) -> BatchLog:
@@ -162,13 +178,17 @@ class DecayedScoresJob(StreamJob):
         self.weights.upsert(changed, batch_id)
         # All scores fade alike, so only a word of this batch can pass a previous leader.
         previous = self.reports.previous(batch_id).select("word")
-        contenders = self.weights.read(matching=changed.select("word").union(previous))
-        leaders = top_words(self._faded(contenders), self.size, by="score")
-        ranking = sorted(self.reports.write(leaders, batch_id).collect())
+        asked = changed.select("word").union(previous).union(self._every_post())
+        with cached(self.weights.read(matching=asked)) as contenders:
+            leaders = top_words(self._faded(contenders), self.size, by="score")
+            ranking = sorted(self.reports.write(leaders, batch_id).collect())
         self.report("\n".join(f"{row.word}\t{row.score:.3f}" for row in ranking))
 
+    def _every_post(self) -> DataFrame:
+        return self.spark.range(1, numPartitions=1).select(F.lit(EVERY_POST))
+
     def _faded(self, weights: DataFrame) -> DataFrame:
-        every_post = self.weights.read().where(F.col("word") == EVERY_POST)
+        every_post = weights.where(F.col("word") == EVERY_POST)
         now = every_post.agg(F.unix_micros(F.max("latest"))).scalar()
         score = F.sum(F.col("weight") / self._growth_until(now))
         # Rounding must not lift the score of a brand-new word above its count.
