@@ -119,11 +119,29 @@ def test_topics_recover_planted_subjects_across_languages(spark, tmp_path):
         assert 0.9 < probability <= 1
 
 
+def test_a_rare_subject_is_found_in_a_large_vocabulary_of_many_languages(spark, tmp_path):
+    random, posts = Random(1), []
+    for post_id in range(12_000):
+        words = [f"common{number}" for number in random.sample(range(600), 4)] + [f"once{post_id}"]
+        if post_id < 60:
+            words[:2] = [f"rare{number}" for number in random.sample(range(6), 4)]
+        lang = f"lang{post_id % 40}" if post_id > 11_000 else "en"
+        posts.append(dict(post_id=post_id, received_at=at(0), lang=lang, text=" ".join(words)))
+    counts = Counter(word for post in posts for word in post["text"].split())
+    assert len(counts) > 10_000 and not any("rare" in word for word, _ in counts.most_common(512))
+
+    result = rows(learning.post_topics(spark, write_tables(tmp_path, {"posts": posts})))
+    assert len(result) == len(posts) and all(topic_id is not None for _, topic_id, *_ in result)
+    assert [post_id for post_id, topic_id, *_ in result if topic_id == 1] == list(range(60))
+    assert sorted(result[0][3].split()[:6]) == [f"rare{number}" for number in range(6)]
+
+
 def test_stories_keep_their_ids_begin_and_end(spark, inbox, job_folders):
     later = ["moon", *SUBJECTS[1:]]
     lone_post = dict(post_id=-1, received_at=at(0), text="alone")
     batches = [[], [lone_post], planted_posts(SUBJECTS, 1600)]
     batches += [planted_posts(later, 1600, 1600 * day, 86_400 * day) for day in (1, 2)]
+    batches[-1] += [post | {"received_at": at(2 * 86_400)} for post in batches[2][:99]] * 2
     job = StoriesJob(spark, *job_folders).catch_up(inbox.add_rows("posts", *batches))
 
     def stories(batch_id):
@@ -135,14 +153,21 @@ def test_stories_keep_their_ids_begin_and_end(spark, inbox, job_folders):
     assert [(subject, size) for subject, _, size in first] == [(s, 200) for s in sorted(SUBJECTS)]
     continued = [(subject, story_id, 600) for subject, story_id, _ in first if subject != "ball"]
     assert last == sorted([*continued, ("moon", 9, 400)])
+    members = rows(job.members.read().select("post_id", "story_id"))
+    assert len(members) == 1 + 3 * 1600 and members[0] == (-1, None)
 
 
 def test_suggested_keywords_share_the_subject_of_the_track(spark, tmp_path):
-    lists = ["BALL0,ball1", "rain3 rain4", None, "unheard"]
+    lists = ["BALL0,ball1", "rain3 rain4", None, "unheard", "🔥"]
     tracks = [dict(track_id=track_id, keywords=listed) for track_id, listed in enumerate(lists)]
-    tables = {"posts": planted_posts(SUBJECTS, 2400), "keyword_tracks": tracks}
+    posts = planted_posts(SUBJECTS, 2400)
+    for post in posts[SUBJECTS.index("vote") :: 5 * len(SUBJECTS)]:
+        post["text"] += " 🔥"
+    tables = {"posts": posts, "keyword_tracks": tracks}
     result = learning.similar_keywords(spark, write_tables(tmp_path, tables))
-    assert rows(result.where("rank <= 8").select("track_id", "suggestion")) == [
+    by_emoji = rows(result.where("track_id = 4").select("suggestion"))
+    assert by_emoji == [(f"vote{number}",) for number in range(10)]
+    assert rows(result.where("rank <= 8 AND track_id < 4").select("track_id", "suggestion")) == [
         *((0, f"ball{number}") for number in range(2, 10)),
         *((1, f"rain{number}") for number in (0, 1, 2, 5, 6, 7, 8, 9)),
     ]
@@ -168,15 +193,28 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark, tmp_path):
             if (value := snapshot(feed_id, second))
         ],
     }
-    tables["feed_lines"].append(dict(feed_id=7, received_at=at(4 * 10**9), value="1"))
     scores = learning.feed_anomaly_scores(spark, write_tables(tmp_path, tables))
     second = F.unix_seconds("minute_start")
     unusual = scores.where("score > 3").select("feed_id", second, "main_signal")
-    assert scores.count() == 8 * 10 + 1
+    assert scores.count() == 8 * 10
     signals = ["rate", "repeats", "rejects", "reconnects"]
     assert rows(unusual) == [(feed_id, 300, signal) for feed_id, signal in enumerate(signals)]
 
 
+def test_a_stall_is_followed_until_the_feed_stops_or_the_tables_end(spark, tmp_path):
+    settings = dict(endpoint="feed.invalid:1", buffer_size=1, produce_ms=1000, send_ms=1000)
+    tables = {
+        "feeds": [dict(feed_id=1, **settings), dict(feed_id=2, stopped_at=at(1800), **settings)],
+        "feed_connections": [dict(conn_id=n, feed_id=n, opened_at=at(0)) for n in (1, 2)],
+        "feed_lines": [
+            dict(feed_id=1, received_at=at(second), value=str(second))
+            for second in [*range(600), 3 * 3600]
+        ],
+    }
+    scores = learning.feed_anomaly_scores(spark, write_tables(tmp_path, tables))
+    assert rows(scores.groupBy("feed_id").count()) == [(1, 181), (2, 31)]
+
+
 @pytest.mark.parametrize(
     "query, keys",
     [

@@ -1,256 +1,210 @@
-"""Topics of short posts, learnt by expectation-maximisation.
+"""Topics of short posts, learnt by assigning the posts and counting again.
 
-A pass reads the posts where they lie, and shuffles only sums the size of the model. The model's
-size is set by its limits on terms, languages and topics, whatever the number of posts.
+A post has one topic. Each of its terms comes either from that topic or from the everyday vocabulary
+of the post's language, so topics are not swamped by common words or split by language.
+
+The model is two tables, so neither terms nor languages are limited and no machine holds it:
+*everyday* has the `share` of each `lang` and `term` among that language's terms, and *weights* has
+each `topic_id` and `term` with the `weight` of the uses that everyday talk does not explain.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import replace
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidetally.functions.text import terms
-from tidetally.models import mixture
-from tidetally.models.mixture import Mixture
 from tidetally.operators.ranking import top_rows
-from tidetally.storage.workspace import cached
-
-# The arithmetic travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(mixture)
-
-MODEL_SCHEMA = (
-    "terms array<string>, languages array<string>, topic_ids array<bigint>,"
-    " sizes array<double>, topical array<double>, everyday array<double>"
-)
-MAX_TERMS = 10_000
-MAX_LANGUAGES = 32
-_ASSIGNMENT = "topic_id bigint, probability double, own_terms array<string>"
-_SEED_CANDIDATES = 512
-# A seed's excess must reach a count, a share of the strongest seed's, and a share of its meetings.
-_MIN_SEED_EXCESS, _MIN_SEED_SHARE, _MIN_UNEXPLAINED_MEETINGS = 5.0, 0.005, 0.15
-_POSTS_PER_STEP = 4096
-_SUM_CHUNKS = 32
+from tidetally.operators.salting import join_salted
+from tidetally.operators.spreading import join_lookup
+from tidetally.storage.folders import empty_table
+from tidetally.storage.workspace import materialize
+
+WEIGHTS = "topic_id bigint, term string, weight double"
+# The topic of the posts that everyday talk explains best.
+EVERYDAY_TALK = 0
+_TOPICAL_SHARE = 0.3
+# Only what is this many times more frequent than in everyday talk counts as topical.
+_LIFT = 2.0
+# Discounts for chance, on a term's unexplained uses and on a pair's unexplained meetings. Without
+# them every rare term would seem to belong to whatever it once stood beside.
+_CHANCE_USES, _CHANCE_MEETINGS = 1.0, 2.0
+# Terms meet if they are this close among a post's terms, which keeps long posts linear.
+_REACH = 4
+# How many unexplained meetings it takes to believe in a new topic.
+_SEED_EVIDENCE = 10.0
+_CORE_SHARE = 0.01
 
 
 def post_terms(posts: DataFrame) -> DataFrame:
-    """Replace each post's text by its different `terms`."""
+    """Replace each post's text by its different `terms`, and a missing `lang` by `und`."""
     different_terms = F.coalesce(F.array_distinct(terms("text")), F.array())
-    return posts.withColumn("terms", different_terms).drop("text")
+    known = {"lang": F.coalesce("lang", F.lit("und")), "terms": different_terms}
+    return posts.withColumns(known).drop("text")
+
+
+def examples_of(posts: DataFrame) -> DataFrame:
+    """One of all `post_terms` with the same terms, so that a reposted text is no topic."""
+    return posts.groupBy("lang", "terms").agg(F.min("post_id").alias("post_id"))
 
 
-def learn(
-    posts: DataFrame,
-    max_topics: int,
-    passes: int,
-    known: Mixture | None = None,
-    memory: float = 1.0,
+def term_counts(examples: DataFrame) -> DataFrame:
+    """The uses, `cnt`, of each `term` in each `lang`. The null term has the language's total."""
+    uses = examples.select("lang", F.explode("terms").alias("term"))
+    both = uses.groupingSets([["lang", "term"], ["lang"]], "lang", "term")
+    return both.agg(F.count("*").alias("cnt"))
+
+
+def everyday_shares(counts: DataFrame) -> DataFrame:
+    """The everyday table, from stored `term_counts`."""
+    is_total = F.col("term").isNull()
+    totals = counts.where(is_total).select("lang", F.col("cnt").alias("total"))
+    share = (F.col("cnt") / F.col("total")).alias("share")
+    return join_lookup(counts.where(~is_total), totals, "lang").select("lang", "term", share)
+
+
+def seed(
+    examples: DataFrame,
+    everyday: DataFrame,
+    wanted: int,
+    known: DataFrame | None = None,
     first_id: int = 1,
-) -> Mixture:
-    """Fit up to `max_topics` to rows of `post_terms`.
+) -> DataFrame:
+    """Weights for up to `wanted` new topics, which any term of the vocabulary can start.
 
-    Posts with the same terms count once, so a much reposted text does not become a topic. The fit
-    starts from the model `known` from earlier posts, whose topics keep their ids and whose counts
-    are kept with the weight `memory`. New topics are numbered from `first_id`.
-    """
-    with cached(posts.select("lang", "terms").distinct()) as examples:
-        known = _over_current_vocabulary(known or _blank(), examples)
-        if not len(known.terms):
-            return known
-        raw_counts = partial(known.raw_counts, paired=min(_SEED_CANDIDATES, len(known.terms)))
-        counts, together, by_language = _sum_over(examples, raw_counts)
-        seeds = _seeds(known, together, by_language, max_topics - len(known.topic_ids))
-        model = _with_topics(replace(known, everyday=known.everyday + counts), seeds, first_id)
-        known = _with_topics(known, np.zeros_like(seeds), first_id)
-        for _ in range(passes):
-            sizes, topical, everyday = _sum_over(examples, model.expected_counts)
-            model = replace(
-                known,
-                sizes=memory * known.sizes + sizes,
-                topical=memory * known.topical + topical,
-                everyday=memory * known.everyday + everyday,
-            )
-    return model
-
-
-def without_small_topics(model: Mixture, min_share: float) -> Mixture:
-    """The model without the topics that have less than a share of the posts, or not even one."""
-    kept = model.sizes >= max(min_share * model.sizes.sum(), 1.0)
-    topic_ids, sizes, topical = model.topic_ids[kept], model.sizes[kept], model.topical[:, kept]
-    return replace(model, topic_ids=topic_ids, sizes=sizes, topical=topical)
-
-
-def assign(posts: DataFrame, model: Mixture) -> DataFrame:
-    """Each post's `topic_id`, its `probability`, and the `own_terms` that it has from the topic.
-
-    The topic is null for a post without any term that the model knows.
+    Every term follows the strongest among itself and those that it meets unusually often. A term
+    starts a topic if most of its own such meetings are with its followers, unless it is already at
+    the core of one in the `known` weights.
     """
-    if not len(model.topic_ids):
-        nothing = F.lit(None).cast(f"struct<{_ASSIGNMENT}>")
-        return posts.select("post_id", nothing.alias("assigned")).select("post_id", "assigned.*")
-
-    def assign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["post_id", "topic_id", "probability", "own_terms"]
-        for batch in batches:
-            for start in range(0, len(batch), _POSTS_PER_STEP):
-                step = batch.slice(start, _POSTS_PER_STEP)
-                yield pa.record_batch([step["post_id"], *model.assign(step)], names=names)
-
-    rows = posts.select("post_id", "lang", "terms")
-    return rows.mapInArrow(assign_batches, f"post_id bigint, {_ASSIGNMENT}")
-
-
-def leading_terms(stored_model: DataFrame, size: int) -> DataFrame:
-    """From a model's table: each topic's `size` weightiest terms, as `word` with a `rank`."""
-    topic_count = F.size("topic_ids")
-    weights = stored_model.select("*", F.posexplode("topical").alias("cell", "weight")).select(
-        F.get("topic_ids", F.col("cell") % topic_count).alias("topic_id"),
-        F.get("terms", (F.col("cell") / topic_count).cast("int")).alias("word"),
-        F.round("weight", 6).alias("weight"),
+    links = materialize(_links(examples, everyday))
+    if links.isEmpty():
+        return empty_table(examples.sparkSession, StructType.fromDDL(WEIGHTS))
+    strengths = links.groupBy("term").agg(F.sum("excess").alias("strength"))
+    links = materialize(join_salted(links, strengths, "term", spread="other"))
+    candidate = F.struct(F.round("strength", 6), "term")
+    leaders = (
+        links.select(candidate.alias("leader"), F.explode(F.array("term", "other")).alias("other"))
+        .groupBy("other")
+        .agg(F.max("leader")["term"].alias("leader"))
     )
-    attested = weights.where(F.col("weight") >= 1)
-    return top_rows(attested, [F.desc("weight"), "word"], size, ["topic_id"])
-
-
-def to_table(spark: SparkSession, model: Mixture) -> DataFrame:
-    """The model as one row of `MODEL_SCHEMA`."""
-    flat = {
-        name: pa.array(values.ravel()) if isinstance(values, np.ndarray) else values
-        for name, values in vars(model).items()
-    }
-    row = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in flat.items()}
-    return spark.createDataFrame(pa.table(row))
-
-
-def from_table(stored_model: DataFrame) -> Mixture | None:
-    """The model that `to_table` wrote, or none if the table is empty."""
-    table = stored_model.select(*vars(_blank())).toArrow()
-    if not table.num_rows:
-        return None
-    terms, languages, *numbers = (column[0].values for column in table.columns)
-    topic_ids, sizes, topical, everyday = (values.to_numpy() for values in numbers)
-    topical = topical.reshape(len(terms), len(topic_ids))
-    everyday = everyday.reshape(len(terms), len(languages) + 1)
-    return Mixture(terms, languages, topic_ids, sizes, topical, everyday)
-
-
-def _blank() -> Mixture:
-    nothing = pa.array([], pa.string())
-    no_topics = np.zeros(0, np.int64)
-    return Mixture(nothing, nothing, no_topics, np.zeros(0), np.zeros((0, 0)), np.zeros((0, 1)))
-
-
-def _over_current_vocabulary(known: Mixture, posts: DataFrame) -> Mixture:
-    """The model over the posts' most frequent terms and languages, then its own as space allows."""
-    terms, old_terms = _most_frequent(
-        posts.select(F.explode("terms")),
-        known.terms,
-        known.topical.sum(axis=1) + known.everyday.sum(axis=1),
-        MAX_TERMS,
+    support = F.round(F.sum(F.when(F.col("leader") == F.col("term"), F.col("excess"))), 6)
+    founders = (
+        join_salted(links, leaders, "other", spread="term")
+        .groupBy("term", "strength")
+        .agg(support.alias("support"), F.max("excess").alias("excess"))
+        .where(F.col("support") >= F.greatest(F.col("strength") / 2, F.lit(_SEED_EVIDENCE)))
     )
-    languages, old_languages = _most_frequent(
-        posts.select("lang").dropna(),
-        known.languages,
-        known.everyday[:, :-1].sum(axis=0),
-        MAX_LANGUAGES,
+    if known is not None:
+        cores = _with_topical_shares(known).where(F.col("topical") >= _CORE_SHARE)
+        founders = founders.join(cores, "term", "left_anti")
+    chosen = founders.orderBy(F.desc("support"), "term").take(wanted)
+    names = F.lit([founder.term for founder in chosen]).cast("array<string>")
+    place = F.array_position(names, F.col("term"))
+    members = links.where(place > 0).select(
+        (place + first_id - 1).alias("topic_id"),
+        "excess",
+        F.explode(F.array("term", "other")).alias("term"),
     )
-    # The place -1 of a name that is new picks the zeros that are padded on.
-    other_languages = len(known.languages)
-    everyday = np.pad(known.everyday, (0, 1))[np.ix_(old_terms, [*old_languages, other_languages])]
-    topical = np.pad(known.topical, ((0, 1), (0, 0)))[old_terms]
-    return replace(known, terms=terms, languages=languages, topical=topical, everyday=everyday)
-
-
-def _most_frequent(
-    occurrences: DataFrame, known: pa.Array, known_counts: np.ndarray, limit: int
-) -> tuple[pa.Array, np.ndarray]:
-    """The `limit` most frequent names, old and new together, and each one's place in `known`."""
-    counts = occurrences.toDF("name").groupBy("name").count()
-    totals = Counter(dict(counts.orderBy(F.desc("count"), "name").limit(limit).collect()))
-    totals.update(dict(zip(known.to_pylist(), known_counts.round(6))))
-    names = pa.array([name for name, _ in totals.most_common(limit)], pa.string())
-    return names, pc.index_in(names, known).fill_null(-1).to_numpy()
-
-
-def _seeds(
-    model: Mixture, together: np.ndarray, by_language: np.ndarray, wanted: int
-) -> np.ndarray:
-    """Starting counts for up to `wanted` new topics, one column each.
-
-    A frequent term proposes the terms that it meets far more often than their languages explain.
-    The strongest proposals that resemble no topic so far are taken, so nothing is left to chance.
+    weight = F.max("excess") + _CHANCE_MEETINGS
+    return members.groupBy("topic_id", "term").agg(weight.alias("weight"))
+
+
+def assign(posts: DataFrame, everyday: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add each post's `topic_id`, its `probability`, and the `own_terms` that it has from it.
+
+    Only a post without terms has no topic. Pass stored tables, and each `post_id` once.
     """
-    count = len(together)
-    expected = (by_language / np.maximum(by_language.sum(axis=0), 1)) @ by_language.T
-    excess = np.maximum(together - 2 * expected - 1, 0)
-    np.fill_diagonal(excess, 0)
-    np.fill_diagonal(excess, excess.max(axis=0))
-
-    strength, shapes = excess.sum(axis=0), _shapes(excess)
-    strength[strength < _MIN_UNEXPLAINED_MEETINGS * by_language.sum(axis=1)] = 0
-    resemblance = (shapes.T @ _shapes(model.topical[:count])).max(axis=1, initial=0.0)
-    threshold = max(_MIN_SEED_EXCESS, _MIN_SEED_SHARE * strength.max())
-    chosen = []
-    while len(chosen) < wanted:
-        novelty = np.round(strength * (1 - resemblance) ** 4, 6)
-        if novelty.max() < threshold:
-            break
-        chosen.append(novelty.argmax())
-        resemblance = np.maximum(resemblance, shapes.T @ shapes[:, chosen[-1]])
-    return np.pad(excess[:, chosen], ((0, len(model.terms) - count), (0, 0)))
-
-
-def _shapes(counts: np.ndarray) -> np.ndarray:
-    """Unit columns, whose dot products measure how much two distributions overlap."""
-    return np.sqrt(counts / np.maximum(counts.sum(axis=0), 1e-9))
-
-
-def _with_topics(model: Mixture, topical: np.ndarray, first_id: int) -> Mixture:
-    return replace(
-        model,
-        topic_ids=np.append(model.topic_ids, first_id + np.arange(topical.shape[1])),
-        sizes=np.append(model.sizes, topical.max(axis=0)),
-        topical=np.hstack([model.topical, topical]),
+    key = F.struct("lang", "term").alias("key")
+    odds = materialize(_odds(everyday, weights).select(key, "topic_id", "odds"))
+    uses = posts.select("*", F.explode("terms").alias("term"))
+    # The logarithm of how much likelier a post is under a topic than as everyday talk.
+    evidence = F.sum(F.log1p("odds")) + F.col("length") * math.log(1 - _TOPICAL_SHARE)
+    option = F.struct(F.round("evidence", 9).alias("evidence"), "topic_id", "own_terms")
+    options = (
+        join_lookup(uses.select("post_id", F.size("terms").alias("length"), key), odds, "key")
+        .repartition("post_id")
+        .groupBy("post_id", "length", "topic_id")
+        .agg(
+            evidence.alias("evidence"),
+            F.collect_list(F.when(F.col("odds") > 1, F.col("key.term"))).alias("own_terms"),
+        )
+        .groupBy("post_id")
+        .agg(F.max(option).alias("best"), F.collect_list("evidence").alias("evidences"))
+    )
+    lead = F.greatest("best.evidence", F.lit(0.0))
+    rivals = F.aggregate("evidences", F.lit(0.0), lambda total, own: total + F.exp(own - lead))
+    has_terms = F.size("terms") > 0
+    topic_id = F.when(lead > 0, F.col("best.topic_id")).when(has_terms, EVERYDAY_TALK)
+    return posts.join(options, "post_id", "left").select(
+        *posts.columns,
+        topic_id.alias("topic_id"),
+        F.when(has_terms, 1 / (F.zeroifnull(rivals) + F.exp(-lead))).alias("probability"),
+        F.when(lead > 0, F.col("best.own_terms")).otherwise(F.array()).alias("own_terms"),
     )
 
 
-def _sum_over(
-    posts: DataFrame, measure: Callable[[pa.RecordBatch], list[np.ndarray]]
-) -> list[np.ndarray]:
-    """Add up arrays of fixed shapes over all posts: in each task, then chunk by chunk in Spark."""
-    no_posts = pa.record_batch(
-        [pa.array([], pa.string()), pa.array([], pa.list_(pa.string()))], names=["lang", "terms"]
+def recount(assigned: DataFrame, everyday: DataFrame) -> DataFrame:
+    """The weights that some assigned examples give their topics."""
+    uses = assigned.where(F.col("topic_id") != EVERYDAY_TALK).withColumn("term", F.explode("terms"))
+    counts = materialize(
+        uses.groupBy("topic_id", "lang", "term")
+        .agg(F.count("*").alias("cnt"))
+        .withColumn("part", F.struct("topic_id", "lang"))
     )
-    zeros = measure(no_posts)
-    length = sum(part.size for part in zeros)
-
-    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(length)
-        for batch in batches:
-            for start in range(0, len(batch), _POSTS_PER_STEP):
-                total += np.concatenate(measure(batch.slice(start, _POSTS_PER_STEP)), axis=None)
-        chunks = np.array_split(total, min(_SUM_CHUNKS, length))
-        yield pa.record_batch({"chunk": range(len(chunks)), "sums": chunks})
-
-    summed = (
-        posts.select("lang", "terms")
-        .mapInArrow(sum_batches, "chunk bigint, sums array<double>")
-        .groupBy("chunk")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        .toArrow()
+    totals = counts.groupBy("part").agg(F.sum("cnt").alias("total"))
+    return (
+        join_lookup(counts, totals, "part")
+        .join(everyday, ["lang", "term"])
+        .groupBy("topic_id", "term")
+        .agg(_unexplained(F.col("share")).alias("weight"))
+        .where(F.col("weight") > 0)
+    )
+
+
+def leading_terms(weights: DataFrame, size: int) -> DataFrame:
+    """Each topic's `size` weightiest terms, with their `rank`."""
+    return top_rows(weights, [F.round("weight", 6).desc(), "term"], size, ["topic_id"])
+
+
+def _odds(everyday: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each topic, language and term, the `odds` that a use comes from the topic."""
+    odds = _TOPICAL_SHARE * F.col("topical") / ((1 - _TOPICAL_SHARE) * F.col("share"))
+    return _with_topical_shares(weights).join(everyday, "term").withColumn("odds", odds)
+
+
+def _with_topical_shares(weights: DataFrame) -> DataFrame:
+    """The terms that are no accident, each with its `topical` share of its topic."""
+    firm = weights.withColumn("weight", F.col("weight") - _CHANCE_USES).where(F.col("weight") > 0)
+    one_row_per_topic = F.broadcast(firm.groupBy("topic_id").agg(F.sum("weight").alias("total")))
+    topical = F.col("weight") / F.col("total")
+    return firm.join(one_row_per_topic, "topic_id").withColumn("topical", topical)
+
+
+def _links(examples: DataFrame, everyday: DataFrame) -> DataFrame:
+    """Both ways, each `term` and `other` with the `excess` of their meetings over chance."""
+    following = F.slice("terms", F.col("place") + 2, _REACH)
+    pair = ("first", "second")
+    meetings = materialize(
+        examples.select("lang", "terms", F.posexplode("terms").alias("place", "first"))
+        .select("lang", "first", F.explode(following).alias("second"))
+        .groupBy("lang", F.least(*pair).alias("term"), F.greatest(*pair).alias("other"))
+        .agg(F.count("*").alias("cnt"))
     )
-    if not summed.num_rows:
-        return zeros
-    flat = pc.list_flatten(summed.sort_by("chunk")["sums"]).to_numpy()
-    parts = np.split(flat, np.cumsum([part.size for part in zeros]))
-    return [part.reshape(zero.shape) for part, zero in zip(parts, zeros)]
+    totals = meetings.groupBy("lang").agg(F.sum("cnt").alias("total"))
+    described = join_lookup(meetings.where(F.col("cnt") > _CHANCE_MEETINGS), totals, "lang")
+    for end in ("term", "other"):
+        shares = everyday.select(F.struct("lang", "term").alias("key"), "share")
+        keyed = described.withColumn("key", F.struct("lang", F.col(end).alias("term")))
+        described = join_lookup(keyed, shares.withColumnRenamed("share", f"{end}_share"), "key")
+    excess = _unexplained(2 * F.col("term_share") * F.col("other_share")) - _CHANCE_MEETINGS
+    links = described.groupBy("term", "other").agg(excess.alias("excess"))
+    both_ways = F.stack(F.lit(2), "term", "other", "other", "term").alias("term", "other")
+    return links.where(F.col("excess") > 0).select(both_ways, "excess")
+
+
+def _unexplained(share: Column) -> Column:
+    """Aggregate over languages: what is left of `cnt` beyond its `share` of the `total`."""
+    return F.sum(F.col("cnt") - _LIFT * share * F.col("total"))

@@ -74,40 +74,47 @@ def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten further keywords for each subscription: the words used most like its own.
 
-    A subscription gets none if it has no keywords, or if the posts say too little about them.
+    A subscription gets none only if it takes every post already, or if no post is like it.
     """
-    vectors = similarity.word_vectors(read_table(spark, data_dir, "posts"))
-    stored = save(vectors, work_folder(spark, "word-vectors"))
-    return similarity.suggest_keywords(stored, read_table(spark, data_dir, "keyword_tracks"), 10)
+    posts = read_table(spark, data_dir, "posts")
+    vectors = save(similarity.word_vectors(posts), work_folder(spark, "word-vectors"))
+    tracks = read_table(spark, data_dir, "keyword_tracks")
+    return similarity.suggest_keywords(vectors, tracks, posts, 10)
 
 
-def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_topics(
+    spark: SparkSession, data_dir: str, max_topics: int = 24, passes: int = 2
+) -> DataFrame:
     """Each post's main topic, how sure that is, and the topic's ten leading words.
 
-    A row per `post_id`. Up to 24 topics are learnt; a post without a known term has none.
+    A row per `post_id`. Topic 0 is everyday talk, whose leading words are the commonest of all.
+    Only a post without any term has no topic.
     """
     firsts = first_deliveries(read_table(spark, data_dir, "posts"), "lang", "text")
-    posts = materialize(topics.post_terms(firsts))
-    model = topics.learn(posts, max_topics=24, passes=4)
-    stored = save(topics.to_table(spark, model), work_folder(spark, "topic-model"))
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    posts = materialize(topics.post_terms(firsts).drop("received_at"))
+    examples = materialize(topics.examples_of(posts))
+    counts = materialize(topics.term_counts(examples))
+    everyday = materialize(topics.everyday_shares(counts))
+    weights = materialize(topics.seed(examples, everyday, max_topics))
+    for _ in range(passes):
+        weights = materialize(topics.recount(topics.assign(examples, everyday, weights), everyday))
+
+    talk = counts.dropna().groupBy(F.lit(topics.EVERYDAY_TALK).cast("bigint"), "term").sum("cnt")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))
     labels = (
-        topics.leading_terms(stored, 10)
+        topics.leading_terms(weights.union(talk), 10)
         .groupBy("topic_id")
-        .agg(F.array_join(in_order["word"], " ").alias("topic_words"))
+        .agg(F.array_join(in_order["term"], " ").alias("topic_words"))
     )
-    labelled = topics.assign(posts, model).join(F.broadcast(labels), "topic_id", "left")
+    labelled = topics.assign(posts, everyday, weights).join(F.broadcast(labels), "topic_id", "left")
     return labelled.select("post_id", "topic_id", "probability", "topic_words")
 
 
 def stream_post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stories that run at the end of the stream, with their sizes and most frequent words.
 
-    A row per story and word. `cnt` is how many of the story's posts use the word; the everyday
-    words of a language are left out.
+    A row per story and word. `cnt` is how many of the story's different posts use the word; the
+    everyday words of a language are left out.
     """
-    job = StoriesJob.in_workspace(spark)
     posts = read_table(spark, data_dir, "posts").select("post_id", "received_at", "lang", "text")
-    for delivered in replay_hourly(posts):
-        job.catch_up(delivered)
-    return job.reports.latest()
+    return StoriesJob.in_workspace(spark).play(replay_hourly(posts)).reports.latest()

@@ -5,26 +5,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions.clock import HOUR
 from tidetally.models import topics
-from tidetally.models.mixture import Mixture
 from tidetally.operators.ranking import top_words
-from tidetally.operators.words import EVERY_POST
+from tidetally.operators.words import EVERY_POST, first_deliveries
 from tidetally.storage.batch_log import BatchLog
-from tidetally.storage.keyed_table import KeyedTable
-from tidetally.storage.workspace import cached
+from tidetally.storage.keyed_table import KeyedTable, add_count
+from tidetally.storage.workspace import materialize, scratch_tables
 from tidetally.streaming.job import StreamJob
 
-_FIRST_PASSES, _LATER_PASSES = 3, 1
 _MIN_STORY_SHARE = 0.005
+# A use that has faded to this weight, after ten half-lives, is forgotten.
+_FADED = 0.001
 
 
 @dataclass
 class StoriesJob(StreamJob):
-    """Assigns each post to one of at most `max_stories` running stories, or to none.
+    """Assigns each post, when it first comes, to one of at most `max_stories` stories or to none.
 
     What the model has learnt fades with the posts' own time. A story that has dwindled is retired,
     and its place goes, under a new id, to the next group of words that begins to occur together.
@@ -36,10 +36,10 @@ class StoriesJob(StreamJob):
     output_mode = "append"
 
     @cached_property
-    def members(self) -> BatchLog:
-        """The posts of each story, with the words that tie them to it."""
+    def members(self) -> KeyedTable:
+        """Every post once, with the words that tie it to its story, or with a null story."""
         schema = "post_id bigint, story_id bigint, probability double, own_terms array<string>"
-        return self.output_log("members", schema)
+        return self.output_table("members", schema, ["post_id"])
 
     @cached_property
     def reports(self) -> BatchLog:
@@ -48,58 +48,88 @@ class StoriesJob(StreamJob):
         return self.output_log("reports", schema)
 
     @cached_property
-    def _model(self) -> KeyedTable:
-        schema = f"{topics.MODEL_SCHEMA}, as_of_second bigint, next_id bigint"
-        return KeyedTable(self.spark, self.state_path("model"), schema, [])
+    def _weights(self) -> KeyedTable:
+        return self.state_table("weights", topics.WEIGHTS, ["topic_id", "term"])
+
+    @cached_property
+    def _term_counts(self) -> KeyedTable:
+        return self.state_table("terms", "lang string, term string, cnt bigint", ["lang", "term"])
 
     @cached_property
     def _word_counts(self) -> KeyedTable:
         schema = "story_id bigint, word string, cnt bigint"
-        return KeyedTable(self.spark, self.state_path("word_counts"), schema, ["story_id", "word"])
+        return self.state_table("word_counts", schema, ["story_id", "word"])
+
+    @cached_property
+    def _progress(self) -> BatchLog:
+        return BatchLog(self.spark, self.state_path("progress"), "second bigint, next_id bigint")
 
     def plan(self, posts: DataFrame) -> dict[str, DataFrame]:
         return {"posts": posts.select("post_id", "received_at", "lang", "text")}
 
     def publish(self, batch_id: int, posts: DataFrame) -> None:
-        with cached(topics.post_terms(posts)) as described:
-            model = self._update_model(described, batch_id)
-            assigned = topics.assign(described, model).withColumnRenamed("topic_id", "story_id")
-            members = self.members.write(assigned.where(F.size("own_terms") > 0), batch_id)
-
+        with scratch_tables():
+            firsts = materialize(topics.post_terms(first_deliveries(posts, "lang", "text")))
+            known = self.members.read(before=batch_id, matching=firsts)
+            assigned, story_ids = self._assign(firsts.join(known, "post_id", "left_anti"), batch_id)
+            story_id = F.nullif("topic_id", F.lit(topics.EVERYDAY_TALK))
+            members = assigned.withColumn("story_id", story_id)
+            self.members.upsert(members, batch_id)
+            self._report_stories(members.where(F.col("story_id").isNotNull()), story_ids, batch_id)
+
+    def _assign(self, posts: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
+        """Assign new posts and learn from them. Also gives the ids of the running stories."""
+        then, next_id = self._progress.previous_row(batch_id) or (None, 1)
+        now = posts.agg(F.greatest(F.unix_seconds(F.max("received_at")), F.lit(then))).first()[0]
+        memory = 1.0 if then is None else 0.5 ** ((now - then) / self.half_life_seconds)
+
+        examples = materialize(topics.examples_of(posts))
+        counts = self._term_counts.changes(
+            materialize(topics.term_counts(examples)), batch_id, add_count
+        )
+        counts = materialize(counts.drop("previous", "arrival"))
+        self._term_counts.upsert(counts, batch_id)
+        everyday = materialize(topics.everyday_shares(counts))
+
+        known = self._weights.read(before=batch_id)
+        places = self.max_stories - len(_story_sizes(known))
+        seeds = topics.seed(examples, everyday, places, known, next_id)
+        assigned = materialize(topics.assign(posts, everyday, known.unionByName(seeds)))
+        weights = materialize(
+            topics.recount(assigned.select("topic_id", "lang", "terms").distinct(), everyday)
+            .unionByName(known.withColumn("weight", F.col("weight") * memory))
+            .groupBy("topic_id", "term")
+            .agg(F.sum("weight").alias("weight"))
+            .where(F.col("weight") > _FADED)
+        )
+        sizes = _story_sizes(weights)
+        least = _MIN_STORY_SHARE * sum(sizes.values())
+        story_ids = [story_id for story_id, size in sizes.items() if size >= least]
+        weights = weights.where(F.col("topic_id").isin(story_ids))
+        self._weights.replace(weights, batch_id)
+        self._progress.write_row(batch_id, second=now, next_id=max([next_id - 1, *sizes]) + 1)
+        return assigned, story_ids
+
+    def _report_stories(self, members: DataFrame, story_ids: list[int], batch_id: int) -> None:
+        """Counts only grow, so a story's leading words are its previous ones or just changed."""
         words = members.withColumn("word", F.explode(F.array_append("own_terms", EVERY_POST)))
-        counts = words.groupBy("story_id", "word").agg(F.count("*").alias("cnt"))
-        self._word_counts.upsert(self._word_counts.changes(counts, batch_id, _add_count), batch_id)
-
-        totals = self._word_counts.read().where(F.col("story_id").isin(model.topic_ids.tolist()))
+        counts = materialize(words.groupBy("story_id", "word").agg(F.count("*").alias("cnt")))
+        changed = materialize(self._word_counts.changes(counts, batch_id, add_count))
+        self._word_counts.upsert(changed, batch_id)
+
+        entries = F.stack(F.lit(2), "word", "cnt", F.lit(EVERY_POST), "post_count")
+        totals = (
+            changed.select("story_id", "word", "cnt")
+            .union(self.reports.previous(batch_id).select("story_id", entries))
+            .where(F.col("story_id").isin(story_ids))
+            .groupBy("story_id", "word")
+            .agg(F.max("cnt").alias("cnt"))
+        )
         is_size = F.col("word") == EVERY_POST
         sizes = totals.where(is_size).select("story_id", F.col("cnt").alias("post_count"))
         leaders = top_words(totals.where(~is_size), self.size, ["story_id"])
         self.reports.write(leaders.join(sizes, "story_id"), batch_id)
 
-    def _update_model(self, posts: DataFrame, batch_id: int) -> Mixture:
-        stored = self._model.read(before=batch_id)
-        known = topics.from_table(stored)
-        now = posts.agg(F.unix_seconds(F.max("received_at"))).first()[0]
-        then, next_id = stored.select("as_of_second", "next_id").first() or (None, 1)
-        if known is None:
-            model = topics.learn(posts, self.max_stories, _FIRST_PASSES)
-        else:
-            elapsed = 0 if None in (now, then) else max(now - then, 0)
-            model = topics.learn(
-                posts,
-                self.max_stories,
-                _LATER_PASSES,
-                known=topics.without_small_topics(known, _MIN_STORY_SHARE),
-                memory=0.5 ** (elapsed / self.half_life_seconds),
-                first_id=next_id,
-            )
-        progress = {
-            "as_of_second": F.greatest(F.lit(now).cast("bigint"), F.lit(then).cast("bigint")),
-            "next_id": F.lit(int(model.topic_ids.max(initial=next_id - 1)) + 1),
-        }
-        self._model.replace(topics.to_table(self.spark, model).withColumns(progress), batch_id)
-        return model
-
-
-def _add_count(old: Column, new: Column) -> dict[str, Column]:
-    return {"cnt": F.zeroifnull(old["cnt"]) + new["cnt"]}
+
+def _story_sizes(weights: DataFrame) -> dict[int, float]:
+    return dict(weights.groupBy("topic_id").agg(F.sum("weight")).collect())
