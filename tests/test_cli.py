@@ -6,11 +6,12 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.frames import table_rows
+from tests.frames import rows, table_rows
 from tidetally import cli
 from tidetally.plans.catalog import QUERIES
 from tidetally.streaming.catalog import JOBS
 from tidetally.streaming.job import StreamJob
+from tidetally.streaming.landing import TextArchiveJob
 
 FOLDERS = "--output out --checkpoint state"
 
@@ -45,6 +46,7 @@ def run_job(run, job_folders):
         f"words --source= {FOLDERS}",
         f"words --source in {FOLDERS} --top -1",
         f"job unknown --data in {FOLDERS}",
+        f"job word-totals --data in {FOLDERS} --close-after-seconds 60",
         "query unknown --data in",
     ],
 )
@@ -60,7 +62,7 @@ def test_bad_arguments_are_refused_before_spark_starts(arguments, monkeypatch, c
 def test_numbers_from_text_files(run_job, inbox, variant):
     inbox.add_text("1 2\n2 x\n")
     printed = run_job("numbers", "--source", inbox.folder, *variant)
-    assert printed == ["############## Distinct numbers up to date: 2"]
+    assert printed == ["############## Empty RDD", "############## Distinct numbers up to date: 2"]
 
 
 @pytest.mark.parametrize(
@@ -74,7 +76,7 @@ def test_numbers_from_text_files(run_job, inbox, variant):
 def test_words_from_each_format(run_job, inbox, content, options):
     inbox.add_text(content)
     printed = run_job("words", "--source", inbox.folder, "--keywords", "GO,x", "--top", 1, *options)
-    assert printed == ["############## Top 1 words", "go\t2", "############## "]
+    assert printed[1:] == ["############## Top 1 words", "go\t2", "############## "]
 
 
 def test_a_job_is_followed_every_second_until_it_is_interrupted(run, inbox, monkeypatch):
@@ -85,6 +87,25 @@ def test_a_job_is_followed_every_second_until_it_is_interrupted(run, inbox, monk
     assert follow.call_args.kwargs == {"batch_ms": 1000, "restarts": 0}
 
 
+def test_a_job_on_an_empty_folder_reports_its_empty_state(run_job, inbox):
+    assert run_job("words", "--source", inbox.folder) == ["##############  Empty RDD"]
+
+
+def test_windows_can_be_closed(run_job, small_dir, monkeypatch):
+    started = []
+    monkeypatch.setattr(StreamJob, "catch_up", lambda job, *sources: started.append(job))
+    run_job("job", "feed-sessions", "--data", small_dir, "--close-after-seconds", 60)
+    assert [job.close_after_seconds for job in started] == [60]
+
+
+def test_archived_lines_bear_the_time_of_their_file(run_job, spark, inbox, job_folders):
+    inbox.add_text("1 x\r\n\n", "1 2\n")
+    run_job("archive", "--source", inbox.folder)
+    summary = TextArchiveJob(spark, *job_folders).summary()
+    in_seconds = summary.withColumn("arrived_at", summary["arrived_at"].cast("bigint"))
+    assert rows(in_seconds) == [(1, 2, 1, 1, 1), (2, 1, 2, 0, 2)]
+
+
 def test_a_listed_job_runs_on_a_data_folder(run_job, small_dir):
     assert run_job("job", "heavy-words", "--data", small_dir)[0] == "############## Top 5 words"
 

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tidetally.operators.ranking import top_words
 from tidetally.operators.words import word_counts
 from tidetally.plans.catalog import QUERIES
+from tidetally.session import configured
 from tidetally.sources import tables
+from tidetally.storage import workspace
+from tidetally.storage.folders import size_bytes
+from tidetally.storage.keyed_table import add_count
+from tidetally.streaming.folds import Fold, FoldJob
 
 
 @pytest.fixture
@@ -55,3 +61,42 @@ def test_a_word_count_reads_only_the_text(spark, small_dir, plan_of):
 def test_a_ranking_by_group_is_cut_before_its_shuffle(spark, small_dir, plan_of):
     counts = word_counts(tables.read_table(spark, small_dir, "posts"), ["lang"])
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_words(counts, keys=["lang"])))
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("batch_input_counts", "feed_lines"),
+        ("running_top_words", "posts"),
+        ("document_word_ranking", "documents"),
+    ],
+)
+def test_the_large_table_is_scanned_once(spark, small_dir, plan_of, monkeypatch, name, table):
+    steps, save = [], workspace.save
+    monkeypatch.setattr(workspace, "save", lambda rows, to: steps.append(rows) or save(rows, to))
+    steps.append(QUERIES[name](spark, small_dir))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert sum(plan_of(step).count(f"/{table}.parquet") for step in steps) == 1
+
+
+def scanned_rows(result):
+    """Run a query, and count the rows that its file scans decoded."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    files = (scan for scan in scans if "parquet" in scan.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+def test_a_batch_of_one_key_reads_and_writes_little_of_a_large_state(spark, job_folders):
+    fold = Fold(["id"], "id bigint, cnt bigint", lambda counts: counts, add_count)
+    job = FoldJob(spark, *job_folders, fold=fold)
+    all_keys = spark.range(400_000).selectExpr("id", "1L AS cnt")
+    one_key = all_keys.where("id = 7")
+    job.publish(0, all_keys)
+    job.publish(1, one_key)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert 0 < scanned_rows(job.state.changes(one_key, 1, add_count)) < 20_000
+    assert job.state.read(matching=one_key).collect() == [(7, 2)]
+    first, second = sorted(Path(job.state.path).iterdir())
+    assert size_bytes(spark, str(second)) < size_bytes(spark, str(first)) / 100

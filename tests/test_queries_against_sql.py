@@ -35,7 +35,7 @@ SETTINGS = {
 @pytest.fixture(scope="module")
 def crash_after_second_batch():
     """Fail each job once between publishing a batch and committing it, then start it anew."""
-    deliver, catch_up = StreamJob._deliver, StreamJob.catch_up
+    deliver = StreamJob._deliver
     crashed = set()
 
     def deliver_then_crash(job, batch, batch_id, columns):
@@ -44,17 +44,21 @@ def crash_after_second_batch():
             crashed.add(job.checkpoint)
             raise OSError("crash made up for the test")
 
-    def catch_up_again(job, *sources):
-        try:
-            return catch_up(job, *sources)
-        except StreamingQueryException as failure:
-            if "made up for the test" not in str(failure):
-                raise
-            return catch_up(dataclasses.replace(job), *sources)
+    def restarting(run):
+        def run_again(job, *arguments):
+            try:
+                return run(job, *arguments)
+            except StreamingQueryException as failure:
+                if "made up for the test" not in str(failure):
+                    raise
+                return run(dataclasses.replace(job), *arguments)
+
+        return run_again
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StreamJob, "_deliver", deliver_then_crash)
-        patch.setattr(StreamJob, "catch_up", catch_up_again)
+        patch.setattr(StreamJob, "catch_up", restarting(StreamJob.catch_up))
+        patch.setattr(StreamJob, "play", restarting(StreamJob.play))
         yield
 
 

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tests.awkward_tables import at
 from tests.comparing import assert_matches_sql
 from tests.frames import frame, rows
 from tidetally.plans import numbers, numbers_sql
+from tidetally.sources.replay import replay_hourly
 from tidetally.sources.streams import counter_values
 from tidetally.storage.workspace import materialize
+from tidetally.streaming.bursts import TrackBurstsJob
 from tidetally.streaming.dedupe import thin_copies
 from tidetally.streaming.feed_health import DeliveryMatchJob, RejectAlertsJob, SessionsJob
-from tidetally.streaming.folds import Fold, FoldJob, fold_in_python, newest_values
+from tidetally.streaming.folds import Fold, FoldJob, newest_values, plain_fold, word_streaks
 from tidetally.streaming.job import FolderMismatchError
 from tidetally.streaming.landing import PayloadDecodeJob, TrackRoutingJob
 from tidetally.streaming.numbers import DistinctCountJob, NewNumbersJob, SortedNumbersJob
 from tidetally.streaming.recent_words import DecayedScoresJob, ExpiringCountsJob, SlidingCountsJob
+from tidetally.streaming.strict_runs import StrictRunsJob
 from tidetally.streaming.top_words import PayloadTopWordsJob, TopWordsJob
-from tidetally.streaming.word_totals import BackfilledTotalsJob, WordSnapshotsJob
+from tidetally.streaming.word_totals import BackfilledTotalsJob, StandingTotalsJob, WordSnapshotsJob
 
+NO_NUMBERS = "############## Empty RDD"
 COUNT = "############## Distinct numbers up to date: "
 SET = "############## Numbers up to date: "
 
@@ -43,17 +47,47 @@ def test_the_number_job_reports_every_batch_and_resumes(spark, inbox, job_folder
     SortedNumbersJob(spark, *job_folders, printed.append).catch_up(lines)
     job = SortedNumbersJob(spark, *job_folders, printed.append).catch_up(inbox.add_text("10 11\n"))
 
-    assert printed == [
-        "############## Empty RDD",
-        *[COUNT + "3", SET + "[0, 1, 2]"] * 2,
-        *[COUNT + "5", SET + "[-1, 0, 1, 2, 10]"],
-        *[COUNT + "6", SET + "[-1, 0, 1, 2, 10, 11]"],
-    ]
+    sizes = [3, 3, 5, 5, 6]
+    reported = [[f"{COUNT}{size}", f"{SET}{size} in {job.pages.path}"] for size in sizes]
+    assert printed == [NO_NUMBERS] * 2 + sum(reported, [])
+    assert rows(job.sorted_set(before=3)) == list(enumerate([0, 1, 2], 1))
+    assert rows(job.sorted_set()) == list(enumerate([-1, 0, 1, 2, 10, 11], 1))
+    assert sorted(int(commit[:12]) for commit in os.listdir(job.pages.path)) == [1, 3, 4]
     assert rows(job.rejects.read().select("batch_id", "token")) == [(0, "abc"), (3, "1.5")]
-    assert rows(job.numbers.read()) == [(-1, 3), (0, 1), (1, 1), (2, 1), (10, 3), (11, 4)]
     assert rows(job.totals()) == [(10, 10, 2, 6)]
 
 
+def test_the_number_job_reads_a_line_once_and_reports_a_large_set_like_a_small_one(
+    spark, inbox, job_folders
+):
+    printed = []
+    job = SortedNumbersJob(spark, *job_folders, printed.append)
+    query = job.start(inbox.add_text("x\n" * 5000 + "\n".join(map(str, range(20_000)))), batch_ms=1)
+    query.processAllAvailable()
+    query.stop()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 25_000
+    assert printed == [NO_NUMBERS, f"{COUNT}20000", f"{SET}20000 in {job.pages.path}"]
+    assert job.rejects.read().count() == 5000
+
+
+def test_a_bad_second_adds_nothing_even_if_a_batch_ends_within_it(spark, inbox, job_folders):
+    batches = [
+        [line(1, 0, "1 2"), line(2, 1.1, "2 3"), line(9, 1, "7") | {"conn_id": 2}],
+        [line(3, 1.2, "4")],
+        [line(5, 1.3, "5 x y"), line(4, 1.4, "z"), line(10, 2, "8") | {"conn_id": 2}],
+        [line(6, 3, "6")],
+    ]
+    job = StrictRunsJob(spark, *job_folders).catch_up(inbox.add_rows("feed_lines", *batches))
+    outcomes = [(1, True, 1, 5, "x", 2), (2, False, None, None, None, 2)]
+    assert rows(job.outcomes()) == rows(job.reports.read_batch(2)) == outcomes
+    assert rows(job.reports.read_batch(3)) == []
+
+
+def test_a_number_is_appended_by_the_batch_that_first_brings_it(spark, inbox, job_folders):
+    job = NewNumbersJob(spark, *job_folders).catch_up(inbox.add_text("0 2", "+2 -1 1", "1"))
+    assert rows(job.numbers.read()) == [(-1, 1), (0, 0), (1, 1), (2, 0)]
+
+
 def test_first_seen_numbers_survive_a_stop(spark, awkward_dir):
     result = numbers.stream_distinct_resume(spark, awkward_dir)
     assert rows(result.select("batch_id").distinct()) == [(0,), (1,)]
@@ -77,7 +111,7 @@ def test_a_strict_job_fails_before_it_reports_a_bad_batch(spark, inbox, job_fold
     job = DistinctCountJob(spark, *job_folders, printed.append, strict=True)
     with pytest.raises(StreamingQueryException, match="'1e3'"):
         job.catch_up(inbox.add_text("1 2", "3 1e3"))
-    assert printed == [COUNT + "2"]
+    assert printed == [NO_NUMBERS, COUNT + "2"]
 
 
 def test_a_followed_job_restarts_after_a_failure(spark, inbox, job_folders):
@@ -85,12 +119,13 @@ def test_a_followed_job_restarts_after_a_failure(spark, inbox, job_folders):
 
     def failing_console(text):
         printed.append(text)
-        raise OSError("console failure made up for the test")
+        if len(printed) % 2 == 0:
+            raise OSError("console failure made up for the test")
 
     job = DistinctCountJob(spark, *job_folders, failing_console)
     with pytest.raises(StreamingQueryException):
         job.follow(inbox.add_text("1 2"), batch_ms=10, restarts=1, pause_seconds=0)
-    assert printed == [COUNT + "2"] * 2
+    assert printed == [NO_NUMBERS] + [COUNT + "2"] * 3
 
 
 def test_a_job_leaves_the_session_as_it_found_it(spark, inbox, job_folders):
@@ -105,7 +140,7 @@ def test_a_leader_stays_ranked_through_batches_that_lack_it(spark, inbox, job_fo
     posts = inbox.add_rows("posts", *([post(text)] for text in texts))
     TopWordsJob(spark, *job_folders, printed.append, keywords=["go"], size=2).catch_up(posts)
     rankings = ["red\t3\ngo\t1", "red\t3\nblue\t2", "red\t3\nblue\t2", "blue\t4\nred\t3"]
-    assert printed == ["##############  Empty RDD"] + [
+    assert printed == ["##############  Empty RDD"] * 2 + [
         f"############## Top 2 words\n{ranking}\n############## " for ranking in rankings
     ]
 
@@ -126,6 +161,47 @@ def test_a_custom_sink_gets_the_whole_state_across_restarts(spark, inbox, job_fo
     assert seen == {0: [("a", 1), ("b", 1)], 1: [("a", 1), ("b", 2)]}
 
 
+def test_a_replay_is_one_query_with_a_batch_for_each_hour(spark, job_folders):
+    printed, posts = [], [(at(hour * 3600), "a") for hour in (9, 0, 0, 2)]
+    replay = replay_hourly(frame(spark, "received_at timestamp, text string", posts))
+    TopWordsJob(spark, *job_folders, printed.append).play(replay)
+    assert [text.splitlines()[1:2] for text in printed] == [[], ["a\t2"], ["a\t3"], ["a\t4"]]
+
+
+def test_words_of_deleted_and_replaced_posts_are_taken_back(spark, inbox, job_folders):
+    batches = [
+        ['{"id":1,"text":"a a a"}', '{"id":2,"text":"b b"}', '{"delete":{"id":4}}'],
+        ['{"id":3,"text":"c"}', '{"id":4,"text":"d d d d"}', '{"delete":{"id":1}}'],
+        ['{"id":3,"text":"e e e"}'],
+    ]
+    raw = (
+        [dict(payload_id=number, received_at=at(number), payload=payload) for payload in batch]
+        for number, batch in enumerate(batches)
+    )
+    job = StandingTotalsJob(spark, *job_folders, size=1)
+    job.catch_up(inbox.add_rows("post_payloads", *raw))
+    assert rows(job.reports.read().select("batch_id", "word")) == [(0, "a"), (1, "b"), (2, "e")]
+    assert rows(job.totals.read()) == [("b", 2), ("e", 3)]
+
+
+def test_late_posts_raise_extend_and_withdraw_bursts(spark, inbox, job_folders):
+    def posts(minute, count, text="go"):
+        return [post(text, 60 * minute, post_id=post_id) for post_id in range(count)]
+
+    batches = [posts(10, 6) * 2, posts(0, 1, "other"), posts(11, 9), posts(5, 20)]
+    tracks = frame(spark, "track_id bigint, keywords string", [(1, "go")])
+    job = TrackBurstsJob(spark, *job_folders, tracks=tracks)
+    job.catch_up(inbox.add_rows("posts", *batches))
+    minutes = [F.unix_seconds(name) / 60 for name in ("first_minute", "last_minute")]
+    alerts = (job.bursts.read(before=batch_id) for batch_id in (1, 2, 3, 4))
+    assert [rows(bursts.select(*minutes, "volume", "peak_volume")) for bursts in alerts] == [
+        [],
+        [(10, 10, 6, 6)],
+        [(10, 11, 15, 9)],
+        [(11, 11, 9, 9)],
+    ]
+
+
 def test_archive_totals_enter_the_state_once(spark, inbox, job_folders):
     archive = frame(spark, "text string", [("old both both",)])
     for text in ("both new", "new"):
@@ -143,6 +219,7 @@ def test_late_posts_are_set_aside(spark, inbox, job_folders):
 
 def test_idle_words_leave_the_state(spark, inbox, job_folders):
     batches = [[post("kept gone")], [], [post("kept", 600)], [post(None, 601)]]
+    batches.append([post("late")])
     job = ExpiringCountsJob(spark, *job_folders).catch_up(inbox.add_rows("posts", *batches))
     assert rows(job.state.read(before=3).select("word", "cnt")) == [("gone", 1), ("kept", 2)]
     assert rows(job.state.read().select("word", "cnt")) == [("kept", 2)]
@@ -245,18 +322,24 @@ def test_a_fold_sees_batches_in_order_and_keeps_silent_keys(spark, inbox, job_fo
     assert rows(job.changes.latest()) == [(None, "1>3>2")]
 
 
-def test_a_python_fold_starts_without_state_and_carries_it_on(spark, inbox, job_folders):
-    def longest(values, state):
-        return (max([*values["text"], *(state or ())], key=len),)
+def test_a_plain_function_starts_without_state_and_gets_sorted_values(spark, inbox, job_folders):
+    def extend(values, state):
+        return {"trail": (state["trail"] if state else "^") + "".join(v["text"] for v in values)}
+
+    def combine(posts):
+        return posts.select("lang", "text").distinct()
+
+    fold = plain_fold(["lang"], "lang string, trail string", combine, extend)
+    batches = [[post(text, lang="pl") for text in "cbc"], [post("a", lang="pl"), post("z")]]
+    job = FoldJob(spark, *job_folders, fold=fold).catch_up(inbox.add_rows("posts", *batches))
+    assert dict(job.state.read().collect()) == {"pl": "^bca", None: "^z"}
+
 
-    states, schema = {}, StructType.fromDDL("text string")
-    batches = [[post("abc", lang="pl")], [post("z", lang="pl"), post("z", lang="en")]]
-    posts = inbox.add_rows("posts", *batches).select("lang", "text")
-    folded = fold_in_python(posts, ["lang"], schema, longest)
-    writer = folded.writeStream.outputMode("update").option("checkpointLocation", job_folders[1])
-    writer.foreachBatch(lambda batch, _: states.update(batch.collect()))
-    writer.trigger(availableNow=True).start().awaitTermination()
-    assert states == {"pl": "abc", "en": "z"}
+def test_streaks_go_on_when_a_batch_ends_within_a_minute(spark, inbox, job_folders):
+    batches = [[post("a", 0), post("a", 60)], [post("a a", 119), post("a", 180), post("a", 240)]]
+    job = FoldJob(spark, *job_folders, fold=word_streaks())
+    job.catch_up(inbox.add_rows("posts", *batches))
+    assert [row[:6] for row in rows(job.state.read())] == [("a", 6, 3, 2, 2, 0)]
 
 
 def test_the_counter_source_fills_a_buffer_on_a_timer(spark, job_folders):

@@ -20,6 +20,7 @@ from tidetally.sources import streams
 from tidetally.sources.tables import SCHEMAS
 from tidetally.streaming.catalog import JOBS
 from tidetally.streaming.job import FolderMismatchError, StreamJob
+from tidetally.streaming.landing import TextArchiveJob
 from tidetally.streaming.numbers import DistinctCountJob, EstimatedCountJob, SortedNumbersJob
 from tidetally.streaming.top_words import PayloadTopWordsJob, TopWordsJob
 
@@ -30,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments end it with a usage message and exit status 2."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    if arguments.close_after_seconds is not None and not JOBS[arguments.name].has_windows:
+        parser.error(f"the job {arguments.name} has no windows to close")
     try:
         arguments.command(arguments)
     except FolderMismatchError as mismatch:
@@ -59,9 +62,16 @@ def _rank_words(arguments: argparse.Namespace) -> None:
     _run(job, [_open_source(spark, arguments, table, line_column)], arguments)
 
 
+def _archive_lines(arguments: argparse.Namespace) -> None:
+    spark = build_session("tidetally archive")
+    job = TextArchiveJob(spark, arguments.output, arguments.checkpoint)
+    _run(job, [_open_source(spark, arguments, "feed_lines", "value")], arguments)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     spark, listed = build_session(f"tidetally {arguments.name}"), JOBS[arguments.name]
-    job = listed.build(spark, arguments.data, arguments.output, arguments.checkpoint)
+    options = {"close_after_seconds": arguments.close_after_seconds} if listed.has_windows else {}
+    job = listed.build(spark, arguments.data, arguments.output, arguments.checkpoint, **options)
     _run(job, listed.sources(spark, arguments.data), arguments)
 
 
@@ -109,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tidetally", description="Running counts and rankings over streams of lines and posts."
     )
+    parser.set_defaults(close_after_seconds=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     numbers = commands.add_parser("numbers", help="count the different integers in text lines")
@@ -128,11 +139,18 @@ def _parser() -> argparse.ArgumentParser:
     words.add_argument("--top", type=_at_least(1), default=TOP_SIZE, help="words per report")
     words.add_argument("--raw", action="store_true", help="the source has undecoded JSON messages")
 
+    archive = commands.add_parser("archive", help="store text lines with their time of arrival")
+    archive.set_defaults(command=_archive_lines)
+    _add_source_arguments(archive, default_format="text")
+    _add_job_arguments(archive)
+
     job = commands.add_parser("job", help="run another streaming job on a data folder")
     job.set_defaults(command=_run_job)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--data", required=True, type=_folder, help="the folder with the tables")
     _add_job_arguments(job)
+    closing = "drop a window from the state, and ignore its late rows, this long after its end"
+    job.add_argument("--close-after-seconds", type=_at_least(0), help=closing)
 
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.set_defaults(command=_run_query)

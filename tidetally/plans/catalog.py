@@ -15,14 +15,16 @@ from tidetally.plans import (
     learning,
     numbers,
     payloads,
+    restarts,
     words,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (numbers, feeds, words, keywords, payloads, restarts, conversations, estimates, learning)
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (numbers, feeds, words, keywords, payloads, conversations, estimates, learning)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidetally.operators import history, tracks, word_profiles
 from tidetally.operators.words import explode_words, with_keywords
 from tidetally.sources.tables import read_table, stream_table
+from tidetally.streaming.bursts import TrackBurstsJob
 from tidetally.streaming.landing import TrackRoutingJob
 from tidetally.streaming.top_words import TopWordsJob
 
@@ -90,3 +91,13 @@ def stream_track_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     job = TrackRoutingJob.in_workspace(spark, tracks=read_table(spark, data_dir, "keyword_tracks"))
     job.catch_up(stream_table(spark, data_dir, "posts"))
     return job.deliveries.read().select("track_id", "post_id")
+
+
+def stream_track_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of minutes in which a subscription's traffic jumped above its recent rate.
+
+    A minute is hot with at least five posts and over three times the mean of the ten before it.
+    `volume` sums the different posts of a burst's minutes, and `peak_volume` is its greatest.
+    """
+    job = TrackBurstsJob.in_workspace(spark, tracks=read_table(spark, data_dir, "keyword_tracks"))
+    return job.catch_up(stream_table(spark, data_dir, "posts")).bursts.read()

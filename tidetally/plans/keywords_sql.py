@@ -33,12 +33,12 @@ held AS (
 _TAKEN_POSTS = f"""
 {_HELD_KEYWORDS},
 taken AS (
-    SELECT track_id, post_id, text
+    SELECT track_id, post_id, received_at, text
     FROM posts
     JOIN (SELECT DISTINCT track_id, text FROM held JOIN listed USING (keyword)) USING (text)
     UNION ALL
     SELECT unnest((SELECT list(track_id) FROM keyword_tracks ANTI JOIN listed USING (track_id))),
-           post_id, text
+           post_id, received_at, text
     FROM posts
 )"""
 
@@ -84,3 +84,24 @@ FROM words WHERE has_keyword GROUP BY word QUALIFY rank <= 5
 """
 
 STREAM_TRACK_ROUTING = f"WITH {_TAKEN_POSTS} SELECT DISTINCT track_id, post_id FROM taken"
+
+STREAM_TRACK_BURSTS = f"""
+WITH {_TAKEN_POSTS},
+volumes AS (
+    SELECT track_id, {floor_time("received_at", 60)} AS minute, count(DISTINCT post_id) AS volume
+    FROM taken GROUP BY ALL
+),
+hot AS (
+    SELECT *, minute - to_minutes(row_number() OVER (PARTITION BY track_id ORDER BY minute)) AS run
+    FROM volumes AS own
+    WHERE volume >= 5
+      AND minute >= (SELECT min({floor_time("received_at", 60)}) FROM posts) + to_minutes(10)
+      AND 10 * volume > 3 * (
+          SELECT coalesce(sum(volume), 0) FROM volumes
+          WHERE track_id = own.track_id
+            AND minute >= own.minute - to_minutes(10) AND minute < own.minute)
+)
+SELECT track_id, min(minute) AS first_minute, max(minute) AS last_minute,
+       sum(volume)::BIGINT AS volume, max(volume) AS peak_volume
+FROM hot GROUP BY track_id, run
+"""

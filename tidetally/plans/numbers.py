@@ -10,6 +10,7 @@ from tidetally.sources.replay import replay_in_halves, scheduled_loads
 from tidetally.sources.tables import read_table, stream_table
 from tidetally.storage.workspace import materialize, save, work_folder
 from tidetally.streaming.numbers import DistinctCountJob, NewNumbersJob, SortedNumbersJob
+from tidetally.streaming.strict_runs import StrictRunsJob
 
 
 def parsed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,16 @@ def distinct_numbers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.number_reports(sets, ["feed_id"])
 
 
+def distinct_numbers_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed's sorted set as text, in parts, for feeds that are too large for one line.
+
+    Part `part_no` has the `size` integers from 65,536 times that number on, `listed` in ascending
+    order. A feed that sent no number has no part.
+    """
+    sets = numbers.number_sets(read_table(spark, data_dir, "feed_lines"), ["feed_id"])
+    return reports.set_parts(sets, ["feed_id"]).where("size > 0")
+
+
 def running_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct count that the number job reports after each one-second batch.
 
@@ -131,7 +142,7 @@ def stream_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sorted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ascending set of integers that the number job last published."""
     job = SortedNumbersJob.in_workspace(spark).catch_up(stream_table(spark, data_dir, "feed_lines"))
-    return job.sorted_set.read()
+    return job.sorted_set()
 
 
 def stream_distinct_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +154,12 @@ def stream_distinct_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     for lines in replay_in_halves(read_table(spark, data_dir, "feed_lines")):
         job.catch_up(lines)
     return job.numbers.read()
+
+
+def stream_strict_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connection's last published distinct count, and the bad token that ended it, if any.
+
+    Nothing from the second of that token on counts, and other connections go on.
+    """
+    lines = read_table(spark, data_dir, "feed_lines").drop("feed_id")
+    return StrictRunsJob.in_workspace(spark).play(replay_in_halves(lines)).outcomes()

@@ -46,6 +46,13 @@ LEFT JOIN (SELECT DISTINCT feed_id, n FROM numbers) USING (feed_id)
 GROUP BY feed_id
 """
 
+DISTINCT_NUMBERS_PARTS = f"""
+WITH {TOKENS}
+SELECT feed_id, n >> 16 AS part_no, count(*) AS size,
+       string_agg(n::VARCHAR, ', ' ORDER BY n) AS listed
+FROM (SELECT DISTINCT feed_id, n FROM numbers) GROUP BY feed_id, part_no
+"""
+
 RUNNING_DISTINCT_COUNT = f"""
 WITH {TOKENS},
 earliest AS (SELECT n, min({BATCH_ID}) AS batch_id FROM numbers GROUP BY n)
@@ -114,3 +121,20 @@ FROM (SELECT DISTINCT * FROM numbers) GROUP BY n
 STREAM_DISTINCT_COUNT = f"WITH {TOKENS} SELECT count(DISTINCT n) AS distinct_count FROM numbers"
 
 STREAM_SORTED_NUMBERS = SORTED_DISTINCT_NUMBERS
+
+STREAM_STRICT_DISTINCT_COUNT = f"""
+WITH {TOKENS},
+bad AS (
+    SELECT conn_id, {BATCH_ID} AS bad_interval, line_id AS bad_line_id, token AS bad_token
+    FROM tokens WHERE n IS NULL
+    QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY received_at, line_id, pos) = 1
+),
+counts AS (
+    SELECT conn_id, count(DISTINCT n) AS size FROM numbers LEFT JOIN bad USING (conn_id)
+    WHERE bad_interval IS NULL OR {BATCH_ID} < bad_interval GROUP BY conn_id
+)
+SELECT conn_id, bad_token IS NOT NULL AS failed, bad_interval, bad_line_id, bad_token,
+       coalesce(size, 0) AS published_count
+FROM (SELECT DISTINCT conn_id FROM feed_lines)
+LEFT JOIN bad USING (conn_id) LEFT JOIN counts USING (conn_id)
+"""

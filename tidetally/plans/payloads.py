@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidetally.plans.keywords import KEYWORDS
 from tidetally.registries import PostStore
-from tidetally.sources.replay import scheduled_loads
+from tidetally.sources.replay import replay_in_halves, scheduled_loads
 from tidetally.sources.tables import read_table, stream_table
 from tidetally.storage.workspace import work_folder
 from tidetally.streaming.landing import PayloadDecodeJob
 from tidetally.streaming.top_words import PayloadTopWordsJob
+from tidetally.streaming.word_totals import StandingTotalsJob
 
 
 def post_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +49,12 @@ def stream_payload_top_words(
     """
     job = PayloadTopWordsJob.in_workspace(spark, keywords=keywords, size=10)
     return job.catch_up(stream_table(spark, data_dir, "post_payloads")).reports.latest()
+
+
+def stream_retracting_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word totals of the posts that still stand, kept current on the raw stream.
+
+    A post's latest version counts, unless any delete notice names it.
+    """
+    raw = replay_in_halves(read_table(spark, data_dir, "post_payloads"))
+    return StandingTotalsJob.in_workspace(spark).play(raw).totals.read()

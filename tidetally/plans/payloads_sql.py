@@ -55,3 +55,8 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, word) AS rank, word, count(*)
 FROM (SELECT unnest({WORD_LIST}) AS word FROM messages WHERE kind = 'post' AND {HAS_KEYWORD})
 GROUP BY word QUALIFY rank <= 10
 """
+
+STREAM_RETRACTING_WORD_TOTALS = f"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest({WORD_LIST}) AS word FROM ({POST_STORE_MERGE})) GROUP BY word
+"""

@@ -7,12 +7,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetally.functions.clock import HOUR, MINUTE
+from tidetally.functions.clock import HOUR, MINUTE, period_start
 from tidetally.operators import history, ranking, reports, trends, word_profiles
 from tidetally.operators.words import numbered_words, word_counts
 from tidetally.sources.replay import replay_hourly, replay_in_halves
 from tidetally.sources.tables import read_table, stream_table
 from tidetally.storage.workspace import materialize
+from tidetally.streaming.folds import FoldJob, word_streaks
 from tidetally.streaming.recent_words import DecayedScoresJob, ExpiringCountsJob, SlidingCountsJob
 from tidetally.streaming.top_words import TopWordsJob
 from tidetally.streaming.word_totals import (
@@ -165,8 +166,7 @@ def word_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     `batch_id` is the hour, counted from the epoch.
     """
     job = WordSnapshotsJob.in_workspace(spark, period_seconds=HOUR)
-    for posts in replay_hourly(_timed_texts(spark, data_dir)):
-        job.catch_up(posts)
+    job.play(replay_hourly(_timed_texts(spark, data_dir)))
     return job.snapshots.read().select("batch_id", "word", "cnt")
 
 
@@ -186,8 +186,7 @@ def stream_expiring_word_counts(spark: SparkSession, data_dir: str) -> DataFrame
     A word that returns starts from zero; `first_seen` and `last_seen` span its present count.
     """
     job = ExpiringCountsJob.in_workspace(spark)
-    for posts in replay_hourly(_timed_texts(spark, data_dir)):
-        job.catch_up(posts)
+    job.play(replay_hourly(_timed_texts(spark, data_dir)))
     return job.state.read()
 
 
@@ -200,5 +199,16 @@ def stream_decayed_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return DecayedScoresJob.in_workspace(spark).catch_up(posts).scores()
 
 
+def stream_word_streak_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's streaks of consecutive minutes, which tell lasting words from short flares.
+
+    `peak_cnt` is its most occurrences in a minute. Of equally long streaks the earliest is given.
+    """
+    job = FoldJob.in_workspace(spark, fold=word_streaks())
+    job.play(replay_in_halves(_timed_texts(spark, data_dir)))
+    start = period_start(F.col("longest_start"), MINUTE).alias("longest_start")
+    return job.state.read().select("word", "cnt", "peak_cnt", "streaks", "longest_streak", start)
+
+
 def _timed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts").select("received_at", "text")

@@ -159,3 +159,20 @@ SELECT word, sum(pow(0.5, ({_LATEST_US} - epoch_us(received_at)) / 600000000)) A
        count(*) AS cnt
 FROM words GROUP BY word
 """
+
+STREAM_WORD_STREAK_FOLD = f"""
+WITH {WORDS},
+minutes AS (
+    SELECT word, {floor_time("received_at", 60)} AS minute, count(*) AS cnt FROM words GROUP BY ALL
+),
+streaks AS (
+    SELECT word, min(minute) AS start, count(*) AS length, sum(cnt) AS total, max(cnt) AS peak
+    FROM (SELECT *,
+                 minute - to_minutes(row_number() OVER (PARTITION BY word ORDER BY minute)) AS run
+          FROM minutes)
+    GROUP BY word, run
+)
+SELECT word, sum(total)::BIGINT AS cnt, max(peak) AS peak_cnt, count(*) AS streaks,
+       max(length) AS longest_streak, first(start ORDER BY length DESC, start) AS longest_start
+FROM streaks GROUP BY word
+"""

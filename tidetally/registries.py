@@ -13,6 +13,11 @@ from tidetally.storage.folders import child
 from tidetally.storage.keyed_table import KeyedTable
 from tidetally.storage.workspace import cached
 
+POST_VERSIONS = (
+    "post_id bigint, deleted boolean,"
+    " post struct<received_at timestamp, payload_id bigint, text string, reposts bigint>"
+)
+
 
 class NumberRegistry:
     """Every integer ever received, with when it first and last came and how often.
@@ -67,28 +72,13 @@ class PostStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = (
-            "post_id bigint, deleted boolean,"
-            " post struct<received_at timestamp, payload_id bigint, text string, reposts bigint>"
-        )
-        self._posts = KeyedTable(spark, path, schema, ["post_id"])
+        self._posts = KeyedTable(spark, path, POST_VERSIONS, ["post_id"])
 
     def merge(self, raw: DataFrame) -> None:
         """Insert a load's new posts, update the resent ones and apply its delete notices."""
         version = self._posts.next_version()
-        kind = F.col("kind")
-        post = F.struct("received_at", "payload_id", "text", "reposts")
-        news = (
-            payloads.decode(raw)
-            .where(kind.isin(payloads.POST, payloads.DELETE))
-            .groupBy("post_id")
-            .agg(
-                F.bool_or(kind == payloads.DELETE).alias("deleted"),
-                F.max(F.when(kind == payloads.POST, post)).alias("post"),
-            )
-        )
-        with cached(news):
-            self._posts.upsert(self._posts.changes(news, version, _apply_news), version)
+        with cached(post_news(raw)) as news:
+            self._posts.upsert(self._posts.changes(news, version, apply_news), version)
 
     def read(self) -> DataFrame:
         """One row per post that no notice has deleted."""
@@ -96,6 +86,27 @@ class PostStore:
         return current.select("post_id", "post.text", "post.reposts", "post.received_at")
 
 
+def post_news(raw: DataFrame) -> DataFrame:
+    """Raw payloads as `POST_VERSIONS`: each post's latest version, and whether it was deleted."""
+    kind = F.col("kind")
+    post = F.struct("received_at", "payload_id", "text", "reposts")
+    return (
+        payloads.decode(raw)
+        .where(kind.isin(payloads.POST, payloads.DELETE))
+        .groupBy("post_id")
+        .agg(
+            F.bool_or(kind == payloads.DELETE).alias("deleted"),
+            F.max(F.when(kind == payloads.POST, post)).alias("post"),
+        )
+    )
+
+
+def apply_news(old: Column, new: Column) -> dict[str, Column]:
+    """The step that keeps the later version of a post, or none once it has been deleted."""
+    deleted = new["deleted"] | old["deleted"].eqNullSafe(True)
+    return {"deleted": deleted, "post": F.when(~deleted, F.greatest(old["post"], new["post"]))}
+
+
 def _hours_in(rows: DataFrame) -> set[int]:
     return set(rows.agg(F.collect_set("hour")).first()[0])
 
@@ -106,8 +117,3 @@ def _add_sightings(old: Column, new: Column) -> dict[str, Column]:
         "last_seen": F.greatest(old["last_seen"], new["last_seen"]),
         "occurrences": F.zeroifnull(old["occurrences"]) + new["occurrences"],
     }
-
-
-def _apply_news(old: Column, new: Column) -> dict[str, Column]:
-    deleted = new["deleted"] | old["deleted"].eqNullSafe(True)
-    return {"deleted": deleted, "post": F.when(~deleted, F.greatest(old["post"], new["post"]))}

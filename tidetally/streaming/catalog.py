@@ -9,14 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidetally.sources.tables import read_table, stream_table
+from tidetally.streaming.bursts import TrackBurstsJob
 from tidetally.streaming.feed_health import DeliveryMatchJob, RejectAlertsJob, SessionsJob
-from tidetally.streaming.folds import FoldJob, feed_profile, newest_values
-from tidetally.streaming.job import StreamJob
+from tidetally.streaming.folds import FoldJob, feed_profile, newest_values, word_streaks
+from tidetally.streaming.job import StreamJob, WindowedJob
 from tidetally.streaming.landing import LineArchiveJob, PayloadDecodeJob, TrackRoutingJob
 from tidetally.streaming.recent_words import DecayedScoresJob, ExpiringCountsJob, SlidingCountsJob
 from tidetally.streaming.stories import StoriesJob
+from tidetally.streaming.strict_runs import StrictRunsJob
 from tidetally.streaming.top_words import HeavyWordsJob
-from tidetally.streaming.word_totals import DistinctPostTotalsJob, WordSnapshotsJob, WordTotalsJob
+from tidetally.streaming.word_totals import (
+    DistinctPostTotalsJob,
+    StandingTotalsJob,
+    WordSnapshotsJob,
+    WordTotalsJob,
+)
 
 
 @dataclass(frozen=True)
@@ -28,10 +35,17 @@ class ListedJob:
     streams: tuple[str, ...] = ("posts",)
     fixed: tuple[tuple[str, str], ...] = ()
 
-    def build(self, spark: SparkSession, data_dir: str, output: str, checkpoint: str) -> StreamJob:
+    @property
+    def has_windows(self) -> bool:
+        """Whether the job takes `close_after_seconds`."""
+        return isinstance(self.make, type) and issubclass(self.make, WindowedJob)
+
+    def build(
+        self, spark: SparkSession, data_dir: str, output: str, checkpoint: str, **options: object
+    ) -> StreamJob:
         """The job, given each `fixed` table under its argument's name."""
         tables = {argument: read_table(spark, data_dir, table) for argument, table in self.fixed}
-        return self.make(spark, output, checkpoint, **tables)
+        return self.make(spark, output, checkpoint, **tables, **options)
 
     def sources(self, spark: SparkSession, data_dir: str) -> list[DataFrame]:
         """The streams to run it on."""
@@ -53,6 +67,7 @@ JOBS = {
         partial(FoldJob, fold=newest_values(3)),
         ("feed_values",),
     ),
+    "strict-runs": ListedJob("Count each connection up to a bad token.", StrictRunsJob, _LINES),
     "reject-alerts": ListedJob(
         "Alert on feeds and minutes with too many bad tokens.",
         RejectAlertsJob,
@@ -74,6 +89,20 @@ JOBS = {
         TrackRoutingJob,
         fixed=(("tracks", "keyword_tracks"),),
     ),
+    "track-bursts": ListedJob(
+        "Alert when a subscription's traffic jumps above its recent rate.",
+        TrackBurstsJob,
+        fixed=(("tracks", "keyword_tracks"),),
+    ),
+    "standing-totals": ListedJob(
+        "Count words, and take back those of deleted and replaced posts.",
+        StandingTotalsJob,
+        ("post_payloads",),
+    ),
+    "word-streaks": ListedJob(
+        "Follow each word's streaks of consecutive minutes.",
+        lambda *given: FoldJob(*given, fold=word_streaks()),
+    ),
     "word-totals": ListedJob("Keep a table of all word totals.", WordTotalsJob),
     "distinct-post-totals": ListedJob("The same, without redeliveries.", DistinctPostTotalsJob),
     "word-snapshots": ListedJob("Store all word totals after every batch.", WordSnapshotsJob),

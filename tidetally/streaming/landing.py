@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions import clock
-from tidetally.operators import payloads
+from tidetally.operators import history, payloads
+from tidetally.operators.numbers import line_totals, parse_tokens
 from tidetally.operators.spreading import join_lookup
 from tidetally.operators.tracks import list_keywords, match_keywords, track_lists
 from tidetally.sources.tables import SCHEMAS
@@ -49,6 +50,33 @@ class LineArchiveJob(StreamJob):
         self.archive.append_new(lines, batch_id)
 
 
+class TextArchiveJob(StreamJob):
+    """Stores plain `text_lines` with their time of arrival. They have no ids, so repeats stay."""
+
+    output_mode = "append"
+
+    @cached_property
+    def archive(self) -> PartitionedLog:
+        """Every line, in one folder for each `hour` since the epoch."""
+        schema = "received_at timestamp, value string, hour bigint"
+        return PartitionedLog(self.spark, self.output_path("lines"), schema, "hour")
+
+    def summary(self) -> DataFrame:
+        """For each second with arrivals: its lines, numbers and rejects, and the distinct count."""
+        lines = history.in_batches(self.archive.read().select("received_at", "value"))
+        tokens = parse_tokens(lines)
+        known = history.running_distinct_counts(lines, tokens, "n")
+        loads = tokens.groupBy("batch_id").agg(*line_totals()).join(known, "batch_id")
+        arrived_at = F.timestamp_seconds("batch_id").alias("arrived_at")
+        return loads.select(arrived_at, "lines", "numbers", "rejects", "distinct_count")
+
+    def plan(self, lines: DataFrame) -> dict[str, DataFrame]:
+        return {"lines": lines.withColumn("hour", clock.period_of("received_at", clock.HOUR))}
+
+    def publish(self, batch_id: int, lines: DataFrame) -> None:
+        self.archive.write(lines, batch_id)
+
+
 class PayloadDecodeJob(StreamJob):
     """Sorts raw payloads into a table of posts, a table of notices and a quarantine."""
 

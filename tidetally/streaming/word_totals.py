@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,11 +12,15 @@ from pyspark.sql import functions as F
 
 from tidetally.functions import clock
 from tidetally.functions.text import words
+from tidetally.operators import reports
+from tidetally.operators.ranking import TOP_SIZE, top_words
 from tidetally.operators.words import explode_words, word_counts
+from tidetally.registries import POST_VERSIONS, apply_news, post_news
 from tidetally.sources.streams import file_stream
 from tidetally.storage import folders
 from tidetally.storage.batch_log import BatchLog
-from tidetally.storage.keyed_table import KeyedTable
+from tidetally.storage.keyed_table import KeyedTable, add_count
+from tidetally.storage.workspace import cached
 from tidetally.streaming.dedupe import thin_copies
 from tidetally.streaming.job import StreamJob
 
@@ -86,6 +91,56 @@ class BackfilledTotalsJob(WordTotalsJob):
         return self.state_path("archive_totals")
 
 
+@dataclass
+class StandingTotalsJob(StreamJob):
+    """Counts the words of the posts that stand in a raw stream, and reports the first `size`.
+
+    The words of a post that is replaced or deleted are taken back, and a word that falls to zero
+    leaves the table. Deletions are remembered, so it does not matter which comes first.
+    """
+
+    size: int = TOP_SIZE
+    output_mode = "append"
+
+    @cached_property
+    def totals(self) -> KeyedTable:
+        """Each word's occurrences in the standing posts."""
+        return self.output_table("totals", _COUNTS, ["word"])
+
+    @cached_property
+    def reports(self) -> BatchLog:
+        """The ranking after each batch."""
+        return self.output_log("reports", f"rank bigint, {_COUNTS}")
+
+    @cached_property
+    def _posts(self) -> KeyedTable:
+        return self.state_table("posts", POST_VERSIONS, ["post_id"])
+
+    def plan(self, raw: DataFrame) -> dict[str, DataFrame]:
+        return {"raw": raw}
+
+    def publish(self, batch_id: int, raw: DataFrame) -> None:
+        with ExitStack() as stack:
+            news = stack.enter_context(cached(post_news(raw)))
+            posts = stack.enter_context(cached(self._posts.changes(news, batch_id, apply_news)))
+            self._posts.upsert(posts, batch_id)
+            shifts = stack.enter_context(cached(_word_shifts(posts)))
+            changed = stack.enter_context(cached(self.totals.changes(shifts, batch_id, add_count)))
+            self.totals.upsert(changed, batch_id, deleted=F.col("cnt") == 0)
+            leaders = self.reports.write(self._leaders(changed, batch_id), batch_id)
+        self.report(reports.ranking_text(leaders.collect(), self.size))
+
+    def _leaders(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The new ranking. Only if a leader lost can a word that the batch did not touch enter."""
+        previous = self.reports.previous(batch_id).select("word", "cnt")
+        fallen = changed.where(F.col("cnt") < F.col("previous.cnt")).join(previous, "word", "semi")
+        if not fallen.isEmpty():
+            return top_words(self.totals.read(), self.size)
+        standing = changed.where(F.col("cnt") > 0).select("word", "cnt")
+        contenders = top_words(standing, self.size).drop("rank").union(previous)
+        return top_words(contenders.groupBy("word").agg(F.max("cnt").alias("cnt")), self.size)
+
+
 @dataclass
 class WordSnapshotsJob(StreamJob):
     """Hands all the totals to `sink(totals, batch_id)` after every batch.
@@ -117,3 +172,10 @@ class WordSnapshotsJob(StreamJob):
         if number is not None:
             totals = state.where(F.col("word").isNotNull()).select("word", "cnt")
             (self.sink or self.snapshots.write)(totals, number)
+
+
+def _word_shifts(changed_posts: DataFrame) -> DataFrame:
+    """By how much each word's `cnt` moves when posts go from their previous to their new text."""
+    sides = F.stack(F.lit(2), "previous.post.text", F.lit(-1), "post.text", F.lit(1))
+    signed = explode_words(changed_posts.select(sides.alias("text", "sign")))
+    return signed.groupBy("word").agg(F.sum("sign").alias("cnt")).where(F.col("cnt") != 0)
