@@ -10,6 +10,7 @@ from tidetally.operators import conversations, word_profiles
 from tidetally.operators.words import with_keywords
 from tidetally.plans.keywords import KEYWORDS
 from tidetally.sources.tables import read_table
+from tidetally.storage.workspace import tidied
 
 
 def top_tags_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,7 @@ def top_tags_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_profiles.top_tags_by_reach(read_table(spark, data_dir, "posts"))
 
 
+@tidied
 def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate conversations: the sets of hashtags that are connected by appearing together.
 
@@ -28,6 +30,7 @@ def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.hashtag_components(read_table(spark, data_dir, "posts"))
 
 
+@tidied
 def keyword_expansion(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS
 ) -> DataFrame:
@@ -39,6 +42,7 @@ def keyword_expansion(
     return conversations.expand_hashtags(read_table(spark, data_dir, "posts"), starts)
 
 
+@tidied
 def word_centrality(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS
 ) -> DataFrame:
@@ -50,6 +54,7 @@ def word_centrality(
     return conversations.word_centrality(matching, iterations=20)
 
 
+@tidied
 def thread_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thread of replies with its size, its depth and its most frequent word.
 

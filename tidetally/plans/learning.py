@@ -15,7 +15,7 @@ from tidetally.plans.feeds import feed_delivery_audit
 from tidetally.plans.keywords import KEYWORDS
 from tidetally.sources.replay import replay_hourly
 from tidetally.sources.tables import read_table
-from tidetally.storage.workspace import materialize, save, work_folder
+from tidetally.storage.workspace import materialize, save, tidied, work_folder
 from tidetally.streaming.stories import StoriesJob
 
 
@@ -71,6 +71,7 @@ def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score(minutes, baselines)
 
 
+@tidied
 def similar_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten further keywords for each subscription: the words used most like its own.
 
@@ -82,6 +83,7 @@ def similar_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.suggest_keywords(vectors, tracks, posts, 10)
 
 
+@tidied
 def post_topics(
     spark: SparkSession, data_dir: str, max_topics: int = 24, passes: int = 2
 ) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,6 +21,8 @@ _MERGE_SMALL_CACHED_PARTITIONS = {
 }
 _SCRATCH: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
+P = ParamSpec("P")
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, inside the folder that `spark.checkpoint.dir` names."""
@@ -49,6 +52,18 @@ def scratch_tables() -> Iterator[None]:
         yield
 
 
+def tidied(query: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a query of many passes store its result, and remove the tables of its passes."""
+
+    @wraps(query)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with scratch_tables():
+            result = query(*arguments, **options)
+            return save(result, work_folder(result.sparkSession, query.__name__))
+
+    return run
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, and some aggregates of the rows that are taken while they are written."""
     observation = Observation()
