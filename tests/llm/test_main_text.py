@@ -53,7 +53,7 @@ def test_a_wrapper_that_is_named_like_furniture_stays():
         ('<script>"</p><p>no"</script><P title="a>b">yes<!-- <p>no --></P>', "yes"),
         ("<p><b>open<p>next</i></div> 1 < 2<a href='cut", "open\n\nnext 1 < 2"),
         ("<p>See <a href=x>this page</a> for more.", "See this page for more."),
-        ("plain text", "plain text"),
+        ("plain<br>text<br/> <br>and more", "plain text\n\nand more"),
         ("<nav>menu</nav><p><a href=x>only a link</a><script>cut", ""),
         ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
     ],

@@ -103,7 +103,7 @@ class Page:
         self._open: list[tuple[str, TagPath, bool]] = [("body", self.paths[0], False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = 0
+        self._linked = self._line_start = 0
         for text, tag, attributes in _scan(html):
             self._add_text(text)
             if not tag or tag in _IGNORED:
@@ -123,7 +123,7 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self._add_text(" ")
+            self._break_line()
             return
         if self._breaks(tag):
             self._end_block()
@@ -143,6 +143,14 @@ class Page:
         self._open.append((tag, path, unseen))
         self._open_tags[tag] += 1
 
+    def _break_line(self) -> None:
+        """One line break is white space, but one that leaves a line empty ends the block."""
+        line = "".join(self._pieces[self._line_start :])
+        if self._line_start and not line.strip():
+            self._end_block()
+        self._add_text(" ")
+        self._line_start = len(self._pieces)
+
     def _end(self, tag: str) -> None:
         """Close the innermost such element and all in it. A stray end tag closes nothing."""
         remaining = self._open_tags[tag] - 1
@@ -157,7 +165,7 @@ class Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(self._open[-1][1], text, min(self._linked, len(text))))
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._line_start = [], 0, 0
 
     def _path(self, parent: TagPath, tag: str, role: Role, names: frozenset[str]) -> TagPath:
         step = (parent, tag, role, names)
