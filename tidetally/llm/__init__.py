@@ -4,5 +4,8 @@ Nothing else in the library depends on this package. `queries` applies each oper
 folder. Operators that look at one text at a time are column functions, so they work on any column
 of any DataFrame. Those that compare documents take a DataFrame with `doc_id` and `text`.
 
+A column function reads no other column and gives every row one result, so repeated rows get equal
+results and an empty table stays empty.
+
 Positions in texts count code points from 0, and the end of a span is exclusive.
 """

@@ -39,7 +39,8 @@ class BytePairCodec:
     """Column functions for one tokenizer file, of which every Python worker loads one copy.
 
     The file is looked for in `folder`, by default the one that TOKENIZER_DIR names. Texts of any
-    length are encoded whole, without added special tokens, and a null text as an empty one.
+    length are encoded whole, without added special tokens, and a null text as an empty one, which
+    has no ids. Repeated texts are encoded alike, no other column is read, and no rows give no rows.
     """
 
     def __init__(self, spark: SparkSession, file_name: str, folder: str | None = None) -> None:

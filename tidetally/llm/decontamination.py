@@ -55,7 +55,7 @@ def find_passages(
     several items share is credited to the least `item_id`, so the join never multiplies rows.
 
     Null and empty texts match nothing, null ids are carried as they are, rows that are equal in id
-    and text count once, and other columns are ignored.
+    and text count once, and other columns are ignored. If either table is empty there are no rows.
     """
     items = materialize(_item_windows(benchmark, matching))
     lengths = [length for (length,) in items.select("length").distinct().collect()]

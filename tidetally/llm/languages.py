@@ -60,7 +60,8 @@ class LanguageModel:
         `lang` is the language whose spans hold the most letters, the first by name on a tie. The
         score is its share of the letters times its probability given those spans. A switch costs
         `switch_penalty` nats. A null text, one without letters, and any text under a model without
-        languages is `und`, with score 0 and no spans.
+        languages is `und`, with score 0 and no spans. Repeated texts are labelled alike, no other
+        column is read, and no rows give no rows.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
         penalty = int(switch_penalty * _UNITS)
@@ -116,7 +117,8 @@ def fit_language_model(documents: DataFrame) -> LanguageModel:
     """Learn from the whole `text` of every row that has a `lang`; other columns are ignored.
 
     Each task sums its own counts, so at most a model's worth of rows leaves a task. Repeated rows
-    count again, and a language whose texts are null or have no letters is not learned.
+    count again, and a language whose texts are null or have no letters is not learned. An empty
+    table gives a model without languages.
     """
     share_library(documents.sparkSession)
     examples = documents.select("lang", "text").where(F.col("lang").isNotNull())

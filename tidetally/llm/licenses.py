@@ -92,7 +92,8 @@ def scan_licenses(text: Column | str, notices: Sequence[Notice] = NOTICES) -> Co
     and comment marks cost no edits. A match has the notice's `label` and `phrase`, its first `word`
     counted from 0, the `start` and `end` of its words, its fewest `edits`, and a `similarity` of
     1 - edits / length. Of overlapping matches of one notice the closest is kept, the first on a
-    tie. A null or empty text has no words and no matches.
+    tie. A null or empty text has no words and no matches. Repeated texts match alike, no other
+    column is read, and no rows give no rows.
     """
     notices = tuple(dict.fromkeys(notices))
     if not notices:

@@ -33,7 +33,8 @@ def extract_main_text(html: Column | str, threshold: float = 0.3) -> Column:
 
     Escaped characters are decoded and white space within a block becomes one space. A path is kept
     if it reaches `threshold` times the best score, so tied paths stay or go together. Null or empty
-    pages, and pages with nothing but links and furniture, give an empty text.
+    pages, and pages with nothing but links and furniture, give an empty text. Repeated pages give
+    equal texts, no other column is read, and no rows give no rows.
     """
     return map_texts(html, lambda pages: [main_text(page, threshold) for page in pages], "string")
 

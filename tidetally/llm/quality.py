@@ -70,7 +70,8 @@ class QualityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that each whole text is good.
 
-        Equal texts score alike, and a null text scores as an empty one, by its statistics.
+        Repeated texts score alike, and a null text scores as an empty one, by its statistics. No
+        other column is read, and an empty table gives no scores.
         """
         return map_texts(text, lambda texts: self.probabilities(text_statistics(texts)), "double")
 

@@ -64,7 +64,8 @@ def sanitise(
     entity. Spans are in order of start, identifiers first; overlapping ones are replaced as one.
 
     A null or empty `text` has no spans and stays as it is, and `doc_id` may be null or repeated.
-    Repeated rows stay, and columns named like the two results are replaced.
+    Texts of any length are searched whole. Repeated rows stay, an empty table stays empty, and
+    columns named like the two results are replaced.
     """
     disclosure = term_disclosure(documents) if disclosure is None else disclosure
     risky = materialize(disclosure.where(F.col("disclosure") >= generalise_at))

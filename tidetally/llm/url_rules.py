@@ -39,7 +39,7 @@ def judge_urls(
     A URL that is null or has no `://` has an empty host and path. A rule's null path is empty.
     Rules without a host or a known verdict are ignored. Repeated rows stay, and columns named like
     the four results are replaced. A list whose filters would exceed `max_filter_bytes` is applied
-    in several passes.
+    in several passes. Either table may be empty, and URLs may be of any length.
     """
     address = F.coalesce(url, F.lit(""))
     host = _lower_ascii(F.regexp_extract(address, _HOST_AND_PATH, 1))
