@@ -26,23 +26,36 @@ from tidetally.storage.workspace import save, work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from `labels`, rejects; none without labels."""
+    """Drop the documents that a classifier, learned from `labels`, rejects; none without labels.
+
+    A score of exactly `LEAST_QUALITY` passes. Empty texts are scored like any other, and repeated
+    rows stay or go together.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels")
     return docs.where(learned_quality(docs, labels) >= LEAST_QUALITY)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of repeated rows, exact and near copies, keep the one with the least id."""
+    """Of each group of repeated rows, exact and near copies, keep the one with the least id.
+
+    Null and empty texts are one group. A null id loses to any other.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of `benchmark`, verbatim or with other values."""
+    """Drop the documents that hold a passage of `benchmark`, verbatim or with other values.
+
+    Null and empty texts stay, as do all if the benchmark is empty. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them, and bring `n_chars` up to date."""
+    """Replace identifiers and the terms that disclose them, and bring `n_chars` up to date.
+
+    Every row stays. Null and empty texts are unchanged, and a null text has a null `n_chars`.
+    """
     sanitised = sanitise(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     n_chars = F.length("sanitised_text").cast("bigint")
     rewritten = unpack(sanitised, text="sanitised_text", n_chars=n_chars)
@@ -50,7 +63,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens` and the `decoded` tokens, replacing columns of those names."""
+    """Add `token_ids`, `n_tokens` and the `decoded` tokens, replacing columns of those names.
+
+    Every row stays. Null and empty texts have no tokens.
+    """
     encoded = pack(docs, tokens=BytePairCodec(spark, VOCABULARY).encode_and_decode("text"))
     n_tokens = F.size("tokens.ids").cast("bigint")
     return unpack(encoded, token_ids="tokens.ids", n_tokens=n_tokens, decoded="tokens.decoded")
