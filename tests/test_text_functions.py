@@ -9,6 +9,7 @@ from tests.awkward_tables import GREATEST, LEAST, at
 from tests.frames import frame, rows
 from tidetally.functions import bitsets, clock, keywords, text
 from tidetally.operators.tracks import match_keywords
+from tidetally.operators.words import with_keywords, word_counts
 
 
 def assert_maps(spark, function, expected, input_type="string"):
@@ -35,6 +36,13 @@ def test_words_are_the_tokens_that_are_not_blank(spark):
     kept += ["Red", "red,", "\t\tred\t", "\N{EM SPACE}x", "🔥"]
     cases = {None: None, " ".join(blank): [], "\n".join(blank + kept + blank): kept}
     assert_maps(spark, text.words, cases)
+    assert_maps(spark, lambda value: F.filter(text.pieces(value), text.is_word), cases)
+
+
+def test_words_can_be_counted_in_a_nested_field(spark):
+    posts = frame(spark, "post struct<body: string>", [({"body": "a b a"},), ({"body": "c"},)])
+    counts = word_counts(with_keywords(posts, ["b"], text="post.body"), text="post.body")
+    assert rows(counts) == [("a", 2), ("b", 1)]
 
 
 def test_integers_are_signed_ascii_digits_within_64_bits(spark):

@@ -29,6 +29,19 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def pieces(text: Column | str) -> Column:
+    """All pieces between spaces and line feeds, even empty ones.
+
+    Exploding them and keeping each that `is_word` takes half the time of exploding `words`.
+    """
+    return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
+
+
+def is_word(piece: Column) -> Column:
+    """Whether a piece holds anything but white space. Its first character nearly always tells."""
+    return ((piece > " ") & (piece < "\N{OGHAM SPACE MARK}")) | piece.rlike(r"\P{javaWhitespace}")
+
+
 def is_signed_digits(token: Column) -> Column:
     """Whether a token is written like an integer, of whatever size."""
     return token.rlike(_SIGNED_DIGITS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetally.functions.clock import BATCH_MS, batch_of, floor_div
-from tidetally.functions.text import words
+from tidetally.functions.text import is_word, pieces
 from tidetally.operators import ordered
 from tidetally.operators.numbers import line_totals, parse_tokens
 from tidetally.operators.ranking import TOP_SIZE, top_words
@@ -80,7 +80,8 @@ def running_top_words(posts: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     """
     word = F.col("word")
     # A post without words leaves a null word, so its batch still gets a board. That ranks last.
-    occurrences = posts.select("batch_id", F.explode_outer(words("text")).alias("word"))
+    exploded = posts.select("batch_id", F.explode_outer(pieces("text")).alias("word"))
+    occurrences = exploded.withColumn("word", F.when(is_word(word), word))
     counts = occurrences.groupBy("batch_id", "word").agg(F.count(word).alias("cnt"))
     changed = top_words(_running_totals(counts), size, ["batch_id"])
     entry = F.when(word.isNotNull(), F.struct((-F.col("cnt")).alias("rarity"), word))

@@ -1,6 +1,7 @@
 """Words in posts: the keyword filter, tokenizing and counting.
 
-Posts are read from a string column `text`. All but `first_deliveries` also work on streams.
+Posts are read from a string column `text`. The filter and the counts also take another column, or
+the path of a nested field. All but `first_deliveries` also work on streams.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions.keywords import holds_any
-from tidetally.functions.text import words
+from tidetally.functions.text import is_word, pieces, words
 
 # No word is empty, so the empty string can stand for "any post" among a post's words.
 EVERY_POST = ""
@@ -22,9 +23,9 @@ def marked_words(text: Column | str) -> Column:
     return F.array_append(F.coalesce(words(text), F.array()), EVERY_POST)
 
 
-def with_keywords(posts: DataFrame, keywords: Iterable[str]) -> DataFrame:
+def with_keywords(posts: DataFrame, keywords: Iterable[str], text: str = "text") -> DataFrame:
     """The posts that hold any of the keywords, or all posts if there are none."""
-    return posts.where(holds_any(F.col("text"), keywords))
+    return posts.where(holds_any(F.col(text), keywords))
 
 
 def first_deliveries(posts: DataFrame, *columns: str) -> DataFrame:
@@ -33,9 +34,10 @@ def first_deliveries(posts: DataFrame, *columns: str) -> DataFrame:
     return posts.groupBy("post_id").agg(delivery.alias("first")).select("post_id", "first.*")
 
 
-def explode_words(posts: DataFrame) -> DataFrame:
+def explode_words(posts: DataFrame, text: str = "text") -> DataFrame:
     """One row per occurrence of a `word`, in place of the text."""
-    return posts.withColumn("word", F.explode(words("text"))).drop("text")
+    exploded = posts.withColumn("word", F.explode(pieces(text))).drop(text)
+    return exploded.where(is_word(F.col("word")))
 
 
 def numbered_words(posts: DataFrame) -> DataFrame:
@@ -44,9 +46,11 @@ def numbered_words(posts: DataFrame) -> DataFrame:
     return exploded.withColumn("pos", F.col("pos").cast("bigint") + 1).drop("text")
 
 
-def word_counts(posts: DataFrame, keys: Sequence[Column | str] = ()) -> DataFrame:
+def word_counts(
+    posts: DataFrame, keys: Sequence[Column | str] = (), text: str = "text"
+) -> DataFrame:
     """The occurrences, `cnt`, of each `word` in each group. On a stream: since the start."""
-    keyed = posts.select(*keys, "text")
+    keyed = posts.select(*keys, F.col(text).alias("text"))
     return explode_words(keyed).groupBy(*keyed.columns[:-1], "word").agg(F.count("*").alias("cnt"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetally.functions import clock
-from tidetally.functions.text import words
+from tidetally.functions.text import is_word, pieces
 from tidetally.operators.ranking import TOP_SIZE, top_words
 from tidetally.operators.words import EVERY_POST, explode_words, marked_words
 from tidetally.sources.tables import SCHEMAS
@@ -56,14 +56,15 @@ class SlidingCountsJob(WindowedJob):
         )
         in_windows = (
             posts.where(on_time)
-            .select("created_at", words("text").alias("words"))
-            .select("words", F.explode(windows).alias("window"))
+            .select("created_at", pieces("text").alias("pieces"))
+            .select("pieces", F.explode(windows).alias("window"))
             .withColumn("window_start", clock.period_start(F.col("window"), self.slide_seconds))
         )
         # A plain column here would have the optimiser tokenize again, to filter out empty arrays.
         changed = (
             self.closing(in_windows, "window_start", self.length_seconds)
-            .select("window_start", F.explode(F.coalesce("words", F.array())).alias("word"))
+            .select("window_start", F.explode(F.coalesce("pieces", F.array())).alias("word"))
+            .where(is_word(F.col("word")))
             .groupBy("window_start", "word")
             .agg(F.count("*").alias("cnt"))
         )
