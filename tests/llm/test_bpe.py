@@ -71,6 +71,12 @@ def test_any_text_gets_the_ids_of_the_library(vocabulary, library, text):
     assert vocabulary.encode([text]).to_pylist() == [expected]
 
 
+def test_every_letter_of_the_alphabets_gets_the_ids_of_the_library(vocabulary, library):
+    texts = [f"{c} {c}{c}! A{c}' e{c}s.," for c in map(chr, range(0x600))]
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert vocabulary.encode(texts).to_pylist() == [encoding.ids for encoding in expected]
+
+
 def test_awkward_texts_are_encoded_and_decoded_whole(spark, codec, library):
     texts = [None, *TEXTS, TEXTS[2]]
     for text, (ids, decoded) in zip(texts, applied(spark, codec.encode_and_decode, texts)):

@@ -8,11 +8,12 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,11 @@ from tidetally.session import share_library
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 _MAX_FILE_BYTES = 64 * 2**20
-# A full memo takes about 45 MB, and every Python worker has two.
-_MEMO_ENTRIES = 340_000
+# A full memo takes about 90 MB of a Python worker.
+_MEMO_ENTRIES = 690_000
 _MEMO_KEY_LENGTH = 32
+# Latin, Greek and Cyrillic end here. None of their letters combines with a letter beside it.
+_ALPHABETS_END = 0x530
 _ABSORBED = -1
 
 # For a pair of ids: the rank of their merge and the id that it makes.
@@ -149,11 +152,18 @@ class Vocabulary:
             if part in self._special_ids:
                 packed.append(_pack([self._special_ids[part]]))
             else:
-                packed += map(self._piece_memo.__getitem__, part.replace("\n", " ").split(" "))
+                packed += map(self._memo.__getitem__, part.replace("\n", " ").split(" "))
         return b"".join(packed)
 
     def _encode_piece(self, piece: str) -> bytes:
-        return b"".join(map(self._word_memo.__getitem__, self._words(piece)))
+        """The ids of a piece between spaces. Most pieces share them with their bare word."""
+        plain = self._plain_piece.fullmatch(piece)
+        if not plain:
+            return b"".join(map(self._encode_word, self._words(piece)))
+        bare = plain[1].lower()
+        if bare != piece:
+            return self._memo[bare] + self._memo[plain[2]]
+        return self._encode_word(bare.translate(self._plain_letters))
 
     def _encode_word(self, word: str) -> bytes:
         symbols = map(self._ids.get, [*word[:-1], word[-1] + self._word_end])
@@ -166,12 +176,24 @@ class Vocabulary:
         return [word for word, _ in self._splitter.pre_tokenize_str(piece)]
 
     @cached_property
-    def _piece_memo(self) -> dict[str, bytes]:
-        return _Memo(self._encode_piece)
+    def _plain_letters(self) -> dict[int, str]:
+        """How the splitter spells each letter that continues a word, if its case does not count."""
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            spelling, sample = "".join(self._words(letter)), f"{letter}a{letter}"
+            if self._words(sample) == self._words(sample.lower()) == [f"{spelling}a{spelling}"]:
+                spellings[ord(letter)] = spelling
+        return spellings
+
+    @cached_property
+    def _plain_piece(self) -> re.Pattern:
+        """Plain letters, and then any of the punctuation that the splitter parts from them."""
+        marks = (mark for mark in punctuation if self._words(f"a{mark}") == ["a", mark])
+        return re.compile(f"({_any_of(map(chr, self._plain_letters))}+)({_any_of(marks)}*)")
 
     @cached_property
-    def _word_memo(self) -> dict[str, bytes]:
-        return _Memo(self._encode_word)
+    def _memo(self) -> dict[str, bytes]:
+        return _Memo(self._encode_piece)
 
     @cached_property
     def _special_pattern(self) -> re.Pattern:
@@ -199,6 +221,11 @@ class _Memo(dict):
         return value
 
 
+def _any_of(characters: Iterable[str]) -> str:
+    # No piece holds a space, which only keeps the class from being empty.
+    return f"[ {re.escape(''.join(characters))}]"
+
+
 def _pack(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
