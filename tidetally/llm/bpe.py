@@ -14,6 +14,7 @@ from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 from string import punctuation
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -207,13 +208,14 @@ class Vocabulary:
 
 
 class _Memo(dict):
-    """Remembers a function's results for short strings, and starts afresh when it is full."""
+    """Remembers a method's results for short strings, and starts afresh when it is full."""
 
-    def __init__(self, function: Callable[[str], bytes]) -> None:
-        self._function = function
+    def __init__(self, method: Callable[[str], bytes]) -> None:
+        # A cycle would keep a full memo in a reused worker long after its vocabulary is gone.
+        self._method = WeakMethod(method)
 
     def __missing__(self, key: str) -> bytes:
-        value = self._function(key)
+        value = self._method()(key)
         if len(key) <= _MEMO_KEY_LENGTH:
             if len(self) >= _MEMO_ENTRIES:
                 self.clear()
