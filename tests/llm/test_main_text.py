@@ -27,6 +27,19 @@ def test_ratios_alone_find_the_text_of_a_page_without_telling_names():
     assert main_text(page).split("\n\n") == ["Title", FIRST, "Part", "One", "Two", SECOND, "Short"]
 
 
+@pytest.mark.parametrize("box", ["div", "td"])
+def test_the_regions_of_a_layout_without_any_names_are_told_apart(box):
+    regions = ["We use cookies.", f"<p>{FIRST}<p>Short", "<p>Buy now, and save!", "(c) Us"]
+    page = "".join(f"<{box}>{region}</{box}>" for region in regions)
+    assert main_text(f"<table><tr>{page}") == f"{FIRST}\n\nShort"
+
+
+def test_repeated_boxes_are_the_paragraphs_of_one_text():
+    text = f"<div class=p>{FIRST}</div><h2>Part</h2><div class=p>Short</div>"
+    page = f"<div class=c1>{text}</div><div class=c2>Buy now, and save!</div>"
+    assert main_text(page) == f"{FIRST}\n\nPart\n\nShort"
+
+
 def test_named_furniture_goes_however_long_it_is():
     page = f"""
         <title>Site</title><header><h1>Site</h1><p>{OTHER}</header><nav>{OTHER}</nav>

@@ -87,7 +87,8 @@ def _smooth(page: Page, by_path: dict[TagPath, list[Block]]) -> dict[TagPath, Ra
     smoothed: dict[TagPath, Ratios] = defaultdict(lambda: (0.0, 0.0, 0.0))
     smoothed.update({path: _ratios(blocks) for path, blocks in by_path.items()})
     for path in reversed(page.paths[1:]):
-        same_region = path.parent.in_article or (path.tag in _TEXT_TAGS and not path.in_article)
+        is_part_of_text = path.tag in _TEXT_TAGS or (path.tag == "div" and path.elements > 1)
+        same_region = path.parent.in_article or (is_part_of_text and not path.in_article)
         passed_on = tuple(ratio * (1 if same_region else _REGION_DECAY) for ratio in smoothed[path])
         smoothed[path.parent] = tuple(map(max, smoothed[path.parent], passed_on))
     for path in page.paths[1:]:

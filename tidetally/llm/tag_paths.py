@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 from html import unescape
 
@@ -75,12 +75,18 @@ class Role(Enum):
 
 @dataclass(eq=False)
 class TagPath:
-    """A path of block elements from the root. Elements with equal tags and classes share it."""
+    """A path of block elements from the root, and how many `elements` end it.
+
+    Elements with equal tags and classes share a path. Nameless boxes and cells that hold further
+    blocks do not, because nothing else tells the regions of such a layout apart.
+    """
 
     parent: TagPath | None = field(repr=False)
     tag: str
     role: Role = Role.PLAIN
     in_article: bool = False
+    is_nameless_box: bool = False
+    elements: int = 0
 
 
 @dataclass
@@ -132,6 +138,8 @@ class Page:
                 self._end(self._open[-1][1].tag)
         if tag == "hr" or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
+        if self._breaks(tag):
+            self._separate_box()
         _, path, unseen = self._open[-1]
         role, names = _describe(tag, attributes, path.in_article)
         if self._breaks(tag):
@@ -171,10 +179,20 @@ class Page:
         step = (parent, tag, role, names)
         if step not in self._known:
             in_article = parent.in_article or role is Role.ARTICLE
-            self._known[step] = TagPath(parent, tag, role, in_article)
+            is_nameless_box = tag in ("div", "td") and not names and not in_article
+            self._known[step] = TagPath(parent, tag, role, in_article, is_nameless_box)
             self.paths.append(self._known[step])
+        self._known[step].elements += 1
         return self._known[step]
 
+    def _separate_box(self) -> None:
+        """Give the open element a path of its own, if it is a nameless box."""
+        tag, shared, unseen = self._open[-1]
+        if shared.is_nameless_box and tag == shared.tag:
+            shared.elements -= 1
+            self.paths.append(replace(shared, is_nameless_box=False, elements=1))
+            self._open[-1] = tag, self.paths[-1], unseen
+
 
 def _scan(html: str) -> Iterator[tuple[str, str, str | None]]:
     """Each piece of text with the tag after it, if any, and that tag's attributes if it opens."""
@@ -191,18 +209,18 @@ def _scan(html: str) -> Iterator[tuple[str, str, str | None]]:
 
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[Role, frozenset[str]]:
-    """An element's role, and the words of its classes and id."""
+    """An element's role, and its classes and id."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")
-    names = frozenset(map(str.lower, words))
+    names = frozenset(f"{values.get('class', '')} {values.get('id', '')}".split())
+    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     aria_role = values.get("role", "").lower()
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     # Inside an article, a header holds the article's own headline.
-    is_masthead = not in_article and (tag == "header" or "header" in names)
+    is_masthead = not in_article and (tag == "header" or "header" in words)
     if hidden or tag in _FURNITURE_TAGS or aria_role in _FURNITURE_ROLES:
         return Role.FURNITURE, names
     if tag == "main" or aria_role == "main":
         return Role.ARTICLE, names
-    if tag == "form" or is_masthead or names & _FURNITURE_WORDS:
+    if tag == "form" or is_masthead or words & _FURNITURE_WORDS:
         return Role.SUSPECT, names
     return (Role.ARTICLE if tag == "article" else Role.PLAIN), names
