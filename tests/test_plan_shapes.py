@@ -16,6 +16,7 @@ from tidetally.storage import workspace
 from tidetally.storage.folders import size_bytes
 from tidetally.storage.keyed_table import add_count
 from tidetally.streaming.folds import Fold, FoldJob
+from tidetally.streaming.recent_words import SlidingCountsJob
 
 
 @pytest.fixture
@@ -69,6 +70,7 @@ def test_a_ranking_by_group_is_cut_before_its_shuffle(spark, small_dir, plan_of)
         ("batch_input_counts", "feed_lines"),
         ("running_top_words", "posts"),
         ("document_word_ranking", "documents"),
+        ("keyword_expansion", "posts"),
     ],
 )
 def test_the_large_table_is_scanned_once(spark, small_dir, plan_of, monkeypatch, name, table):
@@ -79,6 +81,13 @@ def test_the_large_table_is_scanned_once(spark, small_dir, plan_of, monkeypatch,
         assert sum(plan_of(step).count(f"/{table}.parquet") for step in steps) == 1
 
 
+def test_a_text_is_split_once_for_all_its_windows(spark, small_dir, plan_of, job_folders):
+    posts = tables.read_table(spark, small_dir, "posts")
+    counts = SlidingCountsJob(spark, *job_folders).plan(posts)
+    above_windows, _, below_windows = plan_of(counts["changed"]).partition("explode(sequence(")
+    assert (above_windows.count("split("), below_windows.count("split(")) == (0, 1)
+
+
 def scanned_rows(result):
     """Run a query, and count the rows that its file scans decoded."""
     result.collect()

@@ -244,6 +244,15 @@ def test_a_late_line_merges_two_sessions(spark, inbox, job_folders):
     assert rows(sessions.read().select("lines")) == [(3,)]
 
 
+def test_a_batch_writes_only_the_sessions_that_it_touches(spark, inbox, job_folders):
+    earlier = [line(n, 100 * n, "") | {"feed_id": n % 2} for n in range(50)]
+    job = SessionsJob(spark, *job_folders)
+    job.catch_up(inbox.add_rows("feed_lines", earlier, [line(50, 105, "")]))
+    last_commit = f"{job.sessions.path}/{max(os.listdir(job.sessions.path))}"
+    assert rows(spark.read.parquet(last_commit).select("feed_id", "lines")) == [(1, 2)]
+    assert job.sessions.read().count() == 50
+
+
 def test_a_late_line_withdraws_an_alert(spark, inbox, job_folders):
     lines = inbox.add_rows("feed_lines", [line(1, 0, "x" + " 1" * 18)], [line(2, 59, "1")])
     feeds = frame(spark, "feed_id bigint, endpoint string", [])

@@ -71,8 +71,9 @@ class DistinctCountJob(StreamJob):
                 news = changed.select("page", new_bits().alias("bits"))
                 sizes = news.select(F.bit_count("bits").alias("distinct_count"))
                 both = digest.unionByName(sizes, allowMissingColumns=True)
-                (added,) = both.agg(*(F.zeroifnull(F.sum(name)) for name in _TOTALS)).collect()
-                if added[-1]:
+                sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS)
+                (added,) = both.agg(*sums).collect()
+                if added.distinct_count:
                     self.pages.upsert(changed, batch_id)
                     self._store_news(news, batch_id)
         before = self.reports.previous_row(batch_id) or [0] * len(_TOTALS)
