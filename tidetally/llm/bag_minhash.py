@@ -60,6 +60,17 @@ def occurrences(bags: Bags) -> pa.ListArray:
     return lists_of(elements.view(np.int64), sizes)
 
 
+def pair_similarities(bags: Bags) -> np.ndarray:
+    """The exact weighted Jaccard similarity of bags 0 and 1, of bags 2 and 3, and so on."""
+    pairs, size = bags.owners // 2, bags.size // 2
+    keys = pairs.astype(np.uint64) << np.uint64(48) | bags.shingles
+    order = np.argsort(keys, kind="stable")
+    twins = np.flatnonzero(keys[order][1:] == keys[order][:-1])
+    first, second = order[twins], order[twins + 1]
+    shared = np.bincount(pairs[first], np.minimum(bags.counts[first], bags.counts[second]), size)
+    return shared / np.maximum(np.bincount(pairs, bags.counts, size) - shared, 1)
+
+
 def signatures(bags: Bags, slots: int) -> np.ndarray:
     """For each bag and slot, the name of the earliest point."""
     shingles, subtrees = spread(np.frexp(bags.counts - 1)[1] + 1)

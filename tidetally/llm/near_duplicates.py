@@ -7,18 +7,19 @@
    exact prefix filter, which pairs only nodes of different classes that can still overlap enough.
 
 So no link within a bucket is lost, and yet no bucket's pairs are listed. Texts are read twice, and
-only those in a shared bucket have their shingles stored.
+only those in a shared bucket are ever shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetally.llm.bag_minhash import band_keys, occurrences, shingle_bags
+from tidetally.llm.bag_minhash import band_keys, occurrences, pair_similarities, shingle_bags
 from tidetally.llm.blocks import map_texts, text_or_empty
 from tidetally.llm.identity import identified, only_documents, without_documents
 from tidetally.operators.graphs import connected_components
@@ -31,7 +32,7 @@ from tidetally.operators.salting import (
     salts_used,
     with_group_totals,
 )
-from tidetally.storage.workspace import materialize
+from tidetally.storage.workspace import materialize, tidied
 
 # Keeps a similarity that is exactly at the threshold from being lost to floating point.
 _SLACK = 1e-12
@@ -67,11 +68,22 @@ class Similarity:
 
         return map_texts(text, elements, "array<bigint>")
 
+    def between(self, text: Column | str, other: Column | str) -> Column:
+        """The exact similarity of two texts. Texts take half the space of their bags to shuffle."""
+
+        def similarities(pairs: list[str]) -> np.ndarray:
+            texts = [text for pair in pairs for text in pair.split("\n", 1)]
+            return pair_similarities(shingle_bags(texts, self.shingle_words))
+
+        one_line = F.replace(text_or_empty(text), F.lit("\n"), F.lit(" "))
+        return map_texts(F.concat_ws("\n", one_line, text_or_empty(other)), similarities, "double")
+
     def least_overlap(self, size: Column, other_size: Column) -> Column:
         """How many elements two bags of these sizes must share to be linked."""
         return (self.threshold / (1 + self.threshold) - _SLACK) * (size + other_size)
 
 
+@tidied
 def near_duplicate_classes(
     documents: DataFrame, similarity: Similarity = Similarity()
 ) -> DataFrame:
@@ -91,28 +103,13 @@ def near_duplicate_classes(
         .toDF("digest", "doc_id", "rows", "buckets")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = materialize(_shared_buckets(nodes))
-    candidates = materialize(
-        nodes.join(members, "node", "left_semi").select("node", "doc_id", "digest")
-    )
-    bags = materialize(
-        only_documents(texts, candidates)
-        .dropDuplicates(["digest"])
-        .join(candidates.select("digest", "node"), "digest")
-        .select("node", similarity.bag("text").alias("bag"))
-    )
-
-    links = _verified(_pivot_pairs(members), bags, similarity)
-    classes = materialize(_merged(candidates.select("node", F.col("node").alias("class")), links))
-    unsettled = bags.join(materialize(_unsettled(members, classes)), "node")
-    links = _verified(_prefix_pairs(unsettled, similarity), bags, similarity)
-    return _describe(sketches, nodes, materialize(_merged(classes, links)))
+    return _describe(sketches, nodes, _classes(texts, nodes, similarity))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_classes`, with all its columns."""
     classes = near_duplicate_classes(documents, similarity)
-    affected = materialize(classes.where(~F.col("keep") | (F.col("rows") > 1)))
+    affected = classes.where(~F.col("keep") | (F.col("rows") > 1))
     kept = without_documents(documents, affected)
     repeated = affected.where("keep")
     if repeated.isEmpty():
@@ -125,6 +122,28 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return kept.union(once.select("row.*"))
 
 
+def _classes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `class` of each `node` that shares a bucket."""
+    members = materialize(_shared_buckets(nodes))
+    candidates = materialize(
+        nodes.join(members, "node", "left_semi").select("node", "doc_id", "digest")
+    )
+    texts = materialize(
+        only_documents(texts, candidates)
+        .dropDuplicates(["digest"])
+        .join(candidates.select("digest", "node"), "digest")
+        .select("node", "text")
+    )
+    links = _verified(_pivot_pairs(members), texts, similarity)
+    classes = materialize(_merged(candidates.select("node", F.col("node").alias("class")), links))
+
+    unsettled = materialize(texts.join(_unsettled(members, classes), "node"))
+    if unsettled.isEmpty():
+        return classes
+    links = _verified(_prefix_pairs(unsettled, similarity), unsettled.drop("class"), similarity)
+    return materialize(_merged(classes, links))
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets with a `size` above 1, and how much company each `node` has in all."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -142,15 +161,14 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return pairs.withColumns({"pivot_class": F.col("pivot"), "class": F.col("node")})
 
 
-def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The classes, `low` and `high`, of the pairs whose bags really overlap enough."""
     pairs = materialize(salted(pairs, "node"))
-    pivot_bags = copies_for(pairs, bags.toDF("pivot", "pivot_bag"), "pivot")
-    overlap = F.size(F.array_intersect("bag", "pivot_bag"))
+    pivot_texts = copies_for(pairs, texts.toDF("pivot", "pivot_text"), "pivot")
     linked = (
-        pairs.join(bags, "node")
-        .join(pivot_bags, ["pivot", SALT])
-        .where(overlap >= similarity.least_overlap(F.size("bag"), F.size("pivot_bag")))
+        pairs.join(texts, "node")
+        .join(pivot_texts, ["pivot", SALT])
+        .where(similarity.between("text", "pivot_text") >= similarity.threshold)
     )
     ends = "class", "pivot_class"
     return linked.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
@@ -174,7 +192,7 @@ def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
     return with_group_totals(rows, key, "node", totals, having=F.col("mixed"))
 
 
-def _prefix_pairs(bags: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefix_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs from different classes, among them all that are linked.
 
     Order each bag from its rarest element. From their first common element on, two linked bags must
@@ -182,6 +200,7 @@ def _prefix_pairs(bags: DataFrame, similarity: Similarity) -> DataFrame:
     last in all of them, and so pairs only those that consist of little else.
     """
     size, left = F.col("size"), F.col("left")
+    bags = materialize(texts.select("node", "class", similarity.bag("text").alias("bag")))
     elements = bags.select(
         "node", "class", F.size("bag").alias("size"), F.explode("bag").alias("element")
     )
