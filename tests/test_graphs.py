@@ -28,6 +28,12 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loner(spark):
     assert rows(components) == expected
 
 
+def test_loops_and_repeated_or_reversed_edges_change_no_component(spark):
+    edges = frame(spark, "low bigint, high bigint", [(2, 1), (1, 2), (2, 3), (2, 3), (7, 7)])
+    assert rows(graphs.component_roots(edges)) == [(2, 1), (3, 1)]
+    assert rows(graphs.component_roots(edges.limit(0))) == []
+
+
 def test_hops_take_the_shortest_way_through_groups(spark):
     groups = ["ab", "bc", "cd", "de", "aef", "xy"]
     members = frame(spark, "group string, node string", [(g, node) for g in groups for node in g])

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions.keywords import contains_any, holds_any
-from tidetally.operators.spreading import broadcast_if_small
+from tidetally.operators.salting import join_salted
+from tidetally.operators.spreading import fits_broadcast
 from tidetally.operators.words import EVERY_POST, marked_words
 from tidetally.storage.workspace import materialize
 
@@ -44,11 +45,12 @@ def train(examples: DataFrame) -> DataFrame:
 
 def score(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Each post's probability, `score`, of being about the subject. Unknown words are ignored."""
-    return (
-        examples.join(broadcast_if_small(model), "word", "left")
-        .groupBy("post_id", "is_match")
-        .agg(_probability(F.zeroifnull(F.sum("weight")) / _UNITS).alias("score"))
-    )
+    if fits_broadcast(model):
+        weighted = examples.join(F.broadcast(model), "word", "left")
+    else:
+        weighted = join_salted(examples, model, "word", "post_id", "left")
+    log_odds = F.zeroifnull(F.sum("weight")) / _UNITS
+    return weighted.groupBy("post_id", "is_match").agg(_probability(log_odds).alias("score"))
 
 
 def _probability(log_odds: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidetally.functions.text import terms
 from tidetally.operators.ranking import top_rows
+from tidetally.operators.salting import join_ends, join_salted
 from tidetally.operators.spreading import broadcast_if_small
 from tidetally.operators.tracks import match_keywords, track_keywords
 from tidetally.storage.workspace import materialize
@@ -34,16 +35,15 @@ def word_vectors(posts: DataFrame) -> DataFrame:
     lift = F.col("cnt") * grand_total / (F.col("total") * F.col("context_total"))
     # Mutual information overrates rare pairs, so it is scaled by the weight of the evidence.
     evidence = F.log("cnt")
+    margins = {"word": totals, "context": totals.toDF("context", "context_total")}
     weights = materialize(
-        both_ways.where(evidence > 0)
-        .join(totals, "word")
-        .join(totals.toDF("context", "context_total"), "context")
+        join_ends(both_ways.where(evidence > 0), margins)
         .where(lift > _MIN_LIFT)
         .select("word", "context", (F.log(lift / _MIN_LIFT) * evidence).alias("weight"))
     )
-    lengths = materialize(_lengths(weights, "word", _DOUBT))
+    lengths = _lengths(weights, "word", _DOUBT)
     scaled = (F.col("weight") / F.col("length")).alias("weight")
-    return weights.join(lengths, "word").select("word", "context", scaled)
+    return join_salted(weights, lengths, "word", "context").select("word", "context", scaled)
 
 
 def suggest_keywords(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidetally.functions.text import tags
 from tidetally.operators import graphs
 from tidetally.operators.ranking import top_words
+from tidetally.operators.salting import join_salted, with_group_totals
 from tidetally.operators.words import adjacent_words, first_deliveries, word_counts
 from tidetally.storage.workspace import materialize
 
@@ -22,12 +23,9 @@ def hashtag_components(posts: DataFrame) -> DataFrame:
     first, each = F.get("tags", 0).alias("low"), F.explode("tags").alias("high")
     links = materialize(_hashtag_sets(posts).select(first, each))
     nodes = links.select(F.col("high").alias("node")).distinct()
-    edges = links.where(F.col("low") != F.col("high"))
-    labelled = materialize(graphs.connected_components(nodes, edges))
-    sizes = materialize(labelled.groupBy("component").agg(F.count("*").alias("size")))
-    return labelled.join(sizes, "component").select(
-        F.col("node").alias("hashtag"), "component", "size"
-    )
+    labelled = materialize(graphs.connected_components(nodes, links))
+    sized = with_group_totals(labelled, "component", "node", [F.count("*").alias("size")])
+    return sized.select(F.col("node").alias("hashtag"), "component", "size")
 
 
 def expand_hashtags(posts: DataFrame, starts: Sequence[str]) -> DataFrame:
@@ -56,11 +54,9 @@ def threads(posts: DataFrame) -> DataFrame:
     A reply counts only if it answers an earlier `post_id` that is present.
     """
     firsts = materialize(first_deliveries(posts, "reply_to_id", "text"))
-    parents = (
-        firsts.where(F.col("reply_to_id") < F.col("post_id"))
-        .select(F.col("post_id").alias("node"), F.col("reply_to_id").alias("parent"))
-        .join(firsts.select(F.col("post_id").alias("parent")), "parent", "left_semi")
-    )
+    answers = firsts.where(F.col("reply_to_id") < F.col("post_id")).select("post_id", "reply_to_id")
+    present = firsts.select(F.col("post_id").alias("parent"))
+    parents = join_salted(answers.toDF("node", "parent"), present, "parent", "node", "left_semi")
     replies = graphs.forest_roots(materialize(parents)).toDF("post_id", "root_id", "depth")
     shapes = replies.groupBy("root_id").agg(
         (F.count("*") + 1).alias("post_count"), F.max("depth").alias("depth")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidetally.functions import clock
 from tidetally.operators.numbers import parse_numbers
+from tidetally.operators.salting import SALT, for_each_salt, salted
 
 EVENTS = "id bigint, is_line boolean, feed_id bigint, n bigint, at timestamp"
 _CELL = ("feed_id", "n", "minute")
@@ -28,6 +29,7 @@ def match(known: DataFrame, deadline_seconds: int, is_new: Column | bool = True)
     Going back through a cell in time, the lines within the deadline are those passed so far less
     those passed before the deadline. Both frames only grow, so a cell costs one sort.
     """
+    known = salted(known, "id")
     backwards = Window.partitionBy(*_CELL).orderBy(F.desc("micros"))
     deadline = deadline_seconds * clock.MICROS_PER_SECOND
     since, too_late, whole_cell = (
@@ -45,12 +47,12 @@ def match(known: DataFrame, deadline_seconds: int, is_new: Column | bool = True)
                 "is_new": F.bool_or("is_new").over(whole_cell),
             }
         )
-        .where(F.col("has_value") & F.col("is_new"))
+        .where(F.col(SALT).isNotNull() & F.col("is_new"))
     )
     delivered = F.col("deliveries") > 0
     return (
         known.where(~F.col("is_line"))
-        .join(outcomes, ["feed_id", "n", "at"])
+        .join(for_each_salt(outcomes), ["feed_id", "n", "at", SALT])
         .select(
             F.col("id").alias("value_id"),
             "feed_id",
@@ -64,7 +66,7 @@ def match(known: DataFrame, deadline_seconds: int, is_new: Column | bool = True)
 
 
 def _instants(known: DataFrame, deadline_seconds: int, is_new: Column) -> DataFrame:
-    """The events summed up by cell and instant, so that a burst is one row.
+    """The events summed up by cell and instant: a burst is one row, with its values' salts.
 
     A value is filed under its own `minute`, and a line under each whose values it may deliver.
     """
@@ -76,7 +78,7 @@ def _instants(known: DataFrame, deadline_seconds: int, is_new: Column) -> DataFr
         .groupBy(*_CELL, "at")
         .agg(
             F.count_if("is_line").alias("lines"),
-            F.bool_or(~F.col("is_line")).alias("has_value"),
+            F.bit_or(F.when(~F.col("is_line"), F.col(SALT))).alias(SALT),
             F.bool_or(is_new).alias("is_new"),
         )
         .withColumn("micros", F.unix_micros("at"))

@@ -1,7 +1,7 @@
 """Iterative graph algorithms on DataFrames.
 
 Each pass is written to shared storage, so a lost executor repeats one pass at most and plans stay
-short. Joins are between stored tables, where adaptive execution can split a hub's partition. The
+short. Joins on a node are salted, so a hub or a giant component is spread over many tasks. The
 loops run until they are done; none has a limit on depth.
 """
 
@@ -13,11 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions.clock import ceil_div
+from tidetally.operators.salting import (
+    SALT,
+    for_each_salt,
+    join_ends,
+    join_salted,
+    salted,
+    salts_used,
+)
 from tidetally.session import shuffle_width
 from tidetally.storage.batch_log import BatchLog
 from tidetally.storage.workspace import materialize, work_folder
 
-_JUMPS_PER_PASS = 3
+_CLIMB = ("node", "root", "depth", "climbs")
+_ENDS = ("low", "high")
 _ITERATIONS_PER_PASS = 5
 _MIN_SHARD_EDGES = 50_000
 
@@ -26,51 +35,55 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     """For each `node` with a `parent`, its `root` and its `depth` below it. There are no cycles.
 
     Nodes jump to their ancestor's ancestor, so the number of passes is logarithmic in the depth,
-    and a node that has reached its root is not written again.
+    and a node that has reached its root is not written again. Pass `parents` as a stored table.
     """
-    climbing = parents.select(
-        "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth")
-    )
+    step = F.lit(1).cast("bigint")
+    climbing = parents.select("node", "parent", step, F.lit(True)).toDF(*_CLIMB)
     arrived: list[DataFrame] = []
     while True:
-        ahead = _union([climbing, *arrived]).toDF("root", "further_root", "further_depth")
-        for _ in range(_JUMPS_PER_PASS):
-            climbing = climbing.join(ahead, "root", "left").select(
+        ahead = _union([climbing, *arrived]).select("node", F.struct(*_CLIMB[1:]))
+        jumped = materialize(
+            join_salted(climbing, ahead.toDF("root", "ahead"), "root", "node", "left").select(
                 "node",
-                F.coalesce("further_root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("further_depth", F.lit(0))).alias("depth"),
-                F.col("further_root").isNotNull().alias("moved"),
+                F.coalesce("ahead.root", "root").alias("root"),
+                (F.col("depth") + F.zeroifnull("ahead.depth")).alias("depth"),
+                F.col("ahead.climbs").eqNullSafe(True).alias("climbs"),
             )
-        jumped = materialize(climbing)
-        arrived.append(jumped.where(~F.col("moved")).drop("moved"))
-        climbing = jumped.where("moved").drop("moved")
+        )
+        arrived.append(jumped.where(~F.col("climbs")))
+        climbing = jumped.where("climbs")
         if climbing.isEmpty():
-            return _union(arrived)
+            return _union(arrived).drop("climbs")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each `node` with the least node of its `component`. Edges join `low` to `high`.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """The least node, `root`, of the component of each other `node`. Edges join `low` to `high`.
 
     Every node hooks onto its least neighbour and the trees so formed are contracted to their
-    roots. That at least halves the graph every two passes, however long its chains are. Pass the
-    edges as a stored table.
+    roots. That at least halves the graph every two passes, however long its chains are. Repeated
+    edges and loops are ignored.
     """
     contractions = []
-    while not edges.isEmpty():
+    while not (edges := _stored_edges(edges)).isEmpty():
         hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-        roots = forest_roots(materialize(hooks))
+        roots = forest_roots(materialize(hooks)).drop("depth")
         contractions.append(roots)
-        contracted = (
-            _relabel(_relabel(edges, "low", roots), "high", roots)
-            .where(F.col("low") != F.col("high"))
-            .select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
-        )
-        edges = materialize(contracted.distinct())
+        renames = {end: roots.toDF(end, f"{end}_root") for end in _ENDS}
+        ends = [F.coalesce(f"{end}_root", end).alias(end) for end in _ENDS]
+        edges = join_ends(edges, renames, "left").select(*ends)
 
-    labelled = nodes.withColumn("component", F.col("node"))
-    for roots in contractions:
-        labelled = _relabel(labelled, "component", roots)
-    return labelled
+    # Going back from the smallest graph, each node is joined once however many passes there were.
+    final = contractions.pop() if contractions else edges.toDF("node", "root")
+    for roots in reversed(contractions):
+        renamed = join_salted(roots, final.toDF("root", "final"), "root", "node", "left")
+        final = materialize(final.union(renamed.select("node", F.coalesce("final", "root"))))
+    return final
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each different `node` with the least node of its `component`."""
+    labelled = nodes.join(component_roots(edges), "node", "left")
+    return labelled.select(*nodes.columns, F.coalesce("root", "node").alias("component"))
 
 
 def hops_from(memberships: DataFrame, starts: DataFrame) -> DataFrame:
@@ -83,8 +96,11 @@ def hops_from(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     spark, node_type = memberships.sparkSession, dict(memberships.dtypes)["node"]
     levels = BatchLog(spark, work_folder(spark, "levels"), f"node {node_type}")
     level, hops = levels.write(starts.select("node").distinct(), 0), 0
+    memberships = salted(memberships, "group")
+    salts = materialize(memberships.groupBy("node").agg(salts_used()))
     while not level.isEmpty():
-        entered = memberships.join(level, "node", "left_semi").select("group").distinct()
+        copies = for_each_salt(level.join(salts, "node"))
+        entered = memberships.join(copies, ["node", SALT], "left_semi").select("group").distinct()
         marked = materialize(
             memberships.join(entered.withColumn("visited", F.lit(True)), "group", "left")
         )
@@ -144,11 +160,10 @@ def _shard_hubs(arcs: DataFrame, hubs: DataFrame) -> DataFrame:
     return materialize(sharded.drop("shards"))
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their roots; a node without one is its own."""
-    renames = roots.select(F.col("node").alias(column), "root")
-    renamed = rows.join(renames, column, "left").withColumn(column, F.coalesce("root", column))
-    return renamed.select(*rows.columns)
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    """Each edge between different nodes once, with its ends in order."""
+    ordered = edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
+    return materialize(ordered.where(F.col("low") != F.col("high")).distinct())
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:

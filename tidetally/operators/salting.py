@@ -6,7 +6,7 @@ really has, so rare keys cost nothing extra. Adaptive execution can split a salt
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ SALT = "_salt"
 _SALTS = 64
 
 
-def salted(rows: DataFrame, spread: str) -> DataFrame:
-    """Add a salt that depends on the column `spread`, which should vary within a hot key."""
-    return rows.withColumn(SALT, _bit(F.pmod(F.xxhash64(spread), F.lit(_SALTS))))
+def salted(rows: DataFrame, *spread: str) -> DataFrame:
+    """Add a salt that depends on the `spread` columns, which should vary within a hot key."""
+    return rows.withColumn(SALT, _bit(F.pmod(F.xxhash64(*spread), F.lit(_SALTS))))
 
 
 def salts_used() -> Column:
@@ -48,6 +48,17 @@ def join_salted(
     return rows.join(copies_for(rows, table, key), [key, SALT], how).drop(SALT)
 
 
+def join_ends(pairs: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Join a table to each end of some different pairs, by the column that `tables` lists it under.
+
+    Either end may be hot. `pairs` is read once more for each end: pass a stored table.
+    """
+    joined = pairs = salted(pairs, *tables)
+    for end, table in tables.items():
+        joined = joined.join(copies_for(pairs, table, end), [end, SALT], how)
+    return joined.drop(SALT)
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread: str, totals: Sequence[Column], having: Column | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidetally.functions.keywords import holds_any
 from tidetally.functions.text import tags
 from tidetally.operators.ranking import TOP_SIZE, top_rows, top_words
+from tidetally.operators.salting import join_ends
 from tidetally.operators.words import (
     EVERY_POST,
     adjacent_words,
@@ -89,7 +90,6 @@ def frequent_phrases(posts: DataFrame, min_count: int) -> DataFrame:
         F.struct(F.col("first_word").alias("word"), F.lit(True).alias("opens")),
         F.struct(F.col("second_word").alias("word"), F.lit(False).alias("opens")),
     )
-    # Stored, because adaptive execution cannot split a hot word in a join with a live aggregate.
     margins = materialize(
         phrases.select(F.inline(ends), "cnt")
         .groupBy("word", "opens")
@@ -101,9 +101,6 @@ def frequent_phrases(posts: DataFrame, min_count: int) -> DataFrame:
     total = phrases.agg(F.sum("cnt")).scalar()
     chances = F.col("openings").cast("double") * F.col("endings")
     lift = F.col("cnt").cast("double") * total / chances
-    return (
-        phrases.where(F.col("cnt") >= min_count)
-        .join(openings, "first_word")
-        .join(endings, "second_word")
-        .select("first_word", "second_word", "cnt", lift.alias("lift"))
-    )
+    frequent = phrases.where(F.col("cnt") >= min_count)
+    with_margins = join_ends(frequent, {"first_word": openings, "second_word": endings})
+    return with_margins.select("first_word", "second_word", "cnt", lift.alias("lift"))
