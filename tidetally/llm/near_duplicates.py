@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidetally.llm.bag_minhash import band_keys, occurrences, pair_similarities, shingle_bags
 from tidetally.llm.blocks import map_texts, text_or_empty
 from tidetally.llm.identity import identified, only_documents, without_documents
-from tidetally.operators.graphs import connected_components
+from tidetally.operators.graphs import component_roots
 from tidetally.operators.salting import (
     SALT,
     copies_for,
@@ -176,8 +176,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Each `node` with its `class` after the linked classes have been joined."""
-    labelled = connected_components(classes.toDF("member", "node"), materialize(links))
-    return labelled.select(F.col("member").alias("node"), F.col("component").alias("class"))
+    roots = component_roots(links).toDF("class", "root")
+    renamed = join_salted(classes, roots, "class", "node", "left")
+    return renamed.select("node", F.coalesce("root", "class").alias("class"))
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
