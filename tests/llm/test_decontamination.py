@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.frames import frame, rows, table_rows
-from tests.llm.samples import DOCUMENTS, documents, prose, unordered
+from tests.llm.samples import DOCUMENTS, documents, prose, unordered, words
 from tidetally.llm import queries
 from tidetally.llm.decontamination import drop_contaminated, find_passages, flag_contaminated
 from tidetally.operators.spreading import BROADCAST_BYTES_SETTING
@@ -44,6 +44,19 @@ def test_a_question_is_found_with_other_values_only_if_they_are_consistent(spark
     ]
 
 
+@pytest.mark.parametrize("gap", [2, 7], ids=["repeats in one window", "repeats further apart"])
+def test_items_of_one_template_are_each_checked_by_their_own_repeats(spark, gap):
+    deals = ["{} buys {} ripe pears", "{} sells {} sour plums", "{} eats {} dried figs"]
+    template = " ".join(" ".join([deal, *words(deal, gap)]) for deal in deals)
+    alone = template.format(*["Tom", 3] * 3)
+    in_turn = template.format("Tom", 3, "Sue", 4, "Bob", 5)
+    items = frame(spark, BENCHMARK, [(1, alone), (2, in_turn), (3, in_turn.replace("Bob", "Eve"))])
+    texts = [template.format(*["Ann", 7] * 3), template.format("Ann", 7, "Raj", 8, "Kim", 9)]
+    # The items open alike, so only a passage that runs on to the end tells them apart.
+    found = find_passages(documents(spark, texts), items).where(f"end = {len(texts[0])}")
+    assert rows(found.select("doc_id", "item_id", "consistency")) == [(0, 1, 1.0), (1, 2, 1.0)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_odd_rows(spark, benchmark_items, broadcast_bytes):
     clean = [(1, None), (2, ""), (2, ""), (None, "what is the"), (3, "smallest even prime")]

@@ -8,6 +8,7 @@ document, and different values stay different.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tidetally.llm.blocks import lists_of, map_texts
 from tidetally.llm.characters import spread
 from tidetally.llm.identity import identified, without_documents
-from tidetally.llm.templates import WINDOWS, Tokens, read_tokens
+from tidetally.llm.templates import PATTERNED_WINDOWS, WINDOWS, Tokens, read_tokens
 from tidetally.operators.spreading import broadcast_if_small, join_lookup
 from tidetally.storage.workspace import materialize
 
@@ -52,7 +53,8 @@ def find_passages(
 
     It has `doc_id`, the `digest` of the text, `item_id`, `start`, `end`, whether it is `verbatim`,
     and its `consistency`. A template match is listed only if it changes some value. A window that
-    several items share is credited to the least `item_id`, so the join never multiplies rows.
+    several items share is credited to the least `item_id`, so shared instructions multiply no rows.
+    Items that fill one template but repeat their values in different places are each checked.
 
     Null and empty texts match nothing, null ids are carried as they are, rows that are equal in id
     and text count once, and other columns are ignored. If either table is empty there are no rows.
@@ -110,11 +112,11 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each different window's `key`, its `length` in tokens, and the first `item` that has it."""
-    windows = map_texts("text", partial(_all_windows, matching), WINDOWS)
+    """Each different window's `key`, its `length` in tokens, and its first `item` per pattern."""
+    windows = map_texts("text", partial(_all_windows, matching), PATTERNED_WINDOWS)
     item = F.struct(F.isnull("item_id").alias("unnamed"), "item_id", "position", "slots")
     cut = benchmark.select("item_id", F.inline(windows))
-    return cut.groupBy("key", "length").agg(F.min(item).alias("item"))
+    return cut.groupBy("key", "length", "pattern").agg(F.min(item).alias("item"))
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
@@ -141,7 +143,7 @@ def _all_windows(matching: Matching, texts: list[str]) -> pa.ListArray:
         begins, lengths = tokens.firsts[owners] + places, widths[owners]
         telling = 2 * tokens.fixed_words(begins, lengths) >= lengths
         chosen.append((tokens, begins[telling], lengths[telling]))
-    return _by_text(chosen, len(texts))
+    return _by_text(chosen, len(texts), Tokens.describe_patterned)
 
 
 def _suspect_windows(shared: Broadcast, lengths: list[int], texts: list[str]) -> pa.Array | list:
@@ -155,7 +157,7 @@ def _suspect_windows(shared: Broadcast, lengths: list[int], texts: list[str]) ->
             begins = _admitted(shared.value, keys)
             begins = begins[tokens.owners(begins) == tokens.owners(begins + length - 1)]
             chosen.append((tokens, begins, np.full(len(begins), length)))
-    return _by_text(chosen, len(texts))
+    return _by_text(chosen, len(texts), Tokens.describe)
 
 
 def _admitted(bloom_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -169,8 +171,12 @@ def _admitted(bloom_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return places
 
 
-def _by_text(chosen: list[tuple[Tokens, np.ndarray, np.ndarray]], texts: int) -> pa.ListArray:
+def _by_text(
+    chosen: list[tuple[Tokens, np.ndarray, np.ndarray]],
+    texts: int,
+    describe: Callable[[Tokens, np.ndarray, np.ndarray], pa.StructArray],
+) -> pa.ListArray:
     owners = np.concatenate([tokens.owners(begins) for tokens, begins, _ in chosen])
-    windows = pa.concat_arrays([tokens.describe(*spans) for tokens, *spans in chosen])
+    windows = pa.concat_arrays([describe(*spans) for spans in chosen])
     in_order = windows.take(np.argsort(owners, kind="stable"))
     return lists_of(in_order, np.bincount(owners, minlength=texts))

@@ -32,10 +32,12 @@ UNITS = (
 ).split()
 PRONOUNS = "he him his himself she her hers herself they them their theirs themselves".split()
 
-WINDOWS = (
-    "array<struct<key: bigint, verbatim: boolean, position: bigint, length: bigint, start: bigint,"
-    " end: bigint, slots: array<bigint>>>"
+_WINDOW = (
+    "key: bigint, verbatim: boolean, position: bigint, length: bigint, start: bigint, end: bigint,"
+    " slots: array<bigint>"
 )
+WINDOWS = f"array<struct<{_WINDOW}>>"
+PATTERNED_WINDOWS = f"array<struct<{_WINDOW}, pattern: bigint>>"
 _CLASSES = (r"[\p{L}\p{M}]", r"\p{N}", r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Sc}%°]", r"[.,]")
 _GAP, _LETTER, _DIGIT, _SINGLE, _POINT = range(len(_CLASSES) + 1)
 _CASES = (r"\p{Ll}", r"\p{Lu}")
@@ -92,6 +94,24 @@ class Tokens:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def describe_patterned(self, begins: np.ndarray, lengths: np.ndarray) -> pa.StructArray:
+        """Windows as elements of `PATTERNED_WINDOWS`.
+
+        A `pattern` hashes how far back in the text each slot's value last stood, so it is the same
+        for all consistent fillings of a template.
+        """
+        slots = np.flatnonzero(self.types > _PRONOUN)
+        slots = slots[np.argsort(self.values[slots], kind="stable")]
+        earlier, later = slots[:-1], slots[1:]
+        is_repeat = self.values[earlier] == self.values[later]
+        is_repeat &= self.owners(earlier) == self.owners(later)
+        distances = np.zeros(len(self.values), np.uint64)
+        distances[later[is_repeat]] = (later - earlier)[is_repeat]
+        patterns = SpanHashes(mix(distances)).of(begins, begins + lengths).view(np.int64)
+        windows = self.describe(begins, lengths)
+        names = [field.name for field in windows.type]
+        return pa.StructArray.from_arrays([*windows.flatten(), patterns], [*names, "pattern"])
+
     @cached_property
     def _hashes(self) -> SpanHashes:
         placeholders = _PLACEHOLDERS.take(self.types)
