@@ -8,6 +8,7 @@ from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,8 +17,9 @@ from tokenizers import Tokenizer
 from tests.frames import frame, rows, table_rows
 from tests.llm.samples import applied
 from tidetally.llm import queries
-from tidetally.llm.bpe import FOLDER_VARIABLE, BytePairCodec, Vocabulary, merge_symbols
+from tidetally.llm.bpe import FOLDER_VARIABLE, BytePairCodec, merge_symbols, read_vocabulary
 
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 # Awkward texts that are made up for the test.
 TEXTS = [
     "",
@@ -42,7 +44,13 @@ def library(path):
 
 @pytest.fixture(scope="module")
 def vocabulary(path):
-    return Vocabulary(json.loads(path.read_bytes()))
+    return read_vocabulary(json.loads(path.read_bytes()))
+
+
+@pytest.fixture(scope="module")
+def byte_level(path):
+    file = path.with_name(BYTE_VOCABULARY)
+    return read_vocabulary(json.loads(file.read_bytes())), Tokenizer.from_file(str(file))
 
 
 @pytest.fixture(scope="module")
@@ -96,9 +104,42 @@ def test_null_and_unknown_ids_are_skipped(spark, codec):
     assert rows(decoded) == [(0, ""), (1, ""), (2, '! "')]
 
 
-def test_a_vocabulary_of_another_kind_is_refused(spark):
-    with pytest.raises(ValueError, match="word ends"):
-        BytePairCodec(spark, "byte_bpe_50k.json")
+@settings(deadline=None, max_examples=300)
+@given(text=st.text() | st.text(" \n\t\x1c\x85\xa0'stA1.é") | st.sampled_from(TEXTS))
+def test_a_byte_vocabulary_gets_the_ids_of_the_library_and_loses_nothing(byte_level, text):
+    vocabulary, library = byte_level
+    ids = vocabulary.encode([text])
+    assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert vocabulary.decode(ids).to_pylist() == [text]
+
+
+@settings(deadline=None)
+@given(ids=st.lists(st.integers(0, 255) | st.integers(0, 50_256), max_size=12))
+def test_broken_characters_are_decoded_as_the_library_does(byte_level, ids):
+    vocabulary, library = byte_level
+    decoded = vocabulary.decode(pa.array([ids], pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
+
+
+def test_texts_make_an_exact_round_trip_through_a_byte_vocabulary(spark):
+    codec = BytePairCodec(spark, BYTE_VOCABULARY)
+    returned = applied(spark, lambda text: codec.decode(codec.encode(text)), [None, *TEXTS])
+    assert returned == ["", *TEXTS]
+
+
+@pytest.mark.parametrize(
+    "change, complaint",
+    [
+        ({"type": "Unigram"}, "byte-pair"),
+        ({"end_of_word_suffix": None}, "word ends"),
+        ({"dropout": 0.1}, "dropout"),
+    ],
+)
+def test_a_vocabulary_of_another_kind_is_refused(path, change, complaint):
+    definition = json.loads(path.read_bytes())
+    definition["model"] |= change
+    with pytest.raises(ValueError, match=complaint):
+        read_vocabulary(definition)
 
 
 def test_the_digests_are_those_of_the_library(spark, small_dir, library):

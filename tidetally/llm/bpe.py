@@ -1,4 +1,4 @@
-"""Byte-pair encoding and decoding with a published vocabulary that marks word ends.
+"""Byte-pair encoding and decoding with a published vocabulary, of words or of bytes.
 
 The `tokenizers` library only normalises and splits the text as the vocabulary's file prescribes,
 because the ids depend on its Unicode tables. Merging and decoding are done here.
@@ -7,6 +7,7 @@ because the ids depend on its Unicode tables. Merging and decoding are done here
 import json
 import os
 import re
+from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
@@ -34,6 +35,9 @@ _MEMO_KEY_LENGTH = 32
 # Latin, Greek and Cyrillic end here. None of their letters combines with a letter beside it.
 _ALPHABETS_END = 0x530
 _ABSORBED = -1
+# A byte vocabulary spells these bytes as themselves, and the others as the characters from 256 on.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BEFORE_A_LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 # For a pair of ids: the rank of their merge and the id that it makes.
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -52,15 +56,19 @@ class BytePairCodec:
         if path.stat().st_size > _MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large to be a vocabulary")
         share_library(spark)
-        self._shared = spark.sparkContext.broadcast(Vocabulary(json.loads(path.read_bytes())))
+        self._shared = spark.sparkContext.broadcast(read_vocabulary(json.loads(path.read_bytes())))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of each text."""
         shared = self._shared
         return map_texts(text, lambda texts: shared.value.encode(texts), "array<int>")
 
-    def decode(self, ids: Column | str, separator: str = " ") -> Column:
-        """The vocabulary strings of the ids, joined. Null and unknown ids are skipped."""
+    def decode(self, ids: Column | str, separator: str | None = None) -> Column:
+        """The vocabulary strings of the ids, joined. Null and unknown ids are skipped.
+
+        The `separator` is by default a space for a vocabulary of words, and nothing for one of
+        bytes, which so gives the text back unchanged. Bytes that are no UTF-8 become U+FFFD.
+        """
         shared = self._shared
 
         @F.arrow_udf("string")
@@ -69,7 +77,7 @@ class BytePairCodec:
 
         return decoded(ids)
 
-    def encode_and_decode(self, text: Column | str, separator: str = " ") -> Column:
+    def encode_and_decode(self, text: Column | str, separator: str | None = None) -> Column:
         """A struct of each text's `ids` and what they are `decoded` to, made in one pass."""
         shared = self._shared
 
@@ -113,14 +121,21 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     return [symbol for symbol in symbols if symbol != _ABSORBED]
 
 
-class Vocabulary:
+def read_vocabulary(definition: dict) -> "Vocabulary":
+    """The vocabulary of a parsed tokenizer file. Options that it cannot honour are an error."""
+    _check_supported(definition)
+    marks_word_ends = definition["model"].get("end_of_word_suffix")
+    return WordVocabulary(definition) if marks_word_ends else ByteVocabulary(definition)
+
+
+class Vocabulary(ABC):
     """The tables of a tokenizer file, and the work that a task does with them."""
 
+    separator: str
+
     def __init__(self, definition: dict) -> None:
         model, added = definition["model"], definition["added_tokens"]
-        _check_supported(model, added)
         self._ids = ids = model["vocab"]
-        self._word_end = model["end_of_word_suffix"]
         self._special_ids = {token["content"]: token["id"] for token in added}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges: Merges = {
@@ -130,8 +145,6 @@ class Vocabulary:
         no_model = {"added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
         preparation = Tokenizer.from_str(json.dumps(definition | no_model))
         self._normaliser, self._splitter = preparation.normalizer, preparation.pre_tokenizer
-        if self._splitter is None or self._words("a \nb") != ["a", "b"]:
-            raise ValueError("only vocabularies that drop the white space between words are known")
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
@@ -139,13 +152,18 @@ class Vocabulary:
         ids = np.frombuffer(b"".join(packed), np.intc)
         return lists_of(ids, [len(text) // ids.itemsize for text in packed])
 
-    def decode(self, ids: pa.ListArray, separator: str) -> pa.Array:
+    def decode(self, ids: pa.ListArray, separator: str | None = None) -> pa.Array:
         """The joined vocabulary strings of each list of ids."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = (flat >= 0) & (flat < len(self._strings))
         ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
         lengths = np.diff(ends - np.searchsorted(np.flatnonzero(~known), ends), prepend=0)
-        return pc.binary_join(lists_of(self._strings.take(flat[known]), lengths), separator)
+        between = (self.separator if separator is None else separator).encode()
+        joined = pc.binary_join(lists_of(self._strings.take(flat[known]), lengths), between)
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
 
     def _encode_text(self, text: str) -> bytes:
         packed: list[bytes] = []
@@ -153,9 +171,61 @@ class Vocabulary:
             if part in self._special_ids:
                 packed.append(_pack([self._special_ids[part]]))
             else:
-                packed += map(self._memo.__getitem__, part.replace("\n", " ").split(" "))
+                packed += map(self._memo.__getitem__, self._pieces(part))
         return b"".join(packed)
 
+    @abstractmethod
+    def _pieces(self, text: str) -> list[str]:
+        """Cut a text, quickly, at places that no token can span."""
+
+    @abstractmethod
+    def _encode_piece(self, piece: str) -> bytes:
+        """The packed ids of one of the `_pieces`."""
+
+    def _bytes_of(self, string: str) -> bytes:
+        return string.encode()
+
+    def _merged(self, symbols: Iterable[str]) -> bytes:
+        known = [symbol for symbol in map(self._ids.get, symbols) if symbol is not None]
+        return _pack(merge_symbols(known, self._merges))
+
+    def _words(self, piece: str) -> list[str]:
+        if self._normaliser is not None:
+            piece = self._normaliser.normalize_str(piece)
+        return [word for word, _ in self._splitter.pre_tokenize_str(piece)]
+
+    @cached_property
+    def _memo(self) -> dict[str, bytes]:
+        return _Memo(self._encode_piece)
+
+    @cached_property
+    def _special_pattern(self) -> re.Pattern:
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+    @cached_property
+    def _strings(self) -> pa.Array:
+        strings = {
+            number: string.encode() if string in self._special_ids else self._bytes_of(string)
+            for string, number in (self._ids | self._special_ids).items()
+        }
+        return pa.array([strings.get(number, b"") for number in range(max(strings) + 1)])
+
+
+class WordVocabulary(Vocabulary):
+    """Drops the white space between words, and marks the last symbol of each instead."""
+
+    separator = " "
+
+    def __init__(self, definition: dict) -> None:
+        super().__init__(definition)
+        self._word_end = definition["model"]["end_of_word_suffix"]
+        if self._splitter is None or self._words("a \nb") != ["a", "b"]:
+            raise ValueError("a vocabulary that marks word ends must drop white space")
+
+    def _pieces(self, text: str) -> list[str]:
+        return text.replace("\n", " ").split(" ")
+
     def _encode_piece(self, piece: str) -> bytes:
         """The ids of a piece between spaces. Most pieces share them with their bare word."""
         plain = self._plain_piece.fullmatch(piece)
@@ -167,14 +237,7 @@ class Vocabulary:
         return self._encode_word(bare.translate(self._plain_letters))
 
     def _encode_word(self, word: str) -> bytes:
-        symbols = map(self._ids.get, [*word[:-1], word[-1] + self._word_end])
-        known = [symbol for symbol in symbols if symbol is not None]
-        return _pack(merge_symbols(known, self._merges))
-
-    def _words(self, piece: str) -> list[str]:
-        if self._normaliser is not None:
-            piece = self._normaliser.normalize_str(piece)
-        return [word for word, _ in self._splitter.pre_tokenize_str(piece)]
+        return self._merged([*word[:-1], word[-1] + self._word_end])
 
     @cached_property
     def _plain_letters(self) -> dict[int, str]:
@@ -192,19 +255,29 @@ class Vocabulary:
         marks = (mark for mark in punctuation if self._words(f"a{mark}") == ["a", mark])
         return re.compile(f"({_any_of(map(chr, self._plain_letters))}+)({_any_of(marks)}*)")
 
-    @cached_property
-    def _memo(self) -> dict[str, bytes]:
-        return _Memo(self._encode_piece)
 
-    @cached_property
-    def _special_pattern(self) -> re.Pattern:
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+class ByteVocabulary(Vocabulary):
+    """Spells every byte of the text, white space too, and so loses nothing."""
 
-    @cached_property
-    def _strings(self) -> pa.Array:
-        strings = {number: string for string, number in (self._ids | self._special_ids).items()}
-        return pa.array([strings.get(number, "") for number in range(max(strings) + 1)])
+    separator = ""
+
+    def __init__(self, definition: dict) -> None:
+        super().__init__(definition)
+        hidden = sorted(set(range(256)).difference(_VISIBLE_BYTES))
+        self._hidden_bytes = dict(enumerate(hidden, 256))
+        is_byte_level = (definition["pre_tokenizer"] or {}).get("type") == "ByteLevel"
+        words = self._words("a b") if is_byte_level and self._normaliser is None else []
+        if list(map(self._bytes_of, words)) != [b"a", b" b"]:
+            raise ValueError("a vocabulary must mark word ends, or split unchanged bytes by word")
+
+    def _pieces(self, text: str) -> list[str]:
+        return _BEFORE_A_LONE_SPACE.split(text)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return b"".join(map(self._merged, self._words(piece)))
+
+    def _bytes_of(self, string: str) -> bytes:
+        return string.translate(self._hidden_bytes).encode("latin-1")
 
 
 class _Memo(dict):
@@ -232,11 +305,14 @@ def _pack(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-def _check_supported(model: dict, added_tokens: list[dict]) -> None:
-    if model.get("type") != "BPE" or not model.get("end_of_word_suffix"):
-        raise ValueError("only byte-pair vocabularies that mark word ends are known")
+def _check_supported(definition: dict) -> None:
+    model, added_tokens = definition["model"], definition["added_tokens"]
+    if model.get("type", "BPE") != "BPE" or "merges" not in model:
+        raise ValueError("only byte-pair vocabularies are known")
     options = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
-    flags = "single_word lstrip rstrip normalized".split()
+    flags = ["single_word", "lstrip", "rstrip"]
+    if definition["normalizer"]:
+        flags.append("normalized")
     used = [option for option in options if model.get(option)]
     used += [flag for flag in flags if any(token.get(flag) for token in added_tokens)]
     if used:
