@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import at
 from tests.frames import frame, rows
+from tidetally.operators.spreading import BROADCAST_BYTES_SETTING
 from tidetally.registries import NumberRegistry, PostStore
+from tidetally.session import configured
 from tidetally.sources.tables import SCHEMAS
 from tidetally.storage import folders, workspace
 from tidetally.storage.batch_log import BatchLog, HourlyArchive
@@ -100,6 +102,14 @@ def test_loads_may_repeat_overlap_and_come_in_any_order(spark, tmp_path):
     assert registry_rows(registry) == expected
 
 
+def test_a_load_with_too_many_hours_to_broadcast_skips_the_merged_ones(spark, tmp_path):
+    registry = NumberRegistry(spark, str(tmp_path))
+    with configured(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        registry.merge(lines_of(spark, 1))
+        registry.merge(lines_of(spark, 0, 1))
+    assert registry_rows(registry) == [(0, 0, 0, 1), (1, 3600, 3600, 1), (7, 0, 3600, 4)]
+
+
 def test_a_load_that_failed_before_its_commit_can_be_merged_later(spark, tmp_path, monkeypatch):
     registry = NumberRegistry(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError):

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import at
 from tests.comparing import assert_matches_sql
 from tests.frames import frame, rows
+from tidetally.operators.spreading import BROADCAST_BYTES_SETTING
 from tidetally.plans import numbers, numbers_sql
+from tidetally.session import configured
 from tidetally.sources.replay import replay_hourly
 from tidetally.sources.streams import counter_values
 from tidetally.storage.workspace import materialize
@@ -296,6 +298,26 @@ def test_a_line_in_the_next_hour_clears_a_missed_value(spark, inbox, second_inbo
     assert rows(job.matches.read().select("value_id", "deliveries")) == [(1, 1), (2, 0)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_late_lines_from_distant_hours_leave_other_matches_alone(
+    spark, inbox, second_inbox, job_folders, broadcast_bytes
+):
+    year = 365 * 86_400
+    times = {1: 55, 2: 1800, 3: year - 5, 4: year + 3595}
+    produced = [dict(value_id=n, feed_id=1, produced_at=at(t), n=7) for n, t in times.items()]
+    values = second_inbox.add_rows("feed_values", produced)
+    job = DeliveryMatchJob(spark, *job_folders)
+    with configured(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        job.catch_up(values, inbox.add_rows("feed_lines", [line(1, year + 3601, "7")]))
+        job.catch_up(values, inbox.add_rows("feed_lines", [line(2, 62, "7"), line(3, year, "7")]))
+    assert rows(job.matches.read().select("value_id", "deliveries")) == [
+        (1, 1),
+        (2, 0),
+        (3, 1),
+        (4, 1),
+    ]
+
+
 def test_a_track_gets_the_text_that_it_matched_in_its_own_folder(spark, inbox, job_folders):
     tracks = frame(spark, "track_id bigint, keywords string", [(1, "edited"), (2, None)])
     posts = inbox.add_rows("posts", [post("first")], [post("edited")], [post("edited")])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidetally.functions import clock
 from tidetally.operators import payloads
 from tidetally.operators.numbers import parse_numbers
+from tidetally.operators.spreading import join_lookup
 from tidetally.storage.batch_log import BatchLog
 from tidetally.storage.folders import child
 from tidetally.storage.keyed_table import KeyedTable
@@ -34,11 +35,12 @@ class NumberRegistry:
     def merge(self, lines: DataFrame) -> None:
         """Insert a load's new numbers and update the known ones."""
         version = self._numbers.next_version()
-        lines = lines.withColumn("hour", clock.period_of("received_at", clock.HOUR))
+        hour = clock.period_of("received_at", clock.HOUR).alias("hour")
+        lines = lines.select("line_id", "received_at", "value", hour)
         hours = self._claim_hours(lines, version)
-        if not hours:
+        if hours.isEmpty():
             return
-        unmerged = lines.where(F.col("hour").isin(hours)).select("line_id", "received_at", "value")
+        unmerged = join_lookup(lines, hours, "hour").drop("hour")
         sightings = (
             parse_numbers(unmerged.distinct())
             .groupBy("n")
@@ -55,14 +57,11 @@ class NumberRegistry:
         """One row per integer."""
         return self._numbers.read()
 
-    def _claim_hours(self, lines: DataFrame, version: int) -> list[int]:
+    def _claim_hours(self, lines: DataFrame, version: int) -> DataFrame:
         """Note the load's unmerged hours. The note counts once the commit of its number exists."""
         merged = self._hours.read().where(F.col("batch_id") < version)
-        hours = sorted(_hours_in(lines) - _hours_in(merged))
-        if hours:
-            claimed = F.explode(F.lit(hours).cast("array<bigint>")).alias("hour")
-            self._hours.write(lines.sparkSession.range(1, numPartitions=1).select(claimed), version)
-        return hours
+        hours = lines.select("hour").dropna().distinct()
+        return self._hours.write(hours.join(merged, "hour", "left_anti"), version)
 
 
 class PostStore:
@@ -107,10 +106,6 @@ def apply_news(old: Column, new: Column) -> dict[str, Column]:
     return {"deleted": deleted, "post": F.when(~deleted, F.greatest(old["post"], new["post"]))}
 
 
-def _hours_in(rows: DataFrame) -> set[int]:
-    return set(rows.agg(F.collect_set("hour")).first()[0])
-
-
 def _add_sightings(old: Column, new: Column) -> dict[str, Column]:
     return {
         "first_seen": F.least(old["first_seen"], new["first_seen"]),

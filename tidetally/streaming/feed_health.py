@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidetally.functions import clock
 from tidetally.operators import deadlines
 from tidetally.operators.numbers import line_totals, parse_tokens
+from tidetally.operators.spreading import narrow_early
 from tidetally.sources.tables import SCHEMAS
 from tidetally.storage.batch_log import HourlyArchive
 from tidetally.storage.keyed_table import KeyedTable
@@ -150,13 +151,14 @@ class DeliveryMatchJob(StreamJob):
             self.alerts.upsert(matched, batch_id, deleted=~F.col("missed"))
 
     def _events_near(self, added: DataFrame) -> DataFrame:
-        """The stored events in the minutes that can share a cell with the added ones."""
-        minute = clock.period_of("at", clock.MINUTE)
+        """Stored events, among them all that can share a cell with the added ones."""
+        own_minute, minute = clock.period_of("at", clock.MINUTE).alias("minute"), F.col("minute")
         reach = self.deadline_seconds // clock.MINUTE + 1
-        touched = added.agg(F.collect_set(minute)).first()[0]
-        minutes = {own + step for own in touched for step in range(-reach, reach + 1)}
-        hours = {own * clock.MINUTE // clock.HOUR for own in minutes}
-        return self._events.read_partitions(hours).where(minute.isin(minutes))
+        around = F.explode(F.sequence(minute - reach, minute + reach)).alias("minute")
+        minutes = added.select(own_minute).distinct().select(around)
+        hours = minutes.agg(F.collect_set(F.floor(minute * clock.MINUTE / clock.HOUR))).first()[0]
+        stored = self._events.read_partitions(hours).select("*", own_minute)
+        return narrow_early(stored, minutes, "minute").drop("minute")
 
 
 def _stretches(lines: DataFrame, stretch: Column) -> DataFrame:
