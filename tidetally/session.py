@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,6 +11,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_SMALL_TASK_BYTES = 8 * 2**20
+_PARTITIONS_PER_CORE, _MAX_PARTITIONS = 64, 16_384
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -34,6 +42,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+def small_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings under which more input makes more tasks, and not larger ones.
+
+    Spark sizes tasks by compressed bytes, but short rows that a hash table or a sort must hold take
+    tens of times that. Shuffles start wide, and adaptive execution merges what turns out small. A
+    session that already asks for smaller tasks or more partitions keeps them.
+    """
+    by_cores = min(_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism, _MAX_PARTITIONS)
+    chosen = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
+    sizes = {key: str(min(_bytes(spark.conf.get(key)), _SMALL_TASK_BYTES)) for key in _TASK_SIZES}
+    return {**sizes, _INITIAL_PARTITIONS: str(max(by_cores, chosen))}
+
+
 def share_library(spark: SparkSession) -> None:
     """Let Python workers import the library from where the application found it.
 
@@ -58,3 +79,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as `64MB` or `16k`."""
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 
 from tidetally.functions import clock
 from tidetally.storage import folders
+from tidetally.streaming.dedupe import thin_copies
+
+# Ids that differ only in this many last bits stay together. Such neighbours compress well.
+_NEIGHBOUR_BITS = 7
 
 
 class _Log:
@@ -113,13 +117,16 @@ class HourlyArchive(PartitionedLog):
     def append_new(self, rows: DataFrame, batch_id: int) -> list[int]:
         """Store the records that no earlier batch has. Returns the hours that the rows span."""
         rows = rows.withColumn("hour", clock.period_of(self._time, clock.HOUR))
-        new = rows.select(*self._columns).distinct()
+        key = F.col(self._keys[0])
+        # Combining by `distinct` before the shuffle would hold all the rows that a task reads.
+        thinned = thin_copies(rows.select(*self._columns))
+        in_runs = thinned.withColumn("_run", F.shiftright(key, _NEIGHBOUR_BITS))
+        new = in_runs.repartition("_run").distinct()
         if not folders.has_entries(self.spark, self.path):
             self.write(new, batch_id)
             return folders.partition_numbers(self.spark, self.path)
 
         # Ids rise with time, so their range lets Parquet skip most of an hour's files.
-        key = F.col(self._keys[0])
         hours, least, greatest = rows.agg(F.collect_set("hour"), F.min(key), F.max(key)).first()
         earlier = key.between(least, greatest) & (F.col("batch_id") < batch_id)
         stored = self.read_partitions(hours).where(earlier).select(*self._keys)

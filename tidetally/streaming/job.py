@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidetally.functions.clock import BATCH_MS
-from tidetally.session import SHUFFLE_PARTITIONS, configured, shuffle_width
+from tidetally.session import SHUFFLE_PARTITIONS, configured, shuffle_width, small_tasks
 from tidetally.sources.replay import Replay
 from tidetally.storage import folders
 from tidetally.storage.batch_log import BatchLog
@@ -66,6 +66,9 @@ class StreamJob(ABC):
     settings: ClassVar[Mapping[str, str]] = {}
     # Set this if `publish` reads a batch more than once, so that it is computed only once.
     rereads_batch: ClassVar[bool] = False
+    # Set this if `publish` shuffles every row of a batch. One partition per core suits state, but
+    # would give a task a core's whole share of a backlog.
+    shuffles_batch: ClassVar[bool] = False
 
     @classmethod
     def in_workspace(cls: type[Job], spark: SparkSession, **options: object) -> Job:
@@ -91,7 +94,7 @@ class StreamJob(ABC):
 
     def catch_up(self: Job, *sources: DataFrame) -> Job:
         """Process the input that has come since the last run, then stop."""
-        self._await(self._start(sources, availableNow=True))
+        self._await(lambda: self._start(sources, availableNow=True))
         return self
 
     def play(self: Job, replay: Replay, through: float = math.inf) -> Job:
@@ -116,7 +119,7 @@ class StreamJob(ABC):
         """Run until stopped. After a failure, resume from the checkpoint up to `restarts` times."""
         for restarts_left in range(restarts, -1, -1):
             try:
-                self._await(self.start(*sources, batch_ms=batch_ms))
+                self._await(lambda: self.start(*sources, batch_ms=batch_ms))
                 return
             except StreamingQueryException:
                 if not restarts_left:
@@ -163,7 +166,7 @@ class StreamJob(ABC):
         )
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         settings[SHUFFLE_PARTITIONS] = str(shuffle_width(self.spark))
-        with configured(self.spark, {**settings, **self.settings}):
+        with configured(self.spark, {**settings, **self._task_settings(), **self.settings}):
             return writer.start()
 
     def _deliver(self, batch: DataFrame, batch_id: int, columns: dict[str, list[str]]) -> None:
@@ -200,12 +203,17 @@ class StreamJob(ABC):
     def _query_checkpoint(self) -> str:
         return folders.child(self.checkpoint, "query")
 
-    @staticmethod
-    def _await(query: StreamingQuery) -> None:
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    def _task_settings(self) -> dict[str, str]:
+        return small_tasks(self.spark) if self.shuffles_batch else {}
+
+    def _await(self, start: Callable[[], StreamingQuery]) -> None:
+        # A file source splits each batch by the settings of the session that made it.
+        with configured(self.spark, self._task_settings()):
+            query = start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
 
 @dataclass

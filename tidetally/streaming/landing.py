@@ -23,6 +23,7 @@ class LineArchiveJob(StreamJob):
     """Stores the raw lines unchanged, by hour of arrival, so that any span can be replayed."""
 
     output_mode = "append"
+    shuffles_batch = True
 
     @cached_property
     def archive(self) -> HourlyArchive:
@@ -82,6 +83,7 @@ class PayloadDecodeJob(StreamJob):
 
     output_mode = "append"
     rereads_batch = True
+    shuffles_batch = True
 
     @cached_property
     def posts(self) -> HourlyArchive:
