@@ -2,11 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pytest
+from pyspark.sql import DataFrame
 
+from tidetally.session import configured
+from tidetally.storage import workspace
 
 # Under these, a few thousand rows are more than the tests' four partitions should hold.
 TINY_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+
+
+def operator_metrics(step: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a step, and give a metric of each operator in its plan that has this in its name."""
+    with configured(step.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        step = step.select("*")
+        step.collect()
+    nodes, found = [step._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        if operator in node.nodeName() and node.metrics().contains(metric):
+            found.append(node.metrics().apply(metric).value())
+    return found
+
+
+@contextmanager
+def stored_step_metrics(operator: str, metric: str) -> Iterator[list[int]]:
+    """The `operator_metrics` of all steps that are materialized within a block."""
+    found, save = [], workspace.save
+
+    def measure_and_save(step: DataFrame, path: str) -> DataFrame:
+        found.extend(operator_metrics(step, operator, metric))
+        return save(step, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "save", measure_and_save)
+        yield found

@@ -66,3 +66,13 @@ def terms(text: Column | str) -> Column:
     """
     prose = F.regexp_replace(F.lower(text), _NOT_PROSE, " ")
     return F.regexp_extract_all(prose, F.lit(_TERM), 1)
+
+
+def join_terms(listed: Column | str) -> Column:
+    """`terms` as one string, which takes half the room in a shuffle. No term holds a space."""
+    return F.array_join(listed, " ")
+
+
+def split_terms(joined: Column | str) -> Column:
+    """The inverse of `join_terms`."""
+    return F.array_remove(F.split(joined, " "), "")

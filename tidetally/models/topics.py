@@ -12,14 +12,20 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidetally.functions.text import terms
+from tidetally.functions.text import join_terms, split_terms, terms
+from tidetally.operators.meetings import count_meetings
 from tidetally.operators.ranking import top_rows
-from tidetally.operators.salting import join_salted
+from tidetally.operators.salting import join_ends, join_salted
 from tidetally.operators.spreading import join_lookup
+from tidetally.session import share_library
 from tidetally.storage.folders import empty_table
 from tidetally.storage.workspace import materialize
 
@@ -37,6 +43,9 @@ _REACH = 4
 # How many unexplained meetings it takes to believe in a new topic.
 _SEED_EVIDENCE = 10.0
 _CORE_SHARE = 0.01
+# A block has at most two to the power of this many posts, all from one task.
+_BLOCK_BITS = 16
+_ASSIGNMENT = "topic_id bigint, probability double, own_terms array<string>"
 
 
 def post_terms(posts: DataFrame) -> DataFrame:
@@ -48,14 +57,22 @@ def post_terms(posts: DataFrame) -> DataFrame:
 
 def examples_of(posts: DataFrame) -> DataFrame:
     """One of all `post_terms` with the same terms, so that a reposted text is no topic."""
-    return posts.groupBy("lang", "terms").agg(F.min("post_id").alias("post_id"))
+    alike = posts.groupBy("lang", join_terms("terms").alias("terms"))
+    return alike.agg(F.min("post_id").alias("post_id")).withColumn("terms", split_terms("terms"))
+
+
+def store_in_blocks(posts: DataFrame) -> DataFrame:
+    """Store posts with the `block` that each shares with its neighbours, as `assign` needs them."""
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    return materialize(posts.withColumn("block", block))
 
 
 def term_counts(examples: DataFrame) -> DataFrame:
     """The uses, `cnt`, of each `term` in each `lang`. The null term has the language's total."""
-    uses = examples.select("lang", F.explode("terms").alias("term"))
-    both = uses.groupingSets([["lang", "term"], ["lang"]], "lang", "term")
-    return both.agg(F.count("*").alias("cnt"))
+    term = F.explode(F.array_append("terms", F.lit(None).cast("string"))).alias("term")
+    uses = examples.where(F.size("terms") > 0).withColumn("length", F.size("terms"))
+    cnt = F.sum(F.when(F.col("term").isNull(), F.col("length")).otherwise(1))
+    return uses.select("lang", "length", term).groupBy("lang", "term").agg(cnt.alias("cnt"))
 
 
 def everyday_shares(counts: DataFrame) -> DataFrame:
@@ -115,35 +132,21 @@ def seed(
 def assign(posts: DataFrame, everyday: DataFrame, weights: DataFrame) -> DataFrame:
     """Add each post's `topic_id`, its `probability`, and the `own_terms` that it has from it.
 
-    Only a post without terms has no topic. Pass stored tables, and each `post_id` once.
+    Only a post without terms has no topic. Pass stored tables, the posts from `store_in_blocks`.
+    A block is sent the odds of its own terms, once, however many of its posts use them.
     """
-    key = F.struct("lang", "term").alias("key")
-    odds = materialize(_odds(everyday, weights).select(key, "topic_id", "odds"))
-    uses = posts.select("*", F.explode("terms").alias("term"))
-    # The logarithm of how much likelier a post is under a topic than as everyday talk.
-    evidence = F.sum(F.log1p("odds")) + F.col("length") * math.log(1 - _TOPICAL_SHARE)
-    option = F.struct(F.round("evidence", 9).alias("evidence"), "topic_id", "own_terms")
-    options = (
-        join_lookup(uses.select("post_id", F.size("terms").alias("length"), key), odds, "key")
-        .repartition("post_id")
-        .groupBy("post_id", "length", "topic_id")
-        .agg(
-            evidence.alias("evidence"),
-            F.collect_list(F.when(F.col("odds") > 1, F.col("key.term"))).alias("own_terms"),
-        )
-        .groupBy("post_id")
-        .agg(F.max(option).alias("best"), F.collect_list("evidence").alias("evidences"))
-    )
-    lead = F.greatest("best.evidence", F.lit(0.0))
-    rivals = F.aggregate("evidences", F.lit(0.0), lambda total, own: total + F.exp(own - lead))
-    has_terms = F.size("terms") > 0
-    topic_id = F.when(lead > 0, F.col("best.topic_id")).when(has_terms, EVERYDAY_TALK)
-    return posts.join(options, "post_id", "left").select(
-        *posts.columns,
-        topic_id.alias("topic_id"),
-        F.when(has_terms, 1 / (F.zeroifnull(rivals) + F.exp(-lead))).alias("probability"),
-        F.when(lead > 0, F.col("best.own_terms")).otherwise(F.array()).alias("own_terms"),
-    )
+    share_library(posts.sparkSession)
+    # Named anew, so that Spark can tell the two sides of the cogroup apart.
+    uses = posts.select("block", "lang", F.explode("terms")).toDF("block", "lang", "term")
+    odds = _odds(everyday, weights).select("lang", "term", "topic_id", "odds")
+    packed = posts.withColumn("terms", join_terms("terms"))
+    schema = StructType([*packed.schema, *StructType.fromDDL(_ASSIGNMENT)])
+    sent = uses.distinct().join(odds, ["lang", "term"])
+    blocks = packed.groupBy("block").cogroup(sent.groupBy("block"))
+    # Timestamps come in the session's zone, but are only taken back in UTC.
+    types = to_arrow_schema(schema)
+    assigned = blocks.applyInArrow(lambda rows, own: _assign_block(rows, own).cast(types), schema)
+    return assigned.withColumn("terms", split_terms("terms")).drop("block")
 
 
 def recount(assigned: DataFrame, everyday: DataFrame) -> DataFrame:
@@ -169,6 +172,41 @@ def leading_terms(weights: DataFrame, size: int) -> DataFrame:
     return top_rows(weights, [F.round("weight", 6).desc(), "term"], size, ["topic_id"])
 
 
+def _assign_block(posts: pa.Table, odds: pa.Table) -> pa.Table:
+    """`assign` for the posts of one block, given the odds of their terms."""
+    listed = pc.split_pattern(posts["terms"].combine_chunks(), " ")
+    used, post_of = listed.flatten(), pc.list_parent_indices(listed).to_numpy()
+    lang = posts["lang"].take(post_of)
+    uses = pa.table({"lang": lang, "term": used, "use": np.arange(len(used))})
+    matches = uses.join(odds, ["lang", "term"], join_type="inner", use_threads=False)
+    matches = matches.select(["use", "topic_id", "odds"]).sort_by("use")
+    use, topic_id, use_odds = (column.to_numpy() for column in matches.columns)
+
+    # An option is a post with a topic that has one of its terms.
+    topic_ids = np.unique(np.append(topic_id, EVERYDAY_TALK))
+    codes = post_of[use] * len(topic_ids) + np.searchsorted(topic_ids, topic_id)
+    options, option_of = np.unique(codes, return_inverse=True)
+    post, topic = np.divmod(options, len(topic_ids))
+    # The logarithm of how much likelier a post is under a topic than as everyday talk.
+    length = listed.value_lengths().to_numpy()[post]
+    evidence = np.bincount(option_of, np.log1p(use_odds)) + length * math.log(1 - _TOPICAL_SHARE)
+    rounded = np.round(evidence, 9)
+    lead, best = np.zeros(len(posts)), np.full(len(posts), EVERYDAY_TALK)
+    np.maximum.at(lead, post, rounded)
+    leads = (rounded > 0) & (rounded == lead[post])
+    np.maximum.at(best, post[leads], topic_ids[topic[leads]])
+    rivals = np.bincount(post, np.exp(evidence - lead[post]), len(posts))
+
+    own = use[(use_odds > 1) & (topic_id == best[post_of[use]])]
+    offsets = np.searchsorted(post_of[own], np.arange(len(posts) + 1)).astype(np.int32)
+    no_terms = pc.equal(posts["terms"], "").to_numpy()
+    return (
+        posts.append_column("topic_id", pa.array(best, pa.int64(), mask=no_terms))
+        .append_column("probability", pa.array(1 / (rivals + np.exp(-lead)), mask=no_terms))
+        .append_column("own_terms", pa.ListArray.from_arrays(offsets, used.take(own)))
+    )
+
+
 def _odds(everyday: DataFrame, weights: DataFrame) -> DataFrame:
     """For each topic, language and term, the `odds` that a use comes from the topic."""
     odds = _TOPICAL_SHARE * F.col("topical") / ((1 - _TOPICAL_SHARE) * F.col("share"))
@@ -185,20 +223,22 @@ def _with_topical_shares(weights: DataFrame) -> DataFrame:
 
 def _links(examples: DataFrame, everyday: DataFrame) -> DataFrame:
     """Both ways, each `term` and `other` with the `excess` of their meetings over chance."""
-    following = F.slice("terms", F.col("place") + 2, _REACH)
-    pair = ("first", "second")
-    meetings = materialize(
-        examples.select("lang", "terms", F.posexplode("terms").alias("place", "first"))
-        .select("lang", "first", F.explode(following).alias("second"))
-        .groupBy("lang", F.least(*pair).alias("term"), F.greatest(*pair).alias("other"))
-        .agg(F.count("*").alias("cnt"))
-    )
-    totals = meetings.groupBy("lang").agg(F.sum("cnt").alias("total"))
-    described = join_lookup(meetings.where(F.col("cnt") > _CHANCE_MEETINGS), totals, "lang")
-    for end in ("term", "other"):
-        shares = everyday.select(F.struct("lang", "term").alias("key"), "share")
-        keyed = described.withColumn("key", F.struct("lang", F.col(end).alias("term")))
-        described = join_lookup(keyed, shares.withColumnRenamed("share", f"{end}_share"), "key")
+    # A term holds no space, so with its language after one it makes a single key.
+    keys = {end: F.concat_ws(" ", end, "lang").alias(end) for end in ("term", "other")}
+    repeated = count_meetings(examples, _REACH, at_least=math.floor(_CHANCE_MEETINGS) + 1)
+    meetings = materialize(repeated.select(*keys.values(), "cnt"))
+    # A post's terms all differ, so its length tells how many meetings it has.
+    of_post = sum(F.greatest(F.size("terms") - gap, F.lit(0)) for gap in range(1, _REACH + 1))
+    totals = materialize(examples.groupBy("lang").agg(F.sum(of_post).alias("total")))
+    with_totals, share = join_lookup(everyday, totals, "lang"), F.col("share")
+    ends = {
+        "term": with_totals.select(keys["term"], share.alias("term_share"), "total"),
+        "other": everyday.withColumnRenamed("term", "other").select(
+            keys["other"], share.alias("other_share")
+        ),
+    }
+    names = {end: F.substring_index(end, " ", 1) for end in ends}
+    described = join_ends(meetings, ends).withColumns(names)
     excess = _unexplained(2 * F.col("term_share") * F.col("other_share")) - _CHANCE_MEETINGS
     links = described.groupBy("term", "other").agg(excess.alias("excess"))
     both_ways = F.stack(F.lit(2), "term", "other", "other", "term").alias("term", "other")

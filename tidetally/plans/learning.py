@@ -13,6 +13,7 @@ from tidetally.operators.trends import period_word_counts
 from tidetally.operators.words import first_deliveries
 from tidetally.plans.feeds import feed_delivery_audit
 from tidetally.plans.keywords import KEYWORDS
+from tidetally.session import in_small_tasks
 from tidetally.sources.replay import replay_hourly
 from tidetally.sources.tables import read_table
 from tidetally.storage.workspace import materialize, save, tidied, work_folder
@@ -83,6 +84,7 @@ def similar_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.suggest_keywords(vectors, tracks, posts, 10)
 
 
+@in_small_tasks
 @tidied
 def post_topics(
     spark: SparkSession, data_dir: str, max_topics: int = 24, passes: int = 2
@@ -93,8 +95,8 @@ def post_topics(
     Only a post without any term has no topic.
     """
     firsts = first_deliveries(read_table(spark, data_dir, "posts"), "lang", "text")
-    posts = materialize(topics.post_terms(firsts).drop("received_at"))
-    examples = materialize(topics.examples_of(posts))
+    posts = topics.store_in_blocks(topics.post_terms(firsts).drop("received_at"))
+    examples = topics.store_in_blocks(topics.examples_of(posts))
     counts = materialize(topics.term_counts(examples))
     everyday = materialize(topics.everyday_shares(counts))
     weights = materialize(topics.seed(examples, everyday, max_topics))

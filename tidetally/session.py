@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import wraps
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -81,6 +82,17 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def in_small_tasks(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query that stores its passes and its result run them as `small_tasks`."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with configured(spark, small_tasks(spark)):
+            return query(spark, *arguments, **options)
+
+    return run
+
+
 def _bytes(size: str) -> int:
     """A size as Spark's settings spell it, such as `64MB` or `16k`."""
     number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()

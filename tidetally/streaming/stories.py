@@ -34,6 +34,7 @@ class StoriesJob(StreamJob):
     half_life_seconds: int = HOUR
     size: int = 8
     output_mode = "append"
+    rereads_batch = True
 
     @cached_property
     def members(self) -> KeyedTable:
@@ -69,9 +70,10 @@ class StoriesJob(StreamJob):
 
     def publish(self, batch_id: int, posts: DataFrame) -> None:
         with scratch_tables():
-            firsts = materialize(topics.post_terms(first_deliveries(posts, "lang", "text")))
-            known = self.members.read(before=batch_id, matching=firsts)
-            assigned, story_ids = self._assign(firsts.join(known, "post_id", "left_anti"), batch_id)
+            known = self.members.read(before=batch_id, matching=posts)
+            new = first_deliveries(posts, "lang", "text").join(known, "post_id", "left_anti")
+            new = topics.store_in_blocks(topics.post_terms(new))
+            assigned, story_ids = self._assign(new, batch_id)
             story_id = F.nullif("topic_id", F.lit(topics.EVERYDAY_TALK))
             members = assigned.withColumn("story_id", story_id)
             self.members.upsert(members, batch_id)
