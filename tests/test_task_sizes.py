@@ -8,6 +8,7 @@ from tests.awkward_tables import at
 from tests.frames import rows
 from tests.work import TINY_TASKS
 from tidetally.session import configured, small_tasks
+from tidetally.streaming.feed_health import DeliveryMatchJob
 from tidetally.streaming.landing import LineArchiveJob
 
 COUNT = 8000
@@ -33,3 +34,12 @@ def test_a_backlog_is_archived_in_more_tasks_than_there_are_cores(spark, inbox,
         stored = LineArchiveJob(spark, *job_folders).catch_up(stream).archive.read()
     assert rows(stored.select("line_id")) == [(n,) for n in range(COUNT)]
     assert rows_of_largest_file(stored) < COUNT / 10
+
+
+def test_a_backlog_is_matched_in_small_tasks(spark, inbox, second_inbox, job_folders):
+    values = [dict(value_id=n, feed_id=1, produced_at=at(n % 600), n=n) for n in range(COUNT)]
+    streams = inbox.add_rows("feed_values", values), second_inbox.add_rows("feed_lines", LINES[9:])
+    with configured(spark, TINY_TASKS):
+        matches = DeliveryMatchJob(spark, *job_folders).catch_up(*streams).matches.read()
+    assert rows(matches.select("value_id", "missed")) == [(n, n < 9) for n in range(COUNT)]
+    assert rows_of_largest_file(matches) < COUNT / 10

@@ -122,6 +122,7 @@ class DeliveryMatchJob(StreamJob):
 
     deadline_seconds: int = 10
     output_mode = "append"
+    shuffles_batch = True
 
     @cached_property
     def matches(self) -> KeyedTable:
@@ -134,30 +135,28 @@ class DeliveryMatchJob(StreamJob):
         """The values that no line has delivered so far."""
         return self.output_table("alerts", SCHEMAS["feed_values"], ["value_id"])
 
-    @cached_property
-    def _events(self) -> HourlyArchive:
-        keys = ["id", "is_line", "n"]
-        return HourlyArchive(self.spark, self.state_path("events"), deadlines.EVENTS, keys, "at")
-
     def plan(self, values: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
         return {"events": deadlines.events(values, lines)}
 
     def publish(self, batch_id: int, events: DataFrame) -> None:
-        hours = self._events.append_new(events, batch_id)
+        # Read through the batch's own session, which has the job's settings.
+        spark, keys = events.sparkSession, ["id", "is_line", "n"]
+        log = HourlyArchive(spark, self.state_path("events"), deadlines.EVENTS, keys, "at")
+        hours = log.append_new(events, batch_id)
         is_new = F.col("batch_id") == batch_id
-        nearby = self._events_near(self._events.read_partitions(hours).where(is_new))
+        nearby = self._events_near(log, log.read_partitions(hours).where(is_new))
         with cached(deadlines.match(nearby, self.deadline_seconds, is_new)) as matched:
             self.matches.upsert(matched, batch_id)
             self.alerts.upsert(matched, batch_id, deleted=~F.col("missed"))
 
-    def _events_near(self, added: DataFrame) -> DataFrame:
+    def _events_near(self, log: HourlyArchive, added: DataFrame) -> DataFrame:
         """Stored events, among them all that can share a cell with the added ones."""
         own_minute, minute = clock.period_of("at", clock.MINUTE).alias("minute"), F.col("minute")
         reach = self.deadline_seconds // clock.MINUTE + 1
         around = F.explode(F.sequence(minute - reach, minute + reach)).alias("minute")
         minutes = added.select(own_minute).distinct().select(around)
         hours = minutes.agg(F.collect_set(F.floor(minute * clock.MINUTE / clock.HOUR))).first()[0]
-        stored = self._events.read_partitions(hours).select("*", own_minute)
+        stored = log.read_partitions(hours).select("*", own_minute)
         return narrow_early(stored, minutes, "minute").drop("minute")
 
 
