@@ -9,8 +9,8 @@ from random import Random
 import pytest
 
 from tests.frames import frame, rows
-from tests.work import operator_metrics
-from tidetally.models import topics
+from tests.work import operator_metrics, stored_step_metrics
+from tidetally.models import similarity, topics
 from tidetally.operators import meetings
 from tidetally.operators.spreading import BROADCAST_BYTES_SETTING
 from tidetally.session import SHUFFLE_PARTITIONS, configured
@@ -52,3 +52,16 @@ def test_assigning_shuffles_neither_each_use_nor_many_copies_of_the_model(spark)
     likelier = math.pow(0.7 + 0.3 * (1 / 500) / 0.0001, 20)
     tied = (2, pytest.approx(likelier / (2 * likelier + 1)), vocabulary[:20])
     assert [row[3:] for row in rows(assigned)] == [(None, None, []), (0, 1, []), *[tied] * 1000]
+
+
+def test_overlaps_are_summed_without_a_shuffle_of_tracks_and_words(spark):
+    weights = [(f"w{word}", f"c{at}", 0.4 - word / 1000) for at in range(4) for word in range(300)]
+    vectors = frame(spark, "word string, context string, weight double", weights)
+    tracks = frame(spark, "track_id bigint, keywords string", [(n, f"w{n}") for n in range(40)])
+    with stored_step_metrics(*SHUFFLED_ROWS) as shuffles:
+        best = similarity.suggest_keywords(vectors, tracks, frame(spark, "text string", []), 1)
+    assert max(shuffles + operator_metrics(best, *SHUFFLED_ROWS)) <= len(weights)
+    assert rows(best) == [
+        (0, 1, "w1", pytest.approx(0.798)),
+        *((track_id, 1, "w0", pytest.approx(0.8)) for track_id in range(1, 40)),
+    ]

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetally.functions.text import terms
+from tidetally.functions.text import join_terms, split_terms, terms
+from tidetally.operators.meetings import count_meetings
 from tidetally.operators.ranking import top_rows
 from tidetally.operators.salting import join_ends, join_salted
 from tidetally.operators.spreading import broadcast_if_small
 from tidetally.operators.tracks import match_keywords, track_keywords
+from tidetally.session import configured
 from tidetally.storage.workspace import materialize
 
 _REACH = 4
@@ -21,6 +23,9 @@ _REACH = 4
 _MIN_LIFT = 2.0
 # Added to a vector's squared length, so that a word known from a few contexts is close to nothing.
 _DOUBT = 100.0
+_WEIGHTS_PER_BLOCK = 250_000
+# Lets a join on block and context stay in partitions that are made by block alone.
+_JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def word_vectors(posts: DataFrame) -> DataFrame:
@@ -28,16 +33,20 @@ def word_vectors(posts: DataFrame) -> DataFrame:
 
     Each different sequence of terms counts once, so reposts and floods teach nothing twice.
     """
-    pairs = materialize(_meetings(posts.select(terms("text").alias("terms")).distinct()))
+    different = posts.select(join_terms(terms("text")).alias("terms")).distinct()
+    texts = materialize(different.select(split_terms("terms").alias("terms")))
+    # One meeting is no evidence, and so gives no weight. It still counts in the totals.
+    repeated = count_meetings(texts.withColumn("lang", F.lit("und")), _REACH, at_least=2)
+    pairs = materialize(repeated.drop("lang").toDF("word", "context", "cnt"))
     both_ways = pairs.union(pairs.select("context", "word", "cnt"))
-    totals = materialize(both_ways.groupBy("word").agg(F.sum("cnt").cast("double").alias("total")))
+    totals = materialize(_total_meetings(texts))
     grand_total = totals.agg(F.sum("total")).scalar()
     lift = F.col("cnt") * grand_total / (F.col("total") * F.col("context_total"))
     # Mutual information overrates rare pairs, so it is scaled by the weight of the evidence.
     evidence = F.log("cnt")
     margins = {"word": totals, "context": totals.toDF("context", "context_total")}
     weights = materialize(
-        join_ends(both_ways.where(evidence > 0), margins)
+        join_ends(both_ways, margins)
         .where(lift > _MIN_LIFT)
         .select("word", "context", (F.log(lift / _MIN_LIFT) * evidence).alias("weight"))
     )
@@ -64,20 +73,39 @@ def suggest_keywords(
     unknown = materialize(track_keywords(tracks).join(profiles, "track_id", "left_anti"))
     profiles = profiles.unionByName(materialize(_contexts_of_posts(posts, unknown)))
     similar = (
-        vectors.join(broadcast_if_small(profiles.withColumnRenamed("weight", "wanted")), "context")
-        .groupBy("track_id", "word")
-        .agg(F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("overlap"))
-        .join(listed, ["track_id", "word"], "left_anti")
+        _overlaps(vectors, profiles)
+        .join(broadcast_if_small(listed), ["track_id", "word"], "left_anti")
         .withColumnRenamed("word", "suggestion")
     )
+    with configured(vectors.sparkSession, _JOIN_WITHIN_BLOCKS):
+        best = materialize(top_rows(similar, [F.desc("overlap"), "suggestion"], size, ["track_id"]))
     return (
-        top_rows(similar, [F.desc("overlap"), "suggestion"], size, ["track_id"])
-        .join(_lengths(profiles, "track_id"), "track_id")
+        best.join(_lengths(profiles, "track_id"), "track_id")
         .withColumn("similarity", F.col("overlap") / F.col("length"))
         .drop("overlap", "length")
     )
 
 
+def _overlaps(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The dot product, `overlap`, of each `track_id` and `word` that have a context in common.
+
+    Words are dealt into blocks, and a block is sent the profiles of its own contexts. A task then
+    sums for its block's words only; dealt by context, it would hold sums for nearly all words.
+    """
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, vectors.count() // _WEIGHTS_PER_BLOCK + 1)
+    vectors = vectors.withColumn("block", F.pmod(F.hash("word"), F.lit(blocks)))
+    needed = vectors.select("block", "context").distinct()
+    sent = needed.join(profiles.withColumnRenamed("weight", "wanted"), "context")
+    return (
+        vectors.repartitionById(blocks, "block")
+        .join(sent.repartitionById(blocks, "block").hint("merge"), ["block", "context"])
+        .groupBy("block", "track_id", "word")
+        .agg(F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("overlap"))
+        .drop("block")
+    )
+
+
 def _contexts_of_posts(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """For each track, the terms of the different texts that hold one of its keywords."""
     taken = match_keywords(posts.select("text"), keywords).select("track_id", "text").distinct()
@@ -88,16 +116,15 @@ def _contexts_of_posts(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(texts: DataFrame) -> DataFrame:
-    """How often two different terms stand within `_REACH` of each other, each pair once."""
-    following = F.slice("terms", F.col("place") + 2, _REACH)
-    pair = ("term", "other")
+def _total_meetings(texts: DataFrame) -> DataFrame:
+    """How often each `word` has a different term within `_REACH` of it, in `total`."""
+    place = F.col("place")
+    first = F.greatest(place - _REACH, F.lit(0))
+    near = F.array_remove(F.slice("terms", first + 1, place + _REACH + 1 - first), F.col("word"))
     return (
-        texts.select("terms", F.posexplode_outer("terms").alias("place", "term"))
-        .select("term", F.explode(following).alias("other"))
-        .where(F.col("term") != F.col("other"))
-        .groupBy(F.least(*pair).alias("word"), F.greatest(*pair).alias("context"))
-        .agg(F.count("*").alias("cnt"))
+        texts.select("terms", F.posexplode("terms").alias("place", "word"))
+        .groupBy("word")
+        .agg(F.sum(F.size(near)).cast("double").alias("total"))
     )
 
 

@@ -72,6 +72,7 @@ def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score(minutes, baselines)
 
 
+@in_small_tasks
 @tidied
 def similar_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten further keywords for each subscription: the words used most like its own.
