@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import at
-from tests.frames import rows
-from tests.work import TINY_TASKS
+from tests.frames import frame, rows
+from tests.work import TINY_TASKS, stage_widths
+from tidetally.operators.tracks import top_words_by_track
 from tidetally.session import configured, small_tasks
 from tidetally.streaming.feed_health import DeliveryMatchJob
 from tidetally.streaming.landing import LineArchiveJob
@@ -43,3 +44,12 @@ def test_a_backlog_is_matched_in_small_tasks(spark, inbox, second_inbox, job_fol
         matches = DeliveryMatchJob(spark, *job_folders).catch_up(*streams).matches.read()
     assert rows(matches.select("value_id", "missed")) == [(n, n < 9) for n in range(COUNT)]
     assert rows_of_largest_file(matches) < COUNT / 10
+
+
+def test_the_words_of_tracks_are_counted_in_small_tasks(spark):
+    posts = frame(spark, "text string", [(f"all all k{n % 2} w{n}",) for n in range(COUNT)])
+    tracks = frame(spark, "track_id bigint, keywords string", [(1, None), (2, "k1,K1")])
+    with configured(spark, TINY_TASKS), stage_widths(spark) as widths:
+        leaders = rows(top_words_by_track(posts, tracks, size=1))
+    assert leaders == [(1, 1, "all", 2 * COUNT), (2, 1, "all", COUNT)]
+    assert max(widths) > 20

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidetally.session import configured
 from tidetally.storage import workspace
@@ -43,3 +43,14 @@ def stored_step_metrics(operator: str, metric: str) -> Iterator[list[int]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(workspace, "save", measure_and_save)
         yield found
+
+
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block ends, the list has the number of tasks of each stage that ran in it."""
+    tracker, widths = spark.sparkContext.statusTracker(), []
+    earlier = set(tracker.getJobIdsForGroup())
+    yield widths
+    for job in set(tracker.getJobIdsForGroup()) - earlier:
+        stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        widths += [stage.numTasks for stage in stages if stage]

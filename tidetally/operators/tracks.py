@@ -14,6 +14,8 @@ from tidetally.functions.keywords import keyword_anchor, keyword_list, keyword_p
 from tidetally.operators.ranking import TOP_SIZE, top_words
 from tidetally.operators.spreading import join_lookup
 from tidetally.operators.words import explode_words, first_deliveries
+from tidetally.session import configured, small_tasks
+from tidetally.storage.workspace import materialize
 
 # The anchor that every text has, and that a track without keywords asks for.
 _ANY_TEXT = ""
@@ -66,7 +68,10 @@ def top_words_by_track(posts: DataFrame, tracks: DataFrame, size: int = TOP_SIZE
     texts = posts.groupBy("text").agg(F.count("*").alias("copies"))
     taken = match_keywords(texts, list_keywords(tracks)).drop("keyword").distinct()
     counts = explode_words(taken).groupBy("list_id", "word").agg(F.sum("copies").alias("cnt"))
-    return track_lists(tracks).join(top_words(counts, size, ["list_id"]), "list_id").drop("list_id")
+    # A task holds its texts, and then their words, once for every list that takes them.
+    with configured(posts.sparkSession, small_tasks(posts.sparkSession)):
+        leaders = materialize(top_words(counts, size, ["list_id"]))
+    return track_lists(tracks).join(leaders, "list_id").drop("list_id")
 
 
 def keyword_timeline(posts: DataFrame, tracks: DataFrame) -> DataFrame:
