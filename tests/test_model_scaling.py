@@ -8,12 +8,16 @@ from random import Random
 
 import pytest
 
+from tests.awkward_tables import write_tables
 from tests.frames import frame, rows
+from tests.test_models import SUBJECTS, planted_posts
 from tests.work import operator_metrics, stored_step_metrics
 from tidetally.models import similarity, topics
 from tidetally.operators import meetings
 from tidetally.operators.spreading import BROADCAST_BYTES_SETTING
 from tidetally.session import SHUFFLE_PARTITIONS, configured
+from tidetally.sources.tables import read_table
+from tidetally.streaming.stories import StoriesJob
 
 SHUFFLED_ROWS = ("Exchange", "shuffleRecordsWritten")
 POSTS = "post_id bigint, lang string, terms array<string>"
@@ -54,6 +58,15 @@ def test_assigning_shuffles_neither_each_use_nor_many_copies_of_the_model(spark)
     assert [row[3:] for row in rows(assigned)] == [(None, None, []), (0, 1, []), *[tied] * 1000]
 
 
+def test_a_story_batch_shuffles_fewer_rows_than_its_posts_have_terms(spark, tmp_path, job_folders):
+    posts = planted_posts(SUBJECTS, 4800)
+    job = StoriesJob(spark, *job_folders)
+    with stored_step_metrics(*SHUFFLED_ROWS) as shuffles:
+        job.publish(0, read_table(spark, write_tables(tmp_path, {"posts": posts}), "posts"))
+    assert job.members.read().select("story_id").distinct().count() == len(SUBJECTS)
+    assert max(shuffles) < 2 * len(posts)
+
+
 def test_overlaps_are_summed_without_a_shuffle_of_tracks_and_words(spark):
     weights = [(f"w{word}", f"c{at}", 0.4 - word / 1000) for at in range(4) for word in range(300)]
     vectors = frame(spark, "word string, context string, weight double", weights)

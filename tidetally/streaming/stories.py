@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions.clock import HOUR
+from tidetally.functions.text import join_terms, split_terms
 from tidetally.models import topics
 from tidetally.operators.ranking import top_words
 from tidetally.operators.words import EVERY_POST, first_deliveries
@@ -97,8 +98,9 @@ class StoriesJob(StreamJob):
         places = self.max_stories - len(_story_sizes(known))
         seeds = topics.seed(examples, everyday, places, known, next_id)
         assigned = materialize(topics.assign(posts, everyday, known.unionByName(seeds)))
+        lessons = assigned.select("topic_id", "lang", join_terms("terms").alias("terms")).distinct()
         weights = materialize(
-            topics.recount(assigned.select("topic_id", "lang", "terms").distinct(), everyday)
+            topics.recount(lessons.withColumn("terms", split_terms("terms")), everyday)
             .unionByName(known.withColumn("weight", F.col("weight") * memory))
             .groupBy("topic_id", "term")
             .agg(F.sum("weight").alias("weight"))
