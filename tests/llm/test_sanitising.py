@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.frames import frame, rows, table_rows
 from tests.llm.samples import DOCUMENTS, applied, documents, unordered
+from tests.work import stored_step_metrics
 from tidetally.llm import queries
 from tidetally.llm.identifiers import KINDS, find_identifiers
 from tidetally.llm.sanitising import sanitise, term_disclosure
@@ -67,6 +68,14 @@ def test_disclosure_is_the_share_of_the_information_that_a_term_gives(spark):
     assert found == pytest.approx({"quokka": 1.0, "clinic": clinic, "the": 0.0})
 
 
+def test_no_join_makes_a_row_for_each_use_of_a_common_term(spark):
+    telling = [f"the Quokka vet{n} ann@x.test" for n in range(4)]
+    with stored_step_metrics("Join", "numOutputRows") as joined:
+        found = dict(term_disclosure(documents(spark, telling + ["the rest"] * 996)).collect())
+    assert found == pytest.approx({"quokka": 1.0, "the": 0.0})
+    assert max(joined) == len(found)
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_disclosing_terms_are_removed_or_generalised_everywhere(spark, broadcast_bytes):
     texts = [f"the Quokka vet{n} clinic in Elm ann@x.test" for n in range(4)]

@@ -15,7 +15,7 @@ from tidetally.llm.identifiers import KINDS, find_identifiers, may_hold_identifi
 from tidetally.llm.passengers import pack, unpack
 from tidetally.llm.spans import Cutter, matches, replace_spans, with_cutter
 from tidetally.operators.salting import join_salted
-from tidetally.operators.spreading import broadcast_if_small, join_lookup, narrow_early
+from tidetally.operators.spreading import broadcast_if_small, join_lookup
 from tidetally.storage.workspace import materialize
 
 REMOVED, GENERALISED = "removed", "generalised"
@@ -39,7 +39,8 @@ def term_disclosure(documents: DataFrame, reach: int = 80, min_support: int = 3)
     information = F.log(F.lit(texts.count()) / F.col("support")).alias("information")
 
     terms = texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
-    frequencies = narrow_early(terms, pairs, "term").groupBy("term").count()
+    # Counted before the join: in a large corpus nearly every use is of a term in some pair.
+    frequencies = terms.groupBy("term").count()
     pairs = materialize(join_salted(pairs, frequencies, "term", spread="entity"))
     pairs = join_salted(pairs, entities.select("entity", information), "entity", spread="term")
     elsewhere = F.greatest(F.col("count") - F.col("documents"), F.lit(0))
