@@ -45,6 +45,20 @@ def stored_step_metrics(operator: str, metric: str) -> Iterator[list[int]]:
         yield found
 
 
+@contextmanager
+def stage_input_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block ends, the list has the rows that each of its stages read from storage."""
+    context, counts = spark.sparkContext, []
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    yield counts
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    store = context._jsc.sc().statusStore()
+    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 @contextmanager
 def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
     """Once the block ends, the list has the number of tasks of each stage that ran in it."""

@@ -98,6 +98,11 @@ class PartitionedLog(_Log):
         names = (f"{self._partition_by}={value}" for value in values)
         return self._read_folders(folders.child(self.path, name) for name in names)
 
+    def has_other_batches(self, value: int, batch_id: int) -> bool:
+        """Whether any batch but this one has written to a partition. No rows are read."""
+        partition = folders.child(self.path, f"{self._partition_by}={value}")
+        return folders.has_other_entries(self.spark, partition, f"batch_id={batch_id}")
+
 
 class HourlyArchive(PartitionedLog):
     """A log, divided by `hour` since the epoch, that stores each record once.

@@ -59,6 +59,11 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
     return any(_visible_names(spark, folder))
 
 
+def has_other_entries(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder `has_entries` besides the one of this name."""
+    return any(entry != name for entry in _visible_names(spark, folder))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     file_system, location = _locate(spark, folder)

@@ -144,20 +144,36 @@ class DeliveryMatchJob(StreamJob):
         log = HourlyArchive(spark, self.state_path("events"), deadlines.EVENTS, keys, "at")
         hours = log.append_new(events, batch_id)
         is_new = F.col("batch_id") == batch_id
-        nearby = self._events_near(log, log.read_partitions(hours).where(is_new))
-        with cached(deadlines.match(nearby, self.deadline_seconds, is_new)) as matched:
-            self.matches.upsert(matched, batch_id)
-            self.alerts.upsert(matched, batch_id, deleted=~F.col("missed"))
-
-    def _events_near(self, log: HourlyArchive, added: DataFrame) -> DataFrame:
-        """Stored events, among them all that can share a cell with the added ones."""
+        added = log.read_partitions(hours).where(is_new)
+        bordering = added.where(F.col("hour").isin(self._bordering_hours(log, hours, batch_id)))
+        with cached(self._minutes_around(bordering)) as minutes:
+            nearby = added.unionByName(_events_within(log, minutes).where(~is_new))
+            with cached(deadlines.match(nearby, self.deadline_seconds, is_new)) as matched:
+                self.matches.upsert(matched, batch_id)
+                self.alerts.upsert(matched, batch_id, deleted=~F.col("missed"))
+
+    def _bordering_hours(self, log: HourlyArchive, hours: list[int], batch_id: int) -> list[int]:
+        """Those of a batch's hours whose events can share a cell with an earlier batch's."""
+        reach = self.deadline_seconds // clock.HOUR + 1
+        around = {hour: range(hour - reach, hour + reach + 1) for hour in hours}
+        reached = set().union(*around.values())
+        earlier = {hour for hour in reached if log.has_other_batches(hour, batch_id)}
+        return [hour for hour in hours if earlier.intersection(around[hour])]
+
+    def _minutes_around(self, events: DataFrame) -> DataFrame:
+        """Each `minute` in which an event can share a cell with one of these."""
         own_minute, minute = clock.period_of("at", clock.MINUTE).alias("minute"), F.col("minute")
         reach = self.deadline_seconds // clock.MINUTE + 1
         around = F.explode(F.sequence(minute - reach, minute + reach)).alias("minute")
-        minutes = added.select(own_minute).distinct().select(around)
-        hours = minutes.agg(F.collect_set(F.floor(minute * clock.MINUTE / clock.HOUR))).first()[0]
-        stored = log.read_partitions(hours).select("*", own_minute)
-        return narrow_early(stored, minutes, "minute").drop("minute")
+        return events.select(own_minute).distinct().select(around)
+
+
+def _events_within(log: HourlyArchive, minutes: DataFrame) -> DataFrame:
+    """Stored events, among them all of the `minutes`. Those are read three times: cache them."""
+    hour = F.floor(F.col("minute") * clock.MINUTE / clock.HOUR)
+    stored = log.read_partitions(minutes.agg(F.collect_set(hour)).first()[0])
+    timed = stored.withColumn("minute", clock.period_of("at", clock.MINUTE))
+    return narrow_early(timed, minutes, "minute").drop("minute")
 
 
 def _stretches(lines: DataFrame, stretch: Column) -> DataFrame:
