@@ -6,7 +6,7 @@ import pytest
 
 from tests.awkward_tables import at
 from tests.frames import frame, rows
-from tests.work import stage_input_rows
+from tests.work import stage_counts
 from tidetally.sources.tables import SCHEMAS
 from tidetally.streaming.feed_health import DeliveryMatchJob
 
@@ -29,7 +29,7 @@ def test_logged_lines_are_read_again_only_near_earlier_events(spark, job_folders
     job, passes = DeliveryMatchJob(spark, *job_folders), []
     for batch_id, start in enumerate([0, 600, DAY]):
         lines = [(batch_id * COUNT + n, start + n % 600, str(n)) for n in range(COUNT)]
-        with stage_input_rows(spark) as counts:
+        with stage_counts(spark, "inputRecords") as counts:
             publish(job, batch_id, lines=lines)
         passes.append(sum(counts) // COUNT)
     # The second batch also reads its own times, and the lines that its hour already had.

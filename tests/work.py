@@ -46,8 +46,8 @@ def stored_step_metrics(operator: str, metric: str) -> Iterator[list[int]]:
 
 
 @contextmanager
-def stage_input_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """Once the block ends, the list has the rows that each of its stages read from storage."""
+def stage_counts(spark: SparkSession, counter: str) -> Iterator[list[int]]:
+    """Once the block ends, the list has a counter, such as `inputRecords`, of each stage in it."""
     context, counts = spark.sparkContext, []
     tracker = context.statusTracker()
     earlier = set(tracker.getJobIdsForGroup())
@@ -56,7 +56,7 @@ def stage_input_rows(spark: SparkSession) -> Iterator[list[int]]:
     jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     store = context._jsc.sc().statusStore()
-    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+    counts += [getattr(store.lastStageAttempt(stage), counter)() for stage in stages]
 
 
 @contextmanager

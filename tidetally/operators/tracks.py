@@ -6,7 +6,7 @@ joined on a name that they must share, and only those candidates are tested.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetally.functions import clock
@@ -31,6 +31,19 @@ def track_lists(tracks: DataFrame) -> DataFrame:
     return tracks.select("track_id", _list_id())
 
 
+def track_groups(tracks: DataFrame, size: int) -> DataFrame:
+    """The `track_ids` that share a `list_id`, in groups of at most `size`."""
+    place = F.row_number().over(Window.partitionBy("list_id").orderBy("track_id"))
+    return (
+        track_lists(tracks)
+        .withColumn("group", clock.ceil_div(place, size))
+        .groupBy("list_id", "group")
+        # A bare null would not be collected.
+        .agg(F.sort_array(F.collect_list(F.struct("track_id")))["track_id"].alias("track_ids"))
+        .drop("group")
+    )
+
+
 def list_keywords(tracks: DataFrame) -> DataFrame:
     """One row per `list_id` and `keyword`. The list without keywords has one null keyword."""
     keywords = F.explode_outer(keyword_list("keywords")).alias("keyword")

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_TASK_SIZES = (
-    "spark.sql.files.maxPartitionBytes",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
-)
+_SHUFFLE_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", _SHUFFLE_TASK_SIZE)
 _SMALL_TASK_BYTES = 8 * 2**20
 _PARTITIONS_PER_CORE, _MAX_PARTITIONS = 64, 16_384
+_SPARK_DEFAULT_PARTITIONS = 200
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -56,6 +55,18 @@ def small_tasks(spark: SparkSession) -> dict[str, str]:
     return {**sizes, _INITIAL_PARTITIONS: str(max(by_cores, chosen))}
 
 
+def room_for_copies(spark: SparkSession, copies: int) -> dict[str, str]:
+    """Settings under which a task keeps its size, though it makes `copies` of each rebalanced row.
+
+    A large partition is then split more finely, and so is any small key that lies in it. To keep
+    those few, the shuffle starts no narrower than Spark's default.
+    """
+    size = max(_bytes(spark.conf.get(_SHUFFLE_TASK_SIZE)) // copies, 1)
+    chosen = int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_width(spark))
+    width = max(chosen, _SPARK_DEFAULT_PARTITIONS)
+    return {_SHUFFLE_TASK_SIZE: str(size), _INITIAL_PARTITIONS: str(width)}
+
+
 def share_library(spark: SparkSession) -> None:
     """Let Python workers import the library from where the application found it.
 

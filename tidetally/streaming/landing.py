@@ -12,12 +12,17 @@ from tidetally.functions import clock
 from tidetally.operators import history, payloads
 from tidetally.operators.numbers import line_totals, parse_tokens
 from tidetally.operators.spreading import join_lookup
-from tidetally.operators.tracks import list_keywords, match_keywords, track_lists
+from tidetally.operators.tracks import list_keywords, match_keywords, track_groups
+from tidetally.session import configured, room_for_copies
 from tidetally.sources.tables import SCHEMAS
 from tidetally.storage.batch_log import HourlyArchive, PartitionedLog
 from tidetally.streaming.dedupe import thin_copies
 from tidetally.streaming.job import StreamJob
 
+# At most so many tracks with the same keywords share one shuffled copy of a post. Their files are
+# smaller by the same factor.
+_TRACKS_PER_COPY = 4
+
 
 class LineArchiveJob(StreamJob):
     """Stores the raw lines unchanged, by hour of arrival, so that any span can be replayed."""
@@ -142,8 +147,21 @@ class TrackRoutingJob(StreamJob):
         texts = thin_copies(posts.select("post_id", "text"))
         taken = match_keywords(texts, list_keywords(self.tracks)).drop("keyword")
         once = taken.dropDuplicates(["list_id", "post_id"])
-        return {"addressed": join_lookup(once, track_lists(self.tracks), "list_id")}
+        return {"addressed": join_lookup(once, self._groups, "list_id")}
 
     def publish(self, batch_id: int, addressed: DataFrame) -> None:
-        # Rebalancing gives a quiet track one file and still splits a track that takes everything.
-        self.deliveries.write(addressed.hint("rebalance", "track_id"), batch_id)
+        # A group has as many shares as tracks, so no share makes more rows than one track has.
+        share = F.pmod(F.xxhash64("post_id"), F.size("track_ids"))
+        # Rebalancing gives a quiet track few files and still splits a track that takes everything.
+        dealt = addressed.withColumn("share", share).hint("rebalance", "track_ids", "share")
+        spark = addressed.sparkSession
+        with configured(spark, room_for_copies(spark, self._largest_group)):
+            self.deliveries.write(dealt.withColumn("track_id", F.explode("track_ids")), batch_id)
+
+    @cached_property
+    def _groups(self) -> DataFrame:
+        return track_groups(self.tracks, _TRACKS_PER_COPY)
+
+    @cached_property
+    def _largest_group(self) -> int:
+        return self._groups.agg(F.max(F.size("track_ids"))).first()[0] or 1
