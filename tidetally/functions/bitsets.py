snapshot_overlap: shuffle a line of one number once, in a narrower row

Symptom: Comparing snapshots shuffled about nine times the bytes of the lines that it read.
Evidence: At 10 times sf0.1, merging the numbers of each line shuffled 140 MB and left 6,049,219 rows of 6,062,892. Sorting shuffled them again, for 137 MB.
Fix: Only lines with several tokens, and those of very large connections, are merged first, into a table in the work folder. Rows carry just a page and its bits; the least and greatest number are read from those at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 706 -> 622 s, shuffle 3.08 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.78 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 773 -> 537 MB; at 6 GB of input CPU 2794 -> 2098 s, shuffle 19.27 -> 10.38 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 4.71 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 806 -> 1107 MB; with hot keys, at 1 GB of input CPU 1010 -> 816 s, shuffle 4.93 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.99 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 738 -> 638 MB.

@@ -45,6 +45,16 @@ def members(page: Column, bits: Column) -> Column:
     return F.transform(present, lambda offset: F.shiftleft(page, _PAGE_SHIFT) + offset)
 
 
+def least(page: Column, bits: Column) -> Column:
+    """The least integer in a page that is not empty."""
+    return F.shiftleft(page, _PAGE_SHIFT) + F.length(F.substring_index(F.bin(bits), "1", -1))
+
+
+def greatest(page: Column, bits: Column) -> Column:
+    """The greatest integer in a page that is not empty."""
+    return F.shiftleft(page, _PAGE_SHIFT) + (F.length(F.bin(bits)) - 1)
+
+
 def stretches(page: Column, bits: Column) -> Column:
     """The `low` and `high` ends of each run of consecutive integers in a page."""
     lows = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))

@@ -5,13 +5,17 @@ On a connection, in `line_id` order, an empty line ends a snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetally.functions import bitsets
 from tidetally.functions.clock import floor_div
+from tidetally.functions.text import is_signed_digits
 from tidetally.operators import ordered
 from tidetally.operators.numbers import line_totals, parse_tokens
+from tidetally.storage.workspace import materialize
 
 
 def reassemble(lines: DataFrame) -> DataFrame:
@@ -49,47 +53,34 @@ def overlaps(lines: DataFrame) -> DataFrame:
     Snapshots without numbers are passed over. Each snapshot's pages are also filed under the next
     snapshot, so neighbours meet in an aggregation and need neither a join nor a second sort.
     """
-    line_pages = (
-        _tokens_with_ends(lines)
-        .groupBy("conn_id", "line_id", "ends", bitsets.page_of("n").alias("page"))
-        .agg(
-            bitsets.page_bits(F.col("n")).alias("bits"),
-            F.min("n").alias("least"),
-            F.max("n").alias("greatest"),
-        )
-        .where(F.col("ends") | (F.col("bits") != 0))
-    )
+    order = _reading_order(lines)
+    # Lines are divided by this below, so it must not be null, as it is for a null connection.
+    order = replace(order, is_cut=F.coalesce(order.is_cut, F.lit(False)))
     pages = (
         ordered.number_runs(
-            line_pages,
-            _reading_order(lines),
+            _line_pages(lines, order.is_cut),
+            order,
             F.col("ends"),
             breaks=lambda previous_ends, ends: previous_ends & ~ends,
         )
         .where(~F.col("ends"))
         .groupBy("conn_id", "run_no", "page")
-        .agg(
-            F.bit_or("bits").alias("bits"),
-            F.min("least").alias("least"),
-            F.max("greatest").alias("greatest"),
-        )
+        .agg(F.bit_or("bits").alias("bits"))
     )
-    own = F.col("snapshot") == F.col("run_no")
+    own, page = F.col("snapshot") == F.col("run_no"), F.col("page")
     compared = (
         pages.withColumn("snapshot", F.explode(F.array(F.col("run_no"), F.col("run_no") + 1)))
         .groupBy("conn_id", "snapshot", "page")
         .agg(
             F.max(F.when(own, F.col("bits"))).alias("bits"),
             F.max(F.when(~own, F.col("bits"))).alias("bits_before"),
-            F.min(F.when(own, F.col("least"))).alias("least"),
-            F.max(F.when(~own, F.col("greatest"))).alias("greatest_before"),
         )
         .groupBy("conn_id", "snapshot")
         .agg(
             bitsets.set_size("bits").alias("size"),
             bitsets.set_size(F.col("bits").bitwiseAND(F.col("bits_before"))).alias("repeated"),
-            F.min("least").alias("least"),
-            F.max("greatest_before").alias("greatest_before"),
+            F.min(bitsets.least(page, F.col("bits"))).alias("least"),
+            F.max(bitsets.greatest(page, F.col("bits_before"))).alias("greatest_before"),
         )
         .where(F.col("size") > 0)
     )
@@ -101,6 +92,32 @@ def overlaps(lines: DataFrame) -> DataFrame:
     )
 
 
+def _line_pages(lines: DataFrame, is_cut: Column) -> DataFrame:
+    """The lines that end a snapshot, and the numbers of the others as `page` and `bits`.
+
+    Merging takes a shuffle, and a line of one token could merge only with its copies, which change
+    no set. So it is left as it is, unless its connection `is_cut` and could hold a flood of them.
+    The merged lines are stored, because those of cut connections are read twice.
+    """
+    value, n = F.col("value"), F.col("n")
+    has_separator = value.isNotNull() & (value.contains(" ") | value.contains("\n"))
+    place = ["conn_id", "line_id", "ends", bitsets.page_of(n).alias("page")]
+    merged = materialize(
+        _numbers_and_ends(lines.where(has_separator | is_cut))
+        .groupBy(*place)
+        .agg(bitsets.page_bits(n).alias("bits"))
+    )
+    single = _numbers_and_ends(lines.where(~has_separator)).withColumn("bits", bitsets.bit_of(n))
+    return single.select(*place, "bits").where(~is_cut).unionByName(merged)
+
+
+def _numbers_and_ends(lines: DataFrame) -> DataFrame:
+    # Filtering on the parsed `n` would match each token against the pattern twice.
+    ends, token = F.col("ends"), F.col("token")
+    digits = _tokens_with_ends(lines).where(ends | is_signed_digits(token))
+    return digits.withColumn("n", token.try_cast("bigint")).where(ends | F.col("n").isNotNull())
+
+
 def _tokens_with_ends(lines: DataFrame) -> DataFrame:
     return parse_tokens(lines.withColumn("ends", F.col("value").eqNullSafe("")))
 
